@@ -1,6 +1,5 @@
 """Look ahead: where prices per square metre are going, and what buying a home is likely to return."""
 
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,16 +28,8 @@ RENT_SHRINKAGE = 3
 # A home that seems more than this many times too cheap or too dear is more likely a wrong advert.
 MAX_MISPRICING = 2.0
 
-
-@dataclass(frozen=True)
-class Assumptions:
-    """What a return forecast takes for granted. Costs are shares of the purchase price."""
-
-    years: int = 5
-    purchase_costs: float = 0.10
-    yearly_upkeep: float = 0.012
-    # The share of the gap between the asking price and the estimated value that is gone at resale.
-    gap_closed: float = 0.5
+# The share of the gap between asking price and estimated value that is taken to be gone at resale.
+GAP_CLOSED = 0.5
 
 
 def market_trend_forecast(
@@ -95,24 +86,31 @@ def with_yearly_rent(homes: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def investment_return_forecast(
-    spark: SparkSession, data_dir: str, *, now: datetime = REPORT_TIME, assumptions: Assumptions = Assumptions()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    now: datetime = REPORT_TIME,
+    years: int = 5,
+    purchase_costs: float = 0.10,
+    yearly_upkeep: float = 0.012,
 ) -> DataFrame:
     """Predict the return on buying each home that is for sale at its current price, letting it, and reselling it.
 
     The resale value moves part of the way from the asking price to the price model's estimate, and grows with
-    the market trend. Rent less upkeep comes on top. Returns are percentages of the price plus purchase costs.
+    the market trend. Rent less upkeep comes on top. Both costs are shares of the asking price, and returns are
+    percentages of that price plus the purchase costs.
     """
     listings = read_table(spark, data_dir, "listings")
     homes = with_yearly_rent(homes_for_sale(listings, read_table(spark, data_dir, "price_updates"), now), listings)
     model = fit_price_model(listings.where(is_plausible()))
     growth = fit_market_trend(listings, before=now).yearly_growth
 
-    price, years = F.col("asking_price").cast("double"), assumptions.years
+    price = F.col("asking_price").cast("double")
     valued = model.predict(homes) if model else homes.withColumn("predicted_price", price)
     mispricing = clamp(F.col("predicted_price") / price, 1 / MAX_MISPRICING, MAX_MISPRICING)
-    resale_value = price * mispricing**assumptions.gap_closed * (1 + growth) ** years
-    net_rent = years * (F.col("yearly_rent") - assumptions.yearly_upkeep * price)
-    multiple = (resale_value + net_rent) / (price * (1 + assumptions.purchase_costs))
+    resale_value = price * mispricing**GAP_CLOSED * (1 + growth) ** years
+    net_rent = years * (F.col("yearly_rent") - yearly_upkeep * price)
+    multiple = (resale_value + net_rent) / (price * (1 + purchase_costs))
     return valued.select(
         "id",
         "city",
