@@ -1,6 +1,7 @@
 """The versions of the price model in a warehouse, their metrics, and which one is deployed."""
 
 import json
+from collections.abc import Iterable
 from dataclasses import fields
 from datetime import datetime
 
@@ -17,6 +18,11 @@ MODEL_NAME = "price_predictor"
 # The version that stands for the hand-made pricing rule, which is deployed until a model beats it.
 RULE_VERSION = "rule"
 
+_METRICS_COLUMNS = (
+    "model_name string, model_version string, model_role string, parameters string, train_rows bigint, "
+    "test_rows bigint, r2_score double, mae double, rmse double, mape double, evaluated_at timestamp_ntz"
+)
+
 
 class ModelRegistry:
     """Everything under `models/<name>`. A saved version never changes."""
@@ -40,17 +46,14 @@ class ModelRegistry:
         description = json.loads(self._description(version).read_text())
         return PriceModel(locations=self._locations(version).read(), **description)
 
-    def log_metrics(self, results: dict[str, dict], now: datetime, run_id: str) -> DataFrame:
-        """Append the `evaluate` results of some versions, with their parameters, once per `run_id`."""
+    def log_metrics(self, results: Iterable[dict], now: datetime, run_id: str) -> None:
+        """Append `evaluate` results that name their `model_version` and `model_role`, once per `run_id`."""
         rows = [
-            (self.name, version, self._parameters(version), result["test_rows"], *map(result.get, METRICS), now)
-            for version, result in results.items()
+            (self.name, result["model_version"], result["model_role"], *self._training(result["model_version"]))
+            + (result["test_rows"], *map(result.get, METRICS), now)
+            for result in results
         ]
-        columns = (
-            "model_name string, model_version string, parameters string, test_rows bigint, "
-            f"{' double, '.join(METRICS)} double, evaluated_at timestamp_ntz"
-        )
-        return self.metrics.append(small_table(self._path.spark, rows, columns), run_id).read_run(run_id)
+        self.metrics.append(small_table(self._path.spark, rows, _METRICS_COLUMNS), run_id)
 
     def deployed_version(self) -> str:
         return self._deployment.read().first().model_version if self._deployment.exists() else RULE_VERSION
@@ -62,10 +65,12 @@ class ModelRegistry:
         columns = "model_version string, deployed_at timestamp_ntz"
         self._deployment.replace(small_table(self._path.spark, [(version, now)], columns))
 
-    def _parameters(self, version: str) -> str | None:
+    def _training(self, version: str) -> tuple[str | None, int]:
+        """The parameters that a version was trained with, as JSON, and its number of training rows."""
         if not self.has_version(version):
-            return None
-        return json.dumps(json.loads(self._description(version).read_text())["parameters"])
+            return None, 0
+        description = json.loads(self._description(version).read_text())
+        return json.dumps(description["parameters"]), description["training_rows"]
 
     def _description(self, version: str) -> SharedPath:
         return self._path / "versions" / version / "model.json"

@@ -11,7 +11,7 @@ from gablemark.clock import REPORT_TIME, run_id
 from gablemark.functions import listing
 from gablemark.functions.dates import moment
 from gablemark.functions.pricing_rule import rule_price
-from gablemark.ml.evaluation import METRICS, error_measures, evaluate, train_test_split
+from gablemark.ml.evaluation import error_measures, evaluate, train_test_split
 from gablemark.ml.home_traits import ALL_FEATURES, POSTAL_AREA
 from gablemark.ml.price_model import PriceModel, fit_price_model
 from gablemark.ml.registry import RULE_VERSION, ModelRegistry
@@ -69,15 +69,37 @@ def price_model_train(
     model = saved_model(registry, training, version)
     if model is None:
         return small_table(spark, [], f"id string, price {MONEY}, predicted_price double")
-    registry.log_metrics({version: evaluate_model(model, held_out)}, now, f"train-{version}")
+    result = evaluate_model(model, held_out) | {"model_version": version, "model_role": "candidate"}
+    registry.log_metrics([result], now, f"train-{version}")
     return model.predict(held_out).select("id", "price", "predicted_price")
 
 
 def challenge_deployed_model(listings: DataFrame, registry: ModelRegistry, version: str, now: datetime) -> DataFrame:
     """Train a candidate, test it and the deployed version on the same held-out listings, and deploy the better.
 
-    The switch comes last, so a stop at any earlier point leaves the incumbent deployed.
+    The switch comes last, so a stop at any earlier point leaves the incumbent deployed. A retry goes by the
+    comparison that the first try logged.
     """
+    run = f"challenge-{version}"
+    if not registry.metrics.has_run(run):
+        registry.log_metrics(_compare_with_deployed(listings, registry, version), now, run)
+    results = registry.metrics.read_run(run)
+    candidate, incumbent = results.orderBy("model_role").take(2)
+
+    wins = candidate.rmse is not None and candidate.rmse < incumbent.rmse
+    if wins and registry.deployed_version() == incumbent.model_version:
+        registry.deploy(version, now)
+    return results.select(
+        "model_role",
+        F.lit(candidate.train_rows).cast("bigint").alias("train_rows"),
+        "test_rows",
+        "mae",
+        "rmse",
+        (F.col("model_role") == ("candidate" if wins else "incumbent")).alias("deployed"),
+    )
+
+
+def _compare_with_deployed(listings: DataFrame, registry: ModelRegistry, version: str) -> list[dict]:
     training, held_out = train_test_split(listings)
     deployed = registry.deployed_version()
     if deployed == RULE_VERSION:
@@ -85,20 +107,11 @@ def challenge_deployed_model(listings: DataFrame, registry: ModelRegistry, versi
     else:
         incumbent = evaluate_model(registry.load(deployed), held_out)
     model = saved_model(registry, training, version)
-    candidate = evaluate_model(model, held_out) if model else incumbent | dict.fromkeys(METRICS)
-    registry.log_metrics({deployed: incumbent, version: candidate}, now, f"challenge-{version}")
-
-    is_better = candidate["rmse"] is not None and candidate["rmse"] < incumbent["rmse"]
-    if is_better:
-        registry.deploy(version, now)
-    # A retry may find that the first try has already deployed this candidate.
-    wins = is_better or deployed == version
-    rows = [
-        (role, model.training_rows if model else 0, result["test_rows"], result["mae"], result["rmse"], is_deployed)
-        for role, result, is_deployed in (("incumbent", incumbent, not wins), ("candidate", candidate, wins))
+    candidate = evaluate_model(model, held_out) if model else {"test_rows": incumbent["test_rows"]}
+    return [
+        incumbent | {"model_version": deployed, "model_role": "incumbent"},
+        candidate | {"model_version": version, "model_role": "candidate"},
     ]
-    columns = "model_role string, train_rows bigint, test_rows bigint, mae double, rmse double, deployed boolean"
-    return small_table(listings.sparkSession, rows, columns)
 
 
 def price_model_retrain_and_deploy(

@@ -119,7 +119,7 @@ def approx_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     prices = read_table(spark, data_dir, "listings").where(has_price()).select(report_city(), "price")
     estimates = F.percentile_approx(F.col("price").cast("double"), list(QUARTILES.values()), QUANTILE_ACCURACY)
     quartiles = (estimates[index].alias(name) for index, name in enumerate(QUARTILES))
-    return with_overall(prices.coalesce(MAX_QUANTILE_SKETCHES), "city", row_count().alias("listing_count"), *quartiles)
+    return prices.coalesce(MAX_QUANTILE_SKETCHES).rollup("city").agg(F.count("*").alias("listing_count"), *quartiles)
 
 
 def approx_market_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -138,16 +138,14 @@ def statistics_dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def statistics_sample_export(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, sample_size: int = 3
-) -> DataFrame:
-    """Export the first records of every dataset as JSON. Each task passes on only its own first few."""
-    records = statistics.records(data_answers(read_table(spark, data_dir, "stat_responses"), "dataset_id"))
+def first_records(responses: DataFrame, count: int) -> DataFrame:
+    """The first `count` records of every dataset, as JSON. Each task passes on only its own first few."""
     place = F.row_number().over(Window.partitionBy("dataset_id").orderBy("response_id", "record_no"))
     filled = F.filter(F.map_values("record"), lambda value: ~F.is_variant_null(value))
-    samples = (
-        records.withColumn("sample_no", place)
-        .where(F.col("sample_no") <= sample_size)
+    return (
+        statistics.records(data_answers(responses, "dataset_id"))
+        .withColumn("sample_no", place)
+        .where(F.col("sample_no") <= count)
         .select(
             "dataset_id",
             "sample_no",
@@ -158,6 +156,13 @@ def statistics_sample_export(
             "collected_at",
         )
     )
+
+
+def statistics_sample_export(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, sample_size: int = 3
+) -> DataFrame:
+    """Export the first records of every dataset as JSON, each with its dataset and time of collection."""
+    samples = first_records(read_table(spark, data_dir, "stat_responses"), sample_size)
     export = Warehouse(spark, output_dir).table("exports/statistics_samples", file_format="json")
     return export.replace(samples).read().drop("collected_at")
 

@@ -52,3 +52,9 @@ def tiny_slices(spark) -> Iterator[None]:
 @pytest.fixture(scope="session")
 def odd_data(tmp_path_factory) -> str:
     return fill_with_odd_rows(Tables(tmp_path_factory.mktemp("odd"))).dir
+
+
+@pytest.fixture(params=["sample tables", "odd rows"])
+def data_dir(request, sample_data, odd_data) -> str:
+    """Runs a test on the smallest sample tables, and again on the odd rows."""
+    return odd_data if request.param == "odd rows" else str(sample_data / "sf0.001")

@@ -3,19 +3,24 @@
 import math
 import os
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from decimal import Decimal
+from io import StringIO
 from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 import gablemark
 from gablemark.sources.schemas import TABLES
+from gablemark.storage.paths import SharedPath
+from gablemark.storage.table import Warehouse
 
 SQL_FILES = {file.stem: file for file in sorted(Path(gablemark.__file__).parent.glob("*/sql/*.sql"))}
 
@@ -114,6 +119,31 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
         spark.conf.unset(name) if before is None else spark.conf.set(name, before)
 
 
+@contextmanager
+def stop_before_writing(table_name: str, after_writes: int = 0) -> Iterator[None]:
+    """Expect the enclosed job to fail, by losing its Spark application just before it commits to a table."""
+    create_text, writes = SharedPath.create_text, count()
+
+    def create_or_stop(path: SharedPath, text: str) -> None:
+        if f"/{table_name}/versions/" in path.uri and next(writes) == after_writes:
+            raise OSError("stopped by the test")
+        create_text(path, text)
+
+    with patch.object(SharedPath, "create_text", create_or_stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+def stored(spark: SparkSession, output_dir: str, name: str, file_format: str = "parquet") -> DataFrame:
+    return Warehouse(spark, output_dir).table(name, file_format=file_format).read()
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan as text; after an action on `rows`, the plan that adaptive execution ended with."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The sorted rows as tuples, or the sorted values of a single column."""
     found = sorted(map(tuple, rows.select(*columns or ["*"]).collect()), key=_sort_key)
@@ -149,6 +179,13 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str | Path) -> No
     assert_same_rows(result, expected)
 
 
+def assert_matches_dicts(result: DataFrame, expected: Iterable[dict]) -> None:
+    """The result holds these rows, of which only the result's columns count."""
+    rows = [tuple(row[column] for column in result.columns) for row in expected]
+    assert rows, "The input gives this job nothing to return"
+    assert_same_rows(result, rows)
+
+
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
     """Both hold the same rows in any order. Floats may differ by rounding."""
     actual, expected = (
