@@ -1,6 +1,8 @@
 """Read prices, sizes, rooms, types and postal codes from the Dutch text of an advert."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -66,13 +68,20 @@ def parse_bare_price(text: Column) -> Column:
 
 def parse_measure(text: Column, units: Sequence[str]) -> Column:
     """The earliest number before the first of `units` that follows any number; null if it is no int."""
-    numbers = (first_match(text, rf"(?iU)(?<![0-9])([0-9]++)\s*+\Q{unit}\E") for unit in units)
-    return F.coalesce(*numbers).try_cast("int")
+    text = F.lower(text)
+
+    def number_before(unit: str) -> Column:
+        # Looking for the unit alone is much faster than the pattern, and rules out most texts.
+        pattern = rf"(?U)([0-9](?<![0-9]{{2}})[0-9]*+)\s*+\Q{unit}\E"
+        return F.when(text.contains(unit), first_match(text, pattern))
+
+    return F.coalesce(*map(number_before, units)).try_cast("int")
 
 
 def parse_property_type(text: Column) -> Column:
     """The first type with a word that occurs in the text, also inside a compound such as 'herenhuis'."""
-    types = (F.when(text.rlike("(?i)" + "|".join(words)), name) for name, words in PROPERTY_TYPE_WORDS.items())
+    text = F.lower(text)
+    types = (F.when(reduce(or_, map(text.contains, words)), name) for name, words in PROPERTY_TYPE_WORDS.items())
     return F.coalesce(*types, F.lit("unknown"))
 
 

@@ -61,6 +61,15 @@ def protect_numbers(text: Column) -> Column:
     return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
 
 
-def restore_numbers(value: Column) -> Column:
-    """Undo `protect_numbers` on a parsed value, also inside the text of a nested object or array."""
-    return F.regexp_replace(value, f'^{_NUMBER_MARK}|"{_NUMBER_MARK}([^"]*)"', "$1")
+def as_written(value: Column) -> Column:
+    """The text of a value that was parsed as a string after `protect_numbers`.
+
+    That is a string's content without outer spaces, and any other value as it was written, so that 41.0 and 41
+    stay apart. A nested object or array loses only its white space.
+    """
+    mark = F.lit(_NUMBER_MARK)
+    return (
+        F.when(value.startswith(mark), F.substr(value, F.lit(2)))
+        .when(value.contains(mark), F.regexp_replace(value, f'"{_NUMBER_MARK}([^"]*)"', "$1"))
+        .otherwise(F.trim(value))
+    )

@@ -42,4 +42,4 @@ ALL_FEATURES = (*TRAIT_TERMS, CITY, POSTAL_AREA)
 
 def place_name() -> Column:
     """The city without case, spaces and hyphens, so that 'Den Haag ' and 'den-haag' learn from each other."""
-    return F.translate(F.lower("city"), " -", "")
+    return F.replace(F.replace(F.lower("city"), F.lit(" ")), F.lit("-"))

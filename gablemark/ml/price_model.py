@@ -7,18 +7,17 @@ fixed, small number of passes.
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gablemark.functions.listing import numeric_area_code
 from gablemark.functions.numbers import clamp
 from gablemark.ml.home_traits import ALL_FEATURES, CITY, POSTAL_AREA, TRAIT_TERMS, place_name
-from gablemark.operators.joins import lookup
 from gablemark.storage.scratch import materialize
 
 PARAMETERS = {
@@ -32,104 +31,140 @@ PARAMETERS = {
 # Whatever its traits, no home is valued outside this range.
 PRICE_LIMITS = (1_000, 100_000_000)
 
+# The `area` of a home whose postal area is unknown or not used, and of the row that stands for a whole city.
+_NO_AREA = ""
+_WHOLE_CITY = "all"
+
 
 @dataclass(frozen=True)
 class PriceModel:
     """A trained model. It needs a positive `size_m2`; any other trait may be null."""
 
     intercept: float
-    # Per trait, the weight of each of its terms, which are SQL.
-    weights: dict[str, dict[str, float]]
-    # Per place and area: the number of training `homes`, and the sum of their `unexplained` log prices.
+    # The weight of each term, which is SQL.
+    weights: dict[str, float]
+    # The `effect` on the log price of each `place` and `area`.
     locations: DataFrame
-    uses_areas: bool
-    parameters: dict[str, float]
     # The factors on a prediction that give the bounds of its interval.
-    interval: Sequence[float] = (1.0, 1.0)
+    interval: Sequence[float]
     # Per feature, its share in how much predictions vary.
-    importance: dict[str, float] | None = None
-    training_rows: int = 0
+    importance: dict[str, float]
+    parameters: dict[str, float]
+    training_rows: int
 
     def predict(self, homes: DataFrame) -> DataFrame:
         """Add `predicted_price`, `confidence_lower` and `confidence_upper`."""
-        log_price = self._log_price_of_traits() + F.col("_city_effect") + F.col("_area_effect")
+        areas = self.locations.toDF("_place", "_area", "_area_effect")
+        cities = areas.where(F.col("_area") == _WHOLE_CITY).select("_place", F.col("_area_effect").alias("_city_effect"))
+        location_effect = F.coalesce("_area_effect", "_city_effect", F.lit(0.0))
         price = F.exp(clamp(F.col("_log_price"), *map(math.log, PRICE_LIMITS)))
         lower, upper = self.interval
         amounts = {"predicted_price": price, "confidence_lower": price * lower, "confidence_upper": price * upper}
-        located = self._with_location_effects(homes).withColumn("_log_price", log_price)
-        return located.withColumns(amounts).select(*homes.columns, *amounts)
+        return (
+            homes.withColumns({"_place": place_name(), "_area": numeric_area_code()})
+            .join(areas, ["_place", "_area"], "left")
+            .join(cities, "_place", "left")
+            .withColumn("_log_price", self.intercept + _weighted_sum(self.weights) + location_effect)
+            .withColumns(amounts)
+            .select(*homes.columns, *amounts)
+        )
 
     def top_features(self, count: int = 10) -> dict[str, float]:
         """The most important features, the most important first."""
         return dict(sorted(self.importance.items(), key=lambda item: (-item[1], item[0]))[:count])
 
-    def _contributions(self) -> dict[str, Column]:
-        return {
-            trait: F.expr(" + ".join(f"{weight!r}D * ({term})" for term, weight in terms.items()))
-            for trait, terms in self.weights.items()
-        }
-
-    def _log_price_of_traits(self) -> Column:
-        return sum(self._contributions().values(), F.lit(self.intercept))
-
-    def _with_location(self, homes: DataFrame) -> DataFrame:
-        area = numeric_area_code() if self.uses_areas else F.lit(None).cast("string")
-        return homes.withColumns({"place": place_name(), "area": area})
-
-    def _with_location_effects(self, homes: DataFrame, own_part: Column | None = None) -> DataFrame:
-        """Add `_city_effect` and `_area_effect`. Given a training home's `own_part`, they leave that home out."""
-        own_count, own_sum = (0, 0.0) if own_part is None else (1, own_part)
-        located = self._with_location(homes)
-        for level, keys in (("city", ["place"]), ("area", ["place", "area"])):
-            totals = self.locations.dropna(subset=keys).groupBy(*keys)
-            totals = totals.agg(F.sum("homes").alias("_homes"), F.sum("unexplained").alias("_sum"))
-            others = F.col("_homes") - own_count
-            unexplained = F.col("_sum") - own_sum - (others * F.col("_city_effect") if level == "area" else 0.0)
-            effect = F.coalesce(unexplained / (others + self.parameters[f"{level}_shrinkage"]), F.lit(0.0))
-            located = lookup(located, totals, keys).withColumn(f"_{level}_effect", effect).drop("_homes", "_sum")
-        return located
-
 
 def fit_price_model(homes: DataFrame, features: Sequence[str] = ALL_FEATURES) -> PriceModel | None:
     """Train on homes with a positive price and size; None if there are none. The city is always a feature."""
-    if homes.isEmpty():
-        return None
     traits = {trait: terms for trait, terms in TRAIT_TERMS.items() if trait in features}
-    intercept, weights = _regress_log_price(homes, traits)
-    model = PriceModel(intercept, weights, None, POSTAL_AREA in features, PARAMETERS)
-
-    homes = homes.withColumn("_unexplained", F.log("price") - model._log_price_of_traits())
-    by_location = model._with_location(homes).groupBy("place", "area")
-    locations = by_location.agg(F.count("*").alias("homes"), F.sum("_unexplained").alias("unexplained"))
-    return _with_interval_and_importance(replace(model, locations=materialize(locations)), homes)
-
-
-def _regress_log_price(homes: DataFrame, traits: dict[str, list[str]]) -> tuple[float, dict]:
-    terms = [term for own_terms in traits.values() for term in own_terms]
-    names = [f"term_{index}" for index in range(len(terms))]
-    columns = homes.selectExpr("ln(price)", *terms).toDF("label", *names)
-    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(columns).select("label", "features")
+    columns = {term: f"{trait}_{index}" for trait, terms in traits.items() for index, term in enumerate(terms)}
+    area = F.coalesce(numeric_area_code(), F.lit(_NO_AREA)) if POSTAL_AREA in features else F.lit(_NO_AREA)
+    examples = (
+        homes.withColumns({"place": place_name(), "area": area})
+        .selectExpr("place", "area", "ln(price) AS label", *(f"{term} AS {name}" for term, name in columns.items()))
+        .persist()
+    )
+    try:
+        count = examples.count()
+        if not count:
+            return None
+        intercept, coefficients = _regress(examples, list(columns.values()))
+        weights = dict(zip(columns, coefficients))
+        worth = {trait: _weighted_sum({columns[t]: weights[t] for t in terms}) for trait, terms in traits.items()}
+        unexplained = F.col("label") - intercept - F.expr(" + ".join(traits))
+        explained = examples.withColumns(worth).withColumn("unexplained", unexplained)
+
+        locations = materialize(_location_sums(explained, list(traits)))
+        importance = _importance(locations, [*traits, CITY, *({POSTAL_AREA} & set(features))])
+        interval = _interval(explained, locations)
+        return PriceModel(intercept, weights, _effects(locations), interval, importance, PARAMETERS, count)
+    finally:
+        examples.unpersist()
+
+
+def _weighted_sum(weights: Mapping[str, float]) -> Column:
+    return F.expr(" + ".join(f"{weight!r}D * ({term})" for term, weight in weights.items()))
+
+
+def _regress(examples: DataFrame, columns: Sequence[str]) -> tuple[float, list[float]]:
+    known_size = {"ml_attr": {"num_attrs": len(columns)}}
+    vectors = examples.select("label", array_to_vector(F.array(*columns)).alias("features", metadata=known_size))
     # The normal equations take one pass, where an iterative solver would take dozens.
     fitted = LinearRegression(solver="normal", regParam=PARAMETERS["ridge_penalty"]).fit(vectors)
-    weight_of = dict(zip(terms, fitted.coefficients.toArray().tolist()))
-    return fitted.intercept, {trait: {term: weight_of[term] for term in own} for trait, own in traits.items()}
-
-
-def _with_interval_and_importance(model: PriceModel, homes: DataFrame) -> PriceModel:
-    """Measure both in one pass. Each home is left out of its own location, as a new home would be."""
-    located = model._with_location_effects(homes, own_part=F.col("_unexplained"))
-    parts = model._contributions() | {CITY: F.col("_city_effect")}
-    if model.uses_areas:
-        parts[POSTAL_AREA] = F.col("_area_effect")
-    tail = (1 - model.parameters["interval_coverage"]) / 2
-    error = F.expr("_unexplained - _city_effect - _area_effect")
-    count, (low, high), *spreads = located.agg(
-        F.count("*"), F.percentile_approx(error, [tail, 1 - tail], 2_000), *map(F.stddev_pop, parts.values())
-    ).first()
-    total = sum(spreads)
-    return replace(
-        model,
-        interval=[math.exp(min(low, 0)), math.exp(max(high, 0))],
-        importance={name: spread / total if total else 1 / len(parts) for name, spread in zip(parts, spreads)},
-        training_rows=count,
+    return fitted.intercept, fitted.coefficients.toArray().tolist()
+
+
+def _location_sums(explained: DataFrame, traits: Sequence[str]) -> DataFrame:
+    """Per place and area: its homes and their unexplained sum, the same for its city, and each trait's moments."""
+    moments = (f"sum({trait}) AS {trait}_sum, sum({trait} * {trait}) AS {trait}_squares" for trait in traits)
+    # A city has at most 10,001 areas.
+    city = Window.partitionBy("place")
+    return (
+        explained.groupBy("place", "area")
+        .agg(
+            F.count("*").alias("area_homes"),
+            F.sum("unexplained").alias("area_sum"),
+            F.expr(f"struct({', '.join(moments)})").alias("moments"),
+        )
+        .withColumns({"city_homes": F.sum("area_homes").over(city), "city_sum": F.sum("area_sum").over(city)})
     )
+
+
+def _shrunk_effects(without: Column | None = None) -> tuple[Column, Column]:
+    """The effects of the city and of the area within it, optionally `without` one home's unexplained part."""
+    own_count, own_sum = (0, 0.0) if without is None else (1, without)
+    city = (F.col("city_sum") - own_sum) / (F.col("city_homes") - own_count + PARAMETERS["city_shrinkage"])
+    homes = F.col("area_homes") - own_count
+    area = (F.col("area_sum") - own_sum - homes * city) / (homes + PARAMETERS["area_shrinkage"])
+    return city, F.when(F.col("area") == _NO_AREA, 0.0).otherwise(area)
+
+
+def _effects(locations: DataFrame) -> DataFrame:
+    city, area = _shrunk_effects()
+    areas = locations.where(F.col("area") != _NO_AREA).select("place", "area", (city + area).alias("effect"))
+    cities = locations.groupBy("place").agg(F.lit(_WHOLE_CITY).alias("area"), F.max(city).alias("effect"))
+    return areas.unionByName(cities)
+
+
+def _importance(locations: DataFrame, features: Sequence[str]) -> dict[str, float]:
+    """The standard deviation over all homes of what each feature adds to the log price, as shares of their sum."""
+    homes, effects = F.col("area_homes"), dict(zip((CITY, POSTAL_AREA), _shrunk_effects()))
+
+    def sums(feature: str) -> Column:
+        if feature in effects:
+            return F.array(F.sum(homes * effects[feature]), F.sum(homes * effects[feature] ** 2))
+        return F.expr(f"array(sum(moments.{feature}_sum), sum(moments.{feature}_squares))")
+
+    count, *moments = locations.agg(F.sum(homes), *map(sums, features)).first()
+    spreads = [math.sqrt(max(squares / count - (total / count) ** 2, 0)) for total, squares in moments]
+    whole = sum(spreads)
+    return {feature: spread / whole if whole else 1 / len(features) for feature, spread in zip(features, spreads)}
+
+
+def _interval(explained: DataFrame, locations: DataFrame) -> list[float]:
+    """From the training errors, with each home left out of its own location, as a new home would be."""
+    city, area = _shrunk_effects(without=F.col("unexplained"))
+    errors = explained.join(locations, ["place", "area"]).select((F.col("unexplained") - city - area).alias("error"))
+    tail = (1 - PARAMETERS["interval_coverage"]) / 2
+    low, high = errors.approxQuantile("error", [tail, 1 - tail], relativeError=0.001)
+    return [math.exp(min(low, 0)), math.exp(max(high, 0))]

@@ -10,7 +10,7 @@ elements nor text, an unclosed element ends with its parent, and a stray end tag
 import re
 import sys
 from bisect import bisect_left, bisect_right
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from html import unescape
 from typing import NamedTuple
@@ -117,12 +117,10 @@ class _Page:
         self.known_tags = known_tags
         self.matches = {selector: [] for selector in wanted}
         self.ends = ends = {}
-        open_elements, open_counts = [], Counter()
+        open_elements, open_counts = [], defaultdict(int)
         for index in range(1, len(parts), 2):
             tag = parts[index]
-            if tag not in known_tags:
-                known_tags[tag] = _describe(tag, wanted)
-            role, name, matched, _ = known_tags[tag]
+            role, name, matched, _ = known_tags.get(tag) or known_tags.setdefault(tag, _describe(tag, wanted))
             for selector in matched:
                 self.matches[selector].append(index)
             if role == _OPENS:
@@ -159,7 +157,8 @@ class _Page:
         if what == MARKUP:
             return "".join(self.parts[element : self._end(element) + 1])
         if what in (TEXT, STRIPPED_PIECES):
-            pieces = map(unescape, self.parts[element + 1 : self._end(element) + 1 : 2])
+            texts = self.parts[element + 1 : self._end(element) + 1 : 2]
+            pieces = [unescape(text) if "&" in text else text for text in texts]
             return "".join(pieces if what == TEXT else map(str.strip, pieces))
         *_, attributes = self.known_tags[self.parts[element]]
         return attributes.get(what)

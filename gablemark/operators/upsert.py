@@ -71,15 +71,27 @@ def new_listings(records: DataFrame, now: datetime) -> DataFrame:
 
 
 def load_counts(listings: DataFrame, records: DataFrame, order: Column, is_error: Column) -> DataFrame:
-    """How many of the distinct `records` a load inserts, updates and fails on, per city and in total."""
-    first_records = records.where(~is_error).groupBy(*ADVERT_KEY).agg(F.min_by("city", order).alias("city"))
-    inserts = first_records.join(listings, ADVERT_KEY, "left_anti").select("city", F.lit(True).alias("inserts"))
-    tallies = records.select("city", is_error.alias("fails")).unionByName(inserts, allowMissingColumns=True)
+    """How many records a load inserts, updates and fails on, per city and in total. Copies tie in `order`."""
+    judged = records.select(*ADVERT_KEY, "city", order.alias("place"), is_error.alias("fails"))
+    inserted = (
+        judged.where("NOT fails")
+        .groupBy(*ADVERT_KEY)
+        .agg(F.min_by("city", "place").alias("city"))
+        .join(listings, ADVERT_KEY, "left_anti")
+        .groupBy("city")
+        .agg(F.count("*").alias("inserted"))
+    )
+    verdicts = (F.count_if(~F.col("fails")).alias("accepted"), F.count_if("fails").alias("errors"))
+    delivered = judged.select("city", "place", "fails").distinct().groupBy("city").agg(*verdicts)
+
+    def total(column: str) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0))
+
     counts = subtotals(
-        tallies,
+        delivered.unionByName(inserted, allowMissingColumns=True),
         {"city": ["city"], "total": []},
-        F.count("inserts").alias("inserted"),
-        (F.count_if(~F.col("fails")) - F.count("inserts")).alias("updated"),
-        F.count_if("fails").alias("errors"),
+        total("inserted").alias("inserted"),
+        (total("accepted") - total("inserted")).alias("updated"),
+        total("errors").alias("errors"),
     )
     return counts.select((F.col("scope") == "total").alias("is_total"), "city", "inserted", "updated", "errors")

@@ -13,33 +13,39 @@ def address_clue() -> Column:
     """Postal code and address without case and spaces; null unless both say something."""
     postal_code, address = (F.replace(F.lower(column), F.lit(" ")) for column in ("postal_code", "address"))
     is_known = (postal_code != "") & ~address.isin("", "unknown")
-    return F.when(is_known, F.concat_ws(" ", F.lit("address"), postal_code, address))
+    return F.when(is_known, F.concat_ws(" ", postal_code, address))
 
 
 def spot_clue() -> Column:
     """Coordinates and size; null unless all are known. Portals put (0, 0) where they have no coordinates."""
     latitude, longitude, size = F.col("latitude"), F.col("longitude"), F.col("size_m2")
     is_known = latitude.isNotNull() & longitude.isNotNull() & size.isNotNull() & ((latitude != 0) | (longitude != 0))
-    return F.when(is_known, F.concat_ws(" ", F.lit("spot"), latitude, longitude, size))
+    return F.when(is_known, F.concat_ws(" ", latitude, longitude, size))
 
 
 def same_home_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the adverts of one home, across portals and relistings. `home_id` is the least id among them.
 
-    Adverts are linked if they share an address, or a spot and a size, and a home is a connected set of
-    adverts. Those that share a clue are linked to the least of them rather than to each other, so a clue with
-    a million adverts makes a million links.
+    Adverts are linked if they share an address, or a spot and a size, and a home is a connected set of adverts.
+    No pairs are formed. The adverts of an address first become one node, and the nodes that share a spot are
+    linked to the least of them, which leaves a small graph.
     """
     listings = read_table(spark, data_dir, "listings")
-    clues = listings.select("id", F.explode(F.array(address_clue(), spot_clue())).alias("clue")).dropna()
-    shared = clues.groupBy("clue").agg(F.min("id").alias("least_id"), F.count("*").alias("adverts"))
-    links = lookup(clues, shared.where("adverts > 1"), ["clue"], "inner").select("id", "least_id")
-    roots = connected_components(links).withColumnRenamed("node", "id")
-
-    adverts = materialize(listings.join(roots, "id", "left").select("id", "source", F.coalesce("root", "id").alias("home_id")))
-    homes = adverts.groupBy("home_id").agg(
-        F.count("*").alias("advert_count"), F.count_distinct("source").alias("source_count")
-    )
+    clues = listings.select("id", "source", address_clue().alias("address"), spot_clue().alias("spot"))
+    by_address = lookup(clues, _least_sharer(clues, "address", "id"), ["address"])
+    adverts = materialize(by_address.select("id", "source", "spot", F.coalesce("least", "id").alias("node")))
+
+    links = lookup(adverts, _least_sharer(adverts, "spot", "node"), ["spot"], "inner").select("node", "least")
+    rooted = adverts.join(connected_components(links), "node", "left")
+    housed = rooted.select("id", "source", F.coalesce("root", "node").alias("home_id"))
+
+    counts = F.count("*").alias("advert_count"), F.count_distinct("source").alias("source_count")
     # Most homes have one advert. Leaving those out keeps the side that is joined back small.
-    counted = lookup(adverts, homes.where("advert_count > 1"), ["home_id"])
-    return counted.fillna({"advert_count": 1, "source_count": 1}).drop("source")
+    shared_homes = housed.groupBy("home_id").agg(*counts).where("advert_count > 1")
+    return lookup(housed, shared_homes, ["home_id"]).fillna({"advert_count": 1, "source_count": 1}).drop("source")
+
+
+def _least_sharer(rows: DataFrame, clue: str, member: str) -> DataFrame:
+    """The `least` member of each clue that several members share."""
+    extremes = rows.dropna(subset=clue).groupBy(clue).agg(F.min(member).alias("least"), F.max(member).alias("most"))
+    return extremes.where("least != most").drop("most")

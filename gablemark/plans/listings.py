@@ -52,10 +52,8 @@ def listing_upsert(
 
 def listing_upsert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the records that `listing_upsert` would insert, update and reject, per city and in total."""
-    is_error = unstorable_record().isNotNull().alias("is_error")
-    records = read_table(spark, data_dir, "scraped_records").select("record_id", *ADVERT_KEY, "city", is_error)
-    listings = read_table(spark, data_dir, "listings")
-    return load_counts(listings, records.distinct(), F.col("record_id"), F.col("is_error"))
+    listings, records = (read_table(spark, data_dir, name) for name in ("listings", "scraped_records"))
+    return load_counts(listings, records, F.col("record_id"), is_error=unstorable_record().isNotNull())
 
 
 def listing_insert_if_absent(

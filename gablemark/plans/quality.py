@@ -42,20 +42,21 @@ def is_outlier() -> Column:
     return reduce(or_, outlier_rules().values())
 
 
-def completeness_measures() -> list[Column]:
-    """Aggregates that count rows, those with each important field, and outliers. They also work on streams."""
-    return [
-        F.count("*").alias("total"),
-        F.count("price").alias("with_price"),
-        F.count("size_m2").alias("with_size"),
-        F.count("postal_code").alias("with_postal"),
-        F.count_if(is_outlier()).alias("outlier_count"),
-    ]
+def quality_conditions() -> dict[str, Column]:
+    """What is counted among fresh rows, by name: all of them, those with each important field, and outliers."""
+    return {
+        "total": F.lit(True),
+        "with_price": F.col("price").isNotNull(),
+        "with_size": F.col("size_m2").isNotNull(),
+        "with_postal": F.col("postal_code").isNotNull(),
+        "outlier_count": is_outlier(),
+    }
 
 
 def listing_checks(listings: DataFrame, now: datetime) -> DataFrame:
     """One row per check: completeness and outliers since the last run, and ids that listings share."""
-    recent = scraped_since(listings, now - RUN_INTERVAL).agg(*completeness_measures())
+    counts = (F.count_if(condition).alias(name) for name, condition in quality_conditions().items())
+    recent = scraped_since(listings, now - RUN_INTERVAL).agg(*counts)
     shared_ids = listings.groupBy("source_id").count().agg(F.count_if(F.col("count") > 1).alias("duplicate_count"))
     recent, shared_ids = (row.unpivot([], None, "check_name", "metric_value") for row in (recent, shared_ids))
     limits = (F.when(F.col("check_name") == name, limit) for name, limit in THRESHOLDS.items())

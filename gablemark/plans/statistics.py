@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gablemark.clock import LOAD_TIME, REPORT_TIME, RUN_INTERVAL
+from gablemark.functions.advert_text import non_empty
 from gablemark.functions.dates import Period, moment, run_of
-from gablemark.functions.json_values import json_type
+from gablemark.functions.json_values import as_written, json_type
 from gablemark.session import side_by_side
 from gablemark.sources import statistics
 from gablemark.sources.statistics import data_answers
@@ -78,13 +79,17 @@ def statistics_collect(spark: SparkSession, data_dir: str, *, output_dir: str |
 def statistics_wide_union(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Unite all collected datasets in one table with a text column per field name. Returns its filled cells."""
     records = statistics.text_records(data_answers(read_table(spark, data_dir, "stat_responses"), "dataset_key"))
-    cleaned = F.transform_values("record", lambda _, text: F.when(~text.isin("", "nan"), text))
-    records = materialize(records.withColumn("source", F.lit(statistics.SOURCE)).select(*LINEAGE, cleaned.alias("record")))
-
-    members = [row.name for row in _collect_columns(records.select(F.explode(F.map_keys("record")).alias("name")).distinct())]
-    labels = [WIDE_PREFIX + member for member in members]
+    records = materialize(records.withColumn("source", F.lit(statistics.SOURCE)).select(*LINEAGE, "record"))
+    found = _collect_columns(records.select(F.explode(F.map_keys("record")).alias("name")).distinct())
+    labels = [WIDE_PREFIX + member.name for member in found]
     names = _storable_names(labels)
-    wide = records.select(*LINEAGE, *(F.col("record")[member].alias(name) for member, name in zip(members, names)))
+
+    def cell(member: str) -> Column:
+        text = F.col("record")[member]
+        return F.when(~text.isin("", "nan"), text)
+
+    texts = records.withColumn("record", F.transform_values("record", lambda _, value: as_written(value)))
+    wide = texts.select(*LINEAGE, *(cell(member.name).alias(name) for member, name in zip(found, names)))
     stored = Warehouse(spark, output_dir).table("statistics/wide").replace(wide).read()
 
     cells = F.map_from_arrays(F.lit(labels), F.array(*map(quoted, names))).cast("map<string, string>")
@@ -98,13 +103,19 @@ def statistics_wide_union(spark: SparkSession, data_dir: str, *, output_dir: str
 def statistics_price_region_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the price and region fields of every dataset by their names, and count their usable values."""
     records = statistics.text_records(data_answers(read_table(spark, data_dir, "stat_responses"), "dataset_id"))
-    name, usable = F.col("field_name"), F.nullif(F.col("text"), F.lit(""))
+    name = F.lower("field_name")
+    is_price, is_region = name.contains("prijs") | name.contains("price"), name.contains("regio")
     return (
-        records.select("dataset_id", F.explode("record").alias("field_name", "text"))
-        .withColumns({"is_price": name.rlike("(?i)prijs|price"), "is_region": name.rlike("(?i)regio")})
-        .where("is_price OR is_region")
-        .groupBy("dataset_id", "field_name", "is_price", "is_region")
-        .agg(F.count(usable).alias("value_count"), F.count_distinct(usable).alias("distinct_values"))
+        records.select("dataset_id", F.explode_outer("record").alias("field_name", "value"))
+        .where(is_price | is_region)
+        .withColumn("text", non_empty(as_written(F.col("value"))))
+        .groupBy("dataset_id", "field_name")
+        .agg(
+            is_price.alias("is_price"),
+            is_region.alias("is_region"),
+            F.count("text").alias("value_count"),
+            F.count_distinct("text").alias("distinct_values"),
+        )
     )
 
 

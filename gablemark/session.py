@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sketches and medians per city stay in a hash table; by default, Spark sorts past 128 groups per task.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Keep streaming state off the heap, and upload only what changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

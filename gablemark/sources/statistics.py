@@ -7,14 +7,7 @@ never stop a job. Array elements that are not objects keep their place but are n
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gablemark.functions.json_values import (
-    json_integer,
-    json_number,
-    nan_as_null,
-    protect_numbers,
-    restore_numbers,
-    with_json,
-)
+from gablemark.functions.json_values import json_integer, json_number, nan_as_null, protect_numbers, with_json
 from gablemark.sources.tables import on_all_cores
 
 SOURCE = "official"
@@ -53,26 +46,26 @@ def records(answers: DataFrame, shape: str = ANY_MEMBERS) -> DataFrame:
 
 
 def text_records(answers: DataFrame) -> DataFrame:
-    """Like `records`, where `record` maps each member to its text.
-
-    That is a string's content without outer spaces, and any other value as it was written, so that 41.0 and
-    41 stay apart. A nested object or array loses only its white space.
-    """
-    protected = protect_numbers(nan_as_null(F.col("payload")))
-
-    def as_texts(entry: Column, entry_json: Column) -> Column:
-        # Unlike `entry`, this map keeps repeated names. Searched from its end, it gives each one's last value.
-        members = F.reverse(F.map_entries(F.from_json(entry_json, "map<string, string>")))
-        return F.when(entry.isNotNull(), F.struct(F.map_keys(entry).alias("names"), members.alias("members")))
-
-    def text_of(name: Column) -> Column:
-        place = F.array_position("record.members.key", name).cast("int")
-        return F.trim(restore_numbers(F.element_at("record.members", place)["value"]))
-
-    parsed = with_entries(answers.where(F.col("status") == 200))
-    entries = F.zip_with("entries", F.from_json(protected, "value array<string>")["value"], as_texts)
-    texts = F.map_from_arrays("record.names", F.transform("record.names", text_of))
-    return one_row_per_record(parsed.withColumn("entries", entries)).withColumn("record", texts)
+    """Like `records`, where `record` maps each member to a value that `as_written` turns into its text."""
+    # The strict parser decides what is a record. The lenient one keeps the order within nested values.
+    parsed = with_entries(answers.where(F.col("status") == 200), "struct<>")
+    texts = F.from_json(protect_numbers(nan_as_null(F.col("payload"))), "value array<string>")["value"]
+    entries = F.zip_with("entries", texts, lambda entry, text: F.when(entry.isNotNull(), text))
+    return (
+        one_row_per_record(parsed.withColumn("entries", entries))
+        .withColumn("record", F.from_json("record", "map<string, string>"))
+        .withColumn("record", _last_of_each_name(F.col("record")))
+    )
+
+
+def _last_of_each_name(members: Column) -> Column:
+    """A map as `from_json` returns it, which may repeat a key, with only the last value of each."""
+    names = F.map_keys(members)
+    last_ones = F.filter(
+        F.reverse(F.map_entries(members)),
+        lambda member, index: F.array_position(F.reverse(names), member["key"]) == index + 1,
+    )
+    return F.when(F.size(F.array_distinct(names)) < F.size(names), F.map_from_entries(last_ones)).otherwise(members)
 
 
 def one_row_per_record(answers: DataFrame) -> DataFrame:

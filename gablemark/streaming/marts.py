@@ -10,7 +10,7 @@ from gablemark.functions.dates import day_of, from_instant, to_instant, week_of
 from gablemark.functions.listing import has_price
 from gablemark.functions.numbers import is_finite
 from gablemark.plans.marts import REFRESH_START, daily_prices, weekly_prices, with_weekly_change
-from gablemark.plans.quality import completeness_measures
+from gablemark.plans.quality import quality_conditions
 from gablemark.sources.tables import stream_table
 from gablemark.storage.scratch import materialize
 from gablemark.storage.table import Table, Warehouse
@@ -26,8 +26,7 @@ QUALITY_COLUMNS = (
     "with_postal bigint, outlier_count bigint"
 )
 
-# The copies of one record are first thinned out in up to this many tasks.
-_COPY_SPREAD = 256
+_IDS_PER_BLOCK = 64
 
 
 def keep_mart_current(
@@ -84,22 +83,21 @@ def stream_weekly_trends(
     return with_weekly_change(stored_rows(mart, WEEKLY_COLUMNS))
 
 
-def quality_by_period(records: DataFrame, max_delay: str) -> DataFrame:
-    """Completeness and outliers of a stream's distinct records, per source and period between two runs.
+def quality_marks(records: DataFrame, max_delay: str) -> DataFrame:
+    """Which records of a stream meet each quality condition, per source and period between two runs.
 
-    Records and periods are forgotten once the stream's `landed_at` has moved on by `max_delay`.
+    A row covers a block of 64 record ids and has a bit for each. A repeat only sets its bit again, so one
+    aggregation both removes repeats and counts; it reduces before the shuffle, and spreads a busy source over
+    many keys. A period is forgotten once the stream's `landed_at` is `max_delay` past it.
     """
-    record = ["record_id", "landed"]
+    bit = F.expr(f"shiftleft(1L, int(pmod(record_id, {_IDS_PER_BLOCK})))")
+    block = F.col("record_id") - F.pmod("record_id", _IDS_PER_BLOCK)
     return (
         records.withColumns({"landed": to_instant(F.col("landed_at")), "price": F.nanvl("price", F.lit(None))})
-        .select(*record, "source", "price", "size_m2", "postal_code", (F.spark_partition_id() % _COPY_SPREAD).alias("salt"))
         .withWatermark("landed", max_delay)
-        # On a stream, dropping duplicates does not reduce before it shuffles. Hence the salted first step.
-        .dropDuplicates([*record, "salt"])
-        .dropDuplicates(record)
-        .groupBy(F.window("landed", f"{RUN_HOURS} hours"), "source")
-        .agg(*completeness_measures())
-        .select(from_instant(F.col("window.start")).alias("period_start"), "*")
+        .groupBy(F.window("landed", f"{RUN_HOURS} hours"), "source", block.alias("block"))
+        .agg(*(F.bit_or(F.when(test, bit).otherwise(0)).alias(name) for name, test in quality_conditions().items()))
+        .withColumn("period_start", from_instant(F.col("window.start")))
         .drop("window")
     )
 
@@ -118,15 +116,19 @@ def stream_quality_monitor(
     be out of `landed_at` order; it bounds the stream's state.
     """
     warehouse = Warehouse(spark, output_dir)
+    marks = warehouse.table("state/record_quality", partition_by="week")
     quality = warehouse.table("monitoring/record_quality", partition_by="week")
+    counts = [F.sum(F.bit_count(name)).alias(name) for name in quality_conditions()]
 
-    def store(changed: DataFrame, batch_id: str) -> None:
-        # The merge reads its rows more than once, and the stateful plan behind them should run only once.
-        rows = materialize(changed.withColumn("week", week_of("period_start")))
-        quality.merge(rows, ["period_start", "source"], batch_id)
-
-    periods = quality_by_period(stream_table(spark, data_dir, "scraped_records", files_per_batch), max_delay)
-    for_each_batch(periods, warehouse, "record_quality", store, output_mode="update")
+    def store(batch: DataFrame, batch_id: str) -> None:
+        # These rows are read more than once, and the stateful plan behind them should run only once.
+        changed = materialize(batch.withColumn("week", week_of("period_start")))
+        weeks = marks.partitions_of(changed)
+        current = marks.merge(changed, ["period_start", "source", "block"], batch_id).read(weeks)
+        quality.replace_partitions(weeks, current.groupBy("week", "period_start", "source").agg(*counts), batch_id)
+
+    records = stream_table(spark, data_dir, "scraped_records", files_per_batch)
+    for_each_batch(quality_marks(records, max_delay), warehouse, "record_quality", store, output_mode="update")
     return stored_rows(quality, QUALITY_COLUMNS)
 
 
