@@ -7,6 +7,9 @@ look at the JSON type first, and give null for any other.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Options for writing and reading JSON. Spark's default would cut timestamps to milliseconds.
+EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 

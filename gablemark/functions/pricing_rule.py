@@ -32,11 +32,16 @@ def base_price() -> Column:
 
 def rule_price() -> Column:
     """The basic estimate. A trait that is unknown adds no factor."""
-    traits = ((F.col("has_garden"), GARDEN_FACTOR), (F.col("has_parking"), PARKING_FACTOR), (is_modern(), MODERN_FACTOR))
-    price = base_price()
-    for has_trait, factor in traits:
-        price *= F.when(has_trait, factor).otherwise(Decimal(1))
-    return price
+
+    def factor_if(has_trait: Column, factor: Decimal) -> Column:
+        return F.when(has_trait, factor).otherwise(Decimal(1))
+
+    return (
+        base_price()
+        * factor_if(F.col("has_garden"), GARDEN_FACTOR)
+        * factor_if(F.col("has_parking"), PARKING_FACTOR)
+        * factor_if(is_modern(), MODERN_FACTOR)
+    )
 
 
 def factor_for(column: str, factors: Mapping[str, Decimal]) -> Column:

@@ -55,7 +55,7 @@ class PriceModel:
     def predict(self, homes: DataFrame) -> DataFrame:
         """Add `predicted_price`, `confidence_lower` and `confidence_upper`."""
         areas = self.locations.toDF("_place", "_area", "_area_effect")
-        cities = areas.where(F.col("_area") == _WHOLE_CITY).select("_place", F.col("_area_effect").alias("_city_effect"))
+        cities = self.locations.where(F.col("area") == _WHOLE_CITY).drop("area").toDF("_place", "_city_effect")
         location_effect = F.coalesce("_area_effect", "_city_effect", F.lit(0.0))
         price = F.exp(clamp(F.col("_log_price"), *map(math.log, PRICE_LIMITS)))
         lower, upper = self.interval

@@ -5,8 +5,6 @@ from collections.abc import Iterable
 from dataclasses import fields
 from datetime import datetime
 
-from pyspark.sql import DataFrame
-
 from gablemark.ml.evaluation import METRICS
 from gablemark.ml.price_model import PriceModel
 from gablemark.sources.tables import small_table

@@ -86,7 +86,8 @@ def _rescale_in_turn(cells: DataFrame, traits: Sequence[str]) -> DataFrame:
     for _ in range(MAX_STEPS):
         rated = rated.withColumn("_gap", F.lit(0.0))
         for trait in traits:
-            rated = materialize(lookup(rated, rated.groupBy(trait).agg(ratio), [trait]).withColumns(rescaled).drop("_ratio"))
+            compared = lookup(rated, rated.groupBy(trait).agg(ratio), [trait])
+            rated = materialize(compared.withColumns(rescaled).drop("_ratio"))
         if rated.where(F.col("_gap") >= TOLERANCE).isEmpty():
             return rated.drop("_gap")
     raise NotConverged(f"No balance after {MAX_STEPS} steps")

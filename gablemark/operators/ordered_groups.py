@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from gablemark.functions.json_values import EXACT_TIMES
 from gablemark.operators.joins import lookup
 
 # The session setting for the number of rows per slice, and its default. Slices grow beyond that rather than
@@ -23,7 +24,6 @@ DEFAULT_SLICE_ROWS = 50_000
 MAX_SLICES = 16_384
 
 _SAMPLES_PER_SLICE = 20
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -143,7 +143,7 @@ class OrderedGroups:
                 sample.sample(fraction=min(1.0, MAX_SLICES / slices), seed=2)
                 .select(
                     self._group_hash().alias("group_hash"),
-                    F.to_json(F.struct(*positions.columns), _JSON_OPTIONS).alias("position"),
+                    F.to_json(F.struct(*positions.columns), EXACT_TIMES).alias("position"),
                     place.alias("place"),
                 )
                 .where(F.col("place") % spacing == 0)
@@ -158,7 +158,7 @@ class OrderedGroups:
     def _slice_number(self) -> Column:
         """The number of cuts at or before the row, by binary search."""
         cuts_json = F.lit("[" + ",".join(cut.position for cut in self._cuts) + "]")
-        cuts = F.sort_array(F.from_json(cuts_json, ArrayType(self._position_type), _JSON_OPTIONS))
+        cuts = F.sort_array(F.from_json(cuts_json, ArrayType(self._position_type), EXACT_TIMES))
         position = F.struct(*self.keys, *self.order)
         steps = F.lit([2**power for power in reversed(range(len(self._cuts).bit_length()))])
 

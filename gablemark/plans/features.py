@@ -4,6 +4,7 @@ None of them shuffles the listings: what a listing is compared with is aggregate
 broadcast where its size allows.
 """
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,7 @@ from gablemark.functions.listing import per_m2, property_age
 from gablemark.functions.numbers import band
 from gablemark.operators.encoding import encode_by_first_appearance
 from gablemark.plans.regional import national_baseline, region_means, with_postal_area
+from gablemark.plans.trends import monthly_factors
 from gablemark.sources.statistics import neighborhood_incomes
 from gablemark.sources.tables import read_table
 from gablemark.storage.scratch import materialize
@@ -29,6 +31,8 @@ FEATURE_VERSION = "1.0"
 
 APPEARANCE_ORDER = ("scraped_at", "id")
 RAW_FEATURES = ("size_m2", "rooms", "build_year", "latitude", "longitude")
+LOCATION_FEATURES = ("distance_to_center_km", "neighborhood_avg_income")
+MARKET_FEATURES = ("local_price_trend_30d", "local_inventory_level")
 NEW_CONSTRUCTION_YEARS = 5
 
 # Inventory levels with their exclusive upper bounds, in months of sales.
@@ -83,7 +87,7 @@ def feature_matrix(spark: SparkSession, data_dir: str, *, now: datetime = REPORT
     return features.select("id", F.col("price").cast("double").alias("label"), vector.alias("features"))
 
 
-def property_features(listings: DataFrame, now: datetime, version: str) -> DataFrame:
+def property_features(listings: DataFrame, now: datetime, version: str, also: Sequence[str] = ()) -> DataFrame:
     """The feature store's rows for the listings that have a price and a size. Unknown flags are false."""
 
     def flag(condition: Column) -> Column:
@@ -101,6 +105,7 @@ def property_features(listings: DataFrame, now: datetime, version: str) -> DataF
         (listing.price_category() == "luxury").alias("is_luxury"),
         flag(property_age(now.year) <= NEW_CONSTRUCTION_YEARS).alias("is_new_construction"),
         flag(F.col("has_garden") & F.col("has_parking")).alias("has_premium_features"),
+        *also,
         F.lit(version).alias("feature_version"),
         moment(now).alias("created_at"),
     )
@@ -133,9 +138,9 @@ def feature_store_update(
     return store_features(read_table(spark, data_dir, "listings"), Warehouse(spark, output_dir), now, version)
 
 
-def local_market_features(spark: SparkSession, data_dir: str, *, now: datetime = REPORT_TIME) -> DataFrame:
-    """Give every listing the price trend and the inventory level of its postal area."""
-    listings = read_table(spark, data_dir, "listings").withColumn("area_code", listing.numeric_area_code())
+def with_local_market(listings: DataFrame, now: datetime) -> DataFrame:
+    """Add `area_code` and the `MARKET_FEATURES`, which are taken over all the given listings of that area."""
+    listings = listings.withColumn("area_code", listing.numeric_area_code())
     last_month = last_months(now, 1)
     months_of_stock = F.try_divide(F.count_if(listing.is_active()), F.count_if(last_month.holds("sold_date")))
     areas = (
@@ -147,15 +152,45 @@ def local_market_features(spark: SparkSession, data_dir: str, *, now: datetime =
         )
     )
     # An area code is four digits, so there are at most 10,000 areas to broadcast.
-    located = listings.join(F.broadcast(areas), "area_code", "left")
-    return located.select("id", "area_code", "local_price_trend_30d", "local_inventory_level")
+    return listings.join(F.broadcast(areas), "area_code", "left")
 
 
-def location_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every listing its neighborhood, the income per head there, and its distance to the city centre."""
-    incomes = neighborhood_incomes(read_table(spark, data_dir, "stat_responses"))
-    areas = materialize(read_table(spark, data_dir, "postal_areas").join(incomes, "neighborhood_code", "left"))
+def local_market_features(spark: SparkSession, data_dir: str, *, now: datetime = REPORT_TIME) -> DataFrame:
+    """Give every listing the price trend and the inventory level of its postal area."""
+    return with_local_market(read_table(spark, data_dir, "listings"), now).select("id", "area_code", *MARKET_FEATURES)
+
+
+def with_location(listings: DataFrame, areas: DataFrame, responses: DataFrame) -> DataFrame:
+    """Add `neighborhood` and the `LOCATION_FEATURES`. They are null for a listing outside the known areas."""
+    areas = materialize(areas.join(neighborhood_incomes(responses), "neighborhood_code", "left"))
     facts = ("neighborhood", "neighborhood_avg_income", "center_latitude", "center_longitude")
     distance = distance_km(*map(F.col, ("latitude", "longitude", "center_latitude", "center_longitude")))
-    located = with_postal_area(read_table(spark, data_dir, "listings"), areas, *facts, how="left")
-    return located.select("id", "neighborhood", distance.alias("distance_to_center_km"), "neighborhood_avg_income")
+    return with_postal_area(listings, areas, *facts, how="left").withColumn("distance_to_center_km", distance)
+
+
+def location_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every listing its neighborhood, the income per head there, and its distance to the city centre."""
+    tables = (read_table(spark, data_dir, name) for name in ("listings", "postal_areas", "stat_responses"))
+    return with_location(*tables).select("id", "neighborhood", *LOCATION_FEATURES)
+
+
+def property_feature_set(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    now: datetime = REPORT_TIME,
+    version: str = FEATURE_VERSION,
+) -> DataFrame:
+    """Write every feature of each usable listing in one row: its own, its location's, its market's and its season's.
+
+    That spares a modeller joining four tables of the size of the listings.
+    """
+    listings, areas, responses = (
+        read_table(spark, data_dir, name) for name in ("listings", "postal_areas", "stat_responses")
+    )
+    twelve_factors = F.broadcast(monthly_factors(listings).select("month_no", "seasonal_factor"))
+    located = with_location(with_local_market(listings, now), areas, responses)
+    enriched = located.withColumn("month_no", F.month("listed_date")).join(twelve_factors, "month_no", "left")
+    rows = property_features(enriched, now, version, [*LOCATION_FEATURES, *MARKET_FEATURES, "seasonal_factor"])
+    return Warehouse(spark, output_dir).table("features/complete").replace(rows).read()

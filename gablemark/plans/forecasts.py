@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from gablemark.clock import REPORT_TIME
 from gablemark.functions.dates import Period, first_of_month, moment, month_of
-from gablemark.functions.listing import PLAUSIBLE_PRICE, has_plausible_size, is_active, is_plausible, per_m2, report_city
+from gablemark.functions.listing import (
+    PLAUSIBLE_PRICE,
+    has_plausible_size,
+    is_active,
+    is_plausible,
+    per_m2,
+    report_city,
+)
 from gablemark.functions.numbers import clamp
 from gablemark.ml.home_traits import place_name
 from gablemark.ml.market_trend import fit_market_trend, month_number

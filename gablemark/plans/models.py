@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from gablemark.clock import REPORT_TIME, run_id
 from gablemark.functions import listing
 from gablemark.functions.dates import moment
-from gablemark.functions.pricing_rule import rule_price
+from gablemark.functions.pricing_rule import price_band, rule_price
 from gablemark.ml.evaluation import error_measures, evaluate, train_test_split
-from gablemark.ml.home_traits import ALL_FEATURES, POSTAL_AREA
+from gablemark.ml.home_traits import ALL_FEATURES, POSTAL_AREA, TRAIT_TERMS
 from gablemark.ml.price_model import PriceModel, fit_price_model
 from gablemark.ml.registry import RULE_VERSION, ModelRegistry
 from gablemark.operators.least_squares import least_squares
+from gablemark.plans.valuation import complete_requests
 from gablemark.sources.schemas import MONEY, ddl
 from gablemark.sources.tables import read_table, small_table
 from gablemark.storage.listing_table import scraped_since
@@ -165,6 +166,29 @@ def price_model_batch_scoring(
     return warehouse.table("ml/predictions").append(scored, run).read_run(run).select(*SCORED_COLUMNS)
 
 
+def valuation_by_model(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, now: datetime = REPORT_TIME
+) -> DataFrame:
+    """Price the complete valuation requests that have a plausible size with the deployed model, and its interval.
+
+    While the hand-made rule is still deployed, a model is first trained to challenge it.
+    """
+    registry = ModelRegistry(Warehouse(spark, output_dir))
+    if registry.deployed_version() == RULE_VERSION:
+        challenge_deployed_model(read_table(spark, data_dir, "listings"), registry, version_name(now), now)
+    version = registry.deployed_version()
+
+    requests = read_table(spark, data_dir, "valuation_requests").where(listing.has_plausible_size())
+    traits = [name if name in requests.columns else F.lit(None).alias(name) for name in TRAIT_TERMS]
+    homes = complete_requests(requests, "city", "postal_code", *traits)
+    if version == RULE_VERSION:
+        priced = homes.withColumns(dict(zip(AMOUNTS, (rule_price(), *price_band(rule_price())))))
+    else:
+        priced = registry.load(version).predict(homes)
+    amounts = (F.col(amount).cast(MONEY) for amount in AMOUNTS)
+    return priced.select("request_id", *amounts, F.lit(version).alias("model_version"))
+
+
 def price_model_linear_fit(spark: SparkSession, data_dir: str, *, now: datetime = REPORT_TIME) -> DataFrame:
     """What a square metre, a room, a year of age, a garden and parking are worth in euros, by least squares."""
     has_sane_year = F.col("build_year").isNull() | F.col("build_year").between(1500, 2030)

@@ -1,6 +1,7 @@
 """Data quality: checks that gate a run, and reports that show what is wrong with the data."""
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 from operator import or_
@@ -129,6 +130,30 @@ def quality_metric_append(
     return warehouse.table("monitoring/metrics").read()
 
 
+def constraint_checks(rows: DataFrame, unique_keys: Sequence[Sequence[str]], required: Sequence[str]) -> DataFrame:
+    """One row per unique key and required column, with the number of rows that break it.
+
+    For a key, that is the rows beyond the first of each value, and `details` names the most repeated value.
+    """
+    nulls = rows.agg(*(F.count_if(F.col(name).isNull()).alias(f"not_null({name})") for name in required))
+    checks = nulls.unpivot([], None, "check_name", "violations")
+    for key in unique_keys:
+        repeated = rows.groupBy(*key).agg(F.count("*").alias("rows")).where(F.col("rows") > 1)
+        uniqueness = repeated.agg(
+            F.lit(f"unique({', '.join(key)})").alias("check_name"),
+            F.coalesce(F.sum(F.col("rows") - 1), F.lit(0)).alias("violations"),
+            F.to_json(F.max(F.struct("rows", *key))).alias("details"),
+        )
+        checks = checks.unionByName(uniqueness, allowMissingColumns=True)
+    return checks.withColumn("check_result", F.col("violations") == 0)
+
+
+def listing_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the keys and required columns of the listings, which files do not enforce as a database would."""
+    listings = read_table(spark, data_dir, "listings")
+    return constraint_checks(listings, [["id"], ADVERT_KEY], ["id", "source", *REQUIRED_COLUMNS])
+
+
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the advert keys that would occur twice if the scraped records were simply appended to the listings."""
     stored = read_table(spark, data_dir, "listings").select(*ADVERT_KEY, "address")

@@ -5,11 +5,14 @@ it, splitting hot areas, if they ever were not.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gablemark.functions.listing import area_code, has_plausible_price, has_price
+from gablemark.clock import REPORT_TIME
+from gablemark.functions.dates import last_months
+from gablemark.functions.listing import area_code, has_plausible_price, has_price, is_active
 from gablemark.functions.numbers import mean, percent_change
 from gablemark.operators.aggregates import aggregate_with_quantiles
 from gablemark.sources import statistics
@@ -162,3 +165,25 @@ def price_to_income(spark: SparkSession, data_dir: str) -> DataFrame:
     incomes = neighborhood_incomes(read_table(spark, data_dir, "stat_responses"))
     ratio = F.col("median_price") / F.col("neighborhood_avg_income")
     return prices.join(incomes, "neighborhood_code", "left").withColumn("price_to_income_ratio", ratio)
+
+
+def postal_demand_indicators(spark: SparkSession, data_dir: str, *, now: datetime = REPORT_TIME) -> DataFrame:
+    """How tight and how affordable each postal code is now: months of inventory, and price over income.
+
+    A single postal code sells too few homes to go by one month, so the pace of sales is that of the last year.
+    """
+    figures = aggregate_with_quantiles(
+        read_table(spark, data_dir, "listings").where(F.col("postal_code") != ""),
+        ["postal_code"],
+        F.when(is_active() & has_plausible_price(), F.col("price")),
+        {"median_price": 0.5},
+        F.count_if(is_active()).alias("total_inventory"),
+        (F.count_if(last_months(now, 12).holds("sold_date")) / 12).alias("sales_per_month"),
+    )
+    located = with_postal_area(figures, read_table(spark, data_dir, "postal_areas"), "neighborhood_code", how="left")
+    incomes = neighborhood_incomes(read_table(spark, data_dir, "stat_responses"))
+    return located.join(incomes, "neighborhood_code", "left").select(
+        *figures.columns,
+        F.try_divide("total_inventory", "sales_per_month").alias("inventory_months"),
+        (F.col("median_price") / F.col("neighborhood_avg_income")).alias("price_to_income_ratio"),
+    )

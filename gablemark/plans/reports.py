@@ -18,11 +18,12 @@ from gablemark.functions.listing import (
 )
 from gablemark.functions.numbers import band, mean
 from gablemark.operators.aggregates import aggregate_with_quantiles, with_null_row
-from gablemark.plans.inventory import PRICE_RANGES
+from gablemark.plans.inventory import PRICE_RANGES, demand_advice, supply_and_demand, type_shares
 from gablemark.plans.overview import QUARTILES
 from gablemark.sources.tables import read_table
 from gablemark.storage.table import Table, Warehouse
 
+COUNTRY = "Netherlands"
 TREND_DAYS = 30
 
 
@@ -52,6 +53,39 @@ def market_summary_report(spark: SparkSession, data_dir: str, *, now: datetime =
     return price_summary(read_table(spark, data_dir, "listings"), now)
 
 
+def market_summary_document(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, now: datetime = REPORT_TIME
+) -> DataFrame:
+    """Export the complete market summary of each city, and of the country, as one nested JSON document each."""
+    # The country is summarized like one more city. The prefixes keep it apart from a city of the same name.
+    locations = F.array(F.concat(F.lit("city:"), "city"), F.lit(f"country:{COUNTRY}"))
+    listings = read_table(spark, data_dir, "listings").withColumn("city", F.explode(locations))
+    share = F.struct("market_share", "property_type", "avg_price")
+    types = type_shares(listings).groupBy("city").agg(F.sort_array(F.collect_list(share), asc=False).alias("types"))
+    advice = demand_advice(listings, now).select("city", "demand_score", "recommendations")
+    sections = {
+        "executive_summary": ("total_active_listings", "average_price", "price_trend_30d", "market_temperature"),
+        "price_analysis": ("price_per_m2", *QUARTILES, "year_over_year_change"),
+        "supply_demand": ("months_of_inventory", "absorption_rate", "new_listings_trend", "demand_score"),
+    }
+    documents = (
+        price_summary(listings, now)
+        .join(supply_and_demand(listings, now), "city")
+        .join(advice, "city")
+        .join(types, "city", "left")
+        .select(
+            F.lit(now.date()).alias("report_date"),
+            F.split("city", ":", 2)[0].alias("scope"),
+            F.split("city", ":", 2)[1].alias("location"),
+            *(F.struct(*figures).alias(name) for name, figures in sections.items()),
+            F.coalesce("types", F.array()).alias("property_types"),
+            "recommendations",
+        )
+    )
+    export = Warehouse(spark, output_dir).table(f"exports/market_summaries/{now.date()}", file_format="json")
+    return export.replace(documents).read()
+
+
 def report_lines(listings: DataFrame, now: datetime) -> DataFrame:
     """The lines of the daily summary, price trend and inventory reports of every city, from a single scan."""
 

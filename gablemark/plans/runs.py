@@ -36,8 +36,9 @@ def scheduled_market_run(
     warehouse, run = Warehouse(spark, output_dir), run_id(now)
     run_log = warehouse.table("monitoring/runs")
     if not run_log.has_run(run):
-        stages = small_table(spark, _run_stages(spark, data_dir, warehouse, now), "stage string, status string, row_count bigint")
-        run_log.append(stages.withColumn("run_at", moment(now)), run)
+        stages = _run_stages(spark, data_dir, warehouse, now)
+        rows = small_table(spark, stages, "stage string, status string, row_count bigint")
+        run_log.append(rows.withColumn("run_at", moment(now)), run)
     return run_log.read_run(run).drop("run_at")
 
 
@@ -121,9 +122,10 @@ def hybrid_integration_run(
 
     stored = side_by_side(spark, [store_statistics, store_properties, store_features])
     (datasets, records), (properties, cities, avg_price), (feature_rows, inputs) = stored
+    tables, total_records = datasets + 2, records + properties
     summary = small_table(
         spark,
-        [(datasets, records, properties, feature_rows, datasets + 2, records + properties, len(inputs), cities, avg_price)],
+        [(datasets, records, properties, feature_rows, tables, total_records, len(inputs), cities, avg_price)],
         "stat_datasets bigint, stat_records bigint, properties bigint, feature_rows bigint, tables_created bigint, "
         "total_records bigint, feature_count int, city_count bigint, avg_price double",
     )

@@ -10,7 +10,9 @@ entries AS (
 ),
 records AS (SELECT * FROM entries WHERE json_type(record) = 'OBJECT'),
 regions AS (
-    SELECT record ->> 'RegioS' AS region, avg(try_cast((record -> 'GemiddeldeVerkoopprijs_1')::VARCHAR AS DOUBLE)) AS mean
+    SELECT
+        record ->> 'RegioS' AS region,
+        avg(try_cast((record -> 'GemiddeldeVerkoopprijs_1')::VARCHAR AS DOUBLE)) AS mean
     FROM records
     GROUP BY region
 ),

@@ -9,7 +9,9 @@ entries AS (
     FROM (SELECT *, if(json_valid(document), document, NULL)::JSON -> '$.value[*]' AS items FROM answers)
 ),
 records AS (SELECT * FROM entries WHERE json_type(record) = 'OBJECT'),
-asked AS (SELECT dataset_key, count(*) AS response_count FROM stat_responses WHERE endpoint = 'TypedDataSet' GROUP BY ALL)
+asked AS (
+    SELECT dataset_key, count(*) AS response_count FROM stat_responses WHERE endpoint = 'TypedDataSet' GROUP BY ALL
+)
 SELECT
     dataset_key,
     response_count,

@@ -82,13 +82,12 @@ def price_trend_summary(
     )
 
 
-def seasonal_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the mean asking price of each calendar month, all years together, compares with the overall mean."""
+def monthly_factors(listings: DataFrame) -> DataFrame:
+    """The mean asking price of each calendar month, all years together, and its ratio to the overall mean."""
     twelve_months = Window.partitionBy()
     overall_mean = F.sum("price_sum").over(twelve_months) / F.sum("listing_count").over(twelve_months)
     return (
-        read_table(spark, data_dir, "listings")
-        .where(has_price() & F.col("listed_date").isNotNull())
+        listings.where(has_price() & F.col("listed_date").isNotNull())
         .groupBy(F.month("listed_date").alias("month_no"))
         .agg(F.count("*").alias("listing_count"), F.sum("price").cast("double").alias("price_sum"))
         .withColumn("avg_price", F.col("price_sum") / F.col("listing_count"))
@@ -97,6 +96,11 @@ def seasonal_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def seasonal_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How asking prices in each calendar month compare with the overall mean."""
+    return monthly_factors(read_table(spark, data_dir, "listings"))
+
+
 def price_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price stability per city: how much the median price per square metre swings from month to month."""
     listings = read_table(spark, data_dir, "listings").where(is_plausible() & F.col("listed_date").isNotNull())
@@ -138,7 +142,11 @@ def neighborhood_ranking(
     return (
         with_postal_area(compared, areas, "city", "neighborhood")
         .groupBy("city", "neighborhood")
-        .agg(growth.alias("price_growth"), F.count(recent).alias("recent_count"), F.count(earlier).alias("earlier_count"))
+        .agg(
+            growth.alias("price_growth"),
+            F.count(recent).alias("recent_count"),
+            F.count(earlier).alias("earlier_count"),
+        )
         .where("recent_count > 0 AND earlier_count > 0")
         .withColumn("rank_no", F.row_number().over(best_first))
         .where(F.col("rank_no") <= limit)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gablemark.functions import pricing_rule
 from gablemark.functions.listing import is_plausible, report_city, report_property_type
 from gablemark.functions.numbers import mean
-from gablemark.functions.pricing_rule import RULE_INPUTS, factor_for, price_band, rule_price
+from gablemark.functions.pricing_rule import RULE_INPUTS, factor_for, is_modern, price_band, rule_price
 from gablemark.functions.validation import missing_column
 from gablemark.operators.balancing import balanced_rates
 from gablemark.sources.tables import read_table
@@ -20,7 +20,7 @@ CITY_VERSION = "v1.0"
 CLAIMED_COVERAGE = 0.95
 
 
-def complete_requests(requests: DataFrame, *columns: str) -> DataFrame:
+def complete_requests(requests: DataFrame, *columns: Column | str) -> DataFrame:
     """The id and `columns` of each request that has all required fields, once."""
     return requests.dropna(subset=REQUIRED_FIELDS).select("request_id", *columns).distinct()
 
@@ -89,7 +89,7 @@ def valuation_factor_calibration(spark: SparkSession, data_dir: str) -> DataFram
     Returns the rate per square metre of each combination of traits. The listings are read once; the fitting
     works on their sums per combination.
     """
-    traits = {"has_garden": F.col("has_garden"), "has_parking": F.col("has_parking"), "is_modern": pricing_rule.is_modern()}
+    traits = {"has_garden": F.col("has_garden"), "has_parking": F.col("has_parking"), "is_modern": is_modern()}
     flags = (F.coalesce(has_trait, F.lit(False)).alias(name) for name, has_trait in traits.items())
     cells = (
         read_table(spark, data_dir, "listings")

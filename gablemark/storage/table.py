@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gablemark.functions.json_values import EXACT_TIMES
 from gablemark.storage.paths import SharedPath
 from gablemark.storage.scratch import new_shared_path
 
@@ -28,8 +29,7 @@ log = logging.getLogger(__name__)
 # The name in the folder of each write, which no column of a table may have.
 WRITE_COLUMN = "write_id"
 
-# Spark's default for JSON would cut timestamps to milliseconds.
-_FORMAT_OPTIONS = {"parquet": {}, "json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}}
+_FORMAT_OPTIONS = {"parquet": {}, "json": EXACT_TIMES}
 
 
 class SchemaChanged(ValueError):

@@ -98,7 +98,7 @@ def notifications(alerts: DataFrame, searches: DataFrame) -> DataFrame:
     """One row per alert and user who subscribes to its city, with the user's first search that matches."""
     located = alerts.where(F.col("city").isNotNull()).withColumn("city_text", F.lower("city"))
     located = materialize(located.select("event_id", "property_id", "city", "city_text", "new_price", "change_percent"))
-    subscriptions = searches.where(F.col("wants_alerts") & (F.col("city") != "")).withColumn("fragment", F.lower("city"))
+    subscriptions = searches.where("wants_alerts AND city != ''").withColumn("fragment", F.lower("city"))
     subscribers = (
         fragment_matches(located.select("city_text"), subscriptions.select("fragment"))
         .join(subscriptions, "fragment")

@@ -59,6 +59,7 @@ RAW_DATA = [
     '{"stats": {"views": 2147483647}, "agent": {"name": "A"}}',
     '{"stats": {"views": 2147483648}, "agent": {"name": "a"}}',
 ]
+PERIODS = ["2022JJ00", "2023JJ00", "2024JJ00", "2023KW04", "2024KW04", "2024KW05", "2024MM12", "0999JJ00", None]
 BROKEN_PAYLOADS = [None, "", "<html>", "[]", "null", "{}", '{"value": []}', '{"value": 3}', '{"value": [{"ID": 1}']
 ADVERT_PARTS = [
     '<a href="/koop/delft/{id}/?a=1&amp;b=2">link</a>',
@@ -217,13 +218,18 @@ def fill_with_odd_rows(tables: Tables, seed: int = 1) -> Tables:
     numbers = [310_000, 295_500.5, 0, -1, None, nan, "       .", "12", True]
     house_prices = {
         "RegioS": ["GM01  ", "GM01  ", "GM01", "GM02  ", "NL01", "", None],
-        "Perioden": ["2022JJ00", "2023JJ00", "2024JJ00", "2023KW04", "2024KW04", "2024KW05", "2024MM12", "0999JJ00", None],
+        "Perioden": PERIODS,
         "GemiddeldeVerkoopprijs_1": numbers,
         "AantalVerkopen_2": numbers,
     }
     incomes = {"WijkenEnBuurten": ["WK1 ", "WK2", None], "GemiddeldInkomenPerInwoner_66": [31.5, *numbers]}
     names = ["D1", "D2", "D3", "Huis_4", "d1", None]
-    entries = {"name": names, "title": ["Real", "WONINGEN", None], "description": ["estate", ""], "Modified": ["x", None]}
+    entries = {
+        "name": names,
+        "title": ["Real", "WONINGEN", None],
+        "description": ["estate", ""],
+        "Modified": ["x", None],
+    }
     answers = [
         *({"payload": payload(**house_prices)} for _ in range(40)),
         *({"dataset_key": "demographics", "payload": payload(**incomes)} for _ in range(10)),

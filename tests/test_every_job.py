@@ -12,6 +12,7 @@ ROWS_WITHOUT_INPUT = {
     "data_quality_run": 6,
     "hybrid_integration_run": 1,
     "inventory_headline": 1,
+    "listing_constraint_check": 8,
     "listing_upsert_counts": 1,
     "market_overview": 1,
     "market_overview_recent": 1,

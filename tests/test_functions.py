@@ -40,7 +40,12 @@ def test_the_old_price_reader_takes_only_bare_amounts(check):
 
 
 def test_measures_prefer_the_first_unit_over_the_first_place(check):
-    expected = {"Woonoppervlakte 85 M² groot": 85, "1.250 m²": 250, "70 m2, tuin 30\xa0m²": 30, "9999999999 m² 5 m2": None}
+    expected = {
+        "Woonoppervlakte 85 M² groot": 85,
+        "1.250 m²": 250,
+        "70 m2, tuin 30\xa0m²": 30,
+        "9999999999 m² 5 m2": None,
+    }
     check(lambda text: advert_text.parse_measure(text, advert_text.SIZE_UNITS), expected)
 
 

@@ -58,7 +58,8 @@ def test_a_later_load_rewrites_only_the_weeks_it_touches_and_reports_can_read_it
 
 def test_seeding_twice_adds_nothing(spark, tables, output):
     tables.add("listings", {"source_id": "old"})
-    tables.add("scraped_records", {"source_id": "old", "price": 1}, {"source_id": "new"}, {"source_id": "new", "price": 1})
+    tables.add("scraped_records", {"source_id": "old", "price": 1})
+    tables.add("scraped_records", {"source_id": "new"}, {"source_id": "new", "price": 1})
     assert values(listings.listing_insert_if_absent(spark, tables.dir, output_dir=output), "record_id") == [2]
     assert listings.listing_insert_if_absent(spark, tables.dir, output_dir=output).isEmpty()
     assert values(stored(spark, output, "listings"), "source_id", "price") == [("new", 400_000), ("old", 400_000)]

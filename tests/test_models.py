@@ -67,7 +67,8 @@ def test_scoring_has_honest_intervals_and_a_retry_adds_nothing(spark, market, ou
     models.price_model_batch_scoring(spark, market, output_dir=output)
     scores = by_key(models.price_model_batch_scoring(spark, market, output_dir=output), "property_id")
 
-    assert scores.keys() == {home["id"] for home in read_rows(market, "listings") if 20 <= (home["size_m2"] or 0) <= 1000}
+    listings = read_rows(market, "listings")
+    assert scores.keys() == {home["id"] for home in listings if 20 <= (home["size_m2"] or 0) <= 1000}
     assert all(0 < row.confidence_lower <= row.predicted_price <= row.confidence_upper for row in scores.values())
     training, held_out = split(usable_homes(market))
     assert_beats_a_flat_rate(scores, training, held_out)
@@ -82,7 +83,8 @@ def test_a_candidate_is_deployed_only_if_better_and_only_at_the_end(spark, table
     registry = ModelRegistry(Warehouse(spark, output))
 
     def retrain(day: int) -> dict:
-        result = models.price_model_retrain_and_deploy(spark, tables.dir, output_dir=output, now=datetime(2024, 10, day))
+        now = datetime(2024, 10, day)
+        result = models.price_model_retrain_and_deploy(spark, tables.dir, output_dir=output, now=now)
         return by_key(result, "model_role")
 
     tables.add("listings", *homes_priced_at(5000, "a"), *homes_priced_at(5000, "0", count=2))
@@ -103,6 +105,16 @@ def test_a_candidate_is_deployed_only_if_better_and_only_at_the_end(spark, table
     assert registry.metrics.read().count() == 4
 
 
+def test_requests_are_priced_by_the_rule_until_a_model_beats_it(spark, tables, output):
+    tables.add("valuation_requests", {"request_id": 1}, {"request_id": 1}, {"size_m2": 0}, {"city": None})
+    assert values(models.valuation_by_model(spark, tables.dir)) == [(1, 350_000, 315_000, 385_000, RULE_VERSION)]
+
+    tables.add("listings", *homes_priced_at(5000, "a"), *homes_priced_at(5000, "0", count=2))
+    (estimate,) = models.valuation_by_model(spark, tables.dir, output_dir=output).collect()
+    assert estimate.predicted_price == pytest.approx(500_000, abs=5_000)
+    assert estimate.model_version == ModelRegistry(Warehouse(spark, output)).deployed_version()
+
+
 def test_the_linear_fit_is_the_least_squares_solution(spark, market):
     homes = [home for home in usable_homes(market) if 1 <= (home["rooms"] or 0) <= 50]
     homes = [home for home in homes if home["build_year"] is None or 1500 <= home["build_year"] <= 2030]
@@ -146,7 +158,7 @@ def test_the_forecast_continues_a_steady_trend_and_ignores_the_future(spark, tab
 
 def test_a_price_cut_raises_the_expected_return(spark, tables):
     sold = [home | {"sold_date": "2024-05-01"} for home in homes_priced_at(4000, "a")]
-    tables.add("listings", *sold, {"id": "fair"}, {"id": "cut"}, {"id": "rental", "listing_type": "rent", "price": 2000})
+    tables.add("listings", *sold, {"id": "fair"}, {"id": "cut"}, {"listing_type": "rent", "price": 2000})
     cut = {"property_id": "cut", "new_price": 256_000}
     tables.add("price_updates", cut, cut | {"new_price": 900_000, "event_time": "2025-01-01"})
     options = {"years": 1, "purchase_costs": 0, "yearly_upkeep": 0}

@@ -62,7 +62,7 @@ def test_a_hot_key_is_spread_over_tasks(spark):
 
 
 def test_a_lookup_of_group_totals_splits_a_hot_key(spark):
-    rows = spark.range(0, 200_000, numPartitions=8).select(F.when(F.col("id") % 50 == 0, F.col("id")).alias("key"), "id")
+    rows = spark.range(0, 200_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 50 == 0, F.col("id")))
     with (
         setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
         setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "50k"),

@@ -9,7 +9,7 @@ from gablemark.operators.markup import MARKUP, Field, Selector, select_fields
 from gablemark.plans import detail_pages, legacy_pages, search_pages
 from gablemark.sources.tables import small_table
 from tests import plain_pages
-from tests.support import assert_matches_dicts, by_key, read_rows, stored, values
+from tests.support import assert_matches_dicts, assert_same_rows, by_key, read_rows, stored, values
 
 PLAIN_VERSIONS = [
     (search_pages.search_page_items, "search_pages", plain_pages.adverts),
@@ -86,8 +86,9 @@ def test_price_readers_are_compared_on_every_text(spark, data_dir):
         bare = text.replace("€", "").replace(".", "").strip()
         old = float(bare.replace(",", ".")) if bare.replace(",", "", 1).isdecimal() else None
         new = plain_pages.price_of(text)
-        expected.append(dict(price_text=text, occurrences=occurrences, old_price=old, new_price=new, differs=old != new))
-    assert_matches_dicts(legacy_pages.price_parser_regression(spark, data_dir), expected)
+        expected.append((text, occurrences, old, new, old != new))
+    assert expected
+    assert_same_rows(legacy_pages.price_parser_regression(spark, data_dir), expected)
 
 
 def test_backfill_takes_both_coordinates_from_the_latest_usable_page(spark, data_dir, output):

@@ -6,16 +6,16 @@ from math import ceil, floor
 
 import pytest
 
-from gablemark.plans import homes, inventory, overview, search, trends, valuation
-from tests.support import assert_same_rows, by_key, read_rows, values
+from gablemark.plans import features, homes, inventory, overview, quality, reports, search, trends, valuation
+from tests.support import assert_same_rows, by_key, read_rows, sql_result, values
 
 
 def test_homes_are_the_connected_sets_of_adverts(spark, data_dir):
     adverts = {advert["id"]: advert for advert in read_rows(data_dir, "listings")}
 
-    def linked(one: dict, other: dict) -> bool:
-        texts = [[(a[name] or "").lower().replace(" ", "") for name in ("address", "postal_code")] for a in (one, other)]
-        spots = [[a[name] for name in ("latitude", "longitude", "size_m2")] for a in (one, other)]
+    def linked(*pair: dict) -> bool:
+        texts = [[(a[name] or "").lower().replace(" ", "") for name in ("address", "postal_code")] for a in pair]
+        spots = [[a[name] for name in ("latitude", "longitude", "size_m2")] for a in pair]
         same_address = texts[0] == texts[1] and all(texts[0]) and texts[0][0] != "unknown"
         return same_address or (spots[0] == spots[1] and None not in spots[0] and any(spots[0][:2]))
 
@@ -85,10 +85,49 @@ def test_demand_is_high_where_homes_sell_fast(spark, tables):
 
     assert (cities["hot"].demand_score, cities["hot"].market) == (10, "seller's market")
     assert (cities["cold"].demand_score, cities["cold"].market) == (0, "buyer's market")
-    assert [advice.split(":")[0] for advice in cities["hot"].recommendations] == ["Homes sell fast", "Prices are rising"]
+    reasons = [advice.split(":")[0] for advice in cities["hot"].recommendations]
+    assert reasons == ["Homes sell fast", "Prices are rising"]
     assert "uncertain" in cities["cold"].recommendations[-1]
 
 
+def test_the_summary_document_holds_the_figures_of_the_separate_reports(spark, odd_data):
+    summaries = reports.market_summary_document(spark, odd_data)
+    documents = by_key(summaries.where("scope = 'city'"), "location")
+    parts = ("market_summary_report", "supply_demand_report", "property_type_share")
+    prices, supply, shares = (sql_result(name, odd_data)[1] for name in parts)
+    quartiles = [(city, *document.price_analysis[1:4]) for city, document in documents.items()]
+    assert_same_rows(quartiles, [(row[0], *row[3:6]) for row in prices if row[0] is not None])
+    pace = [(city, *document.supply_demand[:2]) for city, document in documents.items()]
+    assert_same_rows(pace, [(row[0], *row[3:5]) for row in supply if row[0] is not None])
+    types = [(city, t.property_type, t.market_share) for city, d in documents.items() for t in d.property_types]
+    assert_same_rows(types, [(*row[:2], row[4]) for row in shares])
+
+    (country,) = summaries.where("scope = 'country'").collect()
+    assert_same_rows([country.executive_summary[:2]], [row[1:3] for row in prices if row[0] is None])
+
+
+def test_the_feature_set_is_the_separate_features_side_by_side(spark, odd_data):
+    own, location, market, seasons = (
+        {row[0]: row for row in sql_result(name, odd_data)[1]}
+        for name in ("feature_store_update", "location_features", "local_market_features", "seasonal_factors")
+    )
+    listed = {home["id"]: home["listed_date"] for home in read_rows(odd_data, "listings")}
+    expected = [
+        (*row[:-2], *location[id_][2:], *market[id_][2:], listed[id_] and seasons[listed[id_].month][3], *row[-2:])
+        for id_, row in own.items()
+    ]
+    assert_same_rows(features.property_feature_set(spark, odd_data), expected)
+
+
+def test_broken_constraints_are_counted_and_named(spark, tables):
+    tables.add("listings", *[{"source_id": "x"}] * 3, *[{"source_id": "y"}] * 2, {"city": None})
+    failed = quality.listing_constraint_check(spark, tables.dir).where("NOT check_result")
+    assert values(failed, "check_name", "violations", "details") == [
+        ("not_null(city)", 1, None),
+        ("unique(source, source_id)", 3, '{"rows":3,"source":"portal","source_id":"x"}'),
+    ]
+
+
 def test_worked_valuation(spark, tables):
     tables.add("valuation_requests", {"city": "AMSTERDAM", "has_garden": True, "has_parking": True, "build_year": 2010})
     assert valuation.valuation_basic(spark, tables.dir).first()[1:4] == (464_887.5, 418_398.75, 511_376.25)

@@ -1,27 +1,21 @@
 """The whole runs, and starting jobs from the command line."""
 
-from collections import Counter
-from datetime import datetime
-
 import pytest
 
 from gablemark import cli
 from gablemark.jobs import all_jobs
 from gablemark.ml.registry import RULE_VERSION, ModelRegistry
 from gablemark.plans.runs import hybrid_integration_run, scheduled_market_run
-from gablemark.sources.schemas import LISTINGS
-from gablemark.sources.synthetic import synthetic_listings, synthetic_regional_statistics
 from gablemark.storage.table import Warehouse
 from tests.support import stop_before_writing, stored, values
 
-NOW = datetime(2024, 11, 12)
-
 # A made-up search page with one complete advert and one without a price.
 PAGE = '<p data-object-id="x">80 m² <b class="object-price">€ 480.000</b></p><p data-object-id="y"></p>'
 
 
 def test_a_scheduled_run_that_stopped_is_finished_without_doubles(spark, tables, output):
-    recent = [{"id": f"{n:x}", "size_m2": 50 + n, "price": 6000 * (50 + n), "scraped_at": "2024-11-01"} for n in range(16)]
+    homes = [{"id": f"{n:x}", "size_m2": 50 + n, "price": 6000 * (50 + n)} for n in range(16)]
+    recent = [home | {"scraped_at": "2024-11-01"} for home in homes]
     tables.add("listings", *recent, {"scraped_at": "2024-01-01"}, {"size_m2": None, "scraped_at": "2024-01-08"})
     tables.add("search_pages", {"html": PAGE})
     tables.add("stat_responses", {"payload": '{"value": [{"ID": 1}, {"ID": 2}]}'})
@@ -75,25 +69,3 @@ def test_the_command_line_explains_every_job(capsys):
         with pytest.raises(SystemExit, match="0"):
             parser.parse_args(arguments)
     assert "--output-dir" in capsys.readouterr().out
-
-
-def test_synthetic_listings_are_believable_and_repeatable(spark):
-    listings = synthetic_listings(spark, 3000, NOW)
-    homes = listings.collect()
-    assert dict(listings.dtypes) == LISTINGS and len({home.id for home in homes}) == 3000
-    assert synthetic_listings(spark, 10, NOW).collect() == homes[:10]
-    assert synthetic_listings(spark, 10, NOW, seed=1).collect() != homes[:10]
-
-    assert min(Counter(home.city for home in homes).values()) > 400
-    assert sum(home.has_garden for home in homes) == pytest.approx(1200, abs=100)
-    studios = [home for home in homes if (home.property_type, home.city) == ("studio", "Amsterdam")]
-    assert all(25 <= home.size_m2 <= 60 and home.rooms == 1 for home in studios)
-    assert all(0.799 < home.price / home.size_m2 / 5040 < 1.201 for home in studios)
-
-
-def test_synthetic_statistics_rise_to_a_known_or_default_price(spark):
-    statistics = synthetic_regional_statistics(spark, NOW, ["Utrecht", "Elders"])
-    assert [price for *_, price in values(statistics, "region", "period", "avg_sale_price")] == [
-        *(260_869, 272_727, 285_714, 300_000),
-        *(330_434, 345_454, 361_904, 380_000),
-    ]
