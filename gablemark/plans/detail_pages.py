@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gablemark.functions.advert_text import first_match, non_empty, single_spaced
 from gablemark.functions.json_values import json_number, with_json
+from gablemark.operators.filters import where_parsed
 from gablemark.operators.markup import Field, Selector, select_fields
 from gablemark.sources.schemas import ADVERT_KEY, LISTINGS
 from gablemark.sources.search_results import fetched_pages
@@ -67,9 +68,9 @@ def listing_coordinate_backfill(spark: SparkSession, data_dir: str, *, output_di
     """
     table = ListingTable(Warehouse(spark, output_dir), read_table(spark, data_dir, "listings"))
     point = F.struct(*(F.col(name).try_cast(LISTINGS[name]).alias(name) for name in COORDINATES))
+    is_on_earth = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
     latest_points = (
-        page_coordinates(read_table(spark, data_dir, "detail_pages"))
-        .where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
+        where_parsed(page_coordinates(read_table(spark, data_dir, "detail_pages")), is_on_earth)
         .groupBy(*ADVERT_KEY)
         .agg(F.max("page_id").alias("page_id"), F.max_by(point, "page_id").alias("point"))
     )

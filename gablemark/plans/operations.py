@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gablemark.functions.json_values import is_json_true, json_integer, json_number, with_json
 from gablemark.functions.numbers import rounded_percentage
 from gablemark.operators.aggregates import row_count, subtotals
+from gablemark.operators.filters import where_parsed
 from gablemark.sources.tables import read_table
 from gablemark.storage.table import Warehouse
 
@@ -51,8 +52,7 @@ def probe_investigation_summary(spark: SparkSession, data_dir: str, *, output_di
 
     shape = f"struct<endpoint_results: {_RESULTS_BY_URL}, dataset_results: {_RESULTS_BY_DATASET}>"
     parsed = with_json(read_table(spark, data_dir, "probe_reports"), "report", F.col("report"), shape)
-    # A filter on the parsed report would be pushed below the parsing, and so repeat it.
-    readable = parsed.withColumn("report", F.explode(F.array_compact(F.array("report"))))
+    readable = where_parsed(parsed, F.col("report").isNotNull())
 
     working_urls = F.map_keys(F.map_filter("report.endpoint_results", lambda _, result: works(result)))
     per_dataset = F.transform(F.map_values("report.dataset_results"), F.map_values)

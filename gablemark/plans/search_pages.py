@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gablemark.clock import LOAD_TIME, run_id
 from gablemark.functions.dates import moment
 from gablemark.functions.validation import implausible_record
+from gablemark.operators.filters import where_parsed
 from gablemark.operators.joins import lookup
 from gablemark.operators.markup import MARKUP, Field
 from gablemark.operators.upsert import load_counts
@@ -45,17 +46,21 @@ def search_page_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_results.with_attributes(items).select("page_id", "item_no", "size_m2", "rooms", "property_type")
 
 
+def valid_records(pages: DataFrame) -> DataFrame:
+    return where_parsed(page_records(pages), implausible_record().isNull())
+
+
 def search_page_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn search pages into complete, valid listing records. A bad advert is skipped; its page goes on."""
-    return page_records(read_table(spark, data_dir, "search_pages")).where(implausible_record().isNull())
+    return valid_records(read_table(spark, data_dir, "search_pages"))
 
 
-def page_verdicts(pages: DataFrame, valid_records: DataFrame, max_pages: int) -> DataFrame:
+def page_verdicts(pages: DataFrame, valid: DataFrame, max_pages: int) -> DataFrame:
     """Judge every fetch as a crawler would have, walking from page 1 until a page has no valid advert.
 
     Only the last fetch of a page counts. A failed or missing page is skipped and does not end the crawl.
     """
-    counts = valid_records.groupBy("page_id").agg(F.count("*").alias("listing_count"))
+    counts = valid.groupBy("page_id").agg(F.count("*").alias("listing_count"))
     last_fetches = pages.groupBy("crawl_id", "page_no").agg(F.max("page_id").alias("last_fetch"))
     fetches = pages.select("page_id", "crawl_id", "page_no", was_fetched().alias("was_fetched"))
     own_verdict = (
@@ -81,7 +86,7 @@ def page_verdicts(pages: DataFrame, valid_records: DataFrame, max_pages: int) ->
 def search_pagination(spark: SparkSession, data_dir: str, *, max_pages: int = MAX_PAGES) -> DataFrame:
     """Decide which fetches of each crawl count, and say why the others do not."""
     pages = read_table(spark, data_dir, "search_pages")
-    return page_verdicts(pages, page_records(pages).where(implausible_record().isNull()), max_pages)
+    return page_verdicts(pages, valid_records(pages), max_pages)
 
 
 def load_pages(

@@ -20,13 +20,14 @@ def new_shared_path(spark: SparkSession, label: str) -> SharedPath:
     return SharedPath(spark, root) / f"gablemark-{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None, spark: SparkSession | None = None) -> DataFrame:
     """Write `rows` to shared scratch space and read them back; they last as long as the application.
 
     This cuts the lineage and computes the rows once for all their readers. It also tells the planner their
-    true size, so that a join broadcasts them exactly when they are small enough.
+    true size, so that a join broadcasts them exactly when they are small enough. The result belongs to the
+    session `spark`, by default that of `rows`.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     folder = new_shared_path(spark, "scratch")
     folder.create_temporary_folder()
     files = (folder / "rows").uri

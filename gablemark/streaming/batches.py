@@ -52,7 +52,9 @@ def append_unseen(table: Table, rows: DataFrame, key: Sequence[str], batch_id: s
     """
     partitions = table.partitions_of(rows) if table.partition_by else None
     if table.exists():
-        rows = rows.join(table.read(partitions), list(key), "left_anti").select(*rows.columns)
+        # Narrowing the stored keys first lets a small batch be broadcast, where an anti join would shuffle them all.
+        seen = table.read(partitions).join(rows, list(key), "left_semi")
+        rows = rows.join(seen, list(key), "left_anti").select(*rows.columns)
     table.append(rows, batch_id)
     return partitions
 

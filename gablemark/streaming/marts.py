@@ -122,7 +122,8 @@ def stream_quality_monitor(
 
     def store(batch: DataFrame, batch_id: str) -> None:
         # These rows are read more than once, and the stateful plan behind them should run only once.
-        changed = materialize(batch.withColumn("week", week_of("period_start")))
+        # The stream's own session has adaptive execution off, so the rest is done in the caller's.
+        changed = materialize(batch.withColumn("week", week_of("period_start")), spark=spark)
         weeks = marks.partitions_of(changed)
         current = marks.merge(changed, ["period_start", "source", "block"], batch_id).read(weeks)
         quality.replace_partitions(weeks, current.groupBy("week", "period_start", "source").agg(*counts), batch_id)
