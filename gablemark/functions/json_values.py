@@ -76,3 +76,13 @@ def as_written(value: Column) -> Column:
         .when(value.contains(mark), F.regexp_replace(value, f'"{_NUMBER_MARK}([^"]*)"', "$1"))
         .otherwise(F.trim(value))
     )
+
+
+def last_of_each_name(members: Column) -> Column:
+    """A map as `from_json` returns it, which may repeat a key, with only the last value of each."""
+    names = F.map_keys(members)
+    last_ones = F.filter(
+        F.reverse(F.map_entries(members)),
+        lambda member, index: F.array_position(F.reverse(names), member["key"]) == index + 1,
+    )
+    return F.when(F.size(F.array_distinct(names)) < F.size(names), F.map_from_entries(last_ones)).otherwise(members)

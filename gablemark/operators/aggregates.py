@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gablemark.operators.joins import lookup
@@ -57,34 +57,40 @@ def aggregate_with_quantiles(
 ) -> DataFrame:
     """``groupBy(keys).agg(measures)``, plus exact, linearly interpolated quantiles of the non-null `value`.
 
-    Spark's `percentile` holds a group's values in the memory of one task, so it only gets the groups that
-    are small. Large groups are reduced to a count per value, and ranked slice by slice.
+    Spark's `percentile` would hold all values of a group in the memory of one task. Here a small group is ranked
+    by a window, in the one shuffle that also serves the measures. A large group is reduced to a count per value,
+    and that is ranked slice by slice.
     """
     rows = rows.withColumn("_value", value.cast("double"))
-    valued = rows.where(F.col("_value").isNotNull())
-    groups = OrderedGroups(valued, keys, ["_value"])
-    fractions = list(quantiles.values())
-    small_value = F.when(~groups.is_large(), F.col("_value"))
-    totals = rows.groupBy(*keys).agg(*measures, F.percentile(small_value, fractions).alias("_quantiles"))
-    if groups.any_large:
-        # There is one row per large group, and OrderedGroups bounds their number.
-        large = F.broadcast(_quantiles_by_rank(valued.where(groups.is_large()), groups, fractions))
-        totals = lookup(totals, large, keys).withColumn("_quantiles", F.coalesce("_quantiles", "_ranked"))
-    named = {name: F.col("_quantiles")[index] for index, name in enumerate(quantiles)}
-    return totals.withColumns(named).drop("_quantiles", "_ranked")
-
-
-def _quantiles_by_rank(rows: DataFrame, groups: OrderedGroups, fractions: Sequence[float]) -> DataFrame:
-    counts = materialize(rows.groupBy(*groups.keys, "_value").agg(F.count("*").alias("_count")))
-    sizes = counts.groupBy(*groups.keys).agg(F.sum("_count").alias("_size"))
-    ranked = lookup(groups.scan(counts, _reached=running_sum(F.col("_count"))), F.broadcast(sizes), groups.keys)
+    groups = OrderedGroups(rows, keys, ["_value"])
+    from_ranks = [_quantile(fraction).alias(name) for name, fraction in quantiles.items()]
+
+    in_order = Window.partitionBy(*keys).orderBy("_value")
+    ranks = {
+        "_reached": F.count("_value").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "_size": F.count("_value").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+    }
+    of_small = rows.where(~groups.is_large()).withColumns(ranks).groupBy(*keys).agg(*measures, *from_ranks)
+    if not groups.any_large:
+        return of_small
+
+    large = rows.where(groups.is_large())
+    counts = materialize(large.groupBy(*keys, "_value").agg(F.count("_value").alias("_count")))
+    # This has one row per large group, and OrderedGroups bounds their number.
+    sizes = F.broadcast(counts.groupBy(*keys).agg(F.sum("_count").alias("_size")))
+    ranked = lookup(groups.scan(counts, _reached=running_sum(F.col("_count"))), sizes, keys)
+    of_large = ranked.groupBy(*keys).agg(*from_ranks)
+    if measures:
+        of_large = lookup(large.groupBy(*keys).agg(*measures), of_large, keys)
+    return of_small.unionByName(of_large)
+
+
+def _quantile(fraction: float) -> Column:
+    """Aggregate over rows that know their group's `_size`, and how many values are `_reached` with theirs."""
 
     def value_at(place: Column) -> Column:
         return F.min(F.when(F.col("_reached") > place, F.col("_value")))
 
-    def quantile(fraction: float) -> Column:
-        place = (F.col("_size") - 1) * fraction
-        below, above = value_at(F.floor(place)), value_at(F.ceil(place))
-        return below + (above - below) * F.min(place - F.floor(place))
-
-    return ranked.groupBy(*groups.keys).agg(F.array(*map(quantile, fractions)).alias("_ranked"))
+    place = (F.col("_size") - 1) * fraction
+    below, above = value_at(F.floor(place)), value_at(F.ceil(place))
+    return below + (above - below) * F.min(place - F.floor(place))

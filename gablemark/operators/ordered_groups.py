@@ -23,6 +23,8 @@ SLICE_ROWS_SETTING = "spark.gablemark.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
 MAX_SLICES = 16_384
 
+# An input of fewer slices than this is not worth cutting.
+_MIN_SLICES = 4
 _SAMPLES_PER_SLICE = 20
 
 
@@ -136,7 +138,7 @@ class OrderedGroups:
         sample = positions.sample(fraction=spacing / slice_rows, seed=1).persist()
         try:
             slices = sample.count() / spacing
-            if slices < 2:
+            if slices < _MIN_SLICES:
                 return []
             place = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.order))
             return (

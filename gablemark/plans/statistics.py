@@ -7,11 +7,12 @@ from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from gablemark.clock import LOAD_TIME, REPORT_TIME, RUN_INTERVAL
 from gablemark.functions.advert_text import non_empty
 from gablemark.functions.dates import Period, moment, run_of
-from gablemark.functions.json_values import as_written, json_type
+from gablemark.functions.json_values import as_written, json_type, last_of_each_name
 from gablemark.session import side_by_side
 from gablemark.sources import statistics
 from gablemark.sources.statistics import data_answers
@@ -78,18 +79,25 @@ def statistics_collect(spark: SparkSession, data_dir: str, *, output_dir: str |
 
 def statistics_wide_union(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Unite all collected datasets in one table with a text column per field name. Returns its filled cells."""
-    records = statistics.text_records(data_answers(read_table(spark, data_dir, "stat_responses"), "dataset_key"))
-    records = materialize(records.withColumn("source", F.lit(statistics.SOURCE)).select(*LINEAGE, "record"))
-    found = _collect_columns(records.select(F.explode(F.map_keys("record")).alias("name")).distinct())
-    labels = [WIDE_PREFIX + member.name for member in found]
+    answers = data_answers(read_table(spark, data_dir, "stat_responses"), "dataset_key")
+    found = statistics.records(answers).select(F.explode(F.map_keys("record")).alias("name")).distinct()
+    members = [member.name for member in _collect_columns(found)]
+    labels = [WIDE_PREFIX + member for member in members]
     names = _storable_names(labels)
 
-    def cell(member: str) -> Column:
-        text = F.col("record")[member]
-        return F.when(~text.isin("", "nan"), text)
+    def texts(field_names: Sequence[str]) -> StructType:
+        return StructType([StructField(name, StringType()) for name in field_names])
 
-    texts = records.withColumn("record", F.transform_values("record", lambda _, value: as_written(value)))
-    wide = texts.select(*LINEAGE, *(cell(member.name).alias(name) for member, name in zip(found, names)))
+    def cell(name: str) -> Column:
+        value = F.col("record")[name]
+        return F.when(~F.trim(value).isin("", "nan"), as_written(value)).alias(name)
+
+    wide = (
+        statistics.text_records(answers)
+        .withColumn("record", F.from_json("record", texts(members)).cast(texts(names)))
+        .withColumn("source", F.lit(statistics.SOURCE))
+        .select(*LINEAGE, *map(cell, names))
+    )
     stored = Warehouse(spark, output_dir).table("statistics/wide").replace(wide).read()
 
     cells = F.map_from_arrays(F.lit(labels), F.array(*map(quoted, names))).cast("map<string, string>")
@@ -106,7 +114,8 @@ def statistics_price_region_fields(spark: SparkSession, data_dir: str) -> DataFr
     name = F.lower("field_name")
     is_price, is_region = name.contains("prijs") | name.contains("price"), name.contains("regio")
     return (
-        records.select("dataset_id", F.explode_outer("record").alias("field_name", "value"))
+        records.withColumn("members", F.from_json("record", "map<string, string>"))
+        .select("dataset_id", F.explode(last_of_each_name(F.col("members"))).alias("field_name", "value"))
         .where(is_price | is_region)
         .withColumn("text", non_empty(as_written(F.col("value"))))
         .groupBy("dataset_id", "field_name")

@@ -12,7 +12,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Sketches and medians per city stay in a hash table; by default, Spark sorts past 128 groups per task.
+    # Sketches and sets per city stay in a hash table; by default, Spark sorts past 128 groups per task.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # The JVM's own case mapping will do for place names, and ICU's takes seconds to load in every executor.
     "spark.sql.icu.caseMappings.enabled": "false",

@@ -46,26 +46,12 @@ def records(answers: DataFrame, shape: str = ANY_MEMBERS) -> DataFrame:
 
 
 def text_records(answers: DataFrame) -> DataFrame:
-    """Like `records`, where `record` maps each member to a value that `as_written` turns into its text."""
+    """Like `records`, where `record` is JSON text whose members, parsed as strings, can be had `as_written`."""
     # The strict parser decides what is a record. The lenient one keeps the order within nested values.
     parsed = with_entries(answers.where(F.col("status") == 200), "struct<>")
     texts = F.from_json(protect_numbers(nan_as_null(F.col("payload"))), "value array<string>")["value"]
     entries = F.zip_with("entries", texts, lambda entry, text: F.when(entry.isNotNull(), text))
-    return (
-        one_row_per_record(parsed.withColumn("entries", entries))
-        .withColumn("record", F.from_json("record", "map<string, string>"))
-        .withColumn("record", _last_of_each_name(F.col("record")))
-    )
-
-
-def _last_of_each_name(members: Column) -> Column:
-    """A map as `from_json` returns it, which may repeat a key, with only the last value of each."""
-    names = F.map_keys(members)
-    last_ones = F.filter(
-        F.reverse(F.map_entries(members)),
-        lambda member, index: F.array_position(F.reverse(names), member["key"]) == index + 1,
-    )
-    return F.when(F.size(F.array_distinct(names)) < F.size(names), F.map_from_entries(last_ones)).otherwise(members)
+    return one_row_per_record(parsed.withColumn("entries", entries))
 
 
 def one_row_per_record(answers: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Streams that keep aggregates of the scraped records current: daily prices, weekly trends and quality."""
+"""Streams that keep aggregates of the scraped records current: prices, trends, quality and freshness."""
 
 from collections.abc import Callable
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gablemark.clock import RUN_HOURS
-from gablemark.functions.dates import day_of, from_instant, to_instant, week_of
+from gablemark.functions.dates import day_of, from_instant, month_of, run_of, to_instant, week_of
 from gablemark.functions.listing import has_price
 from gablemark.functions.numbers import is_finite
 from gablemark.plans.marts import REFRESH_START, daily_prices, weekly_prices, with_weekly_change
@@ -25,8 +25,10 @@ QUALITY_COLUMNS = (
     "period_start timestamp_ntz, source string, total bigint, with_price bigint, with_size bigint, "
     "with_postal bigint, outlier_count bigint"
 )
-
-_IDS_PER_BLOCK = 64
+FRESHNESS_COLUMNS = (
+    "period_start timestamp_ntz, source string, deliveries bigint, stale_deliveries bigint, "
+    "avg_delay_hours double, max_delay_hours double"
+)
 
 
 def keep_mart_current(
@@ -83,54 +85,65 @@ def stream_weekly_trends(
     return with_weekly_change(stored_rows(mart, WEEKLY_COLUMNS))
 
 
-def quality_marks(records: DataFrame, max_delay: str) -> DataFrame:
-    """Which records of a stream meet each quality condition, per source and period between two runs.
+def stream_quality_monitor(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Watch the completeness and outliers of incoming records, per source and six-hour period of delivery."""
+    conditions = quality_conditions()
 
-    A row covers a block of 64 record ids and has a bit for each. A repeat only sets its bit again, so one
-    aggregation both removes repeats and counts; it reduces before the shuffle, and spreads a busy source over
-    many keys. A period is forgotten once the stream's `landed_at` is `max_delay` past it.
-    """
-    bit = F.expr(f"shiftleft(1L, int(pmod(record_id, {_IDS_PER_BLOCK})))")
-    block = F.col("record_id") - F.pmod("record_id", _IDS_PER_BLOCK)
-    return (
-        records.withColumns({"landed": to_instant(F.col("landed_at")), "price": F.nanvl("price", F.lit(None))})
-        .withWatermark("landed", max_delay)
-        .groupBy(F.window("landed", f"{RUN_HOURS} hours"), "source", block.alias("block"))
-        .agg(*(F.bit_or(F.when(test, bit).otherwise(0)).alias(name) for name, test in quality_conditions().items()))
-        .withColumn("period_start", from_instant(F.col("window.start")))
-        .drop("window")
+    def count_conditions(records: DataFrame) -> DataFrame:
+        return records.groupBy("week", "period_start", "source").agg(*(F.count_if(c).alias(c) for c in conditions))
+
+    records = (
+        stream_table(spark, data_dir, "scraped_records", files_per_batch)
+        .withColumn("price", F.nanvl("price", F.lit(None)))
+        .withColumns({"week": week_of("landed_at"), "period_start": run_of("landed_at"), **conditions})
+        .select("record_id", "week", "period_start", "source", *conditions)
     )
+    mart = keep_mart_current(records, Warehouse(spark, output_dir), "live_quality", "week", count_conditions)
+    return stored_rows(mart, QUALITY_COLUMNS)
 
 
-def stream_quality_monitor(
+def stream_freshness_monitor(
     spark: SparkSession,
     data_dir: str,
     *,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
-    max_delay: str = "60 days",
+    max_disorder: str = "3 days",
 ) -> DataFrame:
-    """Watch the completeness and outliers of incoming records, per source and six-hour period of delivery.
+    """Watch how long after scraping records are delivered, per source and six-hour period of delivery.
 
-    A period is stored as soon as it has a record, and updated as more come. `max_delay` is how far files may
-    be out of `landed_at` order; it bounds the stream's state.
+    A delivery is stale if it took longer than the time between two runs. Every delivery counts, also a repeat,
+    so running totals are all the state there is. A period is forgotten, and takes no more rows, once the
+    stream's `landed_at` is `max_disorder` past it.
     """
     warehouse = Warehouse(spark, output_dir)
-    marks = warehouse.table("state/record_quality", partition_by="week")
-    quality = warehouse.table("monitoring/record_quality", partition_by="week")
-    counts = [F.sum(F.bit_count(name)).alias(name) for name in quality_conditions()]
+    freshness = warehouse.table("marts/live_freshness", partition_by="month")
+    hours = (F.col("landed_at") - F.col("scraped_at")).cast("bigint") / 3600
+    periods = (
+        stream_table(spark, data_dir, "scraped_records", files_per_batch)
+        .withColumn("landed", to_instant(F.col("landed_at")))
+        .withWatermark("landed", max_disorder)
+        .groupBy(F.window("landed", f"{RUN_HOURS} hours"), "source")
+        .agg(
+            F.count("*").alias("deliveries"),
+            F.count_if(hours > RUN_HOURS).alias("stale_deliveries"),
+            F.avg(hours).alias("avg_delay_hours"),
+            F.max(hours).alias("max_delay_hours"),
+        )
+        .withColumn("period_start", from_instant(F.col("window.start")))
+        .withColumn("month", month_of("period_start"))
+        .drop("window")
+    )
 
-    def store(batch: DataFrame, batch_id: str) -> None:
-        # These rows are read more than once, and the stateful plan behind them should run only once.
-        # The stream's own session has adaptive execution off, so the rest is done in the caller's.
-        changed = materialize(batch.withColumn("week", week_of("period_start")), spark=spark)
-        weeks = marks.partitions_of(changed)
-        current = marks.merge(changed, ["period_start", "source", "block"], batch_id).read(weeks)
-        quality.replace_partitions(weeks, current.groupBy("week", "period_start", "source").agg(*counts), batch_id)
-
-    records = stream_table(spark, data_dir, "scraped_records", files_per_batch)
-    for_each_batch(quality_marks(records, max_delay), warehouse, "record_quality", store, output_mode="update")
-    return stored_rows(quality, QUALITY_COLUMNS)
+    def store(changed: DataFrame, batch_id: str) -> None:
+        # The merge reads these rows more than once, and the stateful plan behind them should run only once.
+        # It is done in the caller's session, because the stream's own has adaptive execution off.
+        freshness.merge(materialize(changed, spark=spark), ["period_start", "source"], batch_id)
+
+    for_each_batch(periods, warehouse, "live_freshness", store, output_mode="update")
+    return stored_rows(freshness, FRESHNESS_COLUMNS)
 
 
 def _has_real_price() -> Column:

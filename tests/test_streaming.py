@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from gablemark.jobs import all_jobs
-from gablemark.streaming import listings, prices
+from gablemark.streaming import listings, marts, prices
 from tests.support import assert_matches_sql, stop_before_writing, stored, values
 
 # Per stream: its input, the order in which that arrives, and the last table that a batch writes.
@@ -15,7 +15,7 @@ STREAMS = {
     "stream_record_dedup": ("scraped_records", "record_id", "records/first_sightings"),
     "stream_daily_price_stats": ("scraped_records", "landed_at", "marts/live_daily_prices"),
     "stream_weekly_trends": ("scraped_records", "address", "marts/live_weekly_prices"),
-    "stream_quality_monitor": ("scraped_records", "landed_at", "monitoring/record_quality"),
+    "stream_quality_monitor": ("scraped_records", "price", "marts/live_quality"),
     "stream_price_update_ingest": ("price_updates", "new_price", "quarantine/price_messages"),
     "stream_price_changes": ("price_updates", "event_id", "state/last_prices_for_changes"),
     "stream_market_alerts": ("price_updates", "event_id", "state/last_prices_for_alerts"),
@@ -39,7 +39,9 @@ def test_with_repeats_across_batches_and_a_stop_halfway_through_a_batch(spark, o
     assert_matches_sql(job(spark, tables.dir, output_dir=output), name, odd_data)
 
 
-@pytest.mark.parametrize("name", ["stream_listing_upsert", "stream_price_changes", "stream_quality_monitor"])
+@pytest.mark.parametrize(
+    "name", ["stream_listing_upsert", "stream_price_changes", "stream_quality_monitor", "stream_freshness_monitor"]
+)
 def test_a_stored_batch_that_is_replayed_changes_nothing(spark, odd_data, output, name):
     all_jobs()[name](spark, odd_data, output_dir=output)
     # Without its commit record, Spark takes the batch for unfinished.
@@ -75,6 +77,17 @@ def test_invalid_messages_are_quarantined_once(spark, tables, output):
     assert reasons == ["missing_property_id", "price_not_positive"]
 
 
+def test_freshness_totals_survive_a_restart_until_the_watermark_passes(spark, tables, output):
+    def deliveries_after(*landing_days: int) -> list[int]:
+        tables.add("scraped_records", *({"landed_at": f"2024-11-{day}"} for day in landing_days))
+        periods = marts.stream_freshness_monitor(spark, tables.dir, output_dir=output)
+        return [deliveries for _, deliveries in values(periods, "period_start", "deliveries")]
+
+    assert deliveries_after(10, 18, 20) == [1, 1, 1]
+    assert deliveries_after(18) == [1, 2, 1]
+    assert deliveries_after(10, 20) == [1, 2, 2]
+
+
 def test_staging_goes_on_where_it_stopped_and_keeps_late_rows(spark, tables, output):
     def run():
         return listings.stream_staging_load(spark, tables.dir, output_dir=output)
