@@ -28,8 +28,9 @@ PARAMETERS = {
     "interval_coverage": 0.95,
 }
 
-# Whatever its traits, no home is valued outside this range.
+# Whatever a home's traits, these keep its estimate and both bounds positive and small enough to store.
 PRICE_LIMITS = (1_000, 100_000_000)
+MAX_INTERVAL_FACTOR = 99
 
 # The `area` of a home whose postal area is unknown or not used, and of the row that stands for a whole city.
 _NO_AREA = ""
@@ -167,4 +168,4 @@ def _interval(explained: DataFrame, locations: DataFrame) -> list[float]:
     errors = explained.join(locations, ["place", "area"]).select((F.col("unexplained") - city - area).alias("error"))
     tail = (1 - PARAMETERS["interval_coverage"]) / 2
     low, high = errors.approxQuantile("error", [tail, 1 - tail], relativeError=0.001)
-    return [math.exp(min(low, 0)), math.exp(max(high, 0))]
+    return [max(math.exp(min(low, 0)), 1 / MAX_INTERVAL_FACTOR), min(math.exp(max(high, 0)), MAX_INTERVAL_FACTOR)]

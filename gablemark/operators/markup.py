@@ -12,8 +12,8 @@ import sys
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from html import unescape
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -46,7 +46,8 @@ _VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param
 _OPENS, _CLOSES, _STANDS_ALONE = range(3)
 
 
-class Selector(NamedTuple):
+@dataclass(frozen=True, eq=False)
+class Selector:
     """Matches elements by any mix of tag name, class, and an attribute that exists, equals or contains."""
 
     tag: str | None = None
@@ -66,7 +67,8 @@ class Selector(NamedTuple):
         return value is not None and self.equals in (None, value) and self.contains in value
 
 
-class Field(NamedTuple):
+@dataclass(frozen=True)
+class Field:
     """One output column: what to `read` from the first match of `selector` inside an item, or from `every`
     match as an array. Without a selector, it is read from the item itself. No match gives null."""
 
@@ -91,8 +93,8 @@ def select_items(pages: DataFrame, selectors: Sequence[Selector], fields: Mappin
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             known_tags, page_rows, items = {}, [], []
-            for row, html in enumerate(batch["html"].to_pylist()):
-                page = _Page(html, wanted, known_tags)
+            for row, html in enumerate(batch["html"].cast(pa.large_binary()).to_pylist()):
+                page = _Page(html.decode(errors="replace"), wanted, known_tags)
                 selector_no, starts = page.items(selectors)
                 for item_no, start in enumerate(starts, 1):
                     page_rows.append(row)
@@ -158,12 +160,20 @@ class _Page:
             return "".join(self.parts[element : self._end(element) + 1])
         if what in (TEXT, STRIPPED_PIECES):
             texts = self.parts[element + 1 : self._end(element) + 1 : 2]
-            pieces = [unescape(text) if "&" in text else text for text in texts]
+            pieces = [_decoded(text) if "&" in text else text for text in texts]
             return "".join(pieces if what == TEXT else map(str.strip, pieces))
         *_, attributes = self.known_tags[self.parts[element]]
         return attributes.get(what)
 
 
+def _decoded(text: str) -> str:
+    """The text with its entities decoded; as it is, if one has more digits than Python will read."""
+    try:
+        return unescape(text)
+    except ValueError:
+        return text
+
+
 def _describe(tag: str, wanted: set[Selector]) -> tuple[int, str, list[Selector], dict[str, str]]:
     """A tag's role and name, the selectors that it matches, and its attributes."""
     head = _NAME.match(tag)
@@ -173,7 +183,7 @@ def _describe(tag: str, wanted: set[Selector]) -> tuple[int, str, list[Selector]
     if head[1]:
         return _CLOSES, name, [], {}
     found = _ATTRIBUTE.findall(tag, head.end())
-    attributes = {key.lower(): unescape("".join(spellings)) for key, *spellings in found}
+    attributes = {key.lower(): _decoded("".join(spellings)) for key, *spellings in found}
     # In <a href=/koop/>, the last slash belongs to the unquoted value.
     closes_itself = tag.endswith("/>") and not (found and found[-1][3] and tag.endswith(found[-1][3] + ">"))
     role = _STANDS_ALONE if closes_itself or name in _VOID_ELEMENTS else _OPENS

@@ -133,13 +133,15 @@ def approx_market_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         # A sketch skips empty text, which is a value here; so every value gets a suffix.
         return F.hll_sketch_agg(F.concat(column, F.lit(".")), DISTINCT_COUNT_BITS)
 
+    def estimate(sketches: str) -> Column:
+        # A sketch that was never merged estimates from the order of its input. One merged with itself does not.
+        merged = F.hll_union_agg(sketches)
+        return F.hll_sketch_estimate(F.hll_union(merged, merged)).alias(sketches)
+
     return (
         read_table(spark, data_dir, "scraped_records")
         .groupBy("source", week_of("landed_at").alias("week_start"))
         .agg(F.count("*").alias("row_count"), *(sketch(column).alias(name) for name, column in counted.items()))
         .groupingSets([["source", "week_start"], ["source"]], "source", "week_start")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
-        )
+        .agg(F.sum("row_count").alias("row_count"), *map(estimate, counted))
     )

@@ -15,7 +15,7 @@ from gablemark.ml.registry import ModelRegistry
 from gablemark.plans import features, marts, models, quality
 from gablemark.plans.reports import publish_reports
 from gablemark.plans.search_pages import load_pages
-from gablemark.plans.staging import rebuild_staging, staging_table
+from gablemark.plans.staging import rebuild_staging, restage_changes, staging_table
 from gablemark.plans.statistics import store_datasets
 from gablemark.session import side_by_side
 from gablemark.sources.tables import read_table, small_table
@@ -24,6 +24,8 @@ from gablemark.storage.table import Warehouse
 
 log = logging.getLogger(__name__)
 
+RUN_LOG = "monitoring/runs"
+
 
 def scheduled_market_run(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, now: datetime = LOAD_TIME
@@ -34,7 +36,7 @@ def scheduled_market_run(
     anything. Returns the status and the row count of each stage, which are also kept in `monitoring/runs`.
     """
     warehouse, run = Warehouse(spark, output_dir), run_id(now)
-    run_log = warehouse.table("monitoring/runs")
+    run_log = warehouse.table(RUN_LOG)
     if not run_log.has_run(run):
         stages = _run_stages(spark, data_dir, warehouse, now)
         rows = small_table(spark, stages, "stage string, status string, row_count bigint")
@@ -73,6 +75,13 @@ def _derived_stages(listings: DataFrame, warehouse: Warehouse, now: datetime) ->
     """The stages behind the gate; each returns its row count. Only the last has to wait for the others."""
     run = run_id(now)
 
+    def stage() -> int:
+        table, since = staging_table(warehouse), _last_complete_run(warehouse)
+        # A new year changes the age of every home.
+        if since and since < now and since.year == now.year:
+            return restage_changes(table, listings, since, now, run).read().count()
+        return rebuild_staging(table, listings, now, run).read().count()
+
     def write_mart(name: str, rows: DataFrame) -> int:
         return warehouse.table(f"marts/{name}").replace(rows, run).read().count()
 
@@ -87,7 +96,7 @@ def _derived_stages(listings: DataFrame, warehouse: Warehouse, now: datetime) ->
         return quality.append_listings_count(listings, warehouse, now).read_run(run).first().metric_value
 
     return {
-        "staging": lambda: rebuild_staging(staging_table(warehouse), listings, now, run).read().count(),
+        "staging": stage,
         "daily_price_stats": lambda: write_mart("daily_price_stats", marts.daily_prices(listings)),
         "weekly_trends": lambda: write_mart("weekly_trends", marts.with_weekly_change(marts.weekly_prices(listings))),
         "features": lambda: features.store_features(listings, warehouse, now).count(),
@@ -96,6 +105,13 @@ def _derived_stages(listings: DataFrame, warehouse: Warehouse, now: datetime) ->
     }
 
 
+def _last_complete_run(warehouse: Warehouse) -> datetime | None:
+    run_log = warehouse.table(RUN_LOG)
+    if not run_log.exists():
+        return None
+    return run_log.read().where("stage = 'monitor' AND status = 'ok'").agg(F.max("run_at")).first()[0]
+
+
 def hybrid_integration_run(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, now: datetime = REPORT_TIME
 ) -> DataFrame:

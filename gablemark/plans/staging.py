@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gablemark.clock import LOAD_TIME, REPORT_TIME
-from gablemark.functions.dates import month_of
+from gablemark.functions.dates import moment, month_of
 from gablemark.functions.listing import has_price_and_size, per_m2, price_category, property_age, size_category
 from gablemark.plans.listings import load_records
 from gablemark.sources.schemas import ADVERT_KEY
 from gablemark.sources.tables import read_table
 from gablemark.storage.listing_table import ListingTable
+from gablemark.storage.scratch import materialize
 from gablemark.storage.table import Table, Warehouse
 
 COPIED_COLUMNS = (
@@ -58,6 +59,16 @@ def stage_increment(table: Table, listings: DataFrame, now: datetime) -> Table:
     return table if fresh.isEmpty() else table.merge(fresh, ["listing_id"])
 
 
+def restage_changes(table: Table, listings: DataFrame, since: datetime, now: datetime, run_id: str) -> Table:
+    """Follow what loads from `since` on did to a stored listings table, rewriting only the months that it touches.
+
+    Unlike `stage_increment`, this misses no late listing, and takes out one that has lost its price.
+    """
+    changed = materialize(listings.where(F.col("load_outcome").isNotNull() & (F.col("updated_at") >= moment(since))))
+    ids, fresh = changed.select(F.col("id").alias("listing_id")), _as_stored(table, changed, now)
+    return table.update(ids, lambda old: fresh.unionByName(old.join(ids, "listing_id", "left_anti")), run_id)
+
+
 def _as_stored(table: Table, listings: DataFrame, now: datetime) -> DataFrame:
     """Staged rows, with the number of the run that is about to write them and the month that they go in."""
     bookkeeping = {"staged_in": F.lit(table.version() + 1), MONTH: month_of("scraped_at")}

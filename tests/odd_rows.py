@@ -170,6 +170,8 @@ def fill_with_odd_rows(tables: Tables, seed: int = 1) -> Tables:
     )
     keys = [{"id": id_, "source": "ab"[n % 2], "source_id": str(n // 2 if n < 40 else n)} for n, id_ in enumerate(ids)]
     tables.add("listings", *(listing | key for listing, key in zip(listings, keys)))
+    apartments = rows(25, city=CITIES[:7], property_type=["apartment"], listed_date=[*TIMES, None], scraped_at=TIMES)
+    tables.add("listings", *apartments)
 
     records = rows(
         300,

@@ -2,7 +2,8 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from decimal import Decimal
@@ -133,6 +134,17 @@ def stop_before_writing(table_name: str, after_writes: int = 0) -> Iterator[None
         yield
 
 
+def run_ahead(request: pytest.FixtureRequest, work: Callable[[str], object]) -> Iterator[dict[str, Future]]:
+    """For a fixture: start `work` for the `name` of each selected test that uses it, several at a time.
+
+    On tiny tables a job spends its time planning on one core, so this makes the suite several times faster.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(work, name) for name in (test.callspec.params["name"] for test in tests)}
+    pool.shutdown(cancel_futures=True)
+
+
 def stored(spark: SparkSession, output_dir: str, name: str, file_format: str = "parquet") -> DataFrame:
     return Warehouse(spark, output_dir).table(name, file_format=file_format).read()
 

@@ -1,21 +1,40 @@
 """Every job that has SQL beside it returns what DuckDB gets from that SQL."""
 
+from functools import partial
+
 import pytest
+from pyspark.sql import SparkSession
 
 from gablemark.jobs import all_jobs
+from gablemark.operators.ordered_groups import SLICE_ROWS_SETTING
 from gablemark.plans.search import mid_range_apartment_search
-from tests.support import SQL_FILES, assert_matches_sql, setting
+from tests.support import SQL_FILES, assert_matches_sql, run_ahead
 
 JOBS = all_jobs() | {"property_search": mid_range_apartment_search}
 
 
-@pytest.mark.parametrize("name", SQL_FILES)
-def test_on_sample_tables(spark, sample_data, name):
-    data_dir = str(sample_data / "sf0.001")
+def compare(spark: SparkSession, data_dir: str, name: str) -> None:
     assert_matches_sql(JOBS[name](spark, data_dir), name, data_dir)
 
 
+@pytest.fixture(scope="module")
+def on_sample_tables(request, spark, sample_data):
+    yield from run_ahead(request, partial(compare, spark, str(sample_data / "sf0.001")))
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(request, spark, odd_data):
+    session = spark.newSession()
+    session.conf.set(SLICE_ROWS_SETTING, "4")
+    session.conf.set("spark.sql.session.timeZone", "Europe/Amsterdam")
+    yield from run_ahead(request, partial(compare, session, odd_data))
+
+
+@pytest.mark.parametrize("name", SQL_FILES)
+def test_on_sample_tables(on_sample_tables, name):
+    on_sample_tables[name].result()
+
+
 @pytest.mark.parametrize("name", SQL_FILES)
-def test_on_odd_rows_with_hot_keys_in_a_zone_with_summer_time(spark, odd_data, tiny_slices, name):
-    with setting(spark, "spark.sql.session.timeZone", "Europe/Amsterdam"):
-        assert_matches_sql(JOBS[name](spark, odd_data), name, odd_data)
+def test_on_odd_rows_with_hot_keys_in_a_zone_with_summer_time(on_odd_rows, name):
+    on_odd_rows[name].result()

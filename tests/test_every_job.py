@@ -4,7 +4,7 @@ import pytest
 
 from gablemark.jobs import all_jobs
 from gablemark.plans import features, overview, search, statistics
-from tests.support import executed_plan
+from tests.support import Tables, executed_plan, run_ahead
 
 # The jobs that have rows to return even without input: totals, fixed checks and calendars.
 ROWS_WITHOUT_INPUT = {
@@ -28,11 +28,17 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
-@pytest.mark.parametrize("name", all_jobs())
-def test_on_empty_tables(spark, tables, name):
+@pytest.fixture(scope="module")
+def rows_from_empty_tables(request, spark, tmp_path_factory):
+    jobs, tables = all_jobs(), Tables(tmp_path_factory.mktemp("empty"))
     for table in ("listings", "scraped_records", "price_updates"):
         tables.add(table)
-    assert len(all_jobs()[name](spark, tables.dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+    yield from run_ahead(request, lambda name: jobs[name](spark, tables.dir).collect())
+
+
+@pytest.mark.parametrize("name", all_jobs())
+def test_on_empty_tables(rows_from_empty_tables, name):
+    assert len(rows_from_empty_tables[name].result()) == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
 def test_filters_and_columns_reach_the_scan(spark, odd_data):

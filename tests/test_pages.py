@@ -120,9 +120,15 @@ def test_lenient_markup(spark):
         "<p>a<style>p {}</style><!-- </p> -->b": ("ab", "<p>a<style>p {}</style><!-- </p> -->b"),
         '<p>cut <a href="/ko': ("cut ", '<p>cut <a href="/ko'),
         "<!-- never closed <p>a</p>": (None, None),
+        "<p>&#" + "9" * 5000: ("&#" + "9" * 5000, "<p>&#" + "9" * 5000),
         "<script>'<p>a</p>'": (None, None),
         "<i>" * 50_000 + "</b>" * 50_000 + "<p>deep": ("deep", "<p>deep"),
     }
     pages = small_table(spark, enumerate(expected), "page int, html string")
     found = select_fields(pages, {"text": Field(Selector("p")), "markup": Field(Selector("p"), MARKUP)})
     assert [row[1:] for row in values(found)] == list(expected.values())
+
+
+def test_a_page_in_the_wrong_encoding_is_read_as_far_as_possible(spark):
+    pages = small_table(spark, [("<p>café</p>".encode("latin-1"),)], "html binary").selectExpr("string(html)")
+    assert values(select_fields(pages, {"text": Field(Selector("p"))}), "text") == ["caf\N{REPLACEMENT CHARACTER}"]

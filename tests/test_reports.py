@@ -75,6 +75,13 @@ def test_approximate_coverage_is_within_five_percent(spark, sample_data, odd_dat
             assert list(row[3:]) == pytest.approx(exact, rel=0.05)
 
 
+def test_coverage_estimates_depend_on_neither_repeats_nor_order(spark, tables):
+    records = [{"record_id": number, "source_id": str(number)} for number in range(20_000)]
+    once = values(overview.approx_market_coverage(spark, tables.add("scraped_records", *records).dir), "advert_count")
+    tables.add("scraped_records", *reversed(records))
+    assert values(overview.approx_market_coverage(spark, tables.dir), "advert_count") == once
+
+
 def test_demand_is_high_where_homes_sell_fast(spark, tables):
     quick_sale = {"city": "Hot", "listed_date": "2024-08-01", "sold_date": "2024-08-08", "price": 440_000}
     earlier_sale = {"listed_date": "2024-04-01", "sold_date": "2024-04-08"}

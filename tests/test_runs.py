@@ -1,5 +1,7 @@
 """The whole runs, and starting jobs from the command line."""
 
+from datetime import datetime
+
 import pytest
 
 from gablemark import cli
@@ -42,6 +44,18 @@ def test_a_scheduled_run_that_stopped_is_finished_without_doubles(spark, tables,
     assert ModelRegistry(Warehouse(spark, output)).deployed_version() != RULE_VERSION
 
 
+def test_the_next_run_restages_only_what_its_load_changed(spark, tables, output):
+    tables.add("listings", {"source_id": "x"}, {"source_id": "y"}, {"source_id": "z", "scraped_at": "2023-01-01"})
+    scheduled_market_run(spark, tables.dir, output_dir=output)
+    (history,) = (file for file in stored(spark, output, "staging/listings").inputFiles() if "2023-01" in file)
+
+    tables.add("search_pages", {"html": PAGE, "fetched_at": "2024-08-01"})
+    scheduled_market_run(spark, tables.dir, output_dir=output, now=datetime(2024, 11, 12, 6))
+    staged = stored(spark, output, "staging/listings")
+    assert values(staged, "source_id", "price") == [("x", 480_000), ("z", 400_000)]
+    assert history in staged.inputFiles()
+
+
 def test_a_failed_gate_stops_the_scheduled_run(spark, tables, output):
     tables.add("listings", *({"source": source, "source_id": str(n)} for source in "ab" for n in range(101)))
     stages = scheduled_market_run(spark, tables.dir, output_dir=output).collect()
