@@ -1,9 +1,16 @@
-"""Filtering on columns that are costly to compute."""
+"""Filters that several jobs share."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def in_location(listings: DataFrame, city: str | None, postal_code: str | None = None) -> DataFrame:
+    """The listings in a city, in any case, or else in a postal code, or else all."""
+    if city:
+        return listings.where(F.lower("city") == city.lower())
+    return listings.where(F.col("postal_code") == postal_code) if postal_code else listings
+
+
 def where_parsed(rows: DataFrame, condition: Column) -> DataFrame:
     """``rows.where(condition)``, for a condition on columns that have just been parsed from text.
 

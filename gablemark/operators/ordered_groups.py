@@ -135,11 +135,11 @@ class OrderedGroups:
         """Sampled positions, about one slice apart within their group; so small groups get none."""
         slice_rows = int(positions.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         spacing = min(_SAMPLES_PER_SLICE, slice_rows)
-        sample = positions.sample(fraction=spacing / slice_rows, seed=1).persist()
+        sample = positions.sample(fraction=spacing / slice_rows, seed=1)
+        if len(sample.select().take(_MIN_SLICES * spacing)) < _MIN_SLICES * spacing:
+            return []
         try:
-            slices = sample.count() / spacing
-            if slices < _MIN_SLICES:
-                return []
+            slices = sample.persist().count() / spacing
             place = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.order))
             return (
                 sample.sample(fraction=min(1.0, MAX_SLICES / slices), seed=2)

@@ -36,11 +36,15 @@ def housing_datasets(responses: DataFrame) -> DataFrame:
     )
 
 
-def catalog_keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover housing datasets in the catalog by keyword, numbered in the order in which they were found."""
+def catalog_keyword_search(spark: SparkSession, data_dir: str, *, limit: int | None = None) -> DataFrame:
+    """Discover housing datasets in the catalog by keyword, numbered in the order in which they were found.
+
+    With a `limit`, only the first so many are returned.
+    """
     datasets = materialize(housing_datasets(read_table(spark, data_dir, "stat_responses")))
     discovery = OrderedGroups(datasets, ["endpoint"], ["response_id", "record_no"])
-    return discovery.scan(datasets, discovery_no=row_number()).select(
+    numbered = discovery.scan(datasets, discovery_no=row_number())
+    return (numbered.where(F.col("discovery_no") <= limit) if limit else numbered).select(
         "dataset_id",
         "title",
         F.coalesce("Modified", F.lit("")).alias("updated"),

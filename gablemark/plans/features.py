@@ -1,7 +1,7 @@
 """Feature tables for price models.
 
-None of them shuffles the listings: what a listing is compared with is aggregated first, and joined back by a
-broadcast where its size allows.
+What a listing is compared with is aggregated first, and joined back by a broadcast where its size allows. The
+listings themselves are shuffled only if it does not.
 """
 
 from collections.abc import Sequence

@@ -19,6 +19,7 @@ from gablemark.functions.listing import (
 )
 from gablemark.functions.numbers import band, clamp, mean, percent_change, rounded_percentage
 from gablemark.operators.aggregates import subtotals, with_overall
+from gablemark.operators.filters import in_location
 from gablemark.sources.tables import read_table
 
 # Labels with their exclusive upper bounds: of prices, of sizes, and of months of inventory.
@@ -59,7 +60,9 @@ def inventory_headline(spark: SparkSession, data_dir: str, *, now: datetime = RE
     )
 
 
-def inventory_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+def inventory_histograms(
+    spark: SparkSession, data_dir: str, *, city: str | None = None, property_type: str | None = None
+) -> DataFrame:
     """Split each city's unsold listings by price range and by size range. Empty ranges have a row too."""
 
     def bars(dimension: str, ranges: Mapping[str, int | None]) -> list[Column]:
@@ -73,11 +76,12 @@ def inventory_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
             for label in ranges
         ]
 
+    stock = in_location(read_table(spark, data_dir, "listings"), city).where(is_active())
+    if property_type:
+        stock = stock.where(report_property_type() == property_type)
     price, size = F.col("price"), F.col("size_m2")
     return (
-        read_table(spark, data_dir, "listings")
-        .where(is_active())
-        .select(
+        stock.select(
             report_city(),
             F.when(price > 0, band(price, PRICE_RANGES)).alias("price"),
             F.when(size > 0, band(size, SIZE_RANGES)).alias("size"),

@@ -250,7 +250,10 @@ def late_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each stored prediction whether it points to an existing listing, and add that listing's facts."""
+    """Tell for each stored prediction whether it points to an existing listing, and add that listing's facts.
+
+    If one property, or null, has a large share of the predictions, adaptive execution splits it in the join.
+    """
     facts = ["city", "postal_code", "price"]
     listings = read_table(spark, data_dir, "listings").select(F.col("id").alias("listing_id"), *facts)
     link_state = (

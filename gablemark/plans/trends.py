@@ -10,18 +10,12 @@ from gablemark.functions.dates import Period, day_of, last_days, last_months, mo
 from gablemark.functions.listing import has_price, is_plausible, per_m2, report_city
 from gablemark.functions.numbers import mean_in_cents, percent_change, rounded_percent_change
 from gablemark.operators.aggregates import aggregate_with_quantiles
+from gablemark.operators.filters import in_location
 from gablemark.plans.regional import with_postal_area
 from gablemark.sources.schemas import MONEY
 from gablemark.sources.tables import read_table
 
 
-def in_location(listings: DataFrame, city: str | None, postal_code: str | None = None) -> DataFrame:
-    """The listings in a city, in any case, or else in a postal code, or else all."""
-    if city:
-        return listings.where(F.lower("city") == city.lower())
-    return listings.where(F.col("postal_code") == postal_code) if postal_code else listings
-
-
 def daily_asking_prices(listings: DataFrame, period: Period) -> DataFrame:
     """Count and mean price in cents per city and listing day. Other listings fall under a null `trend_date`."""
     counts = has_price() & period.holds("listed_date")

@@ -174,5 +174,7 @@ def test_one_location_can_be_asked_for_and_the_city_wins(spark, tables):
     assert figures(city="GOUDA", postal_code="1000AA") == ("city", "gouda", 1, 200_000)
     assert figures(postal_code="1000AA") == ("postal_code", "1000AA", 1, 400_000)
     assert figures(city="nowhere") == ("city", "nowhere", 0, None)
+    bars = inventory.inventory_histograms(spark, tables.dir, city="gouda", property_type="unknown")
+    assert values(bars.where("listing_count > 0"), "bucket") == ["0-300k", "75-120m²"]
     series = trends.price_trend_series(spark, tables.dir, postal_code="2800AA", days=2)
     assert values(series, "city", "avg_price") == [("gouda", None), ("gouda", 200_000)]

@@ -4,6 +4,7 @@ import json
 from collections import defaultdict
 
 from gablemark.plans import statistics
+from gablemark.plans.catalog import catalog_keyword_search
 from gablemark.plans.regional import regional_statistics_load
 from gablemark.storage.table import Warehouse
 from tests.support import assert_same_rows, by_key, read_rows, stored, values
@@ -136,3 +137,10 @@ def test_each_dataset_gets_a_typed_table_with_lineage(spark, tables, output):
     assert set(values(table, "dataset_id", "source")) == {("D1", "official")}
     assert statistics.dataset_table(warehouse, "").read().count() == 1
     assert not statistics.dataset_table(warehouse, "failed").exists()
+
+
+def test_the_first_datasets_to_be_discovered(spark, tables):
+    entries = [{"name": name} for name in ("Woning B", "Fiets", "Woning A", "Woning B", "Woning C")]
+    tables.add("stat_responses", {"endpoint": "catalog", "payload": json.dumps({"value": entries})})
+    found = catalog_keyword_search(spark, tables.dir, limit=2)
+    assert values(found, "discovery_no", "dataset_id") == [(1, "Woning B"), (2, "Woning A")]
