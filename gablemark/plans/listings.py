@@ -16,7 +16,18 @@ from gablemark.storage.listing_table import WEEK, ListingTable
 from gablemark.storage.scratch import materialize
 from gablemark.storage.table import Warehouse
 
-LOADED_COLUMNS = "url address postal_code city price size_m2 rooms property_type listing_type scraped_at".split()
+LOADED_COLUMNS = (
+    "url",
+    "address",
+    "postal_code",
+    "city",
+    "price",
+    "size_m2",
+    "rooms",
+    "property_type",
+    "listing_type",
+    "scraped_at",
+)
 
 
 def accept_records(
@@ -77,8 +88,8 @@ def listing_insert_if_absent(
     )
     added = materialize(new_listings(absent, now))
     table.insert(added)
-    shown = "address postal_code city property_type price price_currency size_m2 rooms scraped_at".split()
-    return added.select(*ADVERT_KEY, F.col("last_record_id").alias("record_id"), *shown)
+    facts = ("address", "postal_code", "city", "property_type", "price", "price_currency", "size_m2", "rooms")
+    return added.select(*ADVERT_KEY, F.col("last_record_id").alias("record_id"), *facts, "scraped_at")
 
 
 def listing_retention(
@@ -99,7 +110,8 @@ def listing_retention(
     table = listings.table
     before = table.read()
     cutoff = first_of_month(now, -12 * keep_years).date() + timedelta(days=now.day - 1)
-    table.drop_partitions({w for w in table.partitions() if date.fromisoformat(w) + timedelta(weeks=1) <= cutoff})
+    last_expired = cutoff - timedelta(weeks=1)
+    table.drop_partitions({week for week in table.partitions() if date.fromisoformat(week) <= last_expired})
 
     def rows_per_week(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy(F.col(WEEK).alias("week_start")).agg(F.count("*").alias(name))

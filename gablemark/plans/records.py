@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gablemark.clock import LOAD_TIME
@@ -15,9 +15,23 @@ from gablemark.sources.tables import read_table
 from gablemark.storage.table import Warehouse
 
 STANDARD_COLUMNS = (
-    "source source_id address postal_code city price price_currency size_m2 rooms property_type listing_type "
-    "build_year has_garden has_balcony has_parking scraped_at"
-).split()
+    "source",
+    "source_id",
+    "address",
+    "postal_code",
+    "city",
+    "price",
+    "price_currency",
+    "size_m2",
+    "rooms",
+    "property_type",
+    "listing_type",
+    "build_year",
+    "has_garden",
+    "has_balcony",
+    "has_parking",
+    "scraped_at",
+)
 
 
 def record_validation(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -40,7 +54,7 @@ def standardize(records: DataFrame, now: datetime) -> DataFrame:
     defaults = {**DEFAULTS, "listing_type": "sale", "scraped_at": moment(now)}
     given = {name: F.col(name) for name in records.columns} | {"price": stored_price()}
 
-    def standard(name: str):
+    def standard(name: str) -> Column:
         value = F.coalesce(F.lit(given.get(name)), F.lit(defaults.get(name)))
         return value.cast(LISTINGS[name]).alias(name)
 

@@ -16,9 +16,28 @@ from gablemark.storage.scratch import materialize
 from gablemark.storage.table import Table, Warehouse
 
 COPIED_COLUMNS = (
-    "source source_id address postal_code city province latitude longitude property_type listing_type price "
-    "size_m2 rooms bedrooms bathrooms build_year energy_label listed_date scraped_at raw_data"
-).split()
+    "source",
+    "source_id",
+    "address",
+    "postal_code",
+    "city",
+    "province",
+    "latitude",
+    "longitude",
+    "property_type",
+    "listing_type",
+    "price",
+    "size_m2",
+    "rooms",
+    "bedrooms",
+    "bathrooms",
+    "build_year",
+    "energy_label",
+    "listed_date",
+    "scraped_at",
+    "raw_data",
+)
+HEADLINE_COLUMNS = ("listing_id", "city", "price", "size_m2", "scraped_at", "price_per_m2")
 MONTH = "scraped_month"
 
 
@@ -95,5 +114,4 @@ def staging_incremental_merge(
     listings, records = (read_table(spark, data_dir, name) for name in ("listings", "scraped_records"))
     stage_increment(staging, ListingTable(warehouse, listings).read(), now)
     stage_increment(staging, load_records(listings, records, warehouse, now).read(), now)
-    shown = "listing_id city price size_m2 scraped_at price_per_m2 price_category size_category staged_in"
-    return staging.read().select(*ADVERT_KEY, *shown.split())
+    return staging.read().select(*ADVERT_KEY, *HEADLINE_COLUMNS, "price_category", "size_category", "staged_in")

@@ -1,5 +1,6 @@
 """Official datasets of unknown shape: store them, unite them, profile them and sample them."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import partial
@@ -41,7 +42,8 @@ def dataset_table(warehouse: Warehouse, dataset_key: str) -> Table:
 def store_datasets(responses: DataFrame, warehouse: Warehouse, run_id: str | None = None) -> DataFrame:
     """Write each collected dataset to its own table, with inferred columns. Returns counts per dataset.
 
-    Every payload is parsed once. The parsed answers are filed by dataset, so each table reads only its own.
+    Every payload is parsed once. The parsed answers are filed by dataset, so each table reads only its own; under
+    a hash of the key, since not every text can name a folder.
     """
     parsed = statistics.with_entries(data_answers(responses, "dataset_key")).drop("payload")
     answers = materialize(parsed.withColumn("shelf", F.xxhash64("dataset_key")), partition_by="shelf")
@@ -49,15 +51,16 @@ def store_datasets(responses: DataFrame, warehouse: Warehouse, run_id: str | Non
     fields = materialize(_field_types(records))
 
     def store(dataset_key: str, own_fields: list[Row]) -> None:
-        names = _storable_names(field.name for field in own_fields)
-        columns = (F.col("record")[f.name].try_cast(f.type).alias(name) for f, name in zip(own_fields, names))
+        types = {field.name: field.type for field in own_fields if field.name is not None}
+        values = (F.col("record")[name].try_cast(data_type) for name, data_type in types.items())
+        columns = (value.alias(name) for value, name in zip(values, _storable_names(types)))
         on_shelf = records.where(F.col("shelf") == F.xxhash64(F.lit(dataset_key)))
         rows = on_shelf.where(F.col("dataset_key") == dataset_key).select(*columns, *LINEAGE)
         dataset_table(warehouse, dataset_key).replace(rows, run_id)
 
-    datasets: dict[str, list[Row]] = {}
+    datasets = defaultdict(list)
     for field in _collect_columns(fields):
-        datasets.setdefault(field.dataset_key, []).extend([] if field.name is None else [field])
+        datasets[field.dataset_key].append(field)
     side_by_side(responses.sparkSession, (partial(store, *dataset) for dataset in datasets.items()))
 
     held = F.coalesce(F.array_size(F.array_compact("entries")), F.lit(0))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gablemark.clock import LOAD_TIME, REPORT_TIME
-from gablemark.plans.listings import accept_records
-from gablemark.plans.staging import staged_listings
+from gablemark.plans.listings import LOADED_COLUMNS, accept_records
+from gablemark.plans.staging import HEADLINE_COLUMNS, staged_listings
 from gablemark.sources.schemas import ADVERT_KEY, ddl
 from gablemark.sources.tables import read_table, stream_table
 from gablemark.storage.listing_table import ListingTable
@@ -38,7 +38,7 @@ def stream_listing_upsert(
 
     records = stream_table(spark, data_dir, "scraped_records", files_per_batch)
     for_each_batch(records, warehouse, "listing_upsert", merge)
-    return listings.read().select(*ADVERT_KEY, *"url address postal_code city price size_m2 rooms scraped_at".split())
+    return listings.read().select(*ADVERT_KEY, *LOADED_COLUMNS).drop("property_type", "listing_type")
 
 
 def stream_record_dedup(
@@ -74,5 +74,5 @@ def stream_staging_load(
     folder = (warehouse.path / "staging/arrivals").uri
     staged = staged_listings(stream_table(spark, data_dir, "listings", files_per_batch), now)
     run_to_end(staged.writeStream.format("parquet").option("path", folder), warehouse, "staging_arrivals")
-    shown = "listing_id city price size_m2 scraped_at price_per_m2 property_age price_category size_category"
-    return spark.read.schema(staged.schema).parquet(folder).select(*shown.split())
+    arrivals = spark.read.schema(staged.schema).parquet(folder)
+    return arrivals.select(*HEADLINE_COLUMNS, "property_age", "price_category", "size_category")
