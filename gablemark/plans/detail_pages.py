@@ -66,7 +66,7 @@ def listing_coordinate_backfill(spark: SparkSession, data_dir: str, *, output_di
 
     Returns every listing that lacked one, with the page that supplied them, if any.
     """
-    table = ListingTable(Warehouse(spark, output_dir), read_table(spark, data_dir, "listings"))
+    table = ListingTable(Warehouse(spark, output_dir), data_dir)
     point = F.struct(*(F.col(name).try_cast(LISTINGS[name]).alias(name) for name in COORDINATES))
     is_on_earth = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
     latest_points = (

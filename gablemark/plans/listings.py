@@ -40,11 +40,9 @@ def accept_records(
     return judged.where(F.col("reason").isNull()).drop("reason")
 
 
-def load_records(listings: DataFrame, records: DataFrame, warehouse: Warehouse, now: datetime) -> ListingTable:
-    """Upsert records, in order of arrival, into the warehouse's listings table, which starts as `listings`."""
-    table = ListingTable(warehouse, listings)
-    table.upsert(accept_records(records, warehouse, run_id(now)), F.col("record_id"), now)
-    return table
+def load_records(listings: ListingTable, records: DataFrame, now: datetime) -> None:
+    """Upsert the acceptable records in order of arrival, and quarantine the others."""
+    listings.upsert(accept_records(records, listings.warehouse, run_id(now)), F.col("record_id"), now)
 
 
 def listing_upsert(
@@ -56,9 +54,9 @@ def listing_upsert(
     price and the time last seen. Returns the whole table, with what the load did to each listing. Running it
     again, also after a stop, gives the same table.
     """
-    listings, records = (read_table(spark, data_dir, name) for name in ("listings", "scraped_records"))
-    table = load_records(listings, records, Warehouse(spark, output_dir), now)
-    return table.read_with_outcome(now).select(*ADVERT_KEY, "id", *LOADED_COLUMNS, "updated_at", "outcome")
+    listings = ListingTable(Warehouse(spark, output_dir), data_dir)
+    load_records(listings, read_table(spark, data_dir, "scraped_records"), now)
+    return listings.read_with_outcome(now).select(*ADVERT_KEY, "id", *LOADED_COLUMNS, "updated_at", "outcome")
 
 
 def listing_upsert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +73,7 @@ def listing_insert_if_absent(
     Present listings never change, so a second run adds nothing. A record without a time is stamped `now`.
     """
     warehouse = Warehouse(spark, output_dir)
-    table = ListingTable(warehouse, read_table(spark, data_dir, "listings"))
+    table = ListingTable(warehouse, data_dir)
     records = read_table(spark, data_dir, "scraped_records")
     first_record = F.min_by(F.struct("record_id", *INSERTED_COLUMNS, *UPDATED_COLUMNS), "record_id")
     absent = (
@@ -105,7 +103,7 @@ def listing_retention(
     Weeks are never cut, so no row is read or rewritten to drop them. Returns the rows of each week before and
     after. The dropped weeks' files are then among the table's `unused_folders`.
     """
-    listings = ListingTable(Warehouse(spark, output_dir), read_table(spark, data_dir, "listings"))
+    listings = ListingTable(Warehouse(spark, output_dir), data_dir)
     listings.create()
     table = listings.table
     before = table.read()

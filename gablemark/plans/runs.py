@@ -19,7 +19,7 @@ from gablemark.plans.staging import rebuild_staging, restage_changes, staging_ta
 from gablemark.plans.statistics import store_datasets
 from gablemark.session import side_by_side
 from gablemark.sources.tables import read_table, small_table
-from gablemark.storage.listing_table import scraped_since
+from gablemark.storage.listing_table import ListingTable, scraped_since
 from gablemark.storage.table import Warehouse
 
 log = logging.getLogger(__name__)
@@ -46,8 +46,9 @@ def scheduled_market_run(
 
 def _run_stages(spark: SparkSession, data_dir: str, warehouse: Warehouse, now: datetime) -> list[tuple]:
     def load_listings() -> DataFrame:
-        stored, pages = (read_table(spark, data_dir, name) for name in ("listings", "search_pages"))
-        return load_pages(stored, pages, warehouse, now).read()
+        table = ListingTable(warehouse, data_dir)
+        load_pages(table, read_table(spark, data_dir, "search_pages"), now)
+        return table.read()
 
     def load_statistics() -> int:
         datasets = store_datasets(read_table(spark, data_dir, "stat_responses"), warehouse, run_id(now))

@@ -89,29 +89,25 @@ def search_pagination(spark: SparkSession, data_dir: str, *, max_pages: int = MA
     return page_verdicts(pages, valid_records(pages), max_pages)
 
 
-def load_pages(
-    listings: DataFrame, pages: DataFrame, warehouse: Warehouse, now: datetime, max_pages: int = MAX_PAGES
-) -> ListingTable:
+def load_pages(listings: ListingTable, pages: DataFrame, now: datetime, max_pages: int = MAX_PAGES) -> None:
     """Upsert the valid adverts of the pages that count, and log how many were inserted, updated and invalid.
 
-    The warehouse's listings table starts as `listings`. The load at `now` happens once, however often it is
-    tried. Each page is parsed once, and no markup is shuffled.
+    The load at `now` happens once, however often it is tried. Each page is parsed once.
     """
-    table = ListingTable(warehouse, listings)
     load_id = f"pages-{run_id(now)}"
-    if table.table.has_run(load_id):
-        return table
+    if listings.table.has_run(load_id):
+        return
 
     pages = pages.where(_is_within(max_pages))
     records = materialize(page_records(pages).withColumn("is_valid", implausible_record().isNull()))
     used_pages = page_verdicts(pages, records.where("is_valid"), max_pages).where(F.col("verdict") == "used")
-    used = records.join(used_pages, "page_id", "left_semi")
+    used = records.join(materialize(used_pages.select("page_id")), "page_id", "left_semi")
     order = F.struct("page_id", "item_no")
 
-    counts = load_counts(table.read(), used, order, is_error=~F.col("is_valid"))
-    warehouse.table(LOAD_COUNTS_TABLE).append(counts.withColumn("loaded_at", moment(now)), load_id)
-    table.upsert(used.where("is_valid").withColumn("record_id", F.lit(None).cast("bigint")), order, now, load_id)
-    return table
+    # The counts compare with the table before the load, so they are stored first.
+    counts = load_counts(listings.read(), used, order, is_error=~F.col("is_valid"))
+    listings.warehouse.table(LOAD_COUNTS_TABLE).append(counts.withColumn("loaded_at", moment(now)), load_id)
+    listings.upsert(used.where("is_valid").withColumn("record_id", F.lit(None).cast("bigint")), order, now, load_id)
 
 
 def search_pages_load(
@@ -126,10 +122,10 @@ def search_pages_load(
 
     Returns the listings that the pages touched, as they are stored afterwards.
     """
-    listings, pages = (read_table(spark, data_dir, name) for name in ("listings", "search_pages"))
+    listings = ListingTable(Warehouse(spark, output_dir), data_dir)
+    load_pages(listings, read_table(spark, data_dir, "search_pages"), now, max_pages)
     return (
-        load_pages(listings, pages, Warehouse(spark, output_dir), now, max_pages)
-        .read_with_outcome(now)
+        listings.read_with_outcome(now)
         .where(F.col("outcome") != "unchanged")
         .select(*ADVERT_KEY, *LOADED_COLUMNS, "outcome", F.col("load_sightings").alias("sightings"))
     )

@@ -11,7 +11,7 @@ from gablemark.functions.listing import has_price_and_size, per_m2, price_catego
 from gablemark.plans.listings import load_records
 from gablemark.sources.schemas import ADVERT_KEY
 from gablemark.sources.tables import read_table
-from gablemark.storage.listing_table import ListingTable
+from gablemark.storage.listing_table import ListingTable, scraped_since
 from gablemark.storage.scratch import materialize
 from gablemark.storage.table import Table, Warehouse
 
@@ -69,12 +69,11 @@ def stage_increment(table: Table, listings: DataFrame, now: datetime) -> Table:
     """
     if not table.exists():
         return rebuild_staging(table, listings, now)
+    table.check_schema(_as_stored(table, listings, now))
+    (mark,) = table.read(table.partitions()[-1:]).agg(F.max("scraped_at")).first()
+    if mark:
+        listings = scraped_since(listings, mark).where(F.col("scraped_at") > moment(mark))
     fresh = _as_stored(table, listings, now)
-    table.check_schema(fresh)
-    months = table.partitions()
-    if months:
-        mark = table.read(months[-1:]).agg(F.max("scraped_at")).scalar()
-        fresh = fresh.where(F.col("scraped_at") > mark)
     return table if fresh.isEmpty() else table.merge(fresh, ["listing_id"])
 
 
@@ -110,8 +109,8 @@ def staging_incremental_merge(
     Returns the staging table; `staged_in` is the staging run that last wrote a row.
     """
     warehouse = Warehouse(spark, output_dir)
-    staging = staging_table(warehouse)
-    listings, records = (read_table(spark, data_dir, name) for name in ("listings", "scraped_records"))
-    stage_increment(staging, ListingTable(warehouse, listings).read(), now)
-    stage_increment(staging, load_records(listings, records, warehouse, now).read(), now)
+    listings, staging = ListingTable(warehouse, data_dir), staging_table(warehouse)
+    stage_increment(staging, listings.read(), now)
+    load_records(listings, read_table(spark, data_dir, "scraped_records"), now)
+    stage_increment(staging, listings.read(), now)
     return staging.read().select(*ADVERT_KEY, *HEADLINE_COLUMNS, "price_category", "size_category", "staged_in")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gablemark.functions.dates import moment, week_of
 from gablemark.operators.upsert import LOAD_COLUMNS, upsert
 from gablemark.sources.schemas import ADVERT_KEY, LISTINGS
+from gablemark.sources.tables import read_table
 from gablemark.storage.table import Warehouse
 
 WEEK = "scraped_week"
@@ -17,17 +18,22 @@ WEEK = "scraped_week"
 class ListingTable:
     """The listings of a warehouse, in chunks of one `scraped_at` week.
 
-    Until its first write the table holds the `initial` listings. After that, a change rewrites only the weeks
-    in which the changed adverts were last seen; as those are mostly recent, history stays untouched.
+    Until its first write, the table holds the listings in `data_dir`; after that, those are no longer needed. A
+    change then rewrites only the weeks in which the changed adverts were last seen. As those are mostly recent,
+    history stays untouched.
     """
 
-    def __init__(self, warehouse: Warehouse, initial: DataFrame):
+    def __init__(self, warehouse: Warehouse, data_dir: str):
+        self.warehouse = warehouse
         self.table = warehouse.table("listings", partition_by=WEEK)
-        absent = {name: kind for name, kind in LOAD_COLUMNS.items() if name not in initial.columns}
-        self._initial = _chunked(initial.withColumns({name: F.lit(None).cast(t) for name, t in absent.items()}))
+        self._data_dir = data_dir
 
     def read(self) -> DataFrame:
-        return self.table.read() if self.table.exists() else self._initial
+        if self.table.exists():
+            return self.table.read()
+        given = read_table(self.warehouse.spark, self._data_dir, "listings")
+        absent = {name: F.lit(None).cast(kind) for name, kind in LOAD_COLUMNS.items() if name not in given.columns}
+        return _chunked(given.withColumns(absent))
 
     def read_with_outcome(self, now: datetime) -> DataFrame:
         """All listings, with `outcome` telling whether the load at `now` inserted, updated or left each."""
@@ -35,21 +41,21 @@ class ListingTable:
         return self.read().withColumn("outcome", F.coalesce(outcome, F.lit("unchanged")))
 
     def create(self) -> None:
-        """Store the initial listings, unless the table has been written before."""
+        """Store the given listings, unless the table has been written before."""
         if not self.table.exists():
-            self.table.replace(self._initial)
+            self.table.replace(self.read())
 
     def update(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], run_id: str | None = None) -> None:
         """Apply `change`, which alters or adds only listings that match `keys`, whole or not at all."""
         if self.table.exists():
             self.table.update(keys, lambda listings: _chunked(change(listings)), run_id)
         else:
-            self.table.replace(_chunked(change(self._initial)), run_id)
+            self.table.replace(_chunked(change(self.read())), run_id)
 
     def insert(self, listings: DataFrame) -> None:
         """Add listings whose keys the table lacks."""
         added = _chunked(listings)
-        self.table.append(added if self.table.exists() else self._initial.unionByName(added))
+        self.table.append(added if self.table.exists() else self.read().unionByName(added))
 
     def upsert(self, records: DataFrame, order: Column, now: datetime, run_id: str | None = None) -> None:
         keys = records.select(*ADVERT_KEY).distinct()

@@ -191,6 +191,7 @@ class Warehouse:
     """The output folder of a job. Without a folder, it is a new one under ``spark.checkpoint.dir``."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
+        self.spark = spark
         self.path = SharedPath(spark, str(folder)) if folder else new_shared_path(spark, "output")
 
     def table(self, name: str, partition_by: str | None = None, file_format: str = "parquet") -> Table:

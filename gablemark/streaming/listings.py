@@ -9,7 +9,7 @@ from gablemark.clock import LOAD_TIME, REPORT_TIME
 from gablemark.plans.listings import LOADED_COLUMNS, accept_records
 from gablemark.plans.staging import HEADLINE_COLUMNS, staged_listings
 from gablemark.sources.schemas import ADVERT_KEY, ddl
-from gablemark.sources.tables import read_table, stream_table
+from gablemark.sources.tables import stream_table
 from gablemark.storage.listing_table import ListingTable
 from gablemark.storage.table import Warehouse
 from gablemark.streaming.batches import append_unseen, for_each_batch, run_to_end, stored_rows
@@ -31,7 +31,7 @@ def stream_listing_upsert(
     much later, cannot bring back an old price. Returns the whole table.
     """
     warehouse = Warehouse(spark, output_dir)
-    listings = ListingTable(warehouse, read_table(spark, data_dir, "listings"))
+    listings = ListingTable(warehouse, data_dir)
 
     def merge(batch: DataFrame, batch_id: str) -> None:
         listings.upsert(accept_records(batch, warehouse, batch_id), F.col("record_id"), now, batch_id)

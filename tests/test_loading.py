@@ -11,7 +11,7 @@ from gablemark.plans import features, listings, marts, overview, quality, record
 from gablemark.sources.schemas import LISTINGS
 from gablemark.sources.tables import read_table
 from gablemark.storage.table import SchemaChanged, Warehouse
-from tests.support import by_key, stop_before_writing, stored, values
+from tests.support import Tables, by_key, stop_before_writing, stored, values
 
 NEXT_DAY = datetime(2024, 11, 13)
 
@@ -43,13 +43,14 @@ def test_upsert_keeps_first_values_and_last_prices_even_after_a_stop(spark, tabl
     assert values(rejected, "record_id", "reason") == [(4, "price_does_not_fit"), (5, "missing_source_id")]
 
 
-def test_a_later_load_rewrites_only_the_weeks_it_touches_and_reports_can_read_it(spark, tables, output):
+def test_a_later_load_rewrites_only_the_weeks_it_touches_and_reports_can_read_it(spark, tables, output, tmp_path):
     tables.add("listings", {"source_id": "history", "scraped_at": "2023-01-04"}, {"source_id": "live"})
     listings.listing_upsert(spark, tables.dir, output_dir=output)
     (history,) = (file for file in stored(spark, output, "listings").inputFiles() if "2023-01-02" in file)
 
-    tables.add("scraped_records", {"source_id": "live", "price": 500_000, "scraped_at": "2024-11-12"})
-    loaded = listings.listing_upsert(spark, tables.dir, output_dir=output, now=NEXT_DAY)
+    delivery = Tables(tmp_path / "next delivery")
+    delivery.add("scraped_records", {"source_id": "live", "price": 500_000, "scraped_at": "2024-11-12"})
+    loaded = listings.listing_upsert(spark, delivery.dir, output_dir=output, now=NEXT_DAY)
 
     assert values(loaded, "source_id", "outcome") == [("history", "unchanged"), ("live", "updated")]
     assert history in loaded.inputFiles()
