@@ -104,6 +104,14 @@ class OrderedGroups:
         """Whether a row belongs to a group that is cut into slices."""
         return self._group_hash().isin(sorted({cut.group_hash for cut in self._cuts}))
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Prepare `rows` for dropping or merging repeats ahead of a scan.
+
+        If no group is large, they are shuffled by group at once, and that one shuffle serves both steps.
+        Otherwise they stay where they are, so that the repeats shrink before any shuffle.
+        """
+        return rows if self.any_large else rows.repartition(*self.keys)
+
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one new column per scan."""
         if not self.any_large:

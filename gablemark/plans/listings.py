@@ -6,7 +6,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gablemark.clock import LOAD_TIME, REPORT_TIME, run_id
+from gablemark.clock import LOAD_TIME, REPORT_TIME
 from gablemark.functions.dates import first_of_month, moment
 from gablemark.functions.validation import REQUIRED_COLUMNS, REQUIRED_TEXTS, unstorable_record
 from gablemark.operators.upsert import INSERTED_COLUMNS, UPDATED_COLUMNS, load_counts, new_listings
@@ -30,19 +30,17 @@ LOADED_COLUMNS = (
 )
 
 
-def accept_records(
-    records: DataFrame, warehouse: Warehouse, load_id: str, required: Sequence[str] = REQUIRED_COLUMNS
-) -> DataFrame:
-    """The records that the listings table can hold. The others are quarantined with their reason."""
+def accept_records(records: DataFrame, warehouse: Warehouse, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
+    """The records that the listings table can hold. The others are quarantined with their reason, once each."""
     judged = records.withColumn("reason", unstorable_record(required))
     rejected = judged.where(F.col("reason").isNotNull()).distinct()
-    warehouse.table("quarantine/rejected_records").append(rejected, load_id)
+    warehouse.table("quarantine/rejected_records").append_unseen(rejected, ["record_id"])
     return judged.where(F.col("reason").isNull()).drop("reason")
 
 
 def load_records(listings: ListingTable, records: DataFrame, now: datetime) -> None:
     """Upsert the acceptable records in order of arrival, and quarantine the others."""
-    listings.upsert(accept_records(records, listings.warehouse, run_id(now)), F.col("record_id"), now)
+    listings.upsert(accept_records(records, listings.warehouse), F.col("record_id"), now)
 
 
 def listing_upsert(
@@ -77,7 +75,7 @@ def listing_insert_if_absent(
     records = read_table(spark, data_dir, "scraped_records")
     first_record = F.min_by(F.struct("record_id", *INSERTED_COLUMNS, *UPDATED_COLUMNS), "record_id")
     absent = (
-        accept_records(records, warehouse, f"seed-{run_id(now)}", REQUIRED_TEXTS)
+        accept_records(records, warehouse, REQUIRED_TEXTS)
         .withColumn("scraped_at", F.coalesce("scraped_at", moment(now)))
         .groupBy(*ADVERT_KEY)
         .agg(first_record.alias("first"))

@@ -33,25 +33,24 @@ def change_events(messages: DataFrame, old_price: Column) -> DataFrame:
     )
 
 
-def prices_by_moment(messages: DataFrame) -> DataFrame:
-    """One `price` per property and `event_time`: that of the message with the highest `event_id`."""
-    by_moment = messages.groupBy("property_id", "event_time")
-    return by_moment.agg(F.max("event_id").alias("event_id"), F.max_by("new_price", "event_id").alias("price"))
-
-
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of every property's asking price. A property's first price is no change."""
     messages = valid_messages(read_table(spark, data_dir, "price_updates")).drop("received_at")
     histories = OrderedGroups(messages, ["property_id"], ["event_time", "event_id"])
-    compared = histories.scan(messages.distinct(), previous_price=previous(F.col("new_price")))
+    compared = histories.scan(histories.gather(messages).distinct(), previous_price=previous(F.col("new_price")))
     return change_events(compared, F.col("previous_price"))
 
 
 def price_history_snapshot(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Write each property's asking prices as numbered periods of validity, without gaps or overlaps."""
+    """Write each property's asking prices as numbered periods of validity, without gaps or overlaps.
+
+    Of a property's messages with one time, the last to arrive counts.
+    """
     messages = valid_messages(read_table(spark, data_dir, "price_updates"))
     histories = OrderedGroups(messages, ["property_id"], ["event_time"])
-    compared = histories.scan(prices_by_moment(messages), previous_price=previous(F.col("price")))
+    by_moment = histories.gather(messages).groupBy("property_id", "event_time")
+    prices = by_moment.agg(F.max_by("new_price", "event_id").alias("price"))
+    compared = histories.scan(prices, previous_price=previous(F.col("price")))
     starts = compared.where(~F.col("price").eqNullSafe(F.col("previous_price")))
     periods = histories.scan(starts, version_no=row_number(), valid_to=following(F.col("event_time"))).select(
         "property_id",
@@ -74,14 +73,14 @@ def price_at_prediction_time(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions = read_table(spark, data_dir, "predictions").select(
         "id", "property_id", "predicted_price", F.col("prediction_date").alias("event_time")
     )
+    ask = F.struct("event_id", F.col("new_price").alias("price")).alias("ask")
+    timeline = predictions.unionByName(messages.select("property_id", "event_time", ask), allowMissingColumns=True)
     # Nulls sort first. So a price, which has no `id`, precedes a prediction of the same moment, and a
     # prediction without a date precedes every price.
-    timelines = OrderedGroups(
-        predictions.unionByName(messages, allowMissingColumns=True), ["property_id"], ["event_time", "id"]
-    )
-    prices = prices_by_moment(messages).select("property_id", "event_time", F.struct("event_id", "price").alias("ask"))
+    properties = OrderedGroups(timeline, ["property_id"], ["event_time", "id"])
+    one_ask_per_moment = properties.gather(timeline).groupBy(*predictions.columns).agg(F.max("ask").alias("ask"))
     return (
-        timelines.scan(predictions.unionByName(prices, allowMissingColumns=True), in_force=previous(F.col("ask")))
+        properties.scan(one_ask_per_moment, in_force=previous(F.col("ask")))
         .where(F.col("id").isNotNull())
         .select(
             "id",

@@ -94,6 +94,18 @@ class Table:
     def append(self, rows: DataFrame, run_id: str | None = None) -> "Table":
         return self.replace_partitions((), rows, run_id)
 
+    def append_unseen(self, rows: DataFrame, key: Sequence[str], run_id: str | None = None) -> "Table":
+        """Append those of `rows`, which are unique by a non-null `key`, that the table lacks.
+
+        In a partitioned table a key must always fall in the same partition, as no others are searched.
+        """
+        if self.exists():
+            stored = self.read(self.partitions_of(rows) if self.partition_by else None)
+            # Narrowing the stored keys first lets a few rows be broadcast, where an anti join would shuffle all keys.
+            seen = stored.join(rows, list(key), "left_semi")
+            rows = rows.join(seen, list(key), "left_anti").select(*rows.columns)
+        return self.append(rows, run_id)
+
     def replace_partitions(
         self, partitions: Collection[str], rows: DataFrame, run_id: str | None = None
     ) -> "Table":

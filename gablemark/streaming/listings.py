@@ -12,7 +12,7 @@ from gablemark.sources.schemas import ADVERT_KEY, ddl
 from gablemark.sources.tables import stream_table
 from gablemark.storage.listing_table import ListingTable
 from gablemark.storage.table import Warehouse
-from gablemark.streaming.batches import append_unseen, for_each_batch, run_to_end, stored_rows
+from gablemark.streaming.batches import for_each_batch, run_to_end, stored_rows
 
 SIGHTING_COLUMNS = ("record_id", "address", "city", "price", "scraped_at")
 
@@ -34,7 +34,7 @@ def stream_listing_upsert(
     listings = ListingTable(warehouse, data_dir)
 
     def merge(batch: DataFrame, batch_id: str) -> None:
-        listings.upsert(accept_records(batch, warehouse, batch_id), F.col("record_id"), now, batch_id)
+        listings.upsert(accept_records(batch, warehouse), F.col("record_id"), now, batch_id)
 
     records = stream_table(spark, data_dir, "scraped_records", files_per_batch)
     for_each_batch(records, warehouse, "listing_upsert", merge)
@@ -50,7 +50,7 @@ def stream_record_dedup(
 
     def store(batch: DataFrame, batch_id: str) -> None:
         firsts = batch.groupBy(*ADVERT_KEY).agg(F.min_by(F.struct(*SIGHTING_COLUMNS), "record_id").alias("first"))
-        append_unseen(sightings, firsts.select(*ADVERT_KEY, "first.*"), ADVERT_KEY, batch_id)
+        sightings.append_unseen(firsts.select(*ADVERT_KEY, "first.*"), ADVERT_KEY, batch_id)
 
     columns = [*ADVERT_KEY, *SIGHTING_COLUMNS]
     records = stream_table(spark, data_dir, "scraped_records", files_per_batch).select(*columns)

@@ -14,7 +14,7 @@ from gablemark.plans.quality import quality_conditions
 from gablemark.sources.tables import stream_table
 from gablemark.storage.scratch import materialize
 from gablemark.storage.table import Table, Warehouse
-from gablemark.streaming.batches import append_unseen, for_each_batch, stored_rows
+from gablemark.streaming.batches import for_each_batch, stored_rows
 
 DAILY_COLUMNS = (
     "stat_date date, postal_code string, city string, property_type string, listing_count bigint, "
@@ -43,7 +43,8 @@ def keep_mart_current(
     mart = warehouse.table(f"marts/{name}", partition_by=period)
 
     def store(batch: DataFrame, batch_id: str) -> None:
-        touched = append_unseen(counted, batch.distinct(), ["record_id"], batch_id)
+        counted.append_unseen(batch.distinct(), ["record_id"], batch_id)
+        touched = counted.partitions_of(batch)
         mart.replace_partitions(touched, summarize(counted.read(touched)), batch_id)
 
     for_each_batch(records, warehouse, name, store)

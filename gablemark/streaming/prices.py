@@ -14,7 +14,7 @@ from gablemark.sources.schemas import MONEY
 from gablemark.sources.tables import read_table, stream_table
 from gablemark.storage.scratch import materialize
 from gablemark.storage.table import Table, Warehouse
-from gablemark.streaming.batches import append_unseen, for_each_batch, stored_rows
+from gablemark.streaming.batches import for_each_batch, stored_rows
 
 ALERT_PERCENT = 5
 
@@ -46,12 +46,12 @@ class LastPrices:
     def changes_in(self, batch: DataFrame) -> DataFrame:
         """The price changes that a batch of valid messages makes, taken in the order of `event_id`."""
         in_order = OrderedGroups(batch, ["property_id"], ["event_id"])
-        messages = self._with_quote(batch.distinct())
+        messages = self._with_quote(batch)
         if self._table.exists():
             # Remembered rows have a null `event_id`, which sorts before the batch.
             remembered = self._table.read().join(batch.select("property_id").distinct(), "property_id", "left_semi")
             messages = messages.unionByName(remembered, allowMissingColumns=True)
-        compared = in_order.scan(messages, last=earlier_max(F.col("quote")))
+        compared = in_order.scan(in_order.gather(messages).distinct(), last=earlier_max(F.col("quote")))
         accepted = compared.where(F.col("event_id").isNotNull() & (F.col("quote") > F.col("last")))
         return change_events(accepted, F.col("last.new_price"))
 
@@ -115,9 +115,9 @@ def ingest_messages(messages: DataFrame, warehouse: Warehouse) -> Table:
 
     def store(batch: DataFrame, batch_id: str) -> None:
         dates = {"event_date": day_of("event_time"), "event_month": month_of("event_time")}
-        append_unseen(events, valid_messages(batch).withColumns(dates).distinct(), ["event_id"], batch_id)
+        events.append_unseen(valid_messages(batch).withColumns(dates).distinct(), ["event_id"], batch_id)
         invalid = batch.withColumn("reason", invalid_price_message()).dropna(subset="reason")
-        append_unseen(quarantine, invalid.distinct(), ["event_id"], batch_id)
+        quarantine.append_unseen(invalid.distinct(), ["event_id"], batch_id)
 
     for_each_batch(messages, warehouse, "price_events", store)
     return events

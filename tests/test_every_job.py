@@ -3,7 +3,7 @@
 import pytest
 
 from gablemark.jobs import all_jobs
-from gablemark.plans import features, overview, search, statistics
+from gablemark.plans import features, overview, price_history, search, statistics
 from tests.support import Tables, executed_plan, run_ahead
 
 # The jobs that have rows to return even without input: totals, fixed checks and calendars.
@@ -52,6 +52,11 @@ def test_a_search_sorts_nothing_but_its_page(spark, odd_data):
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
 
 
+@pytest.mark.parametrize("job", [price_history.price_changes, price_history.price_at_prediction_time])
+def test_without_hot_keys_price_histories_take_one_shuffle(spark, odd_data, job):
+    assert executed_plan(job(spark, odd_data)).count("Exchange") == 1
+
+
 def test_samples_are_cut_down_before_the_shuffle(spark, odd_data):
     responses = spark.read.parquet(f"{odd_data}/stat_responses.parquet")
     assert "3, Partial" in executed_plan(statistics.first_records(responses, 3))
