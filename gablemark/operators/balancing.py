@@ -1,7 +1,8 @@
 """Iterative proportional fitting: rates that are a product of one factor per trait, and add up on every trait."""
 
 import json
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, Row, Window
@@ -16,6 +17,7 @@ MAX_STEPS = 500
 # Up to this many combinations of the minor traits, their factors are kept as a vector of parameters.
 MAX_COMBINATIONS = 2_000
 
+_SWEEPS_PER_STEP = 50
 _HISTORY = 8
 
 
@@ -55,19 +57,35 @@ def _fit_minor_factors(cells: DataFrame, major: str, minors: Sequence[str], comb
         major_factor = F.sum("total").over(group) / F.sum(factor * F.col("exposure")).over(group)
         return cells.withColumn("rate", factor * major_factor)
 
-    log_factors, history = np.zeros(len(names)), []
+    def estimate(log_factors: np.ndarray) -> tuple[np.ndarray, float]:
+        measures = F.expr("struct(sum(rate * exposure) AS estimate, sum(total * ln(rate)) AS fit)")
+        sums = dict(with_rates(log_factors).groupBy("_combination").agg(measures).collect())
+        return np.array([sums[name].estimate for name in names]), sum(row.fit for row in sums.values())
+
+    return with_rates(_balance(estimate, totals, levels))
+
+
+def _balance(
+    estimate: Callable[[np.ndarray], tuple[np.ndarray, float]], totals: np.ndarray, levels: list[np.ndarray]
+) -> np.ndarray:
+    """The log factor per combination at which the estimates add up to `totals` within each trait's `levels`.
+
+    `estimate` also gives the fit, a likelihood that plain rescaling never lowers. If an extrapolated step does
+    lower it, the plain step is taken instead.
+    """
+    log_factors, history, best_fit = np.zeros(len(totals)), [], -np.inf
     for _ in range(MAX_STEPS):
-        rated = with_rates(log_factors)
-        sums = dict(rated.groupBy("_combination").agg(F.sum(F.col("rate") * F.col("exposure"))).collect())
-        estimates = np.array([sums[name] for name in names])
+        estimates, fit = estimate(log_factors)
+        if len(history) > 1 and fit < best_fit and not math.isclose(fit, best_fit, rel_tol=1e-13):
+            log_factors, history = history[-1][0], history[-1:]
+            continue
         rescaled = estimates
-        for level in levels:
+        for level in levels * _SWEEPS_PER_STEP:
             rescaled = rescaled * (np.bincount(level, totals) / np.bincount(level, rescaled))[level]
         correction = np.log(rescaled / estimates)
         if np.all(np.abs(correction) < TOLERANCE):
-            return rated
-        is_progress = not history or np.linalg.norm(correction) < 2 * np.linalg.norm(history[-1][1])
-        history = [*(history[-_HISTORY:] if is_progress else []), (log_factors + correction, correction)]
+            return log_factors
+        history, best_fit = [*history[-_HISTORY:], (log_factors + correction, correction)], fit
         log_factors = _extrapolate(history)
     raise NotConverged(f"No balance after {MAX_STEPS} steps")
 
@@ -76,7 +94,8 @@ def _extrapolate(history: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     """Anderson acceleration: the mix of recent iterates whose corrections cancel best. It saves most passes."""
     iterates, corrections = (np.array(column) for column in zip(*history))
     weights = np.linalg.lstsq(np.diff(corrections, axis=0).T, corrections[-1], rcond=1e-10)[0]
-    return iterates[-1] - weights @ np.diff(iterates, axis=0)
+    jump = weights @ np.diff(iterates, axis=0)
+    return iterates[-1] - jump / max(1.0, np.abs(jump).max())
 
 
 def _rescale_in_turn(cells: DataFrame, traits: Sequence[str]) -> DataFrame:

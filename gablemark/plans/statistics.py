@@ -4,6 +4,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import partial
+from hashlib import sha256
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
@@ -29,6 +30,7 @@ LINEAGE = ("response_id", "record_no", "dataset_key", "dataset_id", "source", "c
 NO_NUMBER = ("", ".")
 
 WIDE_PREFIX = "stat_"
+MAX_FOLDER_NAME = 200
 
 # Column names have to be known to plan a table. Past this many, the answers are taken to be corrupt.
 MAX_COLUMNS = 100_000
@@ -36,7 +38,10 @@ MAX_COLUMNS = 100_000
 
 def dataset_table(warehouse: Warehouse, dataset_key: str) -> Table:
     """The table of one dataset. The key is data, so it is escaped before it goes into a path."""
-    return warehouse.table(f"statistics/dataset_{quote(dataset_key, safe='')}")
+    name = quote(dataset_key, safe="")
+    if len(name) > MAX_FOLDER_NAME:
+        name = sha256(name.encode()).hexdigest()
+    return warehouse.table(f"statistics/dataset_{name}")
 
 
 def store_datasets(responses: DataFrame, warehouse: Warehouse, run_id: str | None = None) -> DataFrame:

@@ -132,6 +132,13 @@ def test_balanced_rates_add_up_and_are_a_product(spark, max_combinations):
     assert rates["a", "x"] * rates["b", None] == pytest.approx(rates["b", "x"] * rates["a", None])
 
 
+def test_balancing_copes_with_few_cells_of_very_different_rates(spark):
+    cells = [("a", "x", 20.0, 5e6), ("a", "y", 1000.0, 5e4), ("b", "y", 20.0, 5e6), ("b", "z", 1000.0, 5e4)]
+    rows = small_table(spark, cells, "city string, kind string, exposure double, total double")
+    rates = values(balanced_rates(rows, "city", ["kind"]), "rate")
+    assert rates == pytest.approx([50, 50, 250_000, 250_000])
+
+
 def test_least_squares_with_weights_and_redundant_terms(spark):
     data = [(float(x), 3 + 2 * x + (-1) ** x / 2, 1.0 + x % 3) for x in range(20)]
     rows = small_table(spark, data, "x double, y double, weight double")
