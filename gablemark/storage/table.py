@@ -12,7 +12,7 @@ Nothing is overwritten or deleted. A table has one writer at a time.
 import json
 import logging
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -38,6 +38,8 @@ class SchemaChanged(ValueError):
 
 @dataclass(frozen=True)
 class _Version:
+    partition_by: str | None
+    file_format: str
     number: int = 0
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
@@ -47,15 +49,16 @@ class _Version:
 class Table:
     """A versioned folder of Parquet or JSON files, optionally divided by one column.
 
-    The partition column must be non-null and have few values, like a day or a week; partitions are named by
-    its value as text. A write that names a `run_id` happens once: repeating it changes nothing. Writes return
-    the table, so that a job can end in ``table.replace(rows).read()``.
+    `partition_by` and `file_format` apply to a new table; an existing one keeps its own. The partition column
+    must be non-null and have few values, like a day or a week, and partitions are named by its value as text.
+
+    A write that names a `run_id` happens once: repeating it changes nothing. Writes return the table, so that a
+    job can end in ``table.replace(rows).read()``.
     """
 
     def __init__(self, path: SharedPath, partition_by: str | None = None, file_format: str = "parquet"):
         self.path = path
-        self.partition_by = partition_by
-        self.file_format = file_format
+        self._before_first_write = _Version(partition_by, file_format)
 
     def version(self) -> int:
         """The number of changes so far."""
@@ -72,7 +75,8 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` belong in."""
-        names = rows.select(self.partition_by).distinct().select(F.col(self.partition_by).cast("string"))
+        column = self._current().partition_by
+        names = rows.select(column).distinct().select(F.col(column).cast("string"))
         return {name for (name,) in names.collect()}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
@@ -99,16 +103,15 @@ class Table:
 
         In a partitioned table a key must always fall in the same partition, as no others are searched.
         """
-        if self.exists():
-            stored = self.read(self.partitions_of(rows) if self.partition_by else None)
+        current = self._current()
+        if current.folders:
+            stored = self.read(self.partitions_of(rows) if current.partition_by else None)
             # Narrowing the stored keys first lets a few rows be broadcast, where an anti join would shuffle all keys.
             seen = stored.join(rows, list(key), "left_semi")
             rows = rows.join(seen, list(key), "left_anti").select(*rows.columns)
         return self.append(rows, run_id)
 
-    def replace_partitions(
-        self, partitions: Collection[str], rows: DataFrame, run_id: str | None = None
-    ) -> "Table":
+    def replace_partitions(self, partitions: Collection[str], rows: DataFrame, run_id: str | None = None) -> "Table":
         """Take `partitions` out and put `rows` in, in one step. All other files stay as they are."""
         self.check_schema(rows)
         return self._write(rows, run_id, keep=lambda folder: _partition_of(folder) not in partitions)
@@ -117,15 +120,13 @@ class Table:
         current = self._current()
         kept = [folder for folder in current.folders if _partition_of(folder) not in partitions]
         if kept != current.folders:
-            self._commit(_Version(current.number + 1, current.schema, kept, current.writes_by_run))
+            self._commit(current, folders=kept)
         return self
 
-    def update(
-        self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], run_id: str | None = None
-    ) -> "Table":
+    def update(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], run_id: str | None = None) -> "Table":
         """Pass the partitions that hold any of `keys` through `change`, which may also add rows.
 
-        Finding them reads only the key columns, so the cost follows the change and not the table.
+        Of the other partitions only the key columns are read, and nothing is rewritten.
         """
         if self.has_run(run_id):
             return self
@@ -153,15 +154,15 @@ class Table:
             )
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced, dropped or unfinished writes, for whoever cleans up the storage."""
-        data = self.path / "data"
-        written = [folder for write in data.children() for folder in self._folders_of(write)]
-        return [(data / folder).uri for folder in sorted(set(written) - set(self._current().folders))]
+        """Folders of replaced, dropped or unfinished writes, for cleaning up the storage while no job runs."""
+        current, data = self._current(), self.path / "data"
+        written = [folder for write in data.children() for folder in self._folders_of(current, write)]
+        return [(data / folder).uri for folder in sorted(set(written) - set(current.folders))]
 
     def _current(self) -> _Version:
         versions = self.path / "versions"
         names = versions.children()
-        return _Version(**json.loads((versions / names[-1]).read_text())) if names else _Version()
+        return _Version(**json.loads((versions / names[-1]).read_text())) if names else self._before_first_write
 
     def _read(self, version: _Version, folders: list[str]) -> DataFrame:
         if version.schema is None:
@@ -169,8 +170,8 @@ class Table:
         spark, data, schema = self.path.spark, self.path / "data", StructType.fromJson(version.schema)
         if not folders:
             return spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in schema))
-        reader = spark.read.schema(schema).options(basePath=data.uri, **_FORMAT_OPTIONS[self.file_format])
-        rows = reader.load([(data / folder).uri for folder in folders], self.file_format)
+        reader = spark.read.schema(schema).options(basePath=data.uri, **_FORMAT_OPTIONS[version.file_format])
+        rows = reader.load([(data / folder).uri for folder in folders], version.file_format)
         return rows.selectExpr(*map(quoted, schema.names))
 
     def _write(self, rows: DataFrame, run_id: str | None, keep: Callable[[str], bool]) -> "Table":
@@ -178,23 +179,27 @@ class Table:
         if run_id in current.writes_by_run:
             return self
         write = f"{WRITE_COLUMN}=w{uuid4().hex}"
-        if self.partition_by:
+        if current.partition_by:
             # Rebalancing gathers a small partition in one task and spreads a large one over many.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
+            writer = rows.hint("rebalance", current.partition_by).write.partitionBy(current.partition_by)
         else:
             writer = rows.write
-        writer.save((self.path / "data" / write).uri, self.file_format, **_FORMAT_OPTIONS[self.file_format])
-        folders = [*filter(keep, current.folders), *self._folders_of(write)]
-        writes_by_run = current.writes_by_run | ({run_id: write} if run_id else {})
-        self._commit(_Version(current.number + 1, rows.schema.jsonValue(), folders, writes_by_run))
+        writer.save((self.path / "data" / write).uri, current.file_format, **_FORMAT_OPTIONS[current.file_format])
+        self._commit(
+            current,
+            schema=rows.schema.jsonValue(),
+            folders=[*filter(keep, current.folders), *self._folders_of(current, write)],
+            writes_by_run=current.writes_by_run | ({run_id: write} if run_id else {}),
+        )
         return self
 
-    def _folders_of(self, write: str) -> list[str]:
-        if not self.partition_by:
+    def _folders_of(self, version: _Version, write: str) -> list[str]:
+        if not version.partition_by:
             return [write]
         return [f"{write}/{name}" for name in (self.path / "data" / write).children()]
 
-    def _commit(self, version: _Version) -> None:
+    def _commit(self, previous: _Version, **changes) -> None:
+        version = replace(previous, number=previous.number + 1, **changes)
         (self.path / "versions" / f"{version.number:08d}.json").create_text(json.dumps(asdict(version)))
         log.info("Wrote version %d of %s", version.number, self.path.uri)
 

@@ -39,6 +39,14 @@ def test_a_write_that_stops_changes_nothing(table, rows):
     assert [Path(folder).name for folder in table.unused_folders()] == ["day=2"]
 
 
+def test_a_table_that_is_opened_by_name_alone_knows_its_layout(spark, output, rows):
+    warehouse = Warehouse(spark, output)
+    warehouse.table("example", "day", "json").replace(rows((1, "a", 1), (2, "b", 1))).drop_partitions({"1"})
+    table = warehouse.table("example").append(rows((3, "c", 1)))
+    assert values(table.read(), "key") == ["b", "c"] and table.partitions() == ["2", "3"]
+    assert [Path(folder).name for folder in table.unused_folders()] == ["day=1"]
+
+
 def test_a_run_writes_once(table, rows):
     for run_id, value in (("first", 1), ("second", 2), ("first", 3)):
         table.append(rows((1, "a", value)), run_id)
