@@ -14,6 +14,7 @@ from gablemark.functions.listing import new_listing_id
 from gablemark.functions.validation import stored_price
 from gablemark.operators.aggregates import subtotals
 from gablemark.sources.schemas import ADVERT_KEY, LISTINGS
+from gablemark.storage.scratch import materialize
 
 # What a record sets once, when it inserts an advert, and what every record overwrites.
 INSERTED_COLUMNS = ("url", "address", "postal_code", "city", "size_m2", "rooms", "property_type", "listing_type")
@@ -33,29 +34,31 @@ def upsert(listings: DataFrame, records: DataFrame, order: Column, now: datetime
     effect, which makes loads repeatable. Records with a null `record_id` always apply.
     """
     last = F.struct(stored_price().alias("price"), "scraped_at", "record_id")
-    changes = records.groupBy(*ADVERT_KEY).agg(
-        F.min_by(F.struct(*INSERTED_COLUMNS), order).alias("first"),
-        F.max_by(last, order).alias("last"),
-        F.count("*").alias("sightings"),
+    changes = materialize(
+        records.groupBy(*ADVERT_KEY).agg(
+            F.min_by(F.struct(*INSERTED_COLUMNS), order).alias("first"),
+            F.max_by(last, order).alias("last"),
+            F.count("*").alias("sightings"),
+        )
     )
-    is_new = F.col("id").isNull()
     is_repeat = F.coalesce(F.col("last.record_id") <= F.col("last_record_id"), F.lit(False))
     is_changed = F.col("sightings").isNotNull() & ~is_repeat
-
-    on_insert = {"id": new_listing_id(), **{name: F.col(f"first.{name}") for name in INSERTED_COLUMNS}, **DEFAULTS}
-    on_change = {
+    new_values = {
         **{name: F.col(f"last.{name}") for name in UPDATED_COLUMNS},
         "updated_at": moment(now),
         "last_record_id": F.coalesce("last.record_id", "last_record_id"),
-        "load_outcome": F.when(is_new, "inserted").otherwise("updated"),
+        "load_outcome": "updated",
         "load_sightings": F.col("sightings"),
     }
-    merged = {name: F.when(is_new, value).otherwise(F.col(name)) for name, value in on_insert.items()}
-    merged |= {name: F.when(is_changed, value).otherwise(F.col(name)) for name, value in on_change.items()}
-    return listings.join(changes, ADVERT_KEY, "full").withColumns(merged).select(*LISTINGS, *LOAD_COLUMNS)
+    # Unlike one full join, this leaves the wide listings where they are if the changes are small enough to broadcast.
+    known = listings.join(changes, ADVERT_KEY, "left").withColumns(
+        {name: F.when(is_changed, value).otherwise(F.col(name)) for name, value in new_values.items()}
+    )
+    unknown = changes.join(listings, ADVERT_KEY, "left_anti").select(*ADVERT_KEY, "first.*", "last.*", "sightings")
+    return known.select(*LISTINGS, *LOAD_COLUMNS).unionByName(new_listings(unknown, now, F.col("sightings")))
 
 
-def new_listings(records: DataFrame, now: datetime) -> DataFrame:
+def new_listings(records: DataFrame, now: datetime, sightings: Column | int = 1) -> DataFrame:
     """Acceptable records of unknown adverts, one of each, as rows of the listings table."""
     values = {
         **{name: F.col(name) for name in (*ADVERT_KEY, *INSERTED_COLUMNS, *UPDATED_COLUMNS)},
@@ -64,7 +67,7 @@ def new_listings(records: DataFrame, now: datetime) -> DataFrame:
         "updated_at": moment(now),
         "last_record_id": F.col("record_id"),
         "load_outcome": "inserted",
-        "load_sightings": 1,
+        "load_sightings": sightings,
     }
     columns = LISTINGS | LOAD_COLUMNS
     return records.select(*(F.lit(values.get(name)).cast(kind).alias(name) for name, kind in columns.items()))
