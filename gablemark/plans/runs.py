@@ -28,12 +28,18 @@ RUN_LOG = "monitoring/runs"
 
 
 def scheduled_market_run(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, now: datetime = LOAD_TIME
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    now: datetime = LOAD_TIME,
+    raise_on_failure: bool = False,
 ) -> DataFrame:
     """The six-hourly run: load, check, and if the checks pass, build everything that is derived from listings.
 
     Every write is made once per `now`, so starting the run again after a stop finishes it without doubling
-    anything. Returns the status and the row count of each stage, which are also kept in `monitoring/runs`.
+    anything. Returns the status and the row count of each stage, which are also kept in `monitoring/runs`. With
+    `raise_on_failure`, a failed gate is then raised as an error, so that a scheduler notices.
     """
     warehouse, run = Warehouse(spark, output_dir), run_id(now)
     run_log = warehouse.table(RUN_LOG)
@@ -41,7 +47,10 @@ def scheduled_market_run(
         stages = _run_stages(spark, data_dir, warehouse, now)
         rows = small_table(spark, stages, "stage string, status string, row_count bigint")
         run_log.append(rows.withColumn("run_at", moment(now)), run)
-    return run_log.read_run(run).drop("run_at")
+    logged = run_log.read_run(run).drop("run_at")
+    if raise_on_failure and not logged.where(F.col("status") == "failed").isEmpty():
+        raise quality.QualityGateFailed(f"The run at {now} stopped at the quality gate")
+    return logged
 
 
 def _run_stages(spark: SparkSession, data_dir: str, warehouse: Warehouse, now: datetime) -> list[tuple]:

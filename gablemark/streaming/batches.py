@@ -3,9 +3,9 @@
 Spark replays the batch that was under way when a stream stopped. Each batch therefore has an id that survives
 restarts, and every table write names it, so that a table ignores a batch that it already has.
 
-Most streams here must recognise a repeat however late it comes. No watermark bounds such state, and Spark's
-stateful operators send all rows of a key to one task. So their memory is a stored table instead, which a batch
-is joined with after it has been reduced.
+Most streams here must recognise a repeat however late it comes. No watermark bounds such state, and both Spark's
+streaming deduplication and its custom state send all rows of a key to one task. So their memory is a stored table
+instead, which a batch is joined with after it has been reduced.
 """
 
 from collections.abc import Callable

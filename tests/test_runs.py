@@ -7,6 +7,7 @@ import pytest
 from gablemark import cli
 from gablemark.jobs import all_jobs
 from gablemark.ml.registry import RULE_VERSION, ModelRegistry
+from gablemark.plans.quality import QualityGateFailed
 from gablemark.plans.runs import hybrid_integration_run, scheduled_market_run
 from gablemark.storage.table import Warehouse
 from tests.support import stop_before_writing, stored, values
@@ -61,6 +62,8 @@ def test_a_failed_gate_stops_the_scheduled_run(spark, tables, output):
     stages = scheduled_market_run(spark, tables.dir, output_dir=output).collect()
     assert [stage[1:] for stage in stages] == [("ok", 202), ("ok", 0), ("failed", 101), *[("skipped", None)] * 6]
     assert not Warehouse(spark, output).table("staging/listings").exists()
+    with pytest.raises(QualityGateFailed):
+        cli.main(["scheduled_market_run", tables.dir, "--output-dir", output, "--raise-on-failure"])
 
 
 def test_the_integration_run_goes_on_without_statistics(spark, tables, output):

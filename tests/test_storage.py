@@ -1,5 +1,6 @@
 """Output tables and scratch space."""
 
+import tempfile
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -96,3 +97,11 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         new_shared_path(SimpleNamespace(conf={}, sparkContext=context), "scratch")
+
+
+def test_a_local_session_without_a_shared_folder_gets_one(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    folders = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=folders.append)
+    path = new_shared_path(SimpleNamespace(conf={}, sparkContext=context), "scratch")
+    assert [str(Path(path.uri).parent)] == folders
