@@ -50,6 +50,11 @@ def mean_in_cents(price: Column | str) -> Column:
     return rounded_ratio(F.sum(price), F.count(price), decimals=2, precision=12)
 
 
+def double_in_cents(value: Column) -> Column:
+    """A computed double rounded to cents. Its binary noise goes first, so that an exact half still rounds up."""
+    return F.round(F.round(value, 8), 2)
+
+
 def rounded_percent_change(new: Column, old: Column, decimals: int = 2) -> Column:
     return rounded_ratio((new - old) * 100, old, decimals)
 

@@ -9,7 +9,7 @@ from gablemark.clock import REPORT_TIME
 from gablemark.functions.dates import week_of
 from gablemark.functions.json_values import json_integer, json_string, with_json
 from gablemark.functions.listing import has_price, per_m2, report_city
-from gablemark.functions.numbers import mean, mean_in_cents, non_zero, rounded_to_even
+from gablemark.functions.numbers import double_in_cents, mean, mean_in_cents, non_zero, rounded_to_even
 from gablemark.operators.aggregates import row_count, subtotals, with_overall
 from gablemark.sources.tables import read_table
 from gablemark.storage.listing_table import scraped_since
@@ -47,7 +47,7 @@ def market_overview(
         postal_code,
         F.count("price").alias("total_listings"),
         mean_in_cents("price").alias("avg_price"),
-        F.round(non_zero(F.avg(per_m2("price"))), 2).alias("avg_price_per_m2"),
+        double_in_cents(non_zero(F.avg(per_m2("price")))).alias("avg_price_per_m2"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
     )

@@ -135,6 +135,11 @@ def test_broken_constraints_are_counted_and_named(spark, tables):
     ]
 
 
+def test_a_price_per_square_metre_on_half_a_cent_rounds_up(spark, tables):
+    tables.add("listings", {"price": 228_005.05, "size_m2": 70})
+    assert set(values(overview.market_overview(spark, tables.dir), "avg_price_per_m2")) == {3257.22}
+
+
 def test_worked_valuation(spark, tables):
     tables.add("valuation_requests", {"city": "AMSTERDAM", "has_garden": True, "has_parking": True, "build_year": 2010})
     assert valuation.valuation_basic(spark, tables.dir).first()[1:4] == (464_887.5, 418_398.75, 511_376.25)
