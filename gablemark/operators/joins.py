@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gablemark.session import shuffle_partitions
+
 _ANCHOR_LENGTH = 3
 
 
@@ -20,6 +22,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+    """An inner or left join on `keys` that spreads the `rows` of one key over all tasks, by the column `spread_by`.
+
+    A row of `table` is copied only to the tasks that hold its key, so a rare key costs one copy. Null keys match
+    nothing. `rows` is read twice.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
+    copies = table.join(salted.select(*keys, "_salt").distinct(), list(keys))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def contains_fragment(text: Column, fragment: Column) -> Column:
     """Whether `fragment` occurs in `text`, where '%' stands for any run of characters and '_' for any one."""
     without_escapes = F.replace(fragment, F.lit("\\"), F.lit("\\\\"))

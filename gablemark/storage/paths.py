@@ -16,6 +16,11 @@ class SharedPath:
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
+    def qualified_uri(self) -> str:
+        """The URI with its scheme and host, for readers that do not know the session's default file system."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)
