@@ -17,7 +17,6 @@ from gablemark.functions.numbers import mean, percent_change
 from gablemark.operators.aggregates import aggregate_with_quantiles
 from gablemark.sources import statistics
 from gablemark.sources.statistics import house_price_records, neighborhood_incomes, official_prices
-from gablemark.sources.synthetic import DEFAULT_SALE_PRICE, FALLBACK_PERIODS
 from gablemark.sources.tables import read_table
 from gablemark.storage.scratch import materialize
 from gablemark.storage.table import Warehouse
@@ -71,7 +70,7 @@ def region_means(responses: DataFrame) -> DataFrame:
 def national_baseline(regions: DataFrame) -> Column:
     """A scalar subquery: the plain mean of the `region_means`, so that large regions do not outweigh small."""
     mean_of_means = F.avg(F.when(F.col("region").isNotNull(), F.col("region_mean")))
-    default = F.when(F.count("*") == 0, BASELINE_WITHOUT_RECORDS).otherwise(DEFAULT_SALE_PRICE)
+    default = F.when(F.count("*") == 0, BASELINE_WITHOUT_RECORDS).otherwise(statistics.DEFAULT_SALE_PRICE)
     return regions.agg(F.coalesce(mean_of_means, default)).scalar()
 
 
@@ -99,7 +98,7 @@ def regional_statistics_for_cities(
 
 
 def regional_coverage_grid(
-    spark: SparkSession, data_dir: str, *, periods: Sequence[str] = FALLBACK_PERIODS
+    spark: SparkSession, data_dir: str, *, periods: Sequence[str] = statistics.FALLBACK_PERIODS
 ) -> DataFrame:
     """Every known region in every period with its official price, and a default price in the gaps."""
     regions = read_table(spark, data_dir, "postal_areas").select(F.col("region_code").alias("region")).distinct()
@@ -109,7 +108,7 @@ def regional_coverage_grid(
         .select(
             "region",
             "period",
-            F.coalesce("official_price", F.lit(DEFAULT_SALE_PRICE)).alias("avg_sale_price"),
+            F.coalesce("official_price", F.lit(statistics.DEFAULT_SALE_PRICE)).alias("avg_sale_price"),
             F.col("official_price").isNull().alias("is_default"),
         )
     )

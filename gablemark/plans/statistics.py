@@ -17,8 +17,7 @@ from gablemark.functions.dates import Period, moment, run_of
 from gablemark.functions.json_values import as_written, json_type, last_of_each_name
 from gablemark.session import side_by_side
 from gablemark.sources import statistics
-from gablemark.sources.statistics import data_answers
-from gablemark.sources.synthetic import FALLBACK_PERIODS, FALLBACK_PRICES
+from gablemark.sources.statistics import FALLBACK_PERIODS, FALLBACK_REGIONS, data_answers
 from gablemark.sources.tables import read_table
 from gablemark.storage.scratch import materialize
 from gablemark.storage.table import WRITE_COLUMN, Table, Warehouse, quoted
@@ -225,7 +224,7 @@ def statistics_collect_with_fallback(
 
     collected = (
         runs.join(official, "run_start", "left")
-        .withColumn("region", or_fallback("region", FALLBACK_PRICES))
+        .withColumn("region", or_fallback("region", FALLBACK_REGIONS))
         .withColumn("period", or_fallback("period", FALLBACK_PERIODS))
         .withColumn("data_source", F.when(is_official, statistics.SOURCE).otherwise("fallback"))
         .fillna({"record_count": 1})

@@ -21,6 +21,11 @@ HOMES_SOLD = "AantalVerkopen_2"
 NEIGHBORHOOD = "WijkenEnBuurten"
 INCOME_IN_THOUSANDS = "GemiddeldInkomenPerInwoner_66"
 
+# What stands in when the service gives nothing: regions, periods, and a mean sale price in euros.
+FALLBACK_REGIONS = ("Amsterdam", "Rotterdam", "Utrecht", "Den Haag", "Eindhoven")
+FALLBACK_PERIODS = ("2020JJ00", "2021JJ00", "2022JJ00", "2023JJ00")
+DEFAULT_SALE_PRICE = 300_000
+
 ANY_MEMBERS = "map<string, variant>"
 
 

@@ -1,43 +1,14 @@
-"""Invented data, and the formats of the systems around the cluster."""
+"""The formats of the systems around the cluster."""
 
-from collections import Counter
-from datetime import datetime
-
-import pytest
 from pyspark.sql import functions as F
 
 from gablemark.functions.dates import to_instant
 from gablemark.functions.validation import invalid_price_message
 from gablemark.sources.connectors import as_listings, decode_price_messages, encode_messages
 from gablemark.sources.schemas import LISTINGS
-from gablemark.sources.synthetic import synthetic_listings, synthetic_regional_statistics
 from gablemark.sources.tables import read_table, small_table
 from tests.support import values
 
-NOW = datetime(2024, 11, 12)
-
-
-def test_synthetic_listings_are_believable_and_repeatable(spark):
-    listings = synthetic_listings(spark, 3000, NOW)
-    homes = listings.collect()
-    assert dict(listings.dtypes) == LISTINGS and len({home.id for home in homes}) == 3000
-    assert synthetic_listings(spark, 10, NOW).collect() == homes[:10]
-    assert synthetic_listings(spark, 10, NOW, seed=1).collect() != homes[:10]
-
-    assert min(Counter(home.city for home in homes).values()) > 400
-    assert sum(home.has_garden for home in homes) == pytest.approx(1200, abs=100)
-    studios = [home for home in homes if (home.property_type, home.city) == ("studio", "Amsterdam")]
-    assert all(25 <= home.size_m2 <= 60 and home.rooms == 1 for home in studios)
-    assert all(0.799 < home.price / home.size_m2 / 5040 < 1.201 for home in studios)
-
-
-def test_synthetic_statistics_rise_to_a_known_or_default_price(spark):
-    statistics = synthetic_regional_statistics(spark, NOW, ["Utrecht", "Elders"])
-    assert [price for *_, price in values(statistics, "region", "period", "avg_sale_price")] == [
-        *(260_869, 272_727, 285_714, 300_000),
-        *(330_434, 345_454, 361_904, 380_000),
-    ]
-
 
 def test_price_messages_survive_the_topic_and_broken_ones_are_invalid(spark, tables):
     message = {"new_price": 465_000.01, "event_time": "2024-01-01 08:00:00.000001", "address": "Brûnelweg 1"}
