@@ -4,6 +4,8 @@ Casting alone is too lenient for dirty payloads: it takes "12" and 12.5 for the
 look at the JSON type first, and give null for any other.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ _NEXT_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]++)*+)({_NUMBER})'
 # A Unicode noncharacter, which is reserved for uses like this and does not occur in text.
 _NUMBER_MARK = "\ufdd0"
 
+_END_MARK = uuid4().hex
+
 
 def with_json(rows: DataFrame, name: str, text: Column, shape: str, path: str = "") -> DataFrame:
     """Add the column `name`: the part of the JSON `text` at `path` (such as '.value'), read as type `shape`.
@@ -28,9 +32,16 @@ def with_json(rows: DataFrame, name: str, text: Column, shape: str, path: str =
     Of members with one name the last counts, for which this turns on a setting of the session.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark stops reading after the first value. Inside an envelope, text after that value is an error.
-    document = F.try_parse_json(F.concat(F.lit('[{"text":'), text, F.lit("}]")))
-    return rows.withColumn(name, F.try_variant_get(document, f"$[0].text{path}", shape))
+    # Spark stops reading after the first value. So the text becomes the first element of an array, and is whole only
+    # if a mark that it cannot know comes out as the second.
+    document = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+
+    def part(parsed: Column) -> Column:
+        is_whole = F.try_variant_get(parsed, "$[1]", "string") == _END_MARK
+        return F.when(is_whole, F.try_variant_get(parsed, f"$[0]{path}", shape))
+
+    # Passing the document through a function parses it once for both uses.
+    return rows.withColumn(name, F.transform(F.array(document), part)[0])
 
 
 def nan_as_null(text: Column) -> Column:

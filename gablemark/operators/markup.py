@@ -14,6 +14,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from html import unescape
+from html.entities import html5
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -42,6 +43,7 @@ _TAG = re.compile(
 )
 _NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
+_NAMED_REFERENCE = re.compile(r"&([a-zA-Z0-9]+;?)((?<!;)=)?")
 _VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _OPENS, _CLOSES, _STANDS_ALONE = range(3)
 
@@ -174,6 +176,15 @@ def _decoded(text: str) -> str:
         return text
 
 
+def _decoded_attribute(value: str) -> str:
+    """As in browsers, '&region=' and '&copy=' are parts of a link here, and not entities that lack their semicolon."""
+
+    def protect(reference: re.Match) -> str:
+        return reference[0] if reference[1] in html5 and not reference[2] else "&amp;" + reference[0][1:]
+
+    return _decoded(_NAMED_REFERENCE.sub(protect, value)) if "&" in value else value
+
+
 def _describe(tag: str, wanted: set[Selector]) -> tuple[int, str, list[Selector], dict[str, str]]:
     """A tag's role and name, the selectors that it matches, and its attributes."""
     head = _NAME.match(tag)
@@ -183,7 +194,7 @@ def _describe(tag: str, wanted: set[Selector]) -> tuple[int, str, list[Selector]
     if head[1]:
         return _CLOSES, name, [], {}
     found = _ATTRIBUTE.findall(tag, head.end())
-    attributes = {key.lower(): _decoded("".join(spellings)) for key, *spellings in found}
+    attributes = {key.lower(): _decoded_attribute("".join(spellings)) for key, *spellings in found}
     # In <a href=/koop/>, the last slash belongs to the unquoted value.
     closes_itself = tag.endswith("/>") and not (found and found[-1][3] and tag.endswith(found[-1][3] + ">"))
     role = _STANDS_ALONE if closes_itself or name in _VOID_ELEMENTS else _OPENS
