@@ -43,6 +43,14 @@ def is_active() -> Column:
     return F.col("sold_date").isNull()
 
 
+def is_rental() -> Column:
+    return F.col("listing_type").eqNullSafe("rent")
+
+
+def is_for_sale() -> Column:
+    return is_active() & ~is_rental()
+
+
 def outlier_rules() -> dict[str, Column]:
     """The ways in which a listing can be implausible, by name. An unknown value breaks no rule."""
     price, size = F.col("price"), F.col("size_m2")

@@ -1,10 +1,12 @@
 """Connected components of a graph that is given as a DataFrame of edges."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gablemark.operators.joins import lookup
-from gablemark.storage.scratch import materialize
+from gablemark.storage.scratch import materialize, scratch_owned_by
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,9 +18,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     one, other = edges.columns
     links = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    links = materialize(links.where("high != low").distinct())
-    while not _is_all_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+    links, earlier_pass = links.where("high != low").distinct(), ExitStack()
+    while True:
+        with earlier_pass, scratch_owned_by(this_pass := ExitStack()):
+            links = materialize(links)
+        if _is_all_stars(links):
+            break
+        links, earlier_pass = _small_star(_large_star(links)), this_pass
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

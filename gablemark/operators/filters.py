@@ -1,8 +1,12 @@
 """Filters that several jobs share."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gablemark.functions.dates import moment
+
 
 def in_location(listings: DataFrame, city: str | None, postal_code: str | None = None) -> DataFrame:
     """The listings in a city, in any case, or else in a postal code, or else all."""
@@ -11,6 +15,20 @@ def in_location(listings: DataFrame, city: str | None, postal_code: str | None =
     return listings.where(F.col("postal_code") == postal_code) if postal_code else listings
 
 
+def as_of(listings: DataFrame, now: datetime | None) -> DataFrame:
+    """The market as it stood at `now`: later adverts are gone, and later sales have not happened. None is as stored."""
+    if now is None:
+        return listings
+    known = listings.where(F.coalesce("listed_date", "scraped_at") < moment(now))
+    return known.withColumn("sold_date", F.when(F.col("sold_date") < moment(now), F.col("sold_date")))
+
+
+def within_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The stored rows whose `column` lies within the batch's range. Unlike a join, this lets the scan skip files."""
+    least, greatest = batch.agg(F.min(column), F.max(column)).first()
+    return stored.where(F.col(column).between(F.lit(least), F.lit(greatest)))
+
+
 def where_parsed(rows: DataFrame, condition: Column) -> DataFrame:
     """``rows.where(condition)``, for a condition on columns that have just been parsed from text.
 

@@ -168,6 +168,17 @@ POSTAL_AREAS = {
     "center_longitude": "double",
 }
 
+# The land registry's feed: one row per registered sale. `parcel_id` is the same at every resale of a home.
+SALE_DEEDS = {
+    "deed_id": "bigint",
+    "parcel_id": "bigint",
+    "property_id": "string",
+    "postal_code": "string",
+    "sale_price": MONEY,
+    "sale_date": "timestamp_ntz",
+    "registered_at": "timestamp_ntz",
+}
+
 # Users' stored search filters, which also serve as alert subscriptions.
 SAVED_SEARCHES = {
     "search_id": "bigint",
@@ -193,6 +204,7 @@ TABLES = {
     "price_updates": PRICE_UPDATES,
     "valuation_requests": VALUATION_REQUESTS,
     "predictions": PREDICTIONS,
+    "sale_deeds": SALE_DEEDS,
     "task_runs": TASK_RUNS,
     "postal_areas": POSTAL_AREAS,
     "saved_searches": SAVED_SEARCHES,

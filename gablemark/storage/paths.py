@@ -1,5 +1,6 @@
 """Paths on any file system that Spark can reach, for the few small files that jobs handle themselves."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -57,14 +58,23 @@ class SharedPath:
         if file_system.exists(path) or not file_system.rename(draft, path):
             raise FileExistsError(self.uri)
 
-    def create_temporary_folder(self) -> None:
-        """Create this folder, which must not exist yet, and have it removed when the application ends."""
+    def create_temporary_folder(self) -> Callable[[], None]:
+        """Create this folder, which must not exist yet, and return a function that removes it.
+
+        At the latest, it is removed when the application ends.
+        """
         file_system, path = self._resolve()
         if file_system.exists(path):
             raise FileExistsError(self.uri)
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
 
+        def remove() -> None:
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
+        return remove
+
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -1,12 +1,17 @@
 """Working space in the folder that the cluster shares, so that losing an executor loses no finished work."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gablemark.storage.paths import SharedPath
 
+_owner: ContextVar[ExitStack | None] = ContextVar("scratch_owner", default=None)
+
 
 def new_shared_path(spark: SparkSession, label: str) -> SharedPath:
     """An unused path under ``spark.checkpoint.dir``. Only a local session can do without that setting."""
@@ -20,16 +25,27 @@ def new_shared_path(spark: SparkSession, label: str) -> SharedPath:
     return SharedPath(spark, root) / f"gablemark-{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None, spark: SparkSession | None = None) -> DataFrame:
-    """Write `rows` to shared scratch space and read them back; they last as long as the application.
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Write `rows` to shared scratch space and read them back; they last as long as the application or their owner.
 
     This cuts the lineage and computes the rows once for all their readers. It also tells the planner their
-    true size, so that a join broadcasts them exactly when they are small enough. The result belongs to the
-    session `spark`, by default that of `rows`.
+    true size, so that a join broadcasts them exactly when they are small enough.
     """
-    spark = spark or rows.sparkSession
+    spark = rows.sparkSession
     folder = new_shared_path(spark, "scratch")
-    folder.create_temporary_folder()
+    remove = folder.create_temporary_folder()
+    if owner := _owner.get():
+        owner.callback(remove)
     files = (folder / "rows").uri
     rows.write.parquet(files, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(files)
+
+
+@contextmanager
+def scratch_owned_by(owner: ExitStack) -> Iterator[None]:
+    """What this thread materializes within the block is removed when `owner` is closed. Loops free space this way."""
+    token = _owner.set(owner)
+    try:
+        yield
+    finally:
+        _owner.reset(token)

@@ -11,6 +11,7 @@ Nothing is overwritten or deleted. A table has one writer at a time.
 
 import json
 import logging
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
@@ -21,14 +22,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gablemark.functions.json_values import EXACT_TIMES
+from gablemark.operators.filters import within_range_of
 from gablemark.storage.paths import SharedPath
-from gablemark.storage.scratch import new_shared_path
+from gablemark.storage.scratch import materialize, new_shared_path
 
 log = logging.getLogger(__name__)
 
 # The name in the folder of each write, which no column of a table may have.
 WRITE_COLUMN = "write_id"
 
+# A run id "<name>#<revision>" takes the place of the other revisions of that name.
+REVISION = "#"
+
+# From this many appends on, `append_unseen` rewrites a partition as one.
+MAX_APPENDS = 32
+
 _FORMAT_OPTIONS = {"parquet": {}, "json": EXACT_TIMES}
 
 
@@ -49,8 +57,9 @@ class _Version:
 class Table:
     """A versioned folder of Parquet or JSON files, optionally divided by one column.
 
-    `partition_by` and `file_format` apply to a new table; an existing one keeps its own. The partition column
-    must be non-null and have few values, like a day or a week, and partitions are named by its value as text.
+    `partition_by` and `file_format` apply to a new table, and the former also to one that is replaced whole. The
+    partition column must be non-null and have few values, like a day or a week, and partitions are named by its
+    value as text.
 
     A write that names a `run_id` happens once: repeating it changes nothing. Writes return the table, so that a
     job can end in ``table.replace(rows).read()``.
@@ -58,7 +67,8 @@ class Table:
 
     def __init__(self, path: SharedPath, partition_by: str | None = None, file_format: str = "parquet"):
         self.path = path
-        self._before_first_write = _Version(partition_by, file_format)
+        self._partition_by = partition_by
+        self._known = _Version(partition_by, file_format)
 
     def version(self) -> int:
         """The number of changes so far."""
@@ -70,6 +80,13 @@ class Table:
     def has_run(self, run_id: str | None) -> bool:
         return run_id in self._current().writes_by_run
 
+    def last_run(self) -> str | None:
+        return next(reversed(self._current().writes_by_run), None)
+
+    def partitions_changed_since(self, version: int) -> set[str]:
+        """The partitions that have been written or dropped after an earlier version."""
+        return set(map(_partition_of, set(self._load(version).folders) ^ set(self._current().folders)))
+
     def partitions(self) -> list[str]:
         return sorted({_partition_of(folder) for folder in self._current().folders})
 
@@ -93,7 +110,7 @@ class Table:
 
     def replace(self, rows: DataFrame, run_id: str | None = None) -> "Table":
         """Make `rows` the whole table."""
-        return self._write(rows, run_id, keep=lambda folder: False)
+        return self._write(rows, run_id, keep=lambda folder: False, partition_by=self._partition_by)
 
     def append(self, rows: DataFrame, run_id: str | None = None) -> "Table":
         return self.replace_partitions((), rows, run_id)
@@ -101,11 +118,17 @@ class Table:
     def append_unseen(self, rows: DataFrame, key: Sequence[str], run_id: str | None = None) -> "Table":
         """Append those of `rows`, which are unique by a non-null `key`, that the table lacks.
 
-        In a partitioned table a key must always fall in the same partition, as no others are searched.
+        In a partitioned table a key must always fall in the same partition, as no others are searched. Within those,
+        files and row groups outside the range of the key's last column are skipped: all history, if it is a serial.
         """
         current = self._current()
+        if run_id in current.writes_by_run:
+            return self
         if current.folders:
+            self._compact(key)
+            rows = materialize(rows)
             stored = self.read(self.partitions_of(rows) if current.partition_by else None)
+            stored = within_range_of(stored, rows, key[-1])
             # Narrowing the stored keys first lets a few rows be broadcast, where an anti join would shuffle all keys.
             seen = stored.join(rows, list(key), "left_semi")
             rows = rows.join(seen, list(key), "left_anti").select(*rows.columns)
@@ -116,6 +139,12 @@ class Table:
         self.check_schema(rows)
         return self._write(rows, run_id, keep=lambda folder: _partition_of(folder) not in partitions)
 
+    def drop_run(self, run_id: str) -> "Table":
+        """Take out what a run appended, as if it had never happened."""
+        current = self._current()
+        self._commit(_without_runs(current, {run_id}))
+        return self
+
     def drop_partitions(self, partitions: Collection[str]) -> "Table":
         current = self._current()
         kept = [folder for folder in current.folders if _partition_of(folder) not in partitions]
@@ -160,9 +189,28 @@ class Table:
         return [(data / folder).uri for folder in sorted(set(written) - set(current.folders))]
 
     def _current(self) -> _Version:
-        versions = self.path / "versions"
-        names = versions.children()
-        return _Version(**json.loads((versions / names[-1]).read_text())) if names else self._before_first_write
+        """The latest version. The versions are listed only when there is one after that last seen."""
+        if self._version_file(self._known.number + 1).exists():
+            self._known = self._load(int((self.path / "versions").children()[-1].removesuffix(".json")))
+        return self._known
+
+    def _version_file(self, number: int) -> SharedPath:
+        return self.path / "versions" / f"{number:08d}.json"
+
+    def _load(self, number: int) -> _Version:
+        return _Version(**json.loads(self._version_file(number).read_text()))
+
+    def _compact(self, key: Sequence[str]) -> None:
+        """Merge the folders of each partition that has many, and forget the runs that an earlier merge absorbed."""
+        current = self._current()
+        partition_of = _partition_of if current.partition_by else lambda folder: ""
+        appends = Counter(map(partition_of, current.folders))
+        merged = {folder for folder in current.folders if appends[partition_of(folder)] >= MAX_APPENDS}
+        if merged:
+            rows = self._read(current, sorted(merged))
+            live = {folder.partition("/")[0] for folder in current.folders}
+            self._known = _without_runs(current, {run for run, write in current.writes_by_run.items() if write not in live})
+            self._write(rows if current.partition_by else rows.orderBy(key[-1]), None, lambda f: f not in merged)
 
     def _read(self, version: _Version, folders: list[str]) -> DataFrame:
         if version.schema is None:
@@ -174,10 +222,16 @@ class Table:
         rows = reader.load([(data / folder).uri for folder in folders], version.file_format)
         return rows.selectExpr(*map(quoted, schema.names))
 
-    def _write(self, rows: DataFrame, run_id: str | None, keep: Callable[[str], bool]) -> "Table":
+    def _write(
+        self, rows: DataFrame, run_id: str | None, keep: Callable[[str], bool], partition_by: str | None = None
+    ) -> "Table":
         current = self._current()
         if run_id in current.writes_by_run:
             return self
+        if run_id and REVISION in run_id:
+            name = run_id.partition(REVISION)[0]
+            current = _without_runs(current, {run for run in current.writes_by_run if run.partition(REVISION)[0] == name})
+        current = replace(current, partition_by=partition_by or current.partition_by)
         write = f"{WRITE_COLUMN}=w{uuid4().hex}"
         if current.partition_by:
             # Rebalancing gathers a small partition in one task and spreads a large one over many.
@@ -200,7 +254,8 @@ class Table:
 
     def _commit(self, previous: _Version, **changes) -> None:
         version = replace(previous, number=previous.number + 1, **changes)
-        (self.path / "versions" / f"{version.number:08d}.json").create_text(json.dumps(asdict(version)))
+        self._version_file(version.number).create_text(json.dumps(asdict(version)))
+        self._known = version
         log.info("Wrote version %d of %s", version.number, self.path.uri)
 
 
@@ -220,5 +275,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _without_runs(version: _Version, runs: Collection[str]) -> _Version:
+    writes = tuple(version.writes_by_run[run] for run in runs)
+    return replace(
+        version,
+        folders=[folder for folder in version.folders if not folder.startswith(writes)],
+        writes_by_run={run: write for run, write in version.writes_by_run.items() if run not in runs},
+    )
+
+
 def _partition_of(folder: str) -> str:
     return unquote(folder.rpartition("=")[2])

@@ -279,4 +279,12 @@ def fill_with_odd_rows(tables: Tables, seed: int = 1) -> Tables:
         page_offset=[None, 0, -1, 2, 2, INT_MAX],
         wants_alerts=FLAGS,
     )
-    return tables.add("saved_searches", *searches)
+    deeds = rows(
+        400,
+        parcel_id=[1] * 6 + [2, 3, 4, None],
+        property_id=[*known_ids, *ids],
+        postal_code=POSTAL_CODES,
+        sale_price=PRICES,
+        sale_date=[*TIMES, "2023-09-30 23:59:59", "2023-10-01", None],
+    )
+    return tables.add("saved_searches", *searches).add("sale_deeds", *with_copies(deeds, "deed_id"))

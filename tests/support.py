@@ -57,6 +57,7 @@ _DEFAULTS = {
     "price_updates": {"event_id": "{n}", "property_id": "l1", "event_time": "2024-01-01", "received_at": "2024-09-01"},
     "valuation_requests": {"request_id": "{n}", **_HOME, "requested_at": "2024-05-01"},
     "predictions": {"id": "p{n}", "model_name": "model", "model_version": "v1", "predicted_price": 400_000},
+    "sale_deeds": {"deed_id": "{n}", "sale_price": 400_000, "sale_date": "2024-06-01", "registered_at": "2024-07-01"},
     "task_runs": {
         "task_id": "{n}",
         "run_id": 1,
@@ -71,7 +72,7 @@ _DEFAULTS = {
 
 
 class Tables:
-    """An input folder in which every table exists. Each `add` is one more file, newer than those before."""
+    """An input folder in which every table exists. Each `add` is one more file, by default the newest."""
 
     def __init__(self, folder: Path):
         self.dir = str(folder)
@@ -80,7 +81,7 @@ class Tables:
         for name in TABLES:
             (folder / f"{name}.parquet").mkdir(parents=True)
 
-    def add(self, name: str, *rows: dict) -> "Tables":
+    def add(self, name: str, *rows: dict, days_old: int = 0) -> "Tables":
         """Add rows, given by the columns that matter. Numbers and times may be written as text."""
         filled = []
         for row, number in zip(rows, self._row_numbers[name]):
@@ -91,13 +92,13 @@ class Tables:
             column: pa.array([_typed(row.get(column), kind) for row in filled], _ARROW_TYPES[kind])
             for column, kind in TABLES[name].items()
         }
-        return self.add_arrow(name, pa.table(columns))
+        return self.add_arrow(name, pa.table(columns), days_old)
 
-    def add_arrow(self, name: str, rows: pa.Table) -> "Tables":
+    def add_arrow(self, name: str, rows: pa.Table, days_old: int = 0) -> "Tables":
         number = next(self._file_numbers)
         file = Path(self.dir, f"{name}.parquet", f"{number:04d}.parquet")
         pq.write_table(rows, file)
-        arrival = file.stat().st_mtime + number
+        arrival = file.stat().st_mtime + number - days_old * 86_400
         os.utime(file, (arrival, arrival))
         return self
 
