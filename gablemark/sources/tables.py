@@ -11,6 +11,9 @@ from gablemark.sources.schemas import ddl
 from gablemark.storage.paths import SharedPath
 from gablemark.storage.table import Table
 
+# By default, a stream skips a file that is a week older than the newest, as a moved or restored one may be.
+_ANY_FILE_AGE = "365000d"
+
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> SharedPath:
     return SharedPath(spark, str(data_dir)) / f"{name}.parquet"
@@ -33,7 +36,7 @@ def stream_table(
 ) -> DataFrame:
     """Read an input table as a stream of its files, oldest first. By default a batch takes all new files."""
     path = table_path(spark, data_dir, name)
-    reader = spark.readStream.schema(ddl(name))
+    reader = spark.readStream.schema(ddl(name)).option("maxFileAge", _ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if not path.is_file():

@@ -9,11 +9,13 @@ instead, which a batch is joined with after it has been reduced.
 """
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from gablemark.sources.tables import small_table
+from gablemark.storage.scratch import scratch_owned_by
 from gablemark.storage.table import Table, Warehouse
 
 
@@ -27,21 +29,16 @@ def run_to_end(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> Non
         query.stop()
 
 
-def for_each_batch(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    store: Callable[[DataFrame, str], None],
-    output_mode: str = "append",
-) -> None:
+def for_each_batch(stream: DataFrame, warehouse: Warehouse, name: str, store: Callable[[DataFrame, str], None]) -> None:
     """Like `run_to_end`, calling ``store(batch, batch_id)`` for each batch."""
 
     def store_batch(batch: DataFrame, number: int) -> None:
         # Numbers start again with a new checkpoint. The query's id, kept in the checkpoint, tells them apart.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        store(batch, f"{name}-{query_id}-{number}")
+        with ExitStack() as this_batch, scratch_owned_by(this_batch):
+            store(batch, f"{name}-{query_id}-{number}")
 
-    run_to_end(stream.writeStream.outputMode(output_mode).foreachBatch(store_batch), warehouse, name)
+    run_to_end(stream.writeStream.foreachBatch(store_batch), warehouse, name)
 
 
 def stored_rows(table: Table, columns: str) -> DataFrame:

@@ -1,18 +1,17 @@
 """Streams that keep aggregates of the scraped records current: prices, trends, quality and freshness."""
 
-from collections.abc import Callable
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gablemark.clock import RUN_HOURS
-from gablemark.functions.dates import day_of, from_instant, month_of, run_of, to_instant, week_of
+from gablemark.functions.dates import day_of, run_of, week_of
 from gablemark.functions.listing import has_price
 from gablemark.functions.numbers import is_finite
-from gablemark.plans.marts import REFRESH_START, daily_prices, weekly_prices, with_weekly_change
+from gablemark.plans.marts import REFRESH_START, daily_prices, with_weekly_change
 from gablemark.plans.quality import quality_conditions
 from gablemark.sources.tables import stream_table
-from gablemark.storage.scratch import materialize
 from gablemark.storage.table import Table, Warehouse
 from gablemark.streaming.batches import for_each_batch, stored_rows
 
@@ -20,34 +19,49 @@ DAILY_COLUMNS = (
     "stat_date date, postal_code string, city string, property_type string, listing_count bigint, "
     "avg_price double, median_price double, avg_price_per_m2 double, avg_size_m2 double"
 )
-WEEKLY_COLUMNS = "week_start date, postal_code string, new_listings bigint, avg_price double"
+WEEKLY_COLUMNS = "week_start date, postal_code string, new_listings bigint, price_sum double"
 QUALITY_COLUMNS = (
     "period_start timestamp_ntz, source string, total bigint, with_price bigint, with_size bigint, "
     "with_postal bigint, outlier_count bigint"
 )
 FRESHNESS_COLUMNS = (
     "period_start timestamp_ntz, source string, deliveries bigint, stale_deliveries bigint, "
-    "avg_delay_hours double, max_delay_hours double"
+    "timed_deliveries bigint, delay_seconds bigint, max_delay_seconds bigint"
 )
 
+_DELIVERY_KEYS = ("week", "period_start", "source")
 
-def keep_mart_current(
-    records: DataFrame, warehouse: Warehouse, name: str, period: str, summarize: Callable[[DataFrame], DataFrame]
+
+def keep_totals(
+    records: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    keys: Sequence[str],
+    sums: Mapping[str, Column],
+    maxima: Mapping[str, Column] | None = None,
+    count_repeats: bool = False,
 ) -> Table:
-    """Maintain the mart `name`, which `summarize` computes from the distinct records of each `period`.
+    """Maintain the mart `name`, with `sums` and `maxima` over a stream per `keys`, of which the first is a period.
 
-    New records are filed under their period, and only the periods that a batch touches are recomputed. Unlike
-    running totals, this also keeps medians exact.
+    A batch is merged with the stored totals of the periods that it touches, so no record is aggregated twice and none
+    is ever too late. Unless repeats count, the ids of the records are kept to recognise them by.
     """
+    period, maxima = keys[0], maxima or {}
     counted = warehouse.table(f"state/{name}", partition_by=period)
     mart = warehouse.table(f"marts/{name}", partition_by=period)
 
     def store(batch: DataFrame, batch_id: str) -> None:
-        counted.append_unseen(batch.distinct(), ["record_id"], batch_id)
-        touched = counted.partitions_of(batch)
-        mart.replace_partitions(touched, summarize(counted.read(touched)), batch_id)
-
-    for_each_batch(records, warehouse, name, store)
+        if not count_repeats:
+            batch = counted.append_unseen(batch.distinct(), ["record_id"], batch_id).read_run(batch_id)
+        parts, touched = batch.drop("record_id"), ()
+        if mart.exists():
+            touched = mart.partitions_of(parts)
+            parts = parts.unionByName(mart.read(touched))
+        totals = parts.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in sums), *(F.max(c).alias(c) for c in maxima))
+        mart.replace_partitions(touched, totals, batch_id)
+
+    measured = records.withColumns({**sums, **maxima}).select("record_id", *keys, *sums, *maxima)
+    for_each_batch(measured, warehouse, name, store)
     return mart
 
 
@@ -57,8 +71,18 @@ def stream_daily_price_stats(
     """Keep the daily price statistics current from the record stream, taking a day's records for three days.
 
     A record's own `landed_at` tells whether it is too late. A watermark would let other records decide that,
-    and the result would depend on how the stream is cut into batches.
+    and the result would depend on how the stream is cut into batches. An exact median needs its rows, so a batch
+    recomputes the few days that it touches.
     """
+    warehouse = Warehouse(spark, output_dir)
+    counted = warehouse.table("state/live_daily_prices", partition_by="stat_date")
+    mart = warehouse.table("marts/live_daily_prices", partition_by="stat_date")
+
+    def store(batch: DataFrame, batch_id: str) -> None:
+        counted.append_unseen(batch.distinct(), ["record_id"], batch_id)
+        touched = counted.partitions_of(counted.read_run(batch_id))
+        mart.replace_partitions(touched, daily_prices(counted.read(touched)), batch_id)
+
     records = (
         stream_table(spark, data_dir, "scraped_records", files_per_batch)
         .withColumn("stat_date", day_of("scraped_at"))
@@ -66,7 +90,7 @@ def stream_daily_price_stats(
         .where(F.datediff(day_of("landed_at"), "stat_date") < REFRESH_START.days)
         .select("record_id", "stat_date", "scraped_at", "postal_code", "city", "property_type", "price", "size_m2")
     )
-    mart = keep_mart_current(records, Warehouse(spark, output_dir), "live_daily_prices", "stat_date", daily_prices)
+    for_each_batch(records, warehouse, "live_daily_prices", store)
     return stored_rows(mart, DAILY_COLUMNS)
 
 
@@ -80,71 +104,59 @@ def stream_weekly_trends(
     records = (
         stream_table(spark, data_dir, "scraped_records", files_per_batch)
         .where(_has_real_price() & F.col("scraped_at").isNotNull())
-        .select("record_id", week_of("scraped_at").alias("week_start"), "scraped_at", "postal_code", "price")
+        .withColumn("week_start", week_of("scraped_at"))
     )
-    mart = keep_mart_current(records, Warehouse(spark, output_dir), "live_weekly_prices", "week_start", weekly_prices)
-    return with_weekly_change(stored_rows(mart, WEEKLY_COLUMNS))
+    sums = {"new_listings": F.lit(1), "price_sum": F.col("price")}
+    mart = keep_totals(records, Warehouse(spark, output_dir), "live_weekly_prices", ["week_start", "postal_code"], sums)
+    weeks = stored_rows(mart, WEEKLY_COLUMNS).withColumn("avg_price", F.col("price_sum") / F.col("new_listings"))
+    return with_weekly_change(weeks.drop("price_sum"))
 
 
 def stream_quality_monitor(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Watch the completeness and outliers of incoming records, per source and six-hour period of delivery."""
-    conditions = quality_conditions()
-
-    def count_conditions(records: DataFrame) -> DataFrame:
-        return records.groupBy("week", "period_start", "source").agg(*(F.count_if(c).alias(c) for c in conditions))
-
-    records = (
-        stream_table(spark, data_dir, "scraped_records", files_per_batch)
-        .withColumn("price", F.nanvl("price", F.lit(None)))
-        .withColumns({"week": week_of("landed_at"), "period_start": run_of("landed_at"), **conditions})
-        .select("record_id", "week", "period_start", "source", *conditions)
-    )
-    mart = keep_mart_current(records, Warehouse(spark, output_dir), "live_quality", "week", count_conditions)
+    records = _deliveries(spark, data_dir, files_per_batch).withColumn("price", F.nanvl("price", F.lit(None)))
+    counts = {name: _one_if(condition) for name, condition in quality_conditions().items()}
+    mart = keep_totals(records, Warehouse(spark, output_dir), "live_quality", _DELIVERY_KEYS, counts)
     return stored_rows(mart, QUALITY_COLUMNS)
 
 
 def stream_freshness_monitor(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    output_dir: str | None = None,
-    files_per_batch: int | None = None,
-    max_disorder: str = "3 days",
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Watch how long after scraping records are delivered, per source and six-hour period of delivery.
 
-    A delivery is stale if it took longer than the time between two runs. Every delivery counts, also a repeat,
-    so running totals are all the state there is. A period is forgotten, and takes no more rows, once the
-    stream's `landed_at` is `max_disorder` past it.
+    A delivery is stale if it took longer than the time between two runs. Every delivery counts, also a repeat, in
+    whatever order the files come.
     """
-    warehouse = Warehouse(spark, output_dir)
-    freshness = warehouse.table("marts/live_freshness", partition_by="month")
-    hours = (F.col("landed_at") - F.col("scraped_at")).cast("bigint") / 3600
-    periods = (
-        stream_table(spark, data_dir, "scraped_records", files_per_batch)
-        .withColumn("landed", to_instant(F.col("landed_at")))
-        .withWatermark("landed", max_disorder)
-        .groupBy(F.window("landed", f"{RUN_HOURS} hours"), "source")
-        .agg(
-            F.count("*").alias("deliveries"),
-            F.count_if(hours > RUN_HOURS).alias("stale_deliveries"),
-            F.avg(hours).alias("avg_delay_hours"),
-            F.max(hours).alias("max_delay_hours"),
-        )
-        .withColumn("period_start", from_instant(F.col("window.start")))
-        .withColumn("month", month_of("period_start"))
-        .drop("window")
+    seconds = (F.col("landed_at") - F.col("scraped_at")).cast("bigint")
+    sums = {
+        "deliveries": F.lit(1),
+        "stale_deliveries": _one_if(seconds > RUN_HOURS * 3600),
+        "timed_deliveries": _one_if(seconds.isNotNull()),
+        "delay_seconds": seconds,
+    }
+    records, warehouse = _deliveries(spark, data_dir, files_per_batch), Warehouse(spark, output_dir)
+    maxima = {"max_delay_seconds": seconds}
+    mart = keep_totals(records, warehouse, "live_freshness", _DELIVERY_KEYS, sums, maxima, count_repeats=True)
+    return stored_rows(mart, FRESHNESS_COLUMNS).select(
+        "period_start",
+        "source",
+        "deliveries",
+        "stale_deliveries",
+        (F.try_divide("delay_seconds", "timed_deliveries") / 3600).alias("avg_delay_hours"),
+        (F.col("max_delay_seconds") / 3600).alias("max_delay_hours"),
     )
 
-    def store(changed: DataFrame, batch_id: str) -> None:
-        # The merge reads these rows more than once, and the stateful plan behind them should run only once.
-        # It is done in the caller's session, because the stream's own has adaptive execution off.
-        freshness.merge(materialize(changed, spark=spark), ["period_start", "source"], batch_id)
 
-    for_each_batch(periods, warehouse, "live_freshness", store, output_mode="update")
-    return stored_rows(freshness, FRESHNESS_COLUMNS)
+def _deliveries(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
+    records = stream_table(spark, data_dir, "scraped_records", files_per_batch)
+    return records.withColumns({"week": week_of("landed_at"), "period_start": run_of("landed_at")})
+
+
+def _one_if(condition: Column) -> Column:
+    return F.when(condition, 1).otherwise(0)
 
 
 def _has_real_price() -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gablemark.functions.dates import day_of, month_of
 from gablemark.functions.validation import invalid_price_message
-from gablemark.operators.joins import fragment_matches
+from gablemark.operators.joins import fragment_matches, lookup
 from gablemark.operators.ordered_groups import OrderedGroups, earlier_max
 from gablemark.plans.price_history import change_events, valid_messages
 from gablemark.sources.schemas import MONEY
@@ -89,9 +89,12 @@ def follow_price_changes(
 def market_alerts(changes: DataFrame, listings: DataFrame, threshold: float) -> DataFrame:
     """The changes of at least `threshold` percent either way, with the place of their listing if it is known."""
     change = F.col("change_percent")
+    alerts = materialize(changes.where(F.abs(change) >= threshold))
+    # A left join cannot broadcast its left side. Narrowing the listings first lets a few alerts spare their shuffle.
     places = listings.select(F.col("id").alias("property_id"), "city", "postal_code")
-    alerts = changes.where(F.abs(change) >= threshold).join(places, "property_id", "left")
-    return alerts.withColumn("alert_type", F.when(change > 0, "price_rise").otherwise("price_drop"))
+    places = places.join(alerts.select("property_id").distinct(), "property_id", "left_semi")
+    alert_type = F.when(change > 0, "price_rise").otherwise("price_drop")
+    return lookup(alerts, places, ["property_id"]).withColumn("alert_type", alert_type)
 
 
 def notifications(alerts: DataFrame, searches: DataFrame) -> DataFrame:

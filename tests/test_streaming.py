@@ -6,8 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from gablemark.jobs import all_jobs
+from gablemark.sources.tables import read_table, small_table
 from gablemark.streaming import listings, marts, prices
-from tests.support import assert_matches_sql, stop_before_writing, stored, values
+from tests.support import assert_matches_sql, executed_plan, setting, stop_before_writing, stored, values
 
 # Per stream: its input, the order in which that arrives, and the last table that a batch writes.
 STREAMS = {
@@ -24,7 +25,7 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_with_repeats_across_batches_and_a_stop_halfway_through_a_batch(spark, odd_data, tables, output, name):
+def test_with_repeats_a_month_old_file_and_a_stop_halfway_through_a_batch(spark, odd_data, tables, output, name):
     source, order, last_written = STREAMS[name]
     job = all_jobs()[name]
     for static in ("listings", "saved_searches"):
@@ -34,7 +35,7 @@ def test_with_repeats_across_batches_and_a_stop_halfway_through_a_batch(spark, o
     tables.add_arrow(source, rows[:150]).add_arrow(source, rows[140:280])
     with stop_before_writing(last_written, after_writes=1):
         job(spark, tables.dir, output_dir=output, files_per_batch=1)
-    tables.add_arrow(source, rows[280:]).add_arrow(source, rows[:120])
+    tables.add_arrow(source, rows[280:], days_old=30).add_arrow(source, rows[:120])
 
     assert_matches_sql(job(spark, tables.dir, output_dir=output), name, odd_data)
 
@@ -77,7 +78,7 @@ def test_invalid_messages_are_quarantined_once(spark, tables, output):
     assert reasons == ["missing_property_id", "price_not_positive"]
 
 
-def test_freshness_totals_survive_a_restart_until_the_watermark_passes(spark, tables, output):
+def test_freshness_counts_every_delivery_however_late(spark, tables, output):
     def deliveries_after(*landing_days: int) -> list[int]:
         tables.add("scraped_records", *({"landed_at": f"2024-11-{day}"} for day in landing_days))
         periods = marts.stream_freshness_monitor(spark, tables.dir, output_dir=output)
@@ -85,7 +86,37 @@ def test_freshness_totals_survive_a_restart_until_the_watermark_passes(spark, ta
 
     assert deliveries_after(10, 18, 20) == [1, 1, 1]
     assert deliveries_after(18) == [1, 2, 1]
-    assert deliveries_after(10, 20) == [1, 2, 2]
+    assert deliveries_after(10, 20) == [2, 2, 2]
+
+
+def test_freshness_does_not_depend_on_the_order_of_files(spark, odd_data, tables):
+    rows = pq.read_table(Path(odd_data, "scraped_records.parquet")).sort_by([("landed_at", "descending")])
+    for start in range(0, len(rows), 150):
+        tables.add_arrow("scraped_records", rows[start : start + 150])
+    periods = marts.stream_freshness_monitor(spark, tables.dir, files_per_batch=1)
+    assert_matches_sql(periods, "stream_freshness_monitor", odd_data)
+
+
+def test_a_few_alerts_do_not_shuffle_the_listings(spark, sample_data):
+    homes = read_table(spark, str(sample_data / "sf0.1"), "listings")
+    changes = small_table(spark, [(homes.first().id, -7.0), ("unknown", 9.0)], "property_id string, change_percent double")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "20k"):
+        alerts = prices.market_alerts(changes, homes, 5)
+        assert sorted(row.city is None for row in alerts.collect()) == [False, True]
+    above_the_scan = executed_plan(alerts).partition("listings.parquet")[0].partition("FileScan parquet [id")[0]
+    assert "LeftSemi, BuildRight" in above_the_scan.rpartition("Exchange hashpartitioning")[2]
+
+
+def test_batches_leave_no_scratch_files_and_few_folders(spark, tables, output, tmp_path, monkeypatch):
+    monkeypatch.setattr("gablemark.storage.table.MAX_APPENDS", 3)
+    for number in range(8):
+        tables.add("scraped_records", {"source_id": str(number)}, {"source_id": "0"})
+    with setting(spark, "spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false"):
+        with setting(spark, "spark.checkpoint.dir", str(tmp_path / "scratch")):
+            firsts = listings.stream_record_dedup(spark, tables.dir, output_dir=output, files_per_batch=1)
+    assert values(firsts, "source_id") == list("01234567")
+    assert len({Path(file).parent for file in firsts.inputFiles()}) <= 3
+    assert not list((tmp_path / "scratch").iterdir())
 
 
 def test_staging_goes_on_where_it_stopped_and_keeps_late_rows(spark, tables, output):
@@ -94,7 +125,7 @@ def test_staging_goes_on_where_it_stopped_and_keeps_late_rows(spark, tables, out
 
     tables.add("listings", {"id": "first"}, {"id": "unpriced", "price": None})
     assert values(run(), "listing_id") == ["first"]
-    tables.add("listings", {"id": "late", "scraped_at": "2022-01-01"})
+    tables.add("listings", {"id": "late", "scraped_at": "2022-01-01"}, days_old=30)
     second = run()
     assert values(second, "listing_id") == ["first", "late"]
     assert sorted(run().inputFiles()) == sorted(second.inputFiles())
