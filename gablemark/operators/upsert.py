@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gablemark.clock import run_id
 from gablemark.functions.dates import moment
 from gablemark.functions.listing import new_listing_id
 from gablemark.functions.validation import stored_price
@@ -23,42 +24,46 @@ UPDATED_COLUMNS = ("price", "scraped_at")
 # The values of a new listing's columns that records do not carry. All others are null.
 DEFAULTS = {"price_currency": "EUR", "has_garden": False, "has_balcony": False, "has_parking": False}
 
-# Kept with each listing: the last record applied to it, and what the load at `updated_at` did with it.
-LOAD_COLUMNS = {"last_record_id": "bigint", "load_outcome": "string", "load_sightings": "bigint"}
+# Kept with each listing: the last record applied to it, the load that last changed it, and what that load did.
+LOAD_COLUMNS = {"last_record_id": "bigint", "loaded_by": "string", "load_outcome": "string"}
 
 
-def upsert(listings: DataFrame, records: DataFrame, order: Column, now: datetime) -> DataFrame:
-    """The listings, which have the `LOAD_COLUMNS`, after applying acceptable records in rising `order`.
+def record_load(now: datetime) -> str:
+    """The name of the load of scraped records at `now`."""
+    return f"records-{run_id(now)}"
 
-    A record whose `record_id` is not above the listing's `last_record_id` has been applied before and has no
-    effect, which makes loads repeatable. Records with a null `record_id` always apply.
-    """
+
+def net_changes(records: DataFrame, order: Column) -> DataFrame:
+    """The `first` and the `last` record of each advert. They are stored, so that their size is known to joins."""
     last = F.struct(stored_price().alias("price"), "scraped_at", "record_id")
-    changes = materialize(
-        records.groupBy(*ADVERT_KEY).agg(
-            F.min_by(F.struct(*INSERTED_COLUMNS), order).alias("first"),
-            F.max_by(last, order).alias("last"),
-            F.count("*").alias("sightings"),
-        )
-    )
-    is_repeat = F.coalesce(F.col("last.record_id") <= F.col("last_record_id"), F.lit(False))
-    is_changed = F.col("sightings").isNotNull() & ~is_repeat
+    first = F.min_by(F.struct(*INSERTED_COLUMNS), order).alias("first")
+    return materialize(records.groupBy(*ADVERT_KEY).agg(first, F.max_by(last, order).alias("last")))
+
+
+def upsert(listings: DataFrame, changes: DataFrame, now: datetime, load: str, all_new: bool = False) -> DataFrame:
+    """The listings, which have the `LOAD_COLUMNS`, after `net_changes`. Those changed or added name the `load`.
+
+    Unless the records are known to be `all_new`, one whose `record_id` is not above the listing's `last_record_id` is
+    taken for a repeat and has no effect. Records with a null `record_id` always apply.
+    """
+    is_repeat = F.coalesce(F.col("last.record_id") <= F.col("last_record_id"), F.lit(False)) & F.lit(not all_new)
+    is_changed = F.col("last").isNotNull() & ~is_repeat
     new_values = {
         **{name: F.col(f"last.{name}") for name in UPDATED_COLUMNS},
         "updated_at": moment(now),
         "last_record_id": F.coalesce("last.record_id", "last_record_id"),
+        "loaded_by": load,
         "load_outcome": "updated",
-        "load_sightings": F.col("sightings"),
     }
     # Unlike one full join, this leaves the wide listings where they are if the changes are small enough to broadcast.
     known = listings.join(changes, ADVERT_KEY, "left").withColumns(
         {name: F.when(is_changed, value).otherwise(F.col(name)) for name, value in new_values.items()}
     )
-    unknown = changes.join(listings, ADVERT_KEY, "left_anti").select(*ADVERT_KEY, "first.*", "last.*", "sightings")
-    return known.select(*LISTINGS, *LOAD_COLUMNS).unionByName(new_listings(unknown, now, F.col("sightings")))
+    unknown = changes.join(listings, ADVERT_KEY, "left_anti").select(*ADVERT_KEY, "first.*", "last.*")
+    return known.select(*LISTINGS, *LOAD_COLUMNS).unionByName(new_listings(unknown, now, load))
 
 
-def new_listings(records: DataFrame, now: datetime, sightings: Column | int = 1) -> DataFrame:
+def new_listings(records: DataFrame, now: datetime, load: str) -> DataFrame:
     """Acceptable records of unknown adverts, one of each, as rows of the listings table."""
     values = {
         **{name: F.col(name) for name in (*ADVERT_KEY, *INSERTED_COLUMNS, *UPDATED_COLUMNS)},
@@ -66,8 +71,8 @@ def new_listings(records: DataFrame, now: datetime, sightings: Column | int = 1)
         "id": new_listing_id(),
         "updated_at": moment(now),
         "last_record_id": F.col("record_id"),
+        "loaded_by": load,
         "load_outcome": "inserted",
-        "load_sightings": sightings,
     }
     columns = LISTINGS | LOAD_COLUMNS
     return records.select(*(F.lit(values.get(name)).cast(kind).alias(name) for name, kind in columns.items()))

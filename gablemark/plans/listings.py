@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from gablemark.clock import LOAD_TIME, REPORT_TIME
 from gablemark.functions.dates import first_of_month, moment
 from gablemark.functions.validation import REQUIRED_COLUMNS, REQUIRED_TEXTS, unstorable_record
-from gablemark.operators.upsert import INSERTED_COLUMNS, UPDATED_COLUMNS, load_counts, new_listings
+from gablemark.operators.filters import within_range_of
+from gablemark.operators.upsert import INSERTED_COLUMNS, UPDATED_COLUMNS, load_counts, new_listings, record_load
 from gablemark.sources.schemas import ADVERT_KEY
 from gablemark.sources.tables import read_table
 from gablemark.storage.listing_table import WEEK, ListingTable
@@ -39,8 +41,17 @@ def accept_records(records: DataFrame, warehouse: Warehouse, required: Sequence[
 
 
 def load_records(listings: ListingTable, records: DataFrame, now: datetime) -> None:
-    """Upsert the acceptable records in order of arrival, and quarantine the others."""
-    listings.upsert(accept_records(records, listings.warehouse), F.col("record_id"), now)
+    """Upsert the acceptable records that no load has applied yet, in order of arrival, and quarantine the others."""
+    applied, accepted = listings.load_log("state/applied_records"), accept_records(records, listings.warehouse)
+    ids = accepted.select("record_id").distinct()
+    if applied.last_run():
+        ids = materialize(ids.join(within_range_of(applied.read(), records, "record_id"), "record_id", "left_anti"))
+        if ids.isEmpty():
+            return
+        accepted = within_range_of(accepted, ids, "record_id").join(ids, "record_id", "left_semi")
+    load = f"{record_load(now)}-{uuid4().hex}"
+    applied.append(ids, load)
+    listings.upsert(accepted, F.col("record_id"), now, load, all_new=True)
 
 
 def listing_upsert(
@@ -82,7 +93,7 @@ def listing_insert_if_absent(
         .join(table.read(), ADVERT_KEY, "left_anti")
         .select(*ADVERT_KEY, "first.*")
     )
-    added = materialize(new_listings(absent, now))
+    added = materialize(new_listings(absent, now, record_load(now)))
     table.insert(added)
     facts = ("address", "postal_code", "city", "property_type", "price", "price_currency", "size_m2", "rooms")
     return added.select(*ADVERT_KEY, F.col("last_record_id").alias("record_id"), *facts, "scraped_at")

@@ -1,6 +1,7 @@
 """From landed search-result pages to the listings table."""
 
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from gablemark.clock import LOAD_TIME, run_id
 from gablemark.functions.dates import moment
 from gablemark.functions.validation import implausible_record
-from gablemark.operators.filters import where_parsed
+from gablemark.operators.filters import where_parsed, within_range_of
 from gablemark.operators.joins import lookup
 from gablemark.operators.markup import MARKUP, Field
 from gablemark.operators.upsert import load_counts
@@ -55,14 +56,20 @@ def search_page_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_records(read_table(spark, data_dir, "search_pages"))
 
 
-def page_verdicts(pages: DataFrame, valid: DataFrame, max_pages: int) -> DataFrame:
-    """Judge every fetch as a crawler would have, walking from page 1 until a page has no valid advert.
+def fetch_facts(pages: DataFrame, valid: DataFrame) -> DataFrame:
+    """All that the verdict on a fetch depends on: its place in its crawl, its success and its valid adverts."""
+    counts = valid.groupBy("page_id").agg(F.count("*").alias("listing_count"))
+    fetches = pages.select("page_id", "crawl_id", "page_no", was_fetched().alias("was_fetched"))
+    return fetches.join(counts, "page_id", "left").fillna({"listing_count": 0})
+
+
+def page_verdicts(fetches: DataFrame, max_pages: int) -> DataFrame:
+    """Add a `verdict` to `fetch_facts`, as a crawler would that walks from page 1 until a page has no valid advert.
 
     Only the last fetch of a page counts. A failed or missing page is skipped and does not end the crawl.
     """
-    counts = valid.groupBy("page_id").agg(F.count("*").alias("listing_count"))
-    last_fetches = pages.groupBy("crawl_id", "page_no").agg(F.max("page_id").alias("last_fetch"))
-    fetches = pages.select("page_id", "crawl_id", "page_no", was_fetched().alias("was_fetched"))
+    fetches = materialize(fetches)
+    last_fetches = fetches.groupBy("crawl_id", "page_no").agg(F.max("page_id").alias("last_fetch"))
     own_verdict = (
         F.when(F.col("page_id") < F.col("last_fetch"), "superseded")
         .when(~_is_within(max_pages), "beyond_limit")
@@ -70,12 +77,7 @@ def page_verdicts(pages: DataFrame, valid: DataFrame, max_pages: int) -> DataFra
         .when(F.col("listing_count") == 0, "empty")
         .otherwise("used")
     )
-    judged = materialize(
-        lookup(fetches, last_fetches, ["crawl_id", "page_no"])
-        .join(counts, "page_id", "left")
-        .fillna({"listing_count": 0})
-        .select("page_id", "crawl_id", "page_no", "listing_count", own_verdict.alias("verdict"))
-    )
+    judged = lookup(fetches, last_fetches, ["crawl_id", "page_no"]).select(*fetches.columns, own_verdict.alias("verdict"))
     verdict = F.col("verdict")
     stops = judged.where(verdict == "empty").groupBy("crawl_id").agg(F.min("page_no").alias("stop"))
     is_after_stop = verdict.isin("error", "empty", "used") & (F.col("page_no") > F.col("stop"))
@@ -86,28 +88,65 @@ def page_verdicts(pages: DataFrame, valid: DataFrame, max_pages: int) -> DataFra
 def search_pagination(spark: SparkSession, data_dir: str, *, max_pages: int = MAX_PAGES) -> DataFrame:
     """Decide which fetches of each crawl count, and say why the others do not."""
     pages = read_table(spark, data_dir, "search_pages")
-    return page_verdicts(pages, valid_records(pages), max_pages)
-
-
-def load_pages(listings: ListingTable, pages: DataFrame, now: datetime, max_pages: int = MAX_PAGES) -> None:
-    """Upsert the valid adverts of the pages that count, and log how many were inserted, updated and invalid.
-
-    The load at `now` happens once, however often it is tried. Each page is parsed once.
-    """
-    load_id = f"pages-{run_id(now)}"
-    if listings.table.has_run(load_id):
-        return
-
-    pages = pages.where(_is_within(max_pages))
-    records = materialize(page_records(pages).withColumn("is_valid", implausible_record().isNull()))
-    used_pages = page_verdicts(pages, records.where("is_valid"), max_pages).where(F.col("verdict") == "used")
-    used = records.join(materialize(used_pages.select("page_id")), "page_id", "left_semi")
-    order = F.struct("page_id", "item_no")
-
-    # The counts compare with the table before the load, so they are stored first.
-    counts = load_counts(listings.read(), used, order, is_error=~F.col("is_valid"))
-    listings.warehouse.table(LOAD_COUNTS_TABLE).append(counts.withColumn("loaded_at", moment(now)), load_id)
-    listings.upsert(used.where("is_valid").withColumn("record_id", F.lit(None).cast("bigint")), order, now, load_id)
+    return page_verdicts(fetch_facts(pages, valid_records(pages)), max_pages).drop("was_fetched")
+
+
+class PageLoads:
+    """Loads search pages into the listings, and remembers each page, so that it is parsed and applied once."""
+
+    def __init__(self, listings: ListingTable):
+        self._listings = listings
+        self._verdicts = listings.load_log("state/page_verdicts")
+        self._sightings = listings.load_log("state/page_sightings")
+        self._counts = listings.load_log(LOAD_COUNTS_TABLE)
+
+    def load(self, pages: DataFrame, now: datetime, max_pages: int = MAX_PAGES) -> None:
+        """Upsert the valid adverts of the new pages that count, and log how many were inserted, updated and invalid.
+
+        A crawl may go on in a later delivery. Its new fetches are then judged together with the remembered ones.
+        """
+        pages, settled = self._unsettled(pages.where(_is_within(max_pages)))
+        if pages is None:
+            return
+        records = materialize(page_records(pages).withColumn("is_valid", implausible_record().isNull()))
+        fetches = fetch_facts(pages, records.where("is_valid")).withColumn("is_new", F.lit(True))
+        if settled is not None:
+            fetches = fetches.unionByName(settled, allowMissingColumns=True)
+
+        load = f"pages-{run_id(now)}-{uuid4().hex}"
+        verdicts = self._verdicts.append(page_verdicts(fetches, max_pages).where("is_new").drop("is_new"), load)
+        used = records.join(verdicts.read_run(load).where(F.col("verdict") == "used"), "page_id", "left_semi")
+        accepted, order = used.where("is_valid"), F.struct("page_id", "item_no")
+        known = materialize(self._listings.read().select(*ADVERT_KEY).join(accepted, ADVERT_KEY, "left_semi").distinct())
+        sightings = accepted.groupBy("page_id", *ADVERT_KEY).agg(F.count("*").alias("sightings"))
+        self._sightings.append(lookup(sightings, known.withColumn("was_known", F.lit(True)), ADVERT_KEY), load)
+        counts = load_counts(known, used, order, is_error=~F.col("is_valid"))
+        self._counts.append(counts.withColumn("loaded_at", moment(now)), load)
+        self._listings.upsert(accepted.withColumn("record_id", F.lit(None).cast("bigint")), order, now, load)
+
+    def touched_by(self, pages: DataFrame) -> DataFrame:
+        """The keys that these loaded pages were applied to, with the `outcome` and the number of `sightings`."""
+        outcome = F.when(F.bool_or(F.col("was_known").isNull()), "inserted").otherwise("updated")
+        own = self._sightings.read().join(pages.select("page_id"), "page_id", "left_semi")
+        return own.groupBy(*ADVERT_KEY).agg(outcome.alias("outcome"), F.sum("sightings").alias("sightings"))
+
+    def _unsettled(self, pages: DataFrame) -> tuple[DataFrame | None, DataFrame | None]:
+        """The pages to parse, or None without news, and the facts of the earlier fetches of their crawls, if any.
+
+        A page that lay beyond the end of its crawl is judged again when the crawl has news, since that may move the end.
+        """
+        if not self._verdicts.last_run():
+            return pages, None
+        logged = self._verdicts.read()
+        news = materialize(pages.select("page_id", "crawl_id").join(logged, "page_id", "left_anti"))
+        if news.isEmpty():
+            return None, None
+        earlier = materialize(logged.join(news, "crawl_id", "left_semi"))
+        final = earlier.where(F.col("verdict") != "after_stop")
+        of_these_crawls = pages.join(news, "crawl_id", "left_semi").select("page_id")
+        wanted = materialize(of_these_crawls.join(final, "page_id", "left_anti"))
+        settled = earlier.drop("verdict").distinct().join(wanted, "page_id", "left_anti")
+        return within_range_of(pages, wanted, "page_id").join(wanted, "page_id", "left_semi"), settled
 
 
 def search_pages_load(
@@ -120,15 +159,13 @@ def search_pages_load(
 ) -> DataFrame:
     """The whole scrape job: walk the crawls, extract and validate adverts, and upsert them into the listings.
 
-    Returns the listings that the pages touched, as they are stored afterwards.
+    Returns the listings that the pages touched, as they are stored afterwards. A page that has been loaded into
+    `output_dir` before, at whatever time, changes nothing.
     """
-    listings = ListingTable(Warehouse(spark, output_dir), data_dir)
-    load_pages(listings, read_table(spark, data_dir, "search_pages"), now, max_pages)
-    return (
-        listings.read_with_outcome(now)
-        .where(F.col("outcome") != "unchanged")
-        .select(*ADVERT_KEY, *LOADED_COLUMNS, "outcome", F.col("load_sightings").alias("sightings"))
-    )
+    listings, pages = ListingTable(Warehouse(spark, output_dir), data_dir), read_table(spark, data_dir, "search_pages")
+    loads = PageLoads(listings)
+    loads.load(pages, now, max_pages)
+    return listings.read().select(*ADVERT_KEY, *LOADED_COLUMNS).join(loads.touched_by(pages), ADVERT_KEY)
 
 
 def _is_within(max_pages: int) -> Column:

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gablemark.functions.dates import moment, week_of
-from gablemark.operators.upsert import LOAD_COLUMNS, upsert
+from gablemark.operators.upsert import LOAD_COLUMNS, net_changes, record_load, upsert
 from gablemark.sources.schemas import ADVERT_KEY, LISTINGS
 from gablemark.sources.tables import read_table
-from gablemark.storage.table import Warehouse
+from gablemark.storage.table import Table, Warehouse
 
 WEEK = "scraped_week"
 
@@ -36,8 +36,8 @@ class ListingTable:
         return _chunked(given.withColumns(absent))
 
     def read_with_outcome(self, now: datetime) -> DataFrame:
-        """All listings, with `outcome` telling whether the load at `now` inserted, updated or left each."""
-        outcome = F.when(F.col("updated_at") == moment(now), F.col("load_outcome"))
+        """All listings, with `outcome` telling whether the records loaded at `now` inserted, updated or left each."""
+        outcome = F.when(F.col("loaded_by").startswith(record_load(now)), F.col("load_outcome"))
         return self.read().withColumn("outcome", F.coalesce(outcome, F.lit("unchanged")))
 
     def create(self) -> None:
@@ -57,9 +57,20 @@ class ListingTable:
         added = _chunked(listings)
         self.table.append(added if self.table.exists() else self.read().unionByName(added))
 
-    def upsert(self, records: DataFrame, order: Column, now: datetime, run_id: str | None = None) -> None:
-        keys = records.select(*ADVERT_KEY).distinct()
-        self.update(keys, lambda listings: upsert(listings, records, order, now), run_id)
+    def upsert(self, records: DataFrame, order: Column, now: datetime, load: str, all_new: bool = False) -> None:
+        """Apply acceptable records in rising `order`, once per `load`, with whose name the changed listings are marked."""
+        changes = net_changes(records, order)
+        self.update(changes.select(*ADVERT_KEY), lambda old: upsert(old, changes, now, load, all_new), load)
+
+    def load_log(self, name: str) -> Table:
+        """A table that a load appends to before it commits the listings, both under the name of the load.
+
+        If the last load stopped in between, its rows are taken out here, as if it had never begun.
+        """
+        log = self.warehouse.table(name)
+        if (load := log.last_run()) and not self.table.has_run(load):
+            log.drop_run(load)
+        return log
 
 
 def _chunked(listings: DataFrame) -> DataFrame:

@@ -1,15 +1,17 @@
 """The jobs on search and detail pages. All markup in this file is made up for the tests."""
 
 from collections import Counter
+from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
 from gablemark.operators.markup import MARKUP, Field, Selector, select_fields
 from gablemark.plans import detail_pages, legacy_pages, search_pages
+from gablemark.plans.listings import listing_upsert
 from gablemark.sources.tables import small_table
 from tests import plain_pages
-from tests.support import assert_matches_dicts, assert_same_rows, by_key, read_rows, stored, values
+from tests.support import assert_matches_dicts, assert_same_rows, by_key, read_rows, stop_before_writing, stored, values
 
 PLAIN_VERSIONS = [
     (search_pages.search_page_items, "search_pages", plain_pages.adverts),
@@ -70,6 +72,51 @@ def test_load_counts_per_city_and_can_be_repeated(spark, tables, output):
     assert values(counts, "city", "inserted", "updated", "errors") == expected
 
 
+def test_pages_are_applied_once_whenever_they_are_loaded(spark, tables, output):
+    def load(hour: int) -> list:
+        loaded = search_pages.search_pages_load(spark, tables.dir, output_dir=output, now=datetime(2024, 11, 12, hour))
+        return values(loaded, "source_id", "price", "outcome", "sightings")
+
+    tables.add("search_pages", {"html": advert("a", "€ 480.000"), "fetched_at": "2024-10-02"})
+    assert load(0) == [("a", 480_000, "inserted", 1)]
+    tables.add("scraped_records", {"source_id": "a", "price": 455_000}, {"source_id": "only a record"})
+    listing_upsert(spark, tables.dir, output_dir=output)
+    before = stored(spark, output, "listings").inputFiles()
+    assert load(6) == [("a", 455_000, "inserted", 1)]
+    assert stored(spark, output, "listings").inputFiles() == before
+
+    tables.add("search_pages", {"html": advert("b")})
+    assert load(0) == [("a", 455_000, "inserted", 1), ("b", 300_000, "inserted", 1)]
+    assert by_key(listing_upsert(spark, tables.dir, output_dir=output), "source_id")["b"].outcome == "unchanged"
+
+
+def test_a_crawl_goes_on_over_several_deliveries(spark, tables, output):
+    def load(*pages: tuple[int, str]) -> list:
+        tables.add("search_pages", *({"crawl_id": 1, "page_no": number, "html": html} for number, html in pages))
+        return values(search_pages.search_pages_load(spark, tables.dir, output_dir=output), "source_id", "sightings")
+
+    assert load((1, advert("a")), (2, "<p>Nothing found</p>")) == [("a", 1)]
+    assert load((3, advert("c"))) == [("a", 1)]
+    assert load((2, advert("b"))) == [("a", 1), ("b", 1), ("c", 1)]
+    assert load((1, advert("a"))) == [("a", 2), ("b", 1), ("c", 1)]
+
+
+def test_a_load_that_stopped_before_the_listings_is_counted_once(spark, tables, output):
+    tables.add("search_pages", {"html": advert("a")})
+    with stop_before_writing("listings"):
+        search_pages.search_pages_load(spark, tables.dir, output_dir=output)
+    tables.add("search_pages", {"html": advert("b")})
+    loaded = search_pages.search_pages_load(spark, tables.dir, output_dir=output)
+    assert values(loaded, "source_id", "sightings") == [("a", 1), ("b", 1)]
+    assert values(stored(spark, output, search_pages.LOAD_COUNTS_TABLE).where("is_total"), "inserted") == [2]
+
+
+def test_parameters_of_a_link_are_not_taken_for_entities(spark):
+    page = small_table(spark, [('<a href="?a=1&region=west&copy=2&amp;timestamp=5&lt;=&#38;&eacute x">',)], "html string")
+    (link,) = select_fields(page, {"link": Field(Selector("a"), "href")}).first()
+    assert link == "?a=1&region=west&copy=2&timestamp=5<=&é x"
+
+
 def test_items_keep_a_sample_of_their_markup(spark, tables):
     short, long = advert("1"), advert("2", address="x" * 2000)
     tables.add("search_pages", {"html": f"<ul>{short} {long}</ul>"})
