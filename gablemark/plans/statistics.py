@@ -1,26 +1,26 @@
 """Official datasets of unknown shape: store them, unite them, profile them and sample them."""
 
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 from hashlib import sha256
+from itertools import islice
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from gablemark.clock import LOAD_TIME, REPORT_TIME, RUN_INTERVAL
 from gablemark.functions.advert_text import non_empty
 from gablemark.functions.dates import Period, moment, run_of
 from gablemark.functions.json_values import as_written, json_type, last_of_each_name
+from gablemark.operators.filters import within_range_of
 from gablemark.session import side_by_side
 from gablemark.sources import statistics
 from gablemark.sources.statistics import FALLBACK_PERIODS, FALLBACK_REGIONS, data_answers
 from gablemark.sources.tables import read_table
 from gablemark.storage.scratch import materialize
-from gablemark.storage.table import WRITE_COLUMN, Table, Warehouse, quoted
+from gablemark.storage.table import WRITE_COLUMN, SchemaChanged, Table, Warehouse
 
 # The columns that tell where a stored record came from.
 LINEAGE = ("response_id", "record_no", "dataset_key", "dataset_id", "source", "collected_at")
@@ -31,8 +31,12 @@ NO_NUMBER = ("", ".")
 WIDE_PREFIX = "stat_"
 MAX_FOLDER_NAME = 200
 
-# Column names have to be known to plan a table. Past this many, the answers are taken to be corrupt.
-MAX_COLUMNS = 100_000
+# A table has a column for this many of its most common fields. Any others share one more column, as a map.
+MAX_COLUMNS = 500
+OTHER_FIELDS = "other_fields"
+
+# Parsed answers are filed by a hash of their dataset, so that building its table reads few others.
+_SHELVES = 64
 
 
 def dataset_table(warehouse: Warehouse, dataset_key: str) -> Table:
@@ -43,76 +47,74 @@ def dataset_table(warehouse: Warehouse, dataset_key: str) -> Table:
     return warehouse.table(f"statistics/dataset_{name}")
 
 
-def store_datasets(responses: DataFrame, warehouse: Warehouse, run_id: str | None = None) -> DataFrame:
-    """Write each collected dataset to its own table, with inferred columns. Returns counts per dataset.
+def store_datasets(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add the records of new answers to one table per dataset, with inferred columns. Returns counts per dataset.
 
-    Every payload is parsed once. The parsed answers are filed by dataset, so each table reads only its own; under
-    a hash of the key, since not every text can name a folder.
+    An answer is parsed once, into `statistics/answers`. A dataset's table takes only the new records, unless they
+    change its columns; then it is built again from the parsed answers. The counts cover all that is stored.
     """
-    parsed = statistics.with_entries(data_answers(responses, "dataset_key")).drop("payload")
-    answers = materialize(parsed.withColumn("shelf", F.xxhash64("dataset_key")), partition_by="shelf")
-    records = statistics.one_row_per_record(answers).withColumn("source", F.lit(statistics.SOURCE))
-    fields = materialize(_field_types(records))
-
-    def store(dataset_key: str, own_fields: list[Row]) -> None:
-        types = {field.name: field.type for field in own_fields if field.name is not None}
-        values = (F.col("record")[name].try_cast(data_type) for name, data_type in types.items())
-        columns = (value.alias(name) for value, name in zip(values, _storable_names(types)))
-        on_shelf = records.where(F.col("shelf") == F.xxhash64(F.lit(dataset_key)))
-        rows = on_shelf.where(F.col("dataset_key") == dataset_key).select(*columns, *LINEAGE)
-        dataset_table(warehouse, dataset_key).replace(rows, run_id)
-
-    datasets = defaultdict(list)
-    for field in _collect_columns(fields):
-        datasets[field.dataset_key].append(field)
-    side_by_side(responses.sparkSession, (partial(store, *dataset) for dataset in datasets.items()))
-
-    held = F.coalesce(F.array_size(F.array_compact("entries")), F.lit(0))
+
+    def parse(unseen: DataFrame) -> DataFrame:
+        records = F.array_compact("entries")
+        return statistics.with_entries(unseen).withColumns(
+            {"held": F.coalesce(F.array_size(records), F.lit(0)), "fields": _distinct_fields(records)}
+        )
+
+    answers = _parse_once(responses, warehouse.table("statistics/answers", partition_by="shelf"), parse).read()
+    held = F.col("held")
     counts = answers.groupBy("dataset_key").agg(
         F.count("*").alias("response_count"),
         F.count_if(held == 0).alias("skipped_responses"),
         F.sum(held).alias("record_count"),
         F.max(F.when(held > 0, F.col("collected_at"))).alias("last_collected_at"),
+        F.max(F.when(held > 0, F.col("load_no"))).alias("last_load"),
     )
-    return counts.join(fields.groupBy("dataset_key").agg(F.count("name").alias("field_count")), "dataset_key").select(
+    datasets = materialize(counts.join(_dataset_columns(answers.where(held > 0)), "dataset_key"))
+
+    def store(dataset: Row) -> None:
+        own = answers.where(F.col("shelf") == _shelf(F.lit(dataset.dataset_key)))
+        records = statistics.one_row_per_record(own.where(F.col("dataset_key") == dataset.dataset_key))
+        table = dataset_table(warehouse, dataset.dataset_key)
+        _catch_up(table, records, dict(dataset.columns), dataset.field_count, dataset.last_load)
+
+    pending = datasets.toLocalIterator()
+    while some := list(islice(pending, _SHELVES)):
+        side_by_side(warehouse.spark, (partial(store, dataset) for dataset in some))
+    return datasets.select(
         "dataset_key", "response_count", "skipped_responses", "record_count", "field_count", "last_collected_at"
     )
 
 
 def statistics_collect(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Store every official dataset as a typed table with lineage. Failed, broken and empty answers are skipped."""
+    """Store every official dataset as a typed table with lineage. Failed, broken and empty answers are skipped.
+
+    Tables grow from run to run, and an answer that is stored already is not parsed again.
+    """
     return store_datasets(read_table(spark, data_dir, "stat_responses"), Warehouse(spark, output_dir))
 
 
 def statistics_wide_union(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Unite all collected datasets in one table with a text column per field name. Returns its filled cells."""
-    answers = data_answers(read_table(spark, data_dir, "stat_responses"), "dataset_key")
-    found = statistics.records(answers).select(F.explode(F.map_keys("record")).alias("name")).distinct()
-    members = [member.name for member in _collect_columns(found)]
-    labels = [WIDE_PREFIX + member for member in members]
-    names = _storable_names(labels)
-
-    def texts(field_names: Sequence[str]) -> StructType:
-        return StructType([StructField(name, StringType()) for name in field_names])
-
-    def cell(name: str) -> Column:
-        value = F.col("record")[name]
-        return F.when(~F.trim(value).isin("", "nan"), as_written(value)).alias(name)
-
-    wide = (
-        statistics.text_records(answers)
-        .withColumn("record", F.from_json("record", texts(members)).cast(texts(names)))
-        .withColumn("source", F.lit(statistics.SOURCE))
-        .select(*LINEAGE, *map(cell, names))
-    )
-    stored = Warehouse(spark, output_dir).table("statistics/wide").replace(wide).read()
+    """Unite all collected datasets in one table with a text column per field name. Returns its filled cells.
 
-    cells = F.map_from_arrays(F.lit(labels), F.array(*map(quoted, names))).cast("map<string, string>")
-    return (
-        stored.select(*LINEAGE, F.explode(cells).alias("column_name", "cell_value"))
-        .where(F.col("cell_value").isNotNull())
-        .select("response_id", "record_no", "column_name", "dataset_key", "cell_value")
-    )
+    New answers are parsed into `statistics/cells`, and the wide table is built from there.
+    """
+
+    def cells(record: Column) -> Column:
+        members = F.transform(F.array(F.from_json(record, "map<string, string>")), last_of_each_name)[0]
+        texts = F.transform_values(members, lambda _, value: F.when(~F.trim(value).isin("", "nan"), as_written(value)))
+        return F.transform_keys(texts, lambda name, _: F.concat(F.lit(WIDE_PREFIX), name))
+
+    def parse(unseen: DataFrame) -> DataFrame:
+        return statistics.with_text_entries(unseen).withColumn("entries", F.transform("entries", cells))
+
+    warehouse = Warehouse(spark, output_dir)
+    parsed = _parse_once(read_table(spark, data_dir, "stat_responses"), warehouse.table("statistics/cells"), parse)
+    records = statistics.one_row_per_record(parsed.read())
+    members = records.select("response_id", "record_no", "dataset_key", F.explode("record").alias("column_name", "cell_value"))
+    common = members.groupBy("column_name").count().orderBy(F.desc("count"), "column_name").take(MAX_COLUMNS + 1)
+    columns = dict.fromkeys(sorted(name for name, _ in common[:MAX_COLUMNS]), "string")
+    _catch_up(warehouse.table("statistics/wide"), records, columns, len(common), parsed.version())
+    return members.dropna(subset="cell_value").select("response_id", "record_no", "column_name", "dataset_key", "cell_value")
 
 
 def statistics_price_region_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,10 +239,51 @@ def statistics_collect_with_fallback(
     )
 
 
-def _field_types(records: DataFrame) -> DataFrame:
-    """The narrowest `type` that holds all values of each dataset's fields. An empty record has a null `name`."""
-    value = F.col("value")
-    kind = F.when(~F.trim(value.try_cast("string")).isin(*NO_NUMBER), json_type(value))
+def _shelf(dataset_key: Column) -> Column:
+    return F.pmod(F.xxhash64(dataset_key), F.lit(_SHELVES))
+
+
+def _parse_once(responses: DataFrame, table: Table, parse: Callable[[DataFrame], DataFrame]) -> Table:
+    """Append the data answers that `table` lacks, parsed, and with the number of this load."""
+    answers = data_answers(responses, "dataset_key")
+    if table.exists():
+        unseen = materialize(answers.select("response_id").join(table.read(), "response_id", "left_anti"))
+        if unseen.isEmpty():
+            return table
+        answers = within_range_of(answers, unseen, "response_id").join(unseen, "response_id", "left_semi")
+    bookkeeping = {"load_no": F.lit(table.version() + 1), "shelf": _shelf(F.col("dataset_key"))}
+    return table.append(parse(answers).drop("payload").withColumns(bookkeeping))
+
+
+def _catch_up(table: Table, records: DataFrame, types: Mapping[str, str], field_count: int, last_load: int) -> None:
+    """Bring a table with a column per field of `types` up to a load, whichever loads it has seen before."""
+    if table.has_run(str(last_load)):
+        return
+    record = F.col("record")
+    columns = [record[field].try_cast(types[field]).alias(name) for field, name in zip(types, _storable_names(types))]
+    if field_count > len(types):
+        others = F.map_filter(record, lambda field, _: ~field.isin(list(types)))
+        columns.append(others.cast("map<string, string>").alias(OTHER_FIELDS))
+    records = records.withColumn("source", F.lit(statistics.SOURCE))
+    new = records.where(F.col("load_no") > int(table.last_run() or 0))
+    try:
+        table.append(new.select(*columns, *LINEAGE), str(last_load))
+    except SchemaChanged:
+        table.replace(records.select(*columns, *LINEAGE), str(last_load))
+
+
+def _distinct_fields(records: Column) -> Column:
+    """The distinct texts "<JSON type>:<name>" of the records' members. A missing value has no type."""
+
+    def describe(member: Column) -> Column:
+        is_filled = ~F.trim(member["value"].try_cast("string")).isin(*NO_NUMBER)
+        return F.concat(F.when(is_filled, json_type(member["value"])).otherwise(""), F.lit(":"), member["key"])
+
+    return F.array_distinct(F.transform(F.flatten(F.transform(records, F.map_entries)), describe))
+
+
+def _dataset_columns(answers: DataFrame) -> DataFrame:
+    """Per dataset its `field_count`, and as `columns` its most common fields, each with the narrowest type that fits."""
 
     def only(*kinds: str) -> Column:
         return F.bool_and(F.col("kind").isin(*kinds))
@@ -251,21 +294,26 @@ def _field_types(records: DataFrame) -> DataFrame:
         .when(only("BOOLEAN"), "boolean")
         .otherwise("string")
     )
-    members = records.select("dataset_key", F.explode_outer("record").alias("name", "value"))
-    return members.withColumn("kind", kind).groupBy("dataset_key", "name").agg(narrowest.alias("type"))
-
-
-def _collect_columns(columns: DataFrame) -> list[Row]:
-    """The rows that describe the columns of the tables to write, by `name`."""
-    found = columns.orderBy("name").take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The records have more than {MAX_COLUMNS} field names, too many for table columns.")
-    return found
+    kind, name = (F.split("field", ":", 2)[part] for part in (0, 1))
+    place = F.row_number().over(Window.partitionBy("dataset_key").orderBy(F.desc("uses"), "name"))
+    is_column = (F.col("place") <= MAX_COLUMNS) & F.col("name").isNotNull()
+    return (
+        answers.select("dataset_key", F.explode_outer("fields").alias("field"))
+        .select("dataset_key", name.alias("name"), non_empty(kind).alias("kind"))
+        .groupBy("dataset_key", "name")
+        .agg(narrowest.alias("type"), F.count("name").alias("uses"))
+        .withColumn("place", place)
+        .groupBy("dataset_key")
+        .agg(
+            F.count("name").alias("field_count"),
+            F.sort_array(F.collect_list(F.when(is_column, F.struct("name", "type")))).alias("columns"),
+        )
+    )
 
 
 def _storable_names(names: Iterable[str]) -> Sequence[str]:
     """The names, with underscores added where Spark, which ignores case, would mistake one for another."""
-    taken, storable = {*LINEAGE, WRITE_COLUMN, ""}, []
+    taken, storable = {*LINEAGE, OTHER_FIELDS, WRITE_COLUMN, ""}, []
     for name in names:
         while name.lower() in taken:
             name += "_"

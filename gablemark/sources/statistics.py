@@ -52,11 +52,15 @@ def records(answers: DataFrame, shape: str = ANY_MEMBERS) -> DataFrame:
 
 def text_records(answers: DataFrame) -> DataFrame:
     """Like `records`, where `record` is JSON text whose members, parsed as strings, can be had `as_written`."""
+    return one_row_per_record(with_text_entries(answers.where(F.col("status") == 200)))
+
+
+def with_text_entries(answers: DataFrame) -> DataFrame:
+    """Like `with_entries`, with each record as the JSON text of `text_records`."""
     # The strict parser decides what is a record. The lenient one keeps the order within nested values.
-    parsed = with_entries(answers.where(F.col("status") == 200), "struct<>")
     texts = F.from_json(protect_numbers(nan_as_null(F.col("payload"))), "value array<string>")["value"]
     entries = F.zip_with("entries", texts, lambda entry, text: F.when(entry.isNotNull(), text))
-    return one_row_per_record(parsed.withColumn("entries", entries))
+    return with_entries(answers, "struct<>").withColumn("entries", entries)
 
 
 def one_row_per_record(answers: DataFrame) -> DataFrame:

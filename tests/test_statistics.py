@@ -2,12 +2,13 @@
 
 import json
 from collections import defaultdict
+from uuid import uuid4
 
 from gablemark.plans import statistics
 from gablemark.plans.catalog import catalog_keyword_search
 from gablemark.plans.regional import regional_statistics_load
 from gablemark.storage.table import Warehouse
-from tests.support import assert_same_rows, by_key, read_rows, stored, values
+from tests.support import Tables, assert_same_rows, by_key, read_rows, stop_before_writing, stored, values
 
 
 def plain_records(data_dir: str, named_by: str, number=None) -> dict[str, list[tuple[int, int, dict]]]:
@@ -98,6 +99,7 @@ def test_values_stay_as_written(spark, tables):
 def test_only_well_formed_payloads_hold_records(spark, tables):
     good = '{"value": [{"RegioS": NaN, "Perioden": "x", "Perioden": "2023KW02", "AantalVerkopen_2": 5.0}]}'
     broken = [good + " and more", good + good, good[:-1], good.replace('"', "'"), f"[{good}]"]
+    broken += [good + ending for ending in (',"x":1', "}] <html>oops", ",1", "]", ',"x"]')]
     tables.add("stat_responses", *({"payload": payload} for payload in [good, *broken]))
     (record,) = regional_statistics_load(spark, tables.dir).collect()
     assert (record.region, str(record.period_start), record.transaction_count) == (None, "2023-04-01", None)
@@ -139,6 +141,35 @@ def test_each_dataset_gets_a_typed_table_with_lineage(spark, tables, output):
     assert not statistics.dataset_table(warehouse, "failed").exists()
 
 
+def test_an_answer_with_endless_field_names_stops_nothing_and_loses_nothing(spark, tables, output):
+    junk = json.dumps({"value": [{f"f{number}": number for number in range(100_001)}]})
+    tables.add("stat_responses", {"dataset_key": "junk", "payload": junk}, *[{"payload": '{"value": [{"ID": 1}]}'}] * 2)
+    counts = statistics.statistics_collect(spark, tables.dir, output_dir=output)
+    assert values(counts, "dataset_key", "record_count", "field_count") == [("house_prices", 2, 1), ("junk", 1, 100_001)]
+    table = statistics.dataset_table(Warehouse(spark, output), "junk").read()
+    assert len(table.first().other_fields) == 100_001 - statistics.MAX_COLUMNS
+
+    assert statistics.statistics_wide_union(spark, tables.dir, output_dir=output).count() == 100_003
+    assert values(stored(spark, output, "statistics/wide"), "stat_ID") == [None, "1", "1"]
+
+
+def test_later_deliveries_add_to_the_tables_and_may_widen_them(spark, tmp_path, output):
+    def deliver(response_id: int, *records: dict):
+        delivery = Tables(tmp_path / uuid4().hex)
+        delivery.add("stat_responses", {"response_id": response_id, "payload": json.dumps({"value": records})})
+        statistics.statistics_wide_union(spark, delivery.dir, output_dir=output)
+        statistics.statistics_collect(spark, delivery.dir, output_dir=output)
+        return statistics.dataset_table(Warehouse(spark, output), "house_prices").read()
+
+    first = deliver(1, {"ID": 1}, {"ID": 2})
+    with stop_before_writing("statistics/dataset_house_prices"):
+        deliver(2, {"ID": 3})
+    second = deliver(2, {"ID": "an answer that is stored is not parsed again"})
+    assert values(second, "ID") == [1, 2, 3] and set(first.inputFiles()) < set(second.inputFiles())
+    assert values(deliver(3, {"ID": 4.5, "new": True}), "ID", "new") == [(1, None), (2, None), (3, None), (4.5, True)]
+    assert values(stored(spark, output, "statistics/wide"), "stat_ID") == ["1", "2", "3", "4.5"]
+
+
 def test_the_first_datasets_to_be_discovered(spark, tables):
     entries = [{"name": name} for name in ("Woning B", "Fiets", "Woning A", "Woning B", "Woning C")]
     tables.add("stat_responses", {"endpoint": "catalog", "payload": json.dumps({"value": entries})})
