@@ -18,6 +18,7 @@ from gablemark.functions.geo import distance_km
 from gablemark.functions.listing import per_m2, property_age
 from gablemark.functions.numbers import band
 from gablemark.operators.encoding import encode_by_first_appearance
+from gablemark.operators.filters import as_of
 from gablemark.plans.regional import national_baseline, region_means, with_postal_area
 from gablemark.plans.trends import monthly_factors
 from gablemark.sources.statistics import neighborhood_incomes
@@ -26,6 +27,7 @@ from gablemark.storage.scratch import materialize
 from gablemark.storage.table import Warehouse
 
 FEATURE_STORE = "features/store"
+LABELLED_STORE = "features/labelled"
 HYBRID_TABLE = "features/hybrid"
 FEATURE_VERSION = "1.0"
 
@@ -112,18 +114,18 @@ def property_features(listings: DataFrame, now: datetime, version: str, also: Se
 
 
 def store_features(
-    listings: DataFrame, warehouse: Warehouse, now: datetime, version: str = FEATURE_VERSION
+    listings: DataFrame, warehouse: Warehouse, now: datetime, version: str = FEATURE_VERSION, run: str | None = None
 ) -> DataFrame:
     """Append the features at `now` to the feature store, unless they are there already, and return them."""
-    store, run = warehouse.table(FEATURE_STORE), f"{version}-{run_id(now)}"
+    store, run = warehouse.table(FEATURE_STORE), f"{version}-{run or run_id(now)}"
     if not store.has_run(run):
         store.append(property_features(listings, now, version), run)
     return store.read_run(run)
 
 
-def recent_features(warehouse: Warehouse, now: datetime, days: int = 30) -> DataFrame:
-    """The rows that were added to the feature store in the last `days`."""
-    return warehouse.table(FEATURE_STORE).read().where(F.col("created_at") >= moment(now - timedelta(days=days)))
+def recent_features(warehouse: Warehouse, now: datetime, days: int = 30, store: str = FEATURE_STORE) -> DataFrame:
+    """The rows that were added to a table of the feature store in the last `days`."""
+    return warehouse.table(store).read().where(F.col("created_at") >= moment(now - timedelta(days=days)))
 
 
 def feature_store_update(
@@ -155,9 +157,10 @@ def with_local_market(listings: DataFrame, now: datetime) -> DataFrame:
     return listings.join(F.broadcast(areas), "area_code", "left")
 
 
-def local_market_features(spark: SparkSession, data_dir: str, *, now: datetime = REPORT_TIME) -> DataFrame:
-    """Give every listing the price trend and the inventory level of its postal area."""
-    return with_local_market(read_table(spark, data_dir, "listings"), now).select("id", "area_code", *MARKET_FEATURES)
+def local_market_features(spark: SparkSession, data_dir: str, *, now: datetime | None = None) -> DataFrame:
+    """Give every listing the price trend and the inventory level of its postal area; with `now`, as of then."""
+    listings = as_of(read_table(spark, data_dir, "listings"), now)
+    return with_local_market(listings, now or REPORT_TIME).select("id", "area_code", *MARKET_FEATURES)
 
 
 def with_location(listings: DataFrame, areas: DataFrame, responses: DataFrame) -> DataFrame:
@@ -174,6 +177,14 @@ def location_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_location(*tables).select("id", "neighborhood", *LOCATION_FEATURES)
 
 
+def labelled_features(listings: DataFrame, areas: DataFrame, responses: DataFrame, now: datetime, version: str) -> DataFrame:
+    """`property_features` with all else that a model learns from: place, local market, size, type and the price."""
+    located = with_location(with_local_market(listings, now).withColumnRenamed("area_code", "market"), areas, responses)
+    also = ["city", "postal_code", "neighborhood", *LOCATION_FEATURES, "area_code", *MARKET_FEATURES]
+    located = located.withColumn("area_code", F.col("market"))
+    return property_features(located, now, version, [*also, "size_m2", "property_type", "price"])
+
+
 def property_feature_set(
     spark: SparkSession,
     data_dir: str,
@@ -184,7 +195,7 @@ def property_feature_set(
 ) -> DataFrame:
     """Write every feature of each usable listing in one row: its own, its location's, its market's and its season's.
 
-    That spares a modeller joining four tables of the size of the listings.
+    That spares a modeller joining four tables of the size of the listings. Earlier versions and runs stay.
     """
     listings, areas, responses = (
         read_table(spark, data_dir, name) for name in ("listings", "postal_areas", "stat_responses")
@@ -193,4 +204,5 @@ def property_feature_set(
     located = with_location(with_local_market(listings, now), areas, responses)
     enriched = located.withColumn("month_no", F.month("listed_date")).join(twelve_factors, "month_no", "left")
     rows = property_features(enriched, now, version, [*LOCATION_FEATURES, *MARKET_FEATURES, "seasonal_factor"])
-    return Warehouse(spark, output_dir).table("features/complete").replace(rows).read()
+    run = f"{version}-{run_id(now)}"
+    return Warehouse(spark, output_dir).table("features/complete").append(rows, run).read_run(run)

@@ -14,7 +14,10 @@ from gablemark.functions.dates import day_of, moment, week_of
 from gablemark.functions.listing import days_on_market, has_price, has_price_and_size, is_active, per_m2
 from gablemark.functions.numbers import is_finite, mean, percent_change
 from gablemark.operators.aggregates import aggregate_with_quantiles
+from gablemark.plans.regional import with_postal_area
+from gablemark.sources.statistics import neighborhood_incomes
 from gablemark.sources.tables import read_table
+from gablemark.storage.scratch import materialize
 from gablemark.storage.table import Warehouse
 
 # A refresh covers the time from three days to one hour before it runs.
@@ -153,24 +156,60 @@ def market_metrics_mart(spark: SparkSession, data_dir: str, *, output_dir: str |
     return Warehouse(spark, output_dir).table("marts/market_metrics").replace(metrics).read()
 
 
+def new_prices_by_day(listings: DataFrame) -> DataFrame:
+    """The number and summed price of the priced listings, per postal code and day of listing."""
+    return (
+        listings.where(has_price() & F.col("postal_code").isNotNull() & F.col("listed_date").isNotNull())
+        .groupBy("postal_code", day_of("listed_date").alias("metric_date"))
+        .agg(F.count("*").alias("listing_count"), F.sum("price").cast("double").alias("price_sum"))
+    )
+
+
 def postal_price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling price trends per postal code and listing day: the last 30 and 90 days against those before."""
-    by_day = Window.partitionBy("postal_code").orderBy("day_number")
+    return _numbered(new_prices_by_day(read_table(spark, data_dir, "listings"))).select(
+        "postal_code", "metric_date", "listing_count", _rolling_price(30).alias("avg_price_30d"), _trend(30), _trend(90)
+    )
 
-    def mean_price(days: int, skip: int = 0) -> Column:
-        frame = by_day.rangeBetween(1 - days - skip, -skip)
-        return F.sum("price_sum").over(frame) / F.sum("listing_count").over(frame)
 
-    def trend(days: int) -> Column:
-        return percent_change(mean_price(days), mean_price(days, skip=days)).alias(f"price_trend_{days}d")
+def market_metrics_publish(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, now: datetime = LOAD_TIME
+) -> DataFrame:
+    """Store the complete market metrics table: prices, trends, volumes and demand per postal code and day.
 
-    return (
-        read_table(spark, data_dir, "listings")
-        .where(has_price() & F.col("postal_code").isNotNull() & F.col("listed_date").isNotNull())
-        .groupBy("postal_code", day_of("listed_date").alias("metric_date"))
-        .agg(F.count("*").alias("listing_count"), F.sum("price").cast("double").alias("price_sum"))
-        .withColumn("day_number", F.unix_date("metric_date"))
-        .select(
-            "postal_code", "metric_date", "listing_count", mean_price(30).alias("avg_price_30d"), trend(30), trend(90)
-        )
+    It adds to each row of `market_metrics` the rolling trends, how many months the stock would last at the sales of
+    the last 30 days, and the median price over the neighborhood's income. A rerun replaces the table.
+    """
+    listings, areas, responses = (read_table(spark, data_dir, n) for n in ("listings", "postal_areas", "stat_responses"))
+    incomes = materialize(areas.join(neighborhood_incomes(responses), "neighborhood_code"))
+    # The trends also count the listings that were sold before they were listed, whose days may have no row.
+    days = _numbered(market_metrics(listings).unionByName(new_prices_by_day(listings), allowMissingColumns=True))
+    metrics = with_postal_area(days, incomes, "neighborhood_avg_income", how="left").select(
+        F.concat_ws(" ", "metric_date", "postal_code").alias("id"),
+        *("postal_code", "city", "metric_date", "avg_price_per_m2", "median_price", "min_price", "max_price"),
+        _trend(30),
+        _trend(90),
+        *("new_listings_count", "sold_count", "total_inventory", "avg_days_on_market"),
+        (F.col("median_price") / F.col("neighborhood_avg_income")).alias("price_to_income_ratio"),
+        F.try_divide("total_inventory", _rolling_sum("sold_count", 30)).alias("inventory_months"),
+        moment(now).alias("calculated_at"),
     )
+    table = Warehouse(spark, output_dir).table("marts/market_metrics_complete")
+    return table.replace(metrics.dropna(subset="total_inventory")).read()
+
+
+def _numbered(days: DataFrame) -> DataFrame:
+    return days.withColumn("day_number", F.unix_date("metric_date"))
+
+
+def _rolling_sum(column: str, days: int, skip: int = 0) -> Column:
+    by_day = Window.partitionBy("postal_code").orderBy("day_number")
+    return F.sum(column).over(by_day.rangeBetween(1 - days - skip, -skip))
+
+
+def _rolling_price(days: int, skip: int = 0) -> Column:
+    return _rolling_sum("price_sum", days, skip) / _rolling_sum("listing_count", days, skip)
+
+
+def _trend(days: int) -> Column:
+    return percent_change(_rolling_price(days), _rolling_price(days, skip=days)).alias(f"price_trend_{days}d")

@@ -17,12 +17,14 @@ from gablemark.operators.joins import lookup
 from gablemark.sources.schemas import ADVERT_KEY
 from gablemark.sources.tables import read_table, small_table, table_path
 from gablemark.storage.listing_table import scraped_since
+from gablemark.storage.scratch import materialize
 from gablemark.storage.table import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
 # A check fails when its value exceeds its threshold. The other checks only measure.
 THRESHOLDS = {"duplicate_count": 100}
+DETAILED_IDS = 20
 
 # The most characters that the listings table allows in each text column that has a limit.
 MAX_LENGTHS = {
@@ -55,27 +57,35 @@ def quality_conditions() -> dict[str, Column]:
 
 
 def listing_checks(listings: DataFrame, now: datetime) -> DataFrame:
-    """One row per check: completeness and outliers since the last run, and ids that listings share."""
+    """One row per check: completeness and outliers since the last run, and ids that listings share.
+
+    The `details` of the last name the ids that are shared most, as JSON.
+    """
     counts = (F.count_if(condition).alias(name) for name, condition in quality_conditions().items())
-    recent = scraped_since(listings, now - RUN_INTERVAL).agg(*counts)
-    shared_ids = listings.groupBy("source_id").count().agg(F.count_if(F.col("count") > 1).alias("duplicate_count"))
-    recent, shared_ids = (row.unpivot([], None, "check_name", "metric_value") for row in (recent, shared_ids))
+    recent = scraped_since(listings, now - RUN_INTERVAL).agg(*counts).unpivot([], None, "check_name", "metric_value")
+    shared = materialize(listings.groupBy("source_id").agg(F.count("*").alias("listings")).where("listings > 1"))
+    worst = shared.orderBy(F.desc("listings"), "source_id").limit(DETAILED_IDS)
+    details = worst.agg(F.to_json(F.sort_array(F.collect_list(F.struct("source_id", "listings"))))).scalar()
+    shared_ids = shared.agg(F.lit("duplicate_count").alias("check_name"), F.count("*").alias("metric_value"))
     limits = (F.when(F.col("check_name") == name, limit) for name, limit in THRESHOLDS.items())
     threshold = F.coalesce(*limits).cast("bigint")
-    return recent.unionByName(shared_ids).select(
+    return recent.unionByName(shared_ids.withColumn("details", details), allowMissingColumns=True).select(
         "check_name",
         F.lit("listings").alias("table_name"),
         "metric_value",
         threshold.alias("threshold_value"),
         F.coalesce(F.col("metric_value") <= threshold, F.lit(True)).alias("check_result"),
         moment(now).alias("checked_at"),
+        "details",
     )
 
 
-def store_checks(listings: DataFrame, warehouse: Warehouse, now: datetime) -> DataFrame:
-    """Append the checks at `now` to the quality table, once, and return them."""
-    results = warehouse.table("monitoring/data_quality").append(listing_checks(listings, now), run_id(now))
-    return results.read_run(run_id(now))
+def store_checks(listings: DataFrame, warehouse: Warehouse, now: datetime, run: str | None = None) -> DataFrame:
+    """Append the checks at `now` to the quality table, once per run, and return them without their details."""
+    results, run = warehouse.table("monitoring/data_quality"), run or run_id(now)
+    if not results.has_run(run):
+        results.append(listing_checks(listings, now), run)
+    return results.read_run(run).drop("details")
 
 
 def data_quality_run(
@@ -105,14 +115,14 @@ def data_quality_run(
     return checks
 
 
-def append_listings_count(listings: DataFrame, warehouse: Warehouse, now: datetime) -> Table:
+def append_listings_count(listings: DataFrame, warehouse: Warehouse, now: datetime, run: str | None = None) -> Table:
     """Append the number of listings scraped since the run before `now` to the metrics table, once."""
     metric = scraped_since(listings, now - RUN_INTERVAL).agg(
         moment(now).alias("check_time"),
         F.lit("listings_count").alias("metric_name"),
         F.count("*").alias("metric_value"),
     )
-    return warehouse.table("monitoring/metrics").append(metric, run_id(now))
+    return warehouse.table("monitoring/metrics").append(metric, run or run_id(now))
 
 
 def quality_metric_append(

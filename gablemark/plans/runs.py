@@ -12,20 +12,24 @@ from gablemark.functions.dates import moment
 from gablemark.functions.listing import has_price_and_size
 from gablemark.functions.numbers import mean
 from gablemark.ml.registry import ModelRegistry
-from gablemark.plans import features, marts, models, quality
+from gablemark.plans import features, models, quality
+from gablemark.plans.mart_refresh import ListingMarts
 from gablemark.plans.reports import publish_reports
-from gablemark.plans.search_pages import load_pages
+from gablemark.plans.search_pages import PageLoads
 from gablemark.plans.staging import rebuild_staging, restage_changes, staging_table
 from gablemark.plans.statistics import store_datasets
 from gablemark.session import side_by_side
 from gablemark.sources.tables import read_table, small_table
 from gablemark.storage.listing_table import ListingTable, scraped_since
-from gablemark.storage.table import Warehouse
+from gablemark.storage.table import REVISION, Warehouse
 
 log = logging.getLogger(__name__)
 
 RUN_LOG = "monitoring/runs"
 
+# The stages behind the quality gate.
+DERIVED_STAGES = ("staging", "daily_price_stats", "weekly_trends", "features", "training", "monitor")
+
 
 def scheduled_market_run(
     spark: SparkSession,
@@ -37,14 +41,25 @@ def scheduled_market_run(
 ) -> DataFrame:
     """The six-hourly run: load, check, and if the checks pass, build everything that is derived from listings.
 
-    Every write is made once per `now`, so starting the run again after a stop finishes it without doubling
-    anything. Returns the status and the row count of each stage, which are also kept in `monitoring/runs`. With
-    `raise_on_failure`, a failed gate is then raised as an error, so that a scheduler notices.
+    Only new pages and answers are parsed, and staging and the marts follow only what those changed. Starting the run
+    again after a stop finishes it without doubling anything; if more has landed meanwhile, what the earlier try wrote
+    for this `now` is superseded. Returns the status and the row count of each stage, which are also kept in
+    `monitoring/runs`. With `raise_on_failure`, a failed gate is then raised as an error, so that a scheduler notices.
     """
-    warehouse, run = Warehouse(spark, output_dir), run_id(now)
-    run_log = warehouse.table(RUN_LOG)
+    warehouse = Warehouse(spark, output_dir)
+    listings, run_log = ListingTable(warehouse, data_dir), warehouse.table(RUN_LOG)
+
+    def load_pages() -> None:
+        PageLoads(listings).load(read_table(spark, data_dir, "search_pages"), now)
+
+    def load_statistics() -> int:
+        datasets = store_datasets(read_table(spark, data_dir, "stat_responses"), warehouse)
+        return datasets.agg(F.sum("record_count")).first()[0] or 0
+
+    _, record_count = side_by_side(spark, [load_pages, load_statistics])
+    run = f"{run_id(now)}{REVISION}{listings.table.version()}.{record_count}"
     if not run_log.has_run(run):
-        stages = _run_stages(spark, data_dir, warehouse, now)
+        stages = _run_stages(listings, record_count, now, run)
         rows = small_table(spark, stages, "stage string, status string, row_count bigint")
         run_log.append(rows.withColumn("run_at", moment(now)), run)
     logged = run_log.read_run(run).drop("run_at")
@@ -53,47 +68,39 @@ def scheduled_market_run(
     return logged
 
 
-def _run_stages(spark: SparkSession, data_dir: str, warehouse: Warehouse, now: datetime) -> list[tuple]:
-    def load_listings() -> DataFrame:
-        table = ListingTable(warehouse, data_dir)
-        load_pages(table, read_table(spark, data_dir, "search_pages"), now)
-        return table.read()
-
-    def load_statistics() -> int:
-        datasets = store_datasets(read_table(spark, data_dir, "stat_responses"), warehouse, run_id(now))
-        return datasets.agg(F.sum("record_count")).first()[0] or 0
-
-    listings, record_count = side_by_side(spark, [load_listings, load_statistics])
-    checks = {check.check_name: check for check in quality.store_checks(listings, warehouse, now).collect()}
+def _run_stages(table: ListingTable, record_count: int, now: datetime, run: str) -> list[tuple]:
+    listings = table.read()
+    checks = {check.check_name: check for check in quality.store_checks(listings, table.warehouse, now, run).collect()}
     passed = all(check.check_result for check in checks.values())
     stages = [
         ("listings", "ok", listings.count()),
         ("statistics", "ok", record_count),
         ("validation", "ok" if passed else "failed", checks["duplicate_count"].metric_value),
     ]
-    derived = _derived_stages(listings, warehouse, now)
     if not passed:
         log.error("The run at %s stopped at the quality gate", now)
-        return stages + [(name, "skipped", None) for name in derived]
+        return stages + [(name, "skipped", None) for name in DERIVED_STAGES]
+    return stages + [(name, "ok", count) for name, count in zip(DERIVED_STAGES, _derive(table, now, run), strict=True)]
 
-    *independent, monitor = derived.values()
-    counts = [*side_by_side(spark, independent), monitor()]
-    return stages + [(name, "ok", count) for name, count in zip(derived, counts)]
 
-
-def _derived_stages(listings: DataFrame, warehouse: Warehouse, now: datetime) -> dict[str, Callable[[], int]]:
-    """The stages behind the gate; each returns its row count. Only the last has to wait for the others."""
-    run = run_id(now)
+def _derive(stored: ListingTable, now: datetime, run: str) -> list[int]:
+    """Run the `DERIVED_STAGES` and return their row counts. Only the last has to wait for the others."""
+    listings, warehouse = stored.read(), stored.warehouse
 
     def stage() -> int:
         table, since = staging_table(warehouse), _last_complete_run(warehouse)
         # A new year changes the age of every home.
-        if since and since < now and since.year == now.year:
+        if since and since <= now and since.year == now.year:
             return restage_changes(table, listings, since, now, run).read().count()
         return rebuild_staging(table, listings, now, run).read().count()
 
-    def write_mart(name: str, rows: DataFrame) -> int:
-        return warehouse.table(f"marts/{name}").replace(rows, run).read().count()
+    def refresh_marts() -> list[int]:
+        marts = ListingMarts(stored)
+        marts.refresh()
+        return [marts.daily.read().count(), marts.weekly.read().count()]
+
+    def store_features() -> int:
+        return features.store_features(listings, warehouse, now, run=run).count()
 
     def train() -> int:
         recent = scraped_since(listings, now - timedelta(days=models.TRAINING_DAYS)).where(has_price_and_size())
@@ -103,16 +110,10 @@ def _derived_stages(listings: DataFrame, warehouse: Warehouse, now: datetime) ->
 
     def report_and_monitor() -> int:
         publish_reports(listings, warehouse, now, run)
-        return quality.append_listings_count(listings, warehouse, now).read_run(run).first().metric_value
-
-    return {
-        "staging": stage,
-        "daily_price_stats": lambda: write_mart("daily_price_stats", marts.daily_prices(listings)),
-        "weekly_trends": lambda: write_mart("weekly_trends", marts.with_weekly_change(marts.weekly_prices(listings))),
-        "features": lambda: features.store_features(listings, warehouse, now).count(),
-        "training": train,
-        "monitor": report_and_monitor,
-    }
+        return quality.append_listings_count(listings, warehouse, now, run).read_run(run).first().metric_value
+
+    mart_rows, staged, *modelled = side_by_side(warehouse.spark, [refresh_marts, stage, store_features, train])
+    return [staged, *mart_rows, *modelled, report_and_monitor()]
 
 
 def _last_complete_run(warehouse: Warehouse) -> datetime | None:

@@ -1,16 +1,20 @@
 """The whole runs, and starting jobs from the command line."""
 
+import json
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from gablemark import cli
 from gablemark.jobs import all_jobs
 from gablemark.ml.registry import RULE_VERSION, ModelRegistry
+from gablemark.plans import marts
+from gablemark.plans.mart_refresh import listing_marts_refresh
 from gablemark.plans.quality import QualityGateFailed
 from gablemark.plans.runs import hybrid_integration_run, scheduled_market_run
 from gablemark.storage.table import Warehouse
-from tests.support import stop_before_writing, stored, values
+from tests.support import assert_matches_sql, assert_same_rows, stop_before_writing, stored, values
 
 # A made-up search page with one complete advert and one without a price.
 PAGE = '<p data-object-id="x">80 m² <b class="object-price">€ 480.000</b></p><p data-object-id="y"></p>'
@@ -57,11 +61,52 @@ def test_the_next_run_restages_only_what_its_load_changed(spark, tables, output)
     assert history in staged.inputFiles()
 
 
+def test_news_at_the_same_time_is_taken_in_and_supersedes_the_earlier_try(spark, tables, output):
+    tables.add("listings", {"source_id": "x"}, {"source_id": "z", "scraped_at": "2023-01-04"})
+    tables.add("stat_responses", {"payload": '{"value": [{"ID": 1}]}'})
+    scheduled_market_run(spark, tables.dir, output_dir=output)
+    names = ("marts/daily_price_stats", "marts/weekly_trends")
+    history = {file for name in names for file in stored(spark, output, name).inputFiles() if "=2023-01" in file}
+
+    tables.add("search_pages", {"html": PAGE}).add("stat_responses", {"payload": '{"value": [{"ID": 2}]}'})
+    counts = dict(values(scheduled_market_run(spark, tables.dir, output_dir=output), "stage", "row_count"))
+    assert (counts["listings"], counts["statistics"], counts["monitor"]) == (3, 2, 2)
+    sizes = {"monitoring/data_quality": 6, "features/store": 2, "monitoring/metrics": 1, "monitoring/runs": 9}
+    assert {name: stored(spark, output, name).count() for name in sizes} == sizes
+    daily, weekly = (stored(spark, output, name) for name in names)
+    assert_same_rows(daily, marts.daily_price_stats(spark, output))
+    assert_same_rows(weekly, marts.weekly_trends(spark, output))
+    assert len(history) == 2 and history < {*daily.inputFiles(), *weekly.inputFiles()}
+
+
+def test_a_refresh_replaces_the_periods_that_a_listing_left_entered_or_bears_on(spark, tables, output):
+    days = {"first": "2024-01-01", "moved": "2024-01-08", "next": "2024-01-15", "last": "2024-01-22"}
+    homes = ({"source_id": name, "scraped_at": day, "price": 100 * n} for n, (name, day) in enumerate(days.items(), 1))
+    tables.add("listings", *homes, {"scraped_at": "2024-01-09", "postal_code": None})
+    before = set(listing_marts_refresh(spark, tables.dir, output_dir=output).inputFiles())
+
+    tables.add("scraped_records", {"source_id": "moved", "scraped_at": "2024-02-06", "price": 800})
+    with stop_before_writing("marts/weekly_trends"):
+        listing_marts_refresh(spark, tables.dir, output_dir=output)
+    refreshed = listing_marts_refresh(spark, tables.dir, output_dir=output)
+
+    weeks = values(refreshed.where("mart = 'weekly' AND postal_code = '1000AA'"), "avg_price", "prev_week_price")
+    assert weeks == [(100, None), (300, 100), (400, 300), (800, 400)]
+    assert_matches_sql(refreshed, "listing_marts_refresh", tables.dir)
+    assert {Path(file).parent.name for file in before ^ set(refreshed.inputFiles())} == {
+        *("stat_date=2024-01-08", "stat_date=2024-02-06"),
+        *("week_start=2024-01-08", "week_start=2024-01-15", "week_start=2024-02-05"),
+    }
+    assert set(listing_marts_refresh(spark, tables.dir, output_dir=output).inputFiles()) == set(refreshed.inputFiles())
+
+
 def test_a_failed_gate_stops_the_scheduled_run(spark, tables, output):
     tables.add("listings", *({"source": source, "source_id": str(n)} for source in "ab" for n in range(101)))
     stages = scheduled_market_run(spark, tables.dir, output_dir=output).collect()
     assert [stage[1:] for stage in stages] == [("ok", 202), ("ok", 0), ("failed", 101), *[("skipped", None)] * 6]
     assert not Warehouse(spark, output).table("staging/listings").exists()
+    (details,) = values(stored(spark, output, "monitoring/data_quality").where("NOT check_result"), "details")
+    assert json.loads(details)[0] == {"source_id": "0", "listings": 2}
     with pytest.raises(QualityGateFailed):
         cli.main(["scheduled_market_run", tables.dir, "--output-dir", output, "--raise-on-failure"])
 
