@@ -85,6 +85,16 @@ def aggregate_with_quantiles(
     return of_small.unionByName(of_large)
 
 
+def quantiles_of_counts(
+    counts: DataFrame, keys: Sequence[str], value: str, count: str, quantiles: Mapping[str, float]
+) -> DataFrame:
+    """Per group, the exact quantiles of a non-null `value` that occurs `count` times. `counts` is read twice."""
+    counts = counts.select(*keys, F.col(value).cast("double").alias("_value"), count)
+    ranked = OrderedGroups(counts, keys, ["_value"]).scan(counts, _reached=running_sum(F.col(count)))
+    sized = lookup(ranked, counts.groupBy(*keys).agg(F.sum(count).alias("_size")), keys)
+    return sized.groupBy(*keys).agg(*(_quantile(fraction).alias(name) for name, fraction in quantiles.items()))
+
+
 def _quantile(fraction: float) -> Column:
     """Aggregate over rows that know their group's `_size`, and how many values are `_reached` with theirs."""
 

@@ -1,4 +1,7 @@
-"""What is on the market: stock, its make-up, how fast it sells, and what that means for a buyer."""
+"""What is on the market: stock, its make-up, how fast it sells, and what that means for a buyer.
+
+Given `now`, a report takes the stock of that moment. Without, it takes the listings as stored, on the default date.
+"""
 
 from collections.abc import Mapping
 from datetime import datetime
@@ -12,15 +15,19 @@ from gablemark.functions.listing import (
     days_on_market,
     has_price,
     is_active,
+    is_for_sale,
     is_plausible,
+    is_rental,
     per_m2,
     report_city,
     report_property_type,
 )
 from gablemark.functions.numbers import band, clamp, mean, percent_change, rounded_percentage
+from gablemark.ml.home_traits import place_name
 from gablemark.operators.aggregates import subtotals, with_overall
-from gablemark.operators.filters import in_location
+from gablemark.operators.filters import as_of, in_location
 from gablemark.sources.tables import read_table
+from gablemark.storage.scratch import materialize
 
 # Labels with their exclusive upper bounds: of prices, of sizes, and of months of inventory.
 PRICE_RANGES = {"0-300k": 300_000, "300k-500k": 500_000, "500k-750k": 750_000, "750k+": None}
@@ -35,6 +42,9 @@ DEMAND_SIGNS = {
 }
 DEMAND_MONTHS = 3
 
+# A sign that rests on this many homes lies halfway between its own value and that of the country.
+THIN_SAMPLE = 5
+
 # The market that a demand score stands for, with its exclusive upper bound, and the advice in each.
 MARKETS = {"buyer's market": 4, "balanced market": 7, "seller's market": None}
 ADVICE = {
@@ -46,10 +56,10 @@ NOTABLE_GROWTH_PERCENT = 2
 FEW_SALES = 10
 
 
-def inventory_headline(spark: SparkSession, data_dir: str, *, now: datetime = REPORT_TIME) -> DataFrame:
+def inventory_headline(spark: SparkSession, data_dir: str, *, now: datetime | None = None) -> DataFrame:
     """Stock, the week's new and sold homes, and days on market, for every choice of city and property type."""
-    week = last_days(now, 7)
-    listings = read_table(spark, data_dir, "listings")
+    week = last_days(now or REPORT_TIME, 7)
+    listings = as_of(read_table(spark, data_dir, "listings"), now)
     return subtotals(
         listings.select(report_city(), report_property_type(), "listed_date", "sold_date", is_active().alias("active")),
         {"city_type": ["city", "property_type"], "city": ["city"], "type": ["property_type"], "all": []},
@@ -95,11 +105,11 @@ def inventory_histograms(
 
 
 def type_shares(listings: DataFrame) -> DataFrame:
-    """Count, mean price and market share in percent of each property type among a city's priced stock."""
+    """Count, mean price and market share in percent of each property type in the priced stock; null city is all."""
+    stock = listings.where(is_active() & has_price()).select(report_city(), report_property_type(), "price")
     city_total = F.sum("listing_count").over(Window.partitionBy("city"))
     return (
-        listings.where(is_active() & has_price())
-        .groupBy(report_city(), report_property_type())
+        stock.groupingSets([["city", "property_type"], ["property_type"]], "city", "property_type")
         .agg(F.count("*").alias("listing_count"), mean("price").alias("avg_price"))
         .withColumn("market_share", 100 * F.col("listing_count") / city_total)
     )
@@ -107,7 +117,17 @@ def type_shares(listings: DataFrame) -> DataFrame:
 
 def property_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market share and mean price of each property type among a city's unsold listings."""
-    return type_shares(read_table(spark, data_dir, "listings"))
+    return type_shares(read_table(spark, data_dir, "listings")).dropna(subset="city")
+
+
+def pace_of_sales(stock: str, monthly_sales: str) -> dict[str, Column]:
+    """How long the stock would last, the reverse of that, and the market's temperature."""
+    months = F.try_divide(stock, monthly_sales)
+    return {
+        "months_of_inventory": months,
+        "absorption_rate": F.try_divide(monthly_sales, stock),
+        "market_temperature": band(months, TEMPERATURES),
+    }
 
 
 def supply_and_demand(listings: DataFrame, now: datetime) -> DataFrame:
@@ -121,39 +141,60 @@ def supply_and_demand(listings: DataFrame, now: datetime) -> DataFrame:
         F.count_if(last_months(now, 1).holds("sold_date")).alias("sold_last_month"),
         direction.otherwise("Stable").alias("new_listings_trend"),
     )
-    months_of_inventory = F.try_divide("active_listings", "sold_last_month")
-    return counts.select(
-        "city",
-        "active_listings",
-        "sold_last_month",
-        months_of_inventory.alias("months_of_inventory"),
-        F.try_divide("sold_last_month", "active_listings").alias("absorption_rate"),
-        band(months_of_inventory, TEMPERATURES).alias("market_temperature"),
-        "new_listings_trend",
-    )
+    pace = pace_of_sales("active_listings", "sold_last_month")
+    return counts.withColumns(pace).select("city", "active_listings", "sold_last_month", *pace, "new_listings_trend")
 
 
-def supply_demand_report(spark: SparkSession, data_dir: str, *, now: datetime = REPORT_TIME) -> DataFrame:
+def supply_demand_report(spark: SparkSession, data_dir: str, *, now: datetime | None = None) -> DataFrame:
     """Months of inventory, absorption, temperature and the direction of new supply; null city is the country."""
-    return supply_and_demand(read_table(spark, data_dir, "listings"), now)
+    return supply_and_demand(as_of(read_table(spark, data_dir, "listings"), now), now or REPORT_TIME)
 
 
-def demand_advice(listings: DataFrame, now: datetime) -> DataFrame:
-    """Per city: the `DEMAND_SIGNS` over the last months, the score from 0 to 10 that they give, and advice.
+def demand_signs(listings: DataFrame, now: datetime) -> DataFrame:
+    """The `DEMAND_SIGNS` of homes for sale over the last months. All spellings of a city share their figures.
 
-    `absorption_rate` is the sales per month over the stock, and `price_growth` the percentage change of the
-    price per square metre against the months before. A sign that is unknown counts as neutral.
+    `absorption_rate` is the sales per month over the stock, and `price_growth` the percentage change of the price per
+    square metre against the months before. Each is drawn towards the country's as far as its sample is thin.
     """
     recent, earlier = last_months(now, DEMAND_MONTHS), last_months(now, DEMAND_MONTHS, skip=DEMAND_MONTHS)
-    stock, sales = F.count_if(is_active()), F.count_if(recent.holds("sold_date"))
-    levels = (F.avg(F.when(is_plausible() & p.holds("listed_date"), per_m2("price"))) for p in (recent, earlier))
-    signs = listings.groupBy(report_city()).agg(
-        stock.alias("active_listings"),
-        sales.alias("recent_sales"),
-        (sales / DEMAND_MONTHS / F.greatest(stock, F.lit(1))).alias("absorption_rate"),
-        mean(F.when(recent.holds("sold_date"), days_on_market())).alias("avg_days_on_market"),
-        percent_change(*levels).alias("price_growth"),
+    is_sale = ~is_rental() & recent.holds("sold_date")
+    rate = F.when(~is_rental() & is_plausible(), per_m2("price"))
+    samples = {
+        "stock": F.when(is_for_sale(), 1),
+        "sales": F.when(is_sale, 1),
+        "days": F.when(is_sale, days_on_market()),
+        "new_rate": F.when(recent.holds("listed_date"), rate),
+        "old_rate": F.when(earlier.holds("listed_date"), rate),
+    }
+    sums = {f"{name}_{total.__name__}": total(value) for name, value in samples.items() for total in (F.sum, F.count)}
+    cities = materialize(listings.groupBy(report_city()).agg(*(total.alias(name) for name, total in sums.items())))
+    cities = cities.withColumn("place", place_name())
+    places = with_overall(cities, "place", F.struct(*(F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in sums)).alias("own"))
+    places = places.withColumn("country", places.where(F.col("place").isNull()).select("own").scalar())
+
+    def signs(totals: Column) -> dict[str, tuple[Column, Column]]:
+        days, new_rate, old_rate = (F.try_divide(totals[f"{n}_sum"], totals[f"{n}_count"]) for n in list(samples)[2:])
+        stock, sales = totals["stock_count"], totals["sales_count"]
+        return {
+            "absorption_rate": (sales / DEMAND_MONTHS / F.greatest(stock, F.lit(1)), stock + sales),
+            "avg_days_on_market": (days, totals["days_count"]),
+            "price_growth": (percent_change(new_rate, old_rate), F.least(totals["new_rate_count"], totals["old_rate_count"])),
+        }
+
+    national = {name: value for name, (value, _) in signs(F.col("country")).items()}
+    shrunk = (
+        F.coalesce((size * value + THIN_SAMPLE * national[name]) / (size + THIN_SAMPLE), national[name]).alias(name)
+        for name, (value, size) in signs(F.col("own")).items()
     )
+    counts = F.col("own.stock_count").alias("active_listings"), F.col("own.sales_count").alias("recent_sales")
+    return places.join(cities.select("city", "place"), "place", "left").select("city", *counts, *shrunk)
+
+
+def demand_advice(listings: DataFrame, now: datetime) -> DataFrame:
+    """Per city, and with null city the country: the `demand_signs`, their score from 0 to 10, and advice.
+
+    A sign that is unknown counts as neutral.
+    """
     score = sum(
         10 * weight * F.coalesce(clamp((F.col(sign) - none) / (most - none), 0.0, 1.0), F.lit(0.5))
         for sign, (weight, none, most) in DEMAND_SIGNS.items()
@@ -166,12 +207,13 @@ def demand_advice(listings: DataFrame, now: datetime) -> DataFrame:
         F.when(F.col("recent_sales") < FEW_SALES, "Few homes were sold lately, so these figures are uncertain."),
     )
     return (
-        signs.withColumn("demand_score", F.round(score, 1))
+        demand_signs(listings, now)
+        .withColumn("demand_score", F.round(score, 1))
         .withColumn("market", band(F.col("demand_score"), MARKETS))
         .withColumn("recommendations", F.array_compact(recommendations))
     )
 
 
-def market_demand_advice(spark: SparkSession, data_dir: str, *, now: datetime = REPORT_TIME) -> DataFrame:
+def market_demand_advice(spark: SparkSession, data_dir: str, *, now: datetime | None = None) -> DataFrame:
     """Score the demand in each city from 0 to 10, and say what that means for someone who wants to buy there."""
-    return demand_advice(read_table(spark, data_dir, "listings"), now)
+    return demand_advice(as_of(read_table(spark, data_dir, "listings"), now), now or REPORT_TIME).dropna(subset="city")

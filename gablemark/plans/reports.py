@@ -1,5 +1,6 @@
 """The reports that are published: the market summary, and the three reports of every scheduled run."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +9,6 @@ from pyspark.sql import functions as F
 from gablemark.clock import REPORT_TIME
 from gablemark.functions.dates import day_of, last_days, last_months
 from gablemark.functions.listing import (
-    asking_price_change,
     has_price,
     has_price_and_size,
     is_active,
@@ -16,74 +16,118 @@ from gablemark.functions.listing import (
     report_city,
     report_property_type,
 )
-from gablemark.functions.numbers import band, mean
-from gablemark.operators.aggregates import aggregate_with_quantiles, with_null_row
+from gablemark.functions.numbers import band, mean, percent_change
+from gablemark.operators.aggregates import quantiles_of_counts
+from gablemark.operators.filters import as_of, in_location
+from gablemark.operators.joins import lookup
 from gablemark.plans.inventory import PRICE_RANGES, demand_advice, supply_and_demand, type_shares
 from gablemark.plans.overview import QUARTILES
-from gablemark.sources.tables import read_table
+from gablemark.sources.tables import read_table, small_table
+from gablemark.storage.scratch import materialize
 from gablemark.storage.table import Table, Warehouse
 
-COUNTRY = "Netherlands"
+COUNTRY = "netherlands"
 TREND_DAYS = 30
 
+_ADVICE = ("demand_score", "recommendations")
+_SECTIONS = {
+    "executive_summary": ("total_active_listings", "average_price", "price_trend_30d", "market_temperature"),
+    "price_analysis": ("price_per_m2", *QUARTILES, "year_over_year_change"),
+    "supply_demand": ("months_of_inventory", "absorption_rate", "new_listings_trend", "demand_score"),
+}
 
-def price_summary(listings: DataFrame, now: datetime) -> DataFrame:
-    """The prices of the stock, and the trend of asking prices, per city and (with null city) the country."""
-    places = F.explode(F.array(F.lower("city"), F.lit(None))).alias("city")
-    rows = with_null_row(listings.select(places, "price", "size_m2", "listed_date", is_active().alias("active")))
-    stock_price = F.when(F.col("active") & has_price(), F.col("price"))
-    last_month = last_months(now, 1)
-    summary = aggregate_with_quantiles(
-        rows,
-        ["city"],
-        stock_price,
-        QUARTILES,
-        F.count_if("active").alias("total_active_listings"),
-        mean(stock_price).alias("average_price"),
-        F.avg(F.when(F.col("active") & has_price_and_size(), per_m2("price"))).alias("price_per_m2"),
-        asking_price_change(last_months(now, 1, skip=1), last_month).alias("price_trend_30d"),
-        asking_price_change(last_months(now, 1, skip=12), last_month).alias("year_over_year_change"),
+
+def summarize_prices(
+    listings: DataFrame, always: DataFrame, active: Column, listed_in: Sequence[Column], **also_count: Column
+) -> DataFrame:
+    """The prices of the `active` stock and the trend of asking prices, per group and with null `city` for the country.
+
+    The columns of `always` are the groups' keys, and its rows have a result even without listings. `listed_in` tells
+    whether a listing is new in the last month, the month before, and the last month a year earlier.
+
+    The listings are read once, into sums per group and stock price. The country is rolled up from those.
+    """
+    keys, price = always.columns, F.when(has_price(), F.col("price"))
+    counted = {"total_active_listings": active, **also_count}
+    averaged = {
+        "stock": F.when(active, price),
+        "rate": F.when(active & has_price_and_size(), per_m2("price")),
+        **{month: F.when(is_new, price) for month, is_new in zip(("last", "before", "year_ago"), listed_in, strict=True)},
+    }
+    sums = {name: F.count_if(condition) for name, condition in counted.items()}
+    for name, value in averaged.items():
+        sums |= {f"{name}_sum": F.sum(value), f"{name}_count": F.count(value)}
+    by_price = listings.groupBy(*keys, averaged["stock"].alias("stock_price"))
+    by_price = materialize(by_price.agg(*(total.alias(name) for name, total in sums.items())))
+    by_price = by_price.withColumn("city", F.explode(F.array("city", F.lit(None))))
+
+    def average(name: str) -> Column:
+        return F.try_divide(F.col(f"{name}_sum").cast("double"), f"{name}_count")
+
+    totals = by_price.unionByName(always, allowMissingColumns=True).groupBy(*keys).agg(*(F.sum(n).alias(n) for n in sums))
+    quartiles = quantiles_of_counts(by_price.dropna(subset="stock_price"), keys, "stock_price", "stock_count", QUARTILES)
+    return lookup(totals.fillna(0, list(counted)), quartiles, keys).select(
+        *keys,
+        "total_active_listings",
+        average("stock").alias("average_price"),
+        *QUARTILES,
+        average("rate").alias("price_per_m2"),
+        percent_change(average("last"), average("before")).alias("price_trend_30d"),
+        percent_change(average("last"), average("year_ago")).alias("year_over_year_change"),
+        *also_count,
     )
-    prices = ["average_price", *QUARTILES, "price_per_m2"]
-    return summary.select("city", "total_active_listings", *prices, "price_trend_30d", "year_over_year_change")
 
 
-def market_summary_report(spark: SparkSession, data_dir: str, *, now: datetime = REPORT_TIME) -> DataFrame:
-    """Stock, mean price, exact quartiles, monthly trend and yearly change, for each city and the country."""
-    return price_summary(read_table(spark, data_dir, "listings"), now)
+def price_summary(listings: DataFrame, now: datetime) -> DataFrame:
+    """`summarize_prices` per city and for the country, by the calendar months before `now`."""
+    country = small_table(listings.sparkSession, [(None,)], "city string")
+    months = [last_months(now, 1, skip).holds("listed_date") for skip in (0, 1, 12)]
+    return summarize_prices(listings.withColumn("city", report_city()), country, is_active(), months)
+
+
+def market_summary_report(
+    spark: SparkSession, data_dir: str, *, now: datetime | None = None, city: str | None = None
+) -> DataFrame:
+    """Stock, mean price, exact quartiles, monthly trend and yearly change, for each city and the country.
+
+    With `now`, the stock is that of that moment. With `city`, only that city is read and returned.
+    """
+    summary = price_summary(in_location(as_of(read_table(spark, data_dir, "listings"), now), city), now or REPORT_TIME)
+    return summary.dropna(subset="city") if city else summary
 
 
 def market_summary_document(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, now: datetime = REPORT_TIME
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    now: datetime | None = None,
+    city: str | None = None,
 ) -> DataFrame:
-    """Export the complete market summary of each city, and of the country, as one nested JSON document each."""
-    # The country is summarized like one more city. The prefixes keep it apart from a city of the same name.
-    locations = F.array(F.concat(F.lit("city:"), "city"), F.lit(f"country:{COUNTRY}"))
-    listings = read_table(spark, data_dir, "listings").withColumn("city", F.explode(locations))
+    """Export the complete market summary of each city, and of the country, as one nested JSON document each.
+
+    With `now`, the stock is that of that moment. With `city`, only its document is made, and replaced in the export.
+    """
+    market, now = as_of(read_table(spark, data_dir, "listings"), now), now or REPORT_TIME
+    listings = in_location(market, city)
     share = F.struct("market_share", "property_type", "avg_price")
     types = type_shares(listings).groupBy("city").agg(F.sort_array(F.collect_list(share), asc=False).alias("types"))
-    advice = demand_advice(listings, now).select("city", "demand_score", "recommendations")
-    sections = {
-        "executive_summary": ("total_active_listings", "average_price", "price_trend_30d", "market_temperature"),
-        "price_analysis": ("price_per_m2", *QUARTILES, "year_over_year_change"),
-        "supply_demand": ("months_of_inventory", "absorption_rate", "new_listings_trend", "demand_score"),
-    }
-    documents = (
-        price_summary(listings, now)
-        .join(supply_and_demand(listings, now), "city")
-        .join(advice, "city")
-        .join(types, "city", "left")
-        .select(
-            F.lit(now.date()).alias("report_date"),
-            F.split("city", ":", 2)[0].alias("scope"),
-            F.split("city", ":", 2)[1].alias("location"),
-            *(F.struct(*figures).alias(name) for name, figures in sections.items()),
-            F.coalesce("types", F.array()).alias("property_types"),
-            "recommendations",
-        )
+    figures = price_summary(listings, now)
+    for part in (supply_and_demand(listings, now), demand_advice(market, now).select("city", *_ADVICE), types):
+        figures = lookup(figures, part, ["city"])
+    documents = (figures.dropna(subset="city") if city else figures).select(
+        F.lit(now.date()).alias("report_date"),
+        F.when(F.col("city").isNull(), "country").otherwise("city").alias("scope"),
+        F.coalesce("city", F.lit(COUNTRY)).alias("location"),
+        *(F.struct(*columns).alias(name) for name, columns in _SECTIONS.items()),
+        F.coalesce("types", F.array()).alias("property_types"),
+        "recommendations",
     )
     export = Warehouse(spark, output_dir).table(f"exports/market_summaries/{now.date()}", file_format="json")
-    return export.replace(documents).read()
+    if not (city and export.exists()):
+        return export.replace(documents).read()
+    is_chosen = (F.col("scope") == "city") & (F.col("location") == city.lower())
+    return export.replace(documents.unionByName(export.read().where(~is_chosen))).read().where(is_chosen)
 
 
 def report_lines(listings: DataFrame, now: datetime) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gablemark.clock import REPORT_TIME
-from gablemark.functions.dates import Period, day_of, last_days, last_months, month_of
+from gablemark.functions.dates import Period, day_of, last_days, last_months, moment, month_of
 from gablemark.functions.listing import has_price, is_plausible, per_m2, report_city
-from gablemark.functions.numbers import mean_in_cents, percent_change, rounded_percent_change
+from gablemark.functions.numbers import mean, mean_in_cents, percent_change, rounded_percent_change
 from gablemark.operators.aggregates import aggregate_with_quantiles
 from gablemark.operators.filters import in_location
 from gablemark.plans.regional import with_postal_area
@@ -123,8 +123,13 @@ def neighborhood_ranking(
     months: int = 3,
     city: str | None = None,
     limit: int = 10,
+    metric: str = "price_growth",
 ) -> DataFrame:
-    """Each city's best neighborhoods by growth of the mean asking price: the last months against those before."""
+    """Each city's best neighborhoods, among those with new listings both in the last months and in those before.
+
+    The `metric` is `price_growth` (of the mean asking price between the two), or the last months' `avg_price`,
+    `price_per_m2` or `sold_share` (the percentage of their new listings that have been sold).
+    """
     listings = read_table(spark, data_dir, "listings")
     compared = listings.where(has_price() & last_months(now, 2 * months).holds("listed_date"))
     areas = in_location(read_table(spark, data_dir, "postal_areas"), city)
@@ -132,17 +137,25 @@ def neighborhood_ranking(
     recent, earlier = F.when(is_recent, F.col("price")), F.when(~is_recent, F.col("price"))
     # The ratio of the two means, multiplied out so that nothing is rounded before the end.
     growth = rounded_percent_change(F.sum(recent) * F.count(earlier), F.sum(earlier) * F.count(recent), decimals=1)
-    best_first = Window.partitionBy("city").orderBy(F.desc("price_growth"), "neighborhood")
+    metrics = {
+        "price_growth": growth,
+        "avg_price": mean(recent),
+        "price_per_m2": F.avg(F.when(is_recent & (F.col("size_m2") > 0), per_m2("price"))),
+        "sold_share": F.try_divide(100 * F.count_if(is_recent & (F.col("sold_date") < moment(now))), F.count(recent)),
+    }
+    if metric not in metrics:
+        raise ValueError(f"The metric must be one of {', '.join(metrics)}.")
+    best_first = Window.partitionBy("city").orderBy(F.desc(metric), "neighborhood")
     return (
         with_postal_area(compared, areas, "city", "neighborhood")
         .groupBy("city", "neighborhood")
         .agg(
-            growth.alias("price_growth"),
+            metrics[metric].alias(metric),
             F.count(recent).alias("recent_count"),
             F.count(earlier).alias("earlier_count"),
         )
         .where("recent_count > 0 AND earlier_count > 0")
         .withColumn("rank_no", F.row_number().over(best_first))
         .where(F.col("rank_no") <= limit)
-        .select("city", "neighborhood", "rank_no", "price_growth", "recent_count", "earlier_count")
+        .select("city", "neighborhood", "rank_no", metric, "recent_count", "earlier_count")
     )

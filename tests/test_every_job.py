@@ -16,6 +16,8 @@ ROWS_WITHOUT_INPUT = {
     "listing_upsert_counts": 1,
     "market_overview": 1,
     "market_overview_recent": 1,
+    "market_summary_document": 1,
+    "market_summary_history": 33,
     "market_summary_report": 1,
     "price_model_linear_fit": 6,
     "price_model_retrain_and_deploy": 2,

@@ -1,13 +1,13 @@
 """Reports that SQL cannot state, against brute force or their guarantees, and the options of the others."""
 
 from collections import defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 from math import ceil, floor
 
 import pytest
 
 from gablemark.plans import features, homes, inventory, overview, quality, reports, search, trends, valuation
-from tests.support import assert_same_rows, by_key, read_rows, sql_result, values
+from tests.support import assert_same_rows, by_key, read_rows, sql_result, stored, values
 
 
 def test_homes_are_the_connected_sets_of_adverts(spark, data_dir):
@@ -87,16 +87,44 @@ def test_demand_is_high_where_homes_sell_fast(spark, tables):
     earlier_sale = {"listed_date": "2024-04-01", "sold_date": "2024-04-08"}
     slow_sale = {"city": "Cold", "listed_date": "2024-04-01", "sold_date": "2024-09-30"}
     unsold = {"city": "Cold", "listed_date": "2024-08-01", "price": 360_000}
-    tables.add("listings", *[quick_sale] * 12, earlier_sale | {"city": "Hot"}, slow_sale, *[unsold] * 60)
+    tables.add("listings", *[quick_sale, earlier_sale | {"city": "Hot"}] * 12, slow_sale, *[unsold] * 60)
     cities = by_key(inventory.market_demand_advice(spark, tables.dir), "city")
 
+    # One slow sale is a thin sample, so that sign lies five sixths of the way to the country's.
+    assert cities["cold"].avg_days_on_market == pytest.approx((182 + 5 * 266 / 13) / 6)
     assert (cities["hot"].demand_score, cities["hot"].market) == (10, "seller's market")
-    assert (cities["cold"].demand_score, cities["cold"].market) == (0, "buyer's market")
+    assert (cities["cold"].demand_score, cities["cold"].market) == (2.1, "buyer's market")
     reasons = [advice.split(":")[0] for advice in cities["hot"].recommendations]
     assert reasons == ["Homes sell fast", "Prices are rising"]
     assert "uncertain" in cities["cold"].recommendations[-1]
 
 
+def test_spellings_of_a_city_share_their_advice_and_rentals_do_not_count(spark, tables):
+    sale = {"city": "Den Haag", "listed_date": "2024-08-01", "sold_date": "2024-08-21"}
+    tables.add("listings", *[sale] * 6, {"city": "den-haag"}, {"city": "den haag "})
+    tables.add("listings", *[{"city": "Den Haag", "listing_type": "rent"}] * 50)
+    advice = inventory.market_demand_advice(spark, tables.dir)
+    assert values(advice, "city") == ["den haag", "den haag ", "den-haag"]
+    assert values(advice, "active_listings", "recent_sales", "absorption_rate", "avg_days_on_market") == [(2, 6, 1, 20)] * 3
+
+
+def test_a_summary_of_one_city_on_a_past_date_has_the_stock_of_that_date(spark, tables, output):
+    tables.add(
+        "listings",
+        {"listed_date": "2022-11-01", "sold_date": "2022-12-31"},
+        {"listed_date": "2022-11-01", "sold_date": "2023-01-01", "price": 100_000},
+        {"listed_date": "2022-12-31", "price": 200_000},
+        {"listed_date": "2023-01-01"},
+        {"listed_date": "2022-12-01", "city": "Gouda"},
+    )
+    then = datetime(2023, 1, 1)
+    assert by_key(inventory.supply_demand_report(spark, tables.dir, now=then), "city")["delft"][1:4] == (2, 1, 2)
+    reports.market_summary_document(spark, tables.dir, output_dir=output, now=then)
+    (document,) = reports.market_summary_document(spark, tables.dir, output_dir=output, now=then, city="DELFT").collect()
+    assert document.executive_summary == (2, 150_000, pytest.approx(-20), "Balanced")
+    assert values(stored(spark, output, "exports/market_summaries/2023-01-01"), "location") == ["delft", "gouda", "netherlands"]
+
+
 def test_the_summary_document_holds_the_figures_of_the_separate_reports(spark, odd_data):
     summaries = reports.market_summary_document(spark, odd_data)
     documents = by_key(summaries.where("scope = 'city'"), "location")
