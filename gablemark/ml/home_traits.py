@@ -39,6 +39,21 @@ TRAIT_TERMS = {
 }
 ALL_FEATURES = (*TRAIT_TERMS, CITY, POSTAL_AREA)
 
+_AGE_IN_CENTURIES = f"{_within('property_age', -5, 500)} / 100"
+
+# The same for the columns of the feature store. Those that are derived from prices are left out.
+STORED_TERMS = {
+    "size_m2": TRAIT_TERMS["size_m2"],
+    "property_type": TRAIT_TERMS["property_type"],
+    "property_age": [*_optional(_AGE_IN_CENTURIES), f"greatest(0.55 - {_AGE_IN_CENTURIES}, 0)"],
+    "rooms_per_m2": _optional(_within("rooms_per_m2", 0, 1)),
+    "is_new_construction": ["double(is_new_construction)"],
+    "has_premium_features": ["double(has_premium_features)"],
+    "distance_to_center_km": _optional(f"log1p({_within('distance_to_center_km', 0, 50)})"),
+    "neighborhood_avg_income": _optional(f"ln({_within('neighborhood_avg_income', 1_000, 1_000_000)})"),
+    "local_inventory_level": [f"double(local_inventory_level <=> '{level}')" for level in ("low", "normal", "high")],
+}
+
 
 def place_name() -> Column:
     """The city without case, spaces and hyphens, so that 'Den Haag ' and 'den-haag' learn from each other."""

@@ -4,24 +4,29 @@ import math
 from dataclasses import dataclass
 from datetime import datetime
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gablemark.functions.dates import moment
 from gablemark.functions.listing import is_plausible, per_m2
 from gablemark.ml.home_traits import place_name
-from gablemark.operators.least_squares import least_squares
+from gablemark.operators.least_squares import product_sums
 from gablemark.storage.scratch import materialize
 
-# The trend is learned from this many months. Older listings count towards a city's level as if they were
-# that old, so that one wrong date cannot tilt the line.
-HISTORY_MONTHS = 60
+# Every month counts, and a listing half as much as one that is this many months younger.
+HALF_LIFE_MONTHS = 24
 
-# Fewer months than these cannot tell a trend from noise, or a season from a trend.
-MONTHS_FOR_TREND = 3
-MONTHS_FOR_SEASON = 18
+# Distances in time level off smoothly towards this many months, so that one date in the year 1 cannot tilt the line.
+HORIZON_MONTHS = 240
 
-MAX_MONTHLY_GROWTH = 0.05
+# The usual size of each coefficient, and of a home's deviation, in the log of the price. A ridge penalty draws the
+# coefficients towards zero as far as the listings are too few or too noisy to tell them.
+USUAL_COEFFICIENTS = {"trend": 0.01, "season_sin": 0.03, "season_cos": 0.03}
+USUAL_NOISE = 0.25
+
+# The weight of `USUAL_NOISE` against the measured noise. It matters only where nothing is left to measure.
+_PRIOR_FREEDOM = 1e-9
 
 
 @dataclass(frozen=True)
@@ -34,7 +39,7 @@ class MarketTrend:
 
     @property
     def yearly_growth(self) -> float:
-        return math.expm1(12 * self.coefficients.get("trend", 0.0))
+        return math.expm1(12 * self.coefficients["trend"])
 
     def index(self, month: Column) -> Column:
         return _index(self.coefficients, month)
@@ -57,15 +62,19 @@ def fit_market_trend(listings: DataFrame, before: datetime) -> MarketTrend:
             F.avg(F.log(per_m2("price"))).alias("log_rate"),
         )
     )
-    recent = months.where(month >= -HISTORY_MONTHS)
-    coefficients = _fit_index(recent, recent.select("month").distinct().count())
-    expected = F.col("homes") * _index(coefficients, F.greatest(month, F.lit(-HISTORY_MONTHS)))
-    return MarketTrend(coefficients, months.groupBy("place").agg((F.sum("rate_sum") / F.sum(expected)).alias("level")))
+    months = months.withColumn("recency", 2 ** (_levelled(month) / HALF_LIFE_MONTHS))
+    coefficients, recency = _fit_index(months), F.col("recency")
+    level = F.sum(recency * F.col("rate_sum")) / F.sum(recency * F.col("homes") * _index(coefficients, month))
+    return MarketTrend(coefficients, months.groupBy("place").agg(level.alias("level")))
+
+
+def _levelled(month: Column) -> Column:
+    return month / (1 + (month / HORIZON_MONTHS) ** 8) ** (1 / 8)
 
 
 def _terms(month: Column) -> dict[str, Column]:
     angle = month * (2 * math.pi / 12)
-    return {"trend": month, "season_sin": F.sin(angle), "season_cos": F.cos(angle)}
+    return {"trend": _levelled(month), "season_sin": F.sin(angle), "season_cos": F.cos(angle)}
 
 
 def _index(coefficients: dict[str, float], month: Column) -> Column:
@@ -73,19 +82,17 @@ def _index(coefficients: dict[str, float], month: Column) -> Column:
     return F.exp(sum((terms[name] * value for name, value in coefficients.items()), F.lit(0.0)))
 
 
-def _fit_index(months: DataFrame, month_count: int) -> dict[str, float]:
+def _fit_index(months: DataFrame) -> dict[str, float]:
     """Regress within cities, so that dear cities getting more listings is not mistaken for rising prices."""
-    if month_count < MONTHS_FOR_TREND:
-        return {}
-    city = Window.partitionBy("place")
+    city, weight, terms = Window.partitionBy("place"), F.col("recency") * F.col("homes"), _terms(F.col("month"))
 
     def within_city(value: Column) -> Column:
-        return value - F.sum(value * F.col("homes")).over(city) / F.sum("homes").over(city)
-
-    terms = _terms(F.col("month"))
-    names = list(terms) if month_count >= MONTHS_FOR_SEASON else ["trend"]
-    # A city with a single month says nothing about change.
-    comparable = months.withColumn("months", F.count("*").over(city)).where("months > 1")
-    centred = {name: within_city(terms[name]) for name in names}
-    fitted = least_squares(comparable, centred, within_city(F.col("log_rate")), F.col("homes")).coefficients
-    return fitted | {"trend": max(-MAX_MONTHLY_GROWTH, min(fitted.get("trend", 0.0), MAX_MONTHLY_GROWTH))}
+        return value - F.sum(value * weight).over(city) / F.sum(weight).over(city)
+
+    cells, moments = product_sums(months, [*map(within_city, terms.values()), within_city(F.col("log_rate"))], weight)
+    products, with_target = moments[:-1, :-1], moments[:-1, -1]
+    unexplained = max(moments[-1, -1] - with_target @ np.linalg.lstsq(products, with_target, rcond=1e-12)[0], 0)
+    freedom = max(cells - months.select("place").distinct().count() - len(terms), 0)
+    noise = (unexplained + _PRIOR_FREEDOM * USUAL_NOISE**2) / (freedom + _PRIOR_FREEDOM)
+    penalty = np.diag([noise / USUAL_COEFFICIENTS[name] ** 2 for name in terms])
+    return dict(zip(terms, np.linalg.solve(products + penalty, with_target).tolist()))

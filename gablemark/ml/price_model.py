@@ -8,7 +8,7 @@ fixed, small number of passes.
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -50,7 +50,7 @@ class PriceModel:
     interval: Sequence[float]
     # Per feature, its share in how much predictions vary.
     importance: dict[str, float]
-    parameters: dict[str, float]
+    parameters: dict
     training_rows: int
 
     def predict(self, homes: DataFrame) -> DataFrame:
@@ -70,14 +70,22 @@ class PriceModel:
             .select(*homes.columns, *amounts)
         )
 
+    def widened_for(self, held_out: DataFrame) -> "PriceModel":
+        """The model with an interval that also covers these priced homes, which may lack traits that it learned from."""
+        errors = self.predict(held_out).select(F.log(F.col("price") / F.col("predicted_price")).alias("error"))
+        lower, upper = _covering_factors(errors)
+        return replace(self, interval=[min(lower, self.interval[0]), max(upper, self.interval[1])])
+
     def top_features(self, count: int = 10) -> dict[str, float]:
         """The most important features, the most important first."""
         return dict(sorted(self.importance.items(), key=lambda item: (-item[1], item[0]))[:count])
 
 
-def fit_price_model(homes: DataFrame, features: Sequence[str] = ALL_FEATURES) -> PriceModel | None:
+def fit_price_model(
+    homes: DataFrame, features: Sequence[str] = ALL_FEATURES, terms_by_trait: Mapping[str, list[str]] = TRAIT_TERMS
+) -> PriceModel | None:
     """Train on homes with a positive price and size; None if there are none. The city is always a feature."""
-    traits = {trait: terms for trait, terms in TRAIT_TERMS.items() if trait in features}
+    traits = {trait: terms for trait, terms in terms_by_trait.items() if trait in features}
     columns = {term: f"{trait}_{index}" for trait, terms in traits.items() for index, term in enumerate(terms)}
     area = F.coalesce(numeric_area_code(), F.lit(_NO_AREA)) if POSTAL_AREA in features else F.lit(_NO_AREA)
     examples = (
@@ -98,7 +106,8 @@ def fit_price_model(homes: DataFrame, features: Sequence[str] = ALL_FEATURES) ->
         locations = materialize(_location_sums(explained, list(traits)))
         importance = _importance(locations, [*traits, CITY, *({POSTAL_AREA} & set(features))])
         interval = _interval(explained, locations)
-        return PriceModel(intercept, weights, _effects(locations), interval, importance, PARAMETERS, count)
+        parameters = PARAMETERS | {"input_features": list(importance)}
+        return PriceModel(intercept, weights, _effects(locations), interval, importance, parameters, count)
     finally:
         examples.unpersist()
 
@@ -166,6 +175,10 @@ def _interval(explained: DataFrame, locations: DataFrame) -> list[float]:
     """From the training errors, with each home left out of its own location, as a new home would be."""
     city, area = _shrunk_effects(without=F.col("unexplained"))
     errors = explained.join(locations, ["place", "area"]).select((F.col("unexplained") - city - area).alias("error"))
+    return _covering_factors(errors)
+
+
+def _covering_factors(errors: DataFrame) -> list[float]:
     tail = (1 - PARAMETERS["interval_coverage"]) / 2
-    low, high = errors.approxQuantile("error", [tail, 1 - tail], relativeError=0.001)
+    low, high = errors.approxQuantile("error", [tail, 1 - tail], relativeError=0.001) or (0, 0)
     return [max(math.exp(min(low, 0)), 1 / MAX_INTERVAL_FACTOR), min(math.exp(max(high, 0)), MAX_INTERVAL_FACTOR)]

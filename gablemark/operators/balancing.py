@@ -8,15 +8,12 @@ import numpy as np
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from gablemark.operators.joins import lookup
+from gablemark.sources.tables import small_table
 from gablemark.storage.scratch import materialize
 
 TOLERANCE = 1e-11
 MAX_STEPS = 500
 
-# Up to this many combinations of the minor traits, their factors are kept as a vector of parameters.
-MAX_COMBINATIONS = 2_000
-
 _SWEEPS_PER_STEP = 50
 _HISTORY = 8
 
@@ -25,32 +22,26 @@ class NotConverged(ArithmeticError):
     """The totals did not balance within the allowed number of steps."""
 
 
-def balanced_rates(
-    cells: DataFrame, major_trait: str, minor_traits: Sequence[str], max_combinations: int = MAX_COMBINATIONS
-) -> DataFrame:
+def balanced_rates(cells: DataFrame, major_trait: str, minor_traits: Sequence[str]) -> DataFrame:
     """Add `rate` to `cells`, which have one row per combination of traits and a positive `exposure` and `total`.
 
     For every value of every trait, exposure times rate then adds up to the total. The major trait may have any
     number of values: its factors follow from the others and are only ever computed in Spark. A step brings
-    back one sum per combination of the minor traits. If even those are too many, all stays in Spark.
+    back one sum per combination of the minor traits, which are the model's parameters.
     """
-    cells = materialize(cells.withColumn("_combination", F.to_json(F.struct(*minor_traits))))
-    combinations = cells.groupBy("_combination", *minor_traits).agg(F.sum("total").alias("total"))
-    found = combinations.orderBy("_combination").take(max_combinations + 1)
-    if len(found) <= max_combinations:
-        rated = _fit_minor_factors(cells, major_trait, minor_traits, found)
-    else:
-        rated = _rescale_in_turn(cells, [major_trait, *minor_traits])
-    return rated.drop("_combination")
+    cells = materialize(cells.withColumn("_name", F.to_json(F.struct(*minor_traits))))
+    combinations = cells.groupBy("_name", *minor_traits).agg(F.sum("total").alias("total")).orderBy("_name").collect()
+    numbers = small_table(cells.sparkSession, enumerate(row["_name"] for row in combinations), "_combination int, _name string")
+    numbered = materialize(cells.join(numbers, "_name").drop("_name"))
+    return _fit_minor_factors(numbered, major_trait, minor_traits, combinations).drop("_combination")
 
 
 def _fit_minor_factors(cells: DataFrame, major: str, minors: Sequence[str], combinations: list[Row]) -> DataFrame:
-    names = [row["_combination"] for row in combinations]
     totals = np.array([row["total"] for row in combinations])
     levels = [np.unique([repr(row[trait]) for row in combinations], return_inverse=True)[1] for trait in minors]
 
     def with_rates(log_factors: np.ndarray) -> DataFrame:
-        factors = F.from_json(F.lit(json.dumps(dict(zip(names, np.exp(log_factors))))), "map<string, double>")
+        factors = F.from_json(F.lit(json.dumps(np.exp(log_factors).tolist())), "array<double>")
         factor = factors[F.col("_combination")]
         # A value of the major trait has at most one cell per combination.
         group = Window.partitionBy(major)
@@ -60,7 +51,7 @@ def _fit_minor_factors(cells: DataFrame, major: str, minors: Sequence[str], comb
     def estimate(log_factors: np.ndarray) -> tuple[np.ndarray, float]:
         measures = F.expr("struct(sum(rate * exposure) AS estimate, sum(total * ln(rate)) AS fit)")
         sums = dict(with_rates(log_factors).groupBy("_combination").agg(measures).collect())
-        return np.array([sums[name].estimate for name in names]), sum(row.fit for row in sums.values())
+        return np.array([sums[number].estimate for number in sorted(sums)]), sum(row.fit for row in sums.values())
 
     return with_rates(_balance(estimate, totals, levels))
 
@@ -96,17 +87,3 @@ def _extrapolate(history: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     weights = np.linalg.lstsq(np.diff(corrections, axis=0).T, corrections[-1], rcond=1e-10)[0]
     jump = weights @ np.diff(iterates, axis=0)
     return iterates[-1] - jump / max(1.0, np.abs(jump).max())
-
-
-def _rescale_in_turn(cells: DataFrame, traits: Sequence[str]) -> DataFrame:
-    rated = cells.withColumn("rate", F.lit(1.0))
-    ratio = (F.sum("total") / F.sum(F.col("rate") * F.col("exposure"))).alias("_ratio")
-    rescaled = {"rate": F.col("rate") * F.col("_ratio"), "_gap": F.greatest("_gap", F.abs(F.col("_ratio") - 1))}
-    for _ in range(MAX_STEPS):
-        rated = rated.withColumn("_gap", F.lit(0.0))
-        for trait in traits:
-            compared = lookup(rated, rated.groupBy(trait).agg(ratio), [trait])
-            rated = materialize(compared.withColumns(rescaled).drop("_ratio"))
-        if rated.where(F.col("_gap") >= TOLERANCE).isEmpty():
-            return rated.drop("_gap")
-    raise NotConverged(f"No balance after {MAX_STEPS} steps")

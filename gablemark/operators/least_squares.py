@@ -1,6 +1,6 @@
 """Exact least squares for a handful of terms, in one aggregation."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement
 from typing import NamedTuple
 
@@ -22,19 +22,23 @@ def least_squares(rows: DataFrame, terms: Mapping[str, Column], target: Column,
     Spark sums the products of all terms, and only those sums are collected. Where terms are constant or repeat
     each other, many fits are best; this returns one of them instead of failing or approximating.
     """
-    names = [f"_x{index}" for index in range(len(terms) + 1)]
-    values = (value.cast("double").alias(name) for name, value in zip(names, [*terms.values(), target]))
-    weighted = rows.select(*values, (F.lit(1.0) if weight is None else weight).alias("_weight"))
-    products = (f"sum(_weight * {a} * {b})" for a, b in combinations_with_replacement(names, 2))
-    count, *sums = weighted.selectExpr("count(*)", *products).first()
+    count, moments = product_sums(rows, [*terms.values(), target], weight)
     if not count:
         return Fit({}, 0)
-
-    moments = np.zeros((len(names), len(names)))
-    moments[np.triu_indices(len(names))] = sums
-    moments += np.triu(moments, 1).T
     # Scaling the terms alike lets one threshold tell a redundant term from one that has small values.
     scale = np.sqrt(np.diag(moments)[:-1])
     scale[scale == 0] = 1
     solution = np.linalg.lstsq(moments[:-1, :-1] / np.outer(scale, scale), moments[:-1, -1] / scale, rcond=1e-12)[0]
     return Fit(dict(zip(terms, (solution / scale).tolist())), count)
+
+
+def product_sums(rows: DataFrame, columns: Sequence[Column], weight: Column | None = None) -> tuple[int, np.ndarray]:
+    """The number of rows, and the matrix of the weighted sums of the products of every two non-null columns."""
+    names = [f"_x{index}" for index in range(len(columns))]
+    values = (value.cast("double").alias(name) for name, value in zip(names, columns))
+    weighted = rows.select(*values, (F.lit(1.0) if weight is None else weight).alias("_weight"))
+    products = (f"coalesce(sum(_weight * {a} * {b}), 0)" for a, b in combinations_with_replacement(names, 2))
+    count, *sums = weighted.selectExpr("count(*)", *products).first()
+    moments = np.zeros((len(names), len(names)))
+    moments[np.triu_indices(len(names))] = sums
+    return count, moments + np.triu(moments, 1).T

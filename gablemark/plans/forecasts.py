@@ -1,5 +1,6 @@
 """Look ahead: where prices per square metre are going, and what buying a home is likely to return."""
 
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from gablemark.functions.dates import Period, first_of_month, moment, month_of
 from gablemark.functions.listing import (
     PLAUSIBLE_PRICE,
     has_plausible_size,
-    is_active,
+    is_for_sale,
     is_plausible,
     per_m2,
     report_city,
@@ -32,9 +33,6 @@ PLAUSIBLE_RENT_PER_M2 = (2, 100)
 # A city's mean rent is shrunk as if it had this many more rentals at the national mean.
 RENT_SHRINKAGE = 3
 
-# A home that seems more than this many times too cheap or too dear is more likely a wrong advert.
-MAX_MISPRICING = 2.0
-
 # The share of the gap between asking price and estimated value that is taken to be gone at resale.
 GAP_CLOSED = 0.5
 
@@ -66,19 +64,15 @@ def market_trend_forecast(
 
 
 def homes_for_sale(listings: DataFrame, messages: DataFrame, now: datetime) -> DataFrame:
-    """The unsold sale listings with a plausible size and `asking_price`: the last reported, else the listed."""
+    """The unsold sale listings, with their `asking_price`: the last plausible one reported, else the listed."""
     reported = (
         valid_messages(messages)
         .where((F.col("event_time") <= moment(now)) & F.col("new_price").between(*PLAUSIBLE_PRICE))
         .groupBy(F.col("property_id").alias("id"))
         .agg(F.max_by("new_price", F.struct("event_time", "event_id")).alias("reported_price"))
     )
-    return (
-        listings.where(is_active() & has_plausible_size() & ~F.col("listing_type").eqNullSafe("rent"))
-        .join(reported, "id", "left")
-        .withColumn("asking_price", F.coalesce("reported_price", "price"))
-        .where(F.col("asking_price").between(*PLAUSIBLE_PRICE))
-    )
+    homes = listings.where(is_for_sale()).join(reported, "id", "left")
+    return homes.withColumn("asking_price", F.coalesce("reported_price", "price"))
 
 
 def with_yearly_rent(homes: DataFrame, listings: DataFrame) -> DataFrame:
@@ -100,21 +94,33 @@ def investment_return_forecast(
     years: int = 5,
     purchase_costs: float = 0.10,
     yearly_upkeep: float = 0.012,
+    max_mispricing: float = 2.0,
 ) -> DataFrame:
     """Predict the return on buying each home that is for sale at its current price, letting it, and reselling it.
 
     The resale value moves part of the way from the asking price to the price model's estimate, and grows with
     the market trend. Rent less upkeep comes on top. Both costs are shares of the asking price, and returns are
     percentages of that price plus the purchase costs.
+
+    A home with an implausible size or price has a `reason` instead of figures. One that seems more than
+    `max_mispricing` times too cheap or too dear is more likely a wrong advert: its gap is taken to be that large, and
+    it is marked as `mispricing_capped`.
     """
     listings = read_table(spark, data_dir, "listings")
-    homes = with_yearly_rent(homes_for_sale(listings, read_table(spark, data_dir, "price_updates"), now), listings)
+    reason = (
+        F.when(~F.coalesce(has_plausible_size(), F.lit(False)), "implausible_size")
+        .when(~F.coalesce(F.col("asking_price").between(*PLAUSIBLE_PRICE), F.lit(False)), "implausible_price")
+    )
+    is_usable = F.col("reason").isNull()
+    homes = homes_for_sale(listings, read_table(spark, data_dir, "price_updates"), now).withColumn("reason", reason)
+    homes = with_yearly_rent(homes.withColumn("size_m2", F.when(is_usable, F.col("size_m2"))), listings)
     model = fit_price_model(listings.where(is_plausible()))
     growth = fit_market_trend(listings, before=now).yearly_growth
 
-    price = F.col("asking_price").cast("double")
+    price = F.when(is_usable, F.col("asking_price").cast("double"))
     valued = model.predict(homes) if model else homes.withColumn("predicted_price", price)
-    mispricing = clamp(F.col("predicted_price") / price, 1 / MAX_MISPRICING, MAX_MISPRICING)
+    gap = F.col("predicted_price") / price
+    mispricing = clamp(gap, 1 / max_mispricing, max_mispricing)
     resale_value = price * mispricing**GAP_CLOSED * (1 + growth) ** years
     net_rent = years * (F.col("yearly_rent") - yearly_upkeep * price)
     multiple = (resale_value + net_rent) / (price * (1 + purchase_costs))
@@ -128,5 +134,7 @@ def investment_return_forecast(
         F.lit(years).alias("holding_years"),
         resale_value.alias("forecast_resale_value"),
         (100 * (multiple - 1)).alias("total_return_pct"),
-        (100 * (F.greatest(multiple, F.lit(0.0)) ** (1 / years) - 1)).alias("yearly_return_pct"),
+        (100 * (clamp(multiple, 0.0, math.inf) ** (1 / years) - 1)).alias("yearly_return_pct"),
+        (mispricing != gap).alias("mispricing_capped"),
+        "reason",
     )

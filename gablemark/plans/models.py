@@ -11,15 +11,18 @@ from gablemark.clock import REPORT_TIME, run_id
 from gablemark.functions import listing
 from gablemark.functions.dates import moment
 from gablemark.functions.pricing_rule import price_band, rule_price
+from gablemark.functions.validation import missing_column
 from gablemark.ml.evaluation import error_measures, evaluate, train_test_split
-from gablemark.ml.home_traits import ALL_FEATURES, POSTAL_AREA, TRAIT_TERMS
+from gablemark.ml.home_traits import ALL_FEATURES, POSTAL_AREA, STORED_TERMS, TRAIT_TERMS
 from gablemark.ml.price_model import PriceModel, fit_price_model
 from gablemark.ml.registry import RULE_VERSION, ModelRegistry
 from gablemark.operators.least_squares import least_squares
-from gablemark.plans.valuation import complete_requests
+from gablemark.plans import features
+from gablemark.plans.valuation import REQUIRED_FIELDS
 from gablemark.sources.schemas import MONEY, ddl
 from gablemark.sources.tables import read_table, small_table
 from gablemark.storage.listing_table import scraped_since
+from gablemark.storage.scratch import materialize
 from gablemark.storage.table import Warehouse
 
 log = logging.getLogger(__name__)
@@ -37,10 +40,10 @@ def version_name(now: datetime, days: int | None = None) -> str:
     return run_id(now) + (f"-{days}d" if days else "")
 
 
-def saved_model(registry: ModelRegistry, training: DataFrame, version: str) -> PriceModel | None:
+def saved_model(registry: ModelRegistry, training: DataFrame, version: str, *inputs) -> PriceModel | None:
     """The version as loaded from storage. It is first trained and saved, unless an earlier try did that."""
     if not registry.has_version(version):
-        model = fit_price_model(training)
+        model = fit_price_model(training, *inputs)
         if model is None:
             log.warning("There are no listings to train version %s on", version)
             return None
@@ -166,27 +169,70 @@ def price_model_batch_scoring(
     return warehouse.table("ml/predictions").append(scored, run).read_run(run).select(*SCORED_COLUMNS)
 
 
-def valuation_by_model(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, now: datetime = REPORT_TIME
+def feature_store_training(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    now: datetime = REPORT_TIME,
+    days: int = TRAINING_DAYS,
+    feature_version: str = features.FEATURE_VERSION,
 ) -> DataFrame:
-    """Price the complete valuation requests that have a plausible size with the deployed model, and its interval.
+    """Add labelled features to the feature store, and train and register the price model from the store alone.
 
-    While the hand-made rule is still deployed, a model is first trained to challenge it.
+    It learns from each listing's latest row of the last `days`. Returns the prediction for each held-out listing.
     """
-    registry = ModelRegistry(Warehouse(spark, output_dir))
-    if registry.deployed_version() == RULE_VERSION:
-        challenge_deployed_model(read_table(spark, data_dir, "listings"), registry, version_name(now), now)
-    version = registry.deployed_version()
+    warehouse = Warehouse(spark, output_dir)
+    store, run = warehouse.table(features.LABELLED_STORE), f"{feature_version}-{run_id(now)}"
+    if not store.has_run(run):
+        tables = (read_table(spark, data_dir, name) for name in ("listings", "postal_areas", "stat_responses"))
+        store.append(features.labelled_features(*tables, now, feature_version), run)
+
+    recent = features.recent_features(warehouse, now, days, features.LABELLED_STORE).where(F.col("created_at") <= moment(now))
+    latest = F.max_by(F.struct("*"), F.struct("created_at", "feature_version")).alias("latest")
+    homes = materialize(recent.groupBy(F.col("property_id").alias("id")).agg(latest).select("id", "latest.*"))
+    training, held_out = train_test_split(homes)
+    registry, version = ModelRegistry(warehouse), f"{version_name(now, days)}-features-{feature_version}"
+    model = saved_model(registry, training, version, [*STORED_TERMS, POSTAL_AREA], STORED_TERMS)
+    shown = ["property_id", *features.LOCATION_FEATURES, "local_inventory_level", "price"]
+    if model is None:
+        return held_out.select(*shown, F.lit(None).cast("double").alias("predicted_price")).limit(0)
+    result = evaluate_model(model, held_out) | {"model_version": version, "model_role": "candidate"}
+    registry.log_metrics([result], now, f"train-{version}")
+    return model.predict(held_out).select(*shown, "predicted_price")
+
+
+def valuation_by_model(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    now: datetime = REPORT_TIME,
+    version: str | None = None,
+) -> DataFrame:
+    """Price each valuation request with a saved `version` of the model, by default the deployed one.
 
-    requests = read_table(spark, data_dir, "valuation_requests").where(listing.has_plausible_size())
-    traits = [name if name in requests.columns else F.lit(None).alias(name) for name in TRAIT_TERMS]
-    homes = complete_requests(requests, "city", "postal_code", *traits)
+    While the hand-made rule is still deployed, a model is first trained to challenge it. Requests state fewer traits
+    than listings, so the interval is widened to cover held-out listings without those. A request that is incomplete or
+    has an implausible size gets a `reason` instead of a price.
+    """
+    registry, listings = ModelRegistry(Warehouse(spark, output_dir)), read_table(spark, data_dir, "listings")
+    if not version and registry.deployed_version() == RULE_VERSION:
+        challenge_deployed_model(listings, registry, version_name(now), now)
+    version = version or registry.deployed_version()
+
+    requests = read_table(spark, data_dir, "valuation_requests")
+    unstated = {name: F.lit(None) for name in TRAIT_TERMS if name not in requests.columns}
+    reason = F.coalesce(missing_column(REQUIRED_FIELDS), F.when(~listing.has_plausible_size(), "implausible_size"))
+    homes = requests.withColumns({**unstated, "reason": reason, "size_m2": F.when(reason.isNull(), F.col("size_m2"))})
+    homes = homes.select("request_id", "city", "postal_code", *TRAIT_TERMS, "reason").distinct()
     if version == RULE_VERSION:
         priced = homes.withColumns(dict(zip(AMOUNTS, (rule_price(), *price_band(rule_price())))))
     else:
-        priced = registry.load(version).predict(homes)
+        _, held_out = train_test_split(listings.withColumns(unstated))
+        priced = registry.load(version).widened_for(held_out).predict(homes)
     amounts = (F.col(amount).cast(MONEY) for amount in AMOUNTS)
-    return priced.select("request_id", *amounts, F.lit(version).alias("model_version"))
+    return priced.select("request_id", *amounts, F.lit(version).alias("model_version"), "reason")
 
 
 def price_model_linear_fit(spark: SparkSession, data_dir: str, *, now: datetime = REPORT_TIME) -> DataFrame:

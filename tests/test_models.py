@@ -13,7 +13,7 @@ from gablemark.ml.registry import RULE_VERSION, ModelRegistry
 from gablemark.plans import forecasts, models
 from gablemark.sources.tables import read_table
 from gablemark.storage.table import Warehouse
-from tests.support import assert_same_rows, by_key, read_rows, stop_before_writing, stored, values
+from tests.support import assert_same_rows, by_key, read_rows, sql_result, stop_before_writing, stored, values
 
 
 @pytest.fixture(scope="module")
@@ -107,12 +107,43 @@ def test_a_candidate_is_deployed_only_if_better_and_only_at_the_end(spark, table
 
 def test_requests_are_priced_by_the_rule_until_a_model_beats_it(spark, tables, output):
     tables.add("valuation_requests", {"request_id": 1}, {"request_id": 1}, {"size_m2": 0}, {"city": None})
-    assert values(models.valuation_by_model(spark, tables.dir)) == [(1, 350_000, 315_000, 385_000, RULE_VERSION)]
+    by_rule = [
+        (1, 350_000, 315_000, 385_000, RULE_VERSION, None),
+        (3, None, None, None, RULE_VERSION, "implausible_size"),
+        (4, None, None, None, RULE_VERSION, "missing_city"),
+    ]
+    assert values(models.valuation_by_model(spark, tables.dir)) == by_rule
 
     tables.add("listings", *homes_priced_at(5000, "a"), *homes_priced_at(5000, "0", count=2))
-    (estimate,) = models.valuation_by_model(spark, tables.dir, output_dir=output).collect()
-    assert estimate.predicted_price == pytest.approx(500_000, abs=5_000)
-    assert estimate.model_version == ModelRegistry(Warehouse(spark, output)).deployed_version()
+    estimates = by_key(models.valuation_by_model(spark, tables.dir, output_dir=output), "request_id")
+    assert [estimates[n].predicted_price for n in (1, 3, 4)] == [pytest.approx(500_000, abs=5_000), None, None]
+    assert estimates[1].model_version == ModelRegistry(Warehouse(spark, output)).deployed_version()
+    assert values(models.valuation_by_model(spark, tables.dir, output_dir=output, version=RULE_VERSION)) == by_rule
+
+
+def test_the_interval_of_a_request_allows_for_the_traits_that_it_cannot_state(spark, tables):
+    homes = [{"id": f"{n % 16:x}-{n}", "has_elevator": n % 3 == 0, "price": 400_000 + 200_000 * (n % 3 == 0)} for n in range(96)]
+    (row,) = models.valuation_by_model(spark, tables.add("listings", *homes).add("valuation_requests", {}).dir).collect()
+    assert row.confidence_lower <= 400_000 and 600_000 <= row.confidence_upper
+
+
+def test_training_from_the_feature_store(spark, market, tables, output):
+    predictions = models.feature_store_training(spark, market, output_dir=output)
+    estimates, (training, held_out) = by_key(predictions, "property_id"), split(usable_homes(market))
+    assert estimates.keys() == {home["id"] for home in held_out}
+    assert_beats_a_flat_rate(estimates, training, held_out)
+    location, local = ({row[0]: row for row in sql_result(f"{name}_features", market)[1]} for name in ("location", "local_market"))
+    assert_same_rows([row[:4] for row in estimates.values()], [(i, *location[i][2:], local[i][-1]) for i in estimates])
+    (logged,) = ModelRegistry(Warehouse(spark, output)).metrics.read().collect()
+    inputs = set(json.loads(logged.parameters)["input_features"])
+    assert {"distance_to_center_km", "neighborhood_avg_income", "local_inventory_level"} < inputs
+    assert not {"price", "price_per_m2", "is_luxury", "local_price_trend_30d"} & inputs
+
+    def from_the_store_alone(now: datetime):
+        return models.feature_store_training(spark, tables.dir, output_dir=output, now=now)
+
+    assert_same_rows(from_the_store_alone(datetime(2024, 10, 31)), predictions)
+    assert from_the_store_alone(datetime(2024, 11, 1)).isEmpty()
 
 
 def test_the_linear_fit_is_the_least_squares_solution(spark, market):
@@ -156,6 +187,27 @@ def test_the_forecast_continues_a_steady_trend_and_ignores_the_future(spark, tab
     assert [row[3:] for row in forecast] == [(1, 50_000), (0, None), (0, None)]
 
 
+def test_a_listing_with_an_absurd_date_counts_but_does_not_tilt_the_forecast(spark, tables):
+    months = [{"listed_date": f"{2021 + m // 12}-{m % 12 + 1:02}-15", "price": round(300_000 * 1.01**m)} for m in range(42)]
+    ancient = {"listed_date": "1601-01-01"}
+    tables.add("listings", *months * 10, ancient, ancient | {"city": "Oud"})
+    july = by_key(forecasts.market_trend_forecast(spark, tables.dir, months=1), "city")
+    assert july["delft"].forecast_price_per_m2 == pytest.approx(3000 * 1.01**42, rel=0.005)
+    assert 0 < july["oud"].forecast_price_per_m2 < math.inf
+
+
+def test_every_home_for_sale_has_a_return_or_a_reason(spark, tables):
+    sold = [home | {"sold_date": "2024-05-01"} for home in homes_priced_at(4000, "a")]
+    odd = [{"id": "cheap", "price": 50_000}, {"id": "tiny", "size_m2": 0}, {"id": "unpriced", "price": None}]
+    homes = forecasts.investment_return_forecast(spark, tables.add("listings", *sold, *odd, {"id": "fair"}).dir)
+    assert values(homes.selectExpr("id", "mispricing_capped", "reason", "yearly_return_pct IS NULL")) == [
+        ("cheap", True, None, False),
+        ("fair", False, None, False),
+        ("tiny", None, "implausible_size", True),
+        ("unpriced", None, "implausible_price", True),
+    ]
+
+
 def test_a_price_cut_raises_the_expected_return(spark, tables):
     sold = [home | {"sold_date": "2024-05-01"} for home in homes_priced_at(4000, "a")]
     tables.add("listings", *sold, {"id": "fair"}, {"id": "cut"}, {"listing_type": "rent", "price": 2000})

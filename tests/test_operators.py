@@ -120,18 +120,23 @@ def test_fragments_match_as_if_every_pair_were_tested(spark):
     assert values(found) == sorted((text, f) for text in texts for f in fragments if patterns[f].search(text))
 
 
-@pytest.mark.parametrize("max_combinations", [100, 1], ids=["few minor values", "too many minor values"])
-def test_balanced_rates_add_up_and_are_a_product(spark, max_combinations):
+def test_balanced_rates_add_up_and_are_a_product(spark):
     chance = random.Random(0)
     cells = [(city, kind, 20 + chance.random(), 50 + 9 * chance.random()) for city in "abc" for kind in ("x", None)]
     rows = small_table(spark, cells, "city string, kind string, exposure double, total double")
-    rates = dict(((c.city, c.kind), c.rate) for c in balanced_rates(rows, "city", ["kind"], max_combinations).collect())
+    rates = dict(((c.city, c.kind), c.rate) for c in balanced_rates(rows, "city", ["kind"]).collect())
     for value in ("a", "b", "c", "x", None):
         gaps = (rates[city, kind] * exposure - total for city, kind, exposure, total in cells if value in (city, kind))
         assert sum(gaps) == pytest.approx(0, abs=1e-6)
     assert rates["a", "x"] * rates["b", None] == pytest.approx(rates["b", "x"] * rates["a", None])
 
 
+def test_balancing_recovers_thousands_of_minor_factors(spark):
+    cells = [(city, kind, 2.0, 2.0 * city * (1 + kind % 7)) for city in (1, 2, 3) for kind in range(3000) if kind % 4 != city]
+    rated = balanced_rates(small_table(spark, cells, "city int, kind int, exposure double, total double"), "city", ["kind"])
+    assert [rate for *_, rate in values(rated)] == pytest.approx([total / 2 for *_, total in cells])
+
+
 def test_balancing_copes_with_few_cells_of_very_different_rates(spark):
     cells = [("a", "x", 20.0, 5e6), ("a", "y", 1000.0, 5e4), ("b", "y", 20.0, 5e6), ("b", "z", 1000.0, 5e4)]
     rows = small_table(spark, cells, "city string, kind string, exposure double, total double")
