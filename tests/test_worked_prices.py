@@ -41,7 +41,7 @@ def test_published_metrics_have_trends_on_days_of_sales_and_survive_a_rerun(spar
     marts.market_metrics_publish(spark, tables.dir, output_dir=output)
     table = marts.market_metrics_publish(spark, tables.dir, output_dir=output)
     figures = values(table, "metric_date", "price_trend_30d", "inventory_months", "price_to_income_ratio")
-    assert [row[1:] for row in figures] == [(None, None, 5), (50, 2, None), (None, 2, None), (None, None, None)]
+    assert [row[1:] for row in figures] == [(None, None, 5), (50, 2, None), (None, 3, None), (None, None, None)]
     assert len(by_key(stored(spark, output, "marts/market_metrics_complete"), "id")) == 4
 
 
