@@ -162,13 +162,13 @@ class _Page:
             return "".join(self.parts[element : self._end(element) + 1])
         if what in (TEXT, STRIPPED_PIECES):
             texts = self.parts[element + 1 : self._end(element) + 1 : 2]
-            pieces = [_decoded(text) if "&" in text else text for text in texts]
+            pieces = [decode_entities(text) if "&" in text else text for text in texts]
             return "".join(pieces if what == TEXT else map(str.strip, pieces))
         *_, attributes = self.known_tags[self.parts[element]]
         return attributes.get(what)
 
 
-def _decoded(text: str) -> str:
+def decode_entities(text: str) -> str:
     """The text with its entities decoded; as it is, if one has more digits than Python will read."""
     try:
         return unescape(text)
@@ -182,7 +182,7 @@ def _decoded_attribute(value: str) -> str:
     def protect(reference: re.Match) -> str:
         return reference[0] if reference[1] in html5 and not reference[2] else "&amp;" + reference[0][1:]
 
-    return _decoded(_NAMED_REFERENCE.sub(protect, value)) if "&" in value else value
+    return decode_entities(_NAMED_REFERENCE.sub(protect, value)) if "&" in value else value
 
 
 def _describe(tag: str, wanted: set[Selector]) -> tuple[int, str, list[Selector], dict[str, str]]:
