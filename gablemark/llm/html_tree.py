@@ -6,7 +6,8 @@ shown. It reads the `hidden` attribute and inline styles, but no style sheets. T
 
 import re
 from collections import Counter
-from html import unescape
+
+from gablemark.operators.markup import decode_entities
 
 # Deeper elements become siblings, as in browsers. No text is lost.
 MAX_DEPTH = 128
@@ -85,17 +86,17 @@ class Page:
     def __init__(self, html: str):
         self.title, self.root = None, Element("", {}, None)
         self._open, self._open_counts = [self.root], Counter()
-        html, position = html.replace("\r\n", "\n").replace("\0", "").removeprefix("﻿"), 0
+        html, position = html.replace("\r\n", "\n").replace("\0", "").removeprefix("\ufeff"), 0
         while found := _MARKUP.search(html, position):
             if found.start() > position:
-                self._add_text(unescape(html[position : found.start()]))
+                self._add_text(decode_entities(html[position : found.start()]))
             position = found.end()
             slash, tag, attributes = found.groups()
             if slash:
                 self._end(tag.lower())
             elif tag and self._start(tag := tag.lower(), attributes) and tag in _RAW_TEXT:
                 position = self._read_raw_text(tag, html, position)
-        self._add_text(unescape(html[position:]))
+        self._add_text(decode_entities(html[position:]))
 
     def _start(self, tag: str, attribute_text: str = "") -> bool:
         """Add an element, and tell whether it stays open."""
@@ -145,8 +146,8 @@ class Page:
         closing = _RAW_TEXT_END[tag].search(html, position)
         text = html[position : closing.start() if closing else None]
         if tag == "title" and self.title is None and not self._is_foreign(tag):
-            self.title = " ".join(unescape(text).split())
-        self._add_text(unescape(text) if tag == "textarea" else text)
+            self.title = " ".join(decode_entities(text).split())
+        self._add_text(decode_entities(text) if tag == "textarea" else text)
         self._end(tag)
         return closing.end() if closing else len(html)
 

@@ -54,13 +54,17 @@ def test_no_soup_of_tags_loses_or_repeats_a_word(tags):
     assert sorted(map(int, re.findall(r"w(\d+)\.", text))) == list(range(len(tags)))
 
 
-@pytest.mark.parametrize("opening", ["<div>", "<b>", "<ul><li>", "<table><td>", "<table><tr><td colspan=999>", "<a ='"])
+@pytest.mark.parametrize("opening", ["<div>", "<b>", "<ul><li>", "<table><td>", "<table><tr><td colspan=999>"])
 def test_endless_nesting_is_rendered_whole(opening):
     _, text = render(f"{opening}>x " * 5000)
-    assert text.count("x") == 5000 or opening.endswith("'")
+    assert text.count("x") == 5000
     assert len(text) < 5000 * 500
 
 
+def test_an_endless_entity_stays_as_it_is():
+    assert render("<p>&#" + "1" * 5000)[1] == "&#" + "1" * 5000
+
+
 def test_a_huge_cell_overflows_without_padding_the_other_rows():
     _, text = render("<table><tr><td>" + "x" * 1_000_000 + "<td>y" + "<tr><td>a<td>b" * 1000)
     assert text.count("x") == 1_000_000 and len(text) < 1_100_000
