@@ -1,7 +1,6 @@
 """Turn texts into token ids, with a vocabulary file of the `tokenizers` library."""
 
 from collections.abc import Iterator, Sequence
-from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,10 +16,9 @@ from gablemark.llm.batches import chunks
 # Token ids are stored as binary, in little-endian unsigned integers of this many bytes.
 ID_BYTES = 4
 
-_CHUNK_BYTES = 1 << 20
-_MAX_REMEMBERED_BYTES = 1 << 26
-_BYTES_PER_ENTRY = 120
-_WORDS_PER_CALL = 1000
+_CHUNK_BYTES = 6 << 20
+_MAX_REMEMBERED_BYTES = 1 << 25
+_WORDS_PER_CALL = 250
 
 
 def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int, by_word: bool = False) -> DataFrame:
@@ -29,15 +27,18 @@ def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int, by_word: bo
     There is one row per input row, also for repeated rows and null ids. A null or empty text has only `end_id`. Other
     columns are ignored, and no rows give no rows. `tokenizer_file` is read here and sent to the executors.
 
-    Set `by_word` if the tokenizer drops ASCII white space and never looks across it. Each task then encodes a word
-    once instead of at every occurrence, which gives the same ids several times faster.
+    Set `by_word` if the tokenizer drops ASCII white space and never looks across it. Each worker then encodes a
+    word once instead of at every occurrence, which gives the same ids several times faster.
     """
     texts = documents.select("doc_id", F.col("text").cast("string"))
-    definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    # A worker keeps a broadcast value between its tasks, and so the encoder that it adds, with all that it remembers.
+    shared = documents.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
     end = pack_ids([end_id])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = (WordEncoder if by_word else TextEncoder)(definition.value)
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = (WordEncoder if by_word else TextEncoder)(shared.value["definition"])
+        encoder = shared.value["encoder"]
         for batch in batches:
             done = 0
             for chunk in chunks(batch["text"], _CHUNK_BYTES):
@@ -70,29 +71,24 @@ class WordEncoder(TextEncoder):
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        self._known, self._known_bytes = {}, 0
+        self._words = self._ids = pa.array([], pa.binary())
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         words_by_text = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
-        words = words_by_text.flatten().view(pa.binary()).dictionary_encode()
-        ids = pa.array(self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
-        return pc.binary_join(pa.ListArray.from_arrays(words_by_text.offsets, ids.take(words.indices)), b"").to_pylist()
-
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        calls = (missing[start : start + _WORDS_PER_CALL] for start in range(0, len(missing), _WORDS_PER_CALL))
-        encoded = chain.from_iterable(self._encode_each([words[at] for at in call]) for call in calls)
-        for at, ids in zip(missing, encoded):
-            found[at] = ids
-            if self._known_bytes < _MAX_REMEMBERED_BYTES:
-                self._known[words[at]] = ids
-                self._known_bytes += len(words[at]) + len(ids) + _BYTES_PER_ENTRY
-        return found
-
-    def _encode_each(self, words: list[bytes]) -> list[bytes]:
-        decoded = [word.decode(errors="replace") for word in words]
+        # Words are numbered by first appearance, so the remembered ones keep their numbers and the new ones follow.
+        known = len(self._words)
+        numbered = pa.concat_arrays([self._words, words_by_text.flatten().view(pa.binary())]).dictionary_encode()
+        words = numbered.dictionary
+        calls = (words[start : start + _WORDS_PER_CALL] for start in range(known, len(words), _WORDS_PER_CALL))
+        ids = pa.concat_arrays([self._ids, *map(self._encode_each, calls)])
+        if words.nbytes + ids.nbytes <= _MAX_REMEMBERED_BYTES:
+            self._words, self._ids = words, ids
+        ids_by_text = pa.ListArray.from_arrays(words_by_text.offsets, ids.take(numbered.indices[known:]))
+        return pc.binary_join(ids_by_text, b"").to_pylist()
+
+    def _encode_each(self, words: pa.Array) -> pa.Array:
+        decoded = b" ".join(words.to_numpy(zero_copy_only=False)).decode(errors="replace").split(" ")
         found = self.tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(found.word_ids, np.arange(len(words) + 1)) * ID_BYTES
-        ids = pack_ids(found.ids)
-        return [ids[start:end] for start, end in pairwise(bounds.tolist())]
+        bounds = np.searchsorted(found.word_ids, np.arange(len(words) + 1)).astype(np.int32) * ID_BYTES
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(pack_ids(found.ids))]
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
