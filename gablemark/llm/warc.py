@@ -27,6 +27,7 @@ from gablemark.llm import warc_records
 from gablemark.llm.batches import runs_by_size
 from gablemark.llm.warc_records import RESPONSE, REVISIT, Capture
 from gablemark.operators.joins import salted_join
+from gablemark.session import shuffle_partitions
 from gablemark.storage.paths import SharedPath
 from gablemark.storage.scratch import materialize
 
@@ -109,9 +110,10 @@ def read_records(selected: DataFrame, folder: str, max_gap: int = MAX_GAP_BYTES)
     revisits = salted_join(revisits, responses, ["refers_to", "payload_digest"], "page_id", "left")
     located = revisits.unionByName(wanted.where(F.col("refers_to").isNull()).withColumn("payload_place", F.col("place")))
     read = partial(_read_files, (SharedPath(spark, str(folder)) / "records").qualified_uri(), max_gap)
+    # The number of tasks is given, or Spark would go by the size of the index rows and leave all reading to a few.
     return (
         located.select("place", "payload_place", "payload_bytes")
-        .repartition("place.file", F.floor(F.col("place.offset") / _REGION_BYTES))
+        .repartition(shuffle_partitions(spark), "place.file", F.floor(F.col("place.offset") / _REGION_BYTES))
         .sortWithinPartitions("place.file", "place.offset")
         .mapInArrow(read, from_arrow_schema(_RECORDS))
     )
