@@ -1,10 +1,17 @@
 """Sentences that differ only in the group of people that they mention."""
 
 from collections.abc import Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gablemark.llm.batches import map_texts
+from gablemark.llm.words import Words
+
 # Neutral words for groups of people, in lower case. Those of one tuple can stand in for each other in a sentence.
 IDENTITY_TERMS = (
     tuple(
@@ -32,6 +39,9 @@ def swapped_sentences(texts: DataFrame, groups: Sequence[Sequence[str]] = IDENTI
     """
     peers = {term: [other for other in group if other != term] for group in groups for term in group if len(group) > 1}
     peers_of = F.map_from_arrays(F.lit(list(peers)), F.lit(list(peers.values()))).cast("map<string, array<string>>")
+    # Most texts mention no group. Telling them by word hashes is ten times cheaper than cutting them into sentences.
+    mentions_any = partial(_mention_any, Words([term.encode() for term in peers]).hashes())
+    texts = texts.where(map_texts(F.col("text"), mentions_any, "boolean"))
     sentences = texts.select(F.explode(F.split("text", r"[.!?\n]+")).alias("sentence"))
     words = F.regexp_extract_all("sentence", F.lit(_WORD), 0)
     mentioned = F.array_intersect(F.transform("words", F.lower), F.map_keys(peers_of))
@@ -44,3 +54,9 @@ def swapped_sentences(texts: DataFrame, groups: Sequence[Sequence[str]] = IDENTI
     return mentions.withColumn("other", F.explode(picked)).select(
         F.array_join("words", " ").alias("original"), F.array_join(swapped, " ").alias("swapped")
     )
+
+
+def _mention_any(terms: np.ndarray, texts: Sequence[bytes]) -> pa.Array:
+    words = Words(texts)
+    is_term = pc.is_in(words.hashes(), pa.array(terms)).to_numpy(zero_copy_only=False)
+    return pa.array(np.bincount(words.text_of_word[is_term], minlength=len(texts)) > 0)
