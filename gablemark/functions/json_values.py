@@ -9,6 +9,8 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gablemark.functions.binding import let
+
 # Options for writing and reading JSON. Spark's default would cut timestamps to milliseconds.
 EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -40,8 +42,7 @@ def with_json(rows: DataFrame, name: str, text: Column, shape: str, path: str =
         is_whole = F.try_variant_get(parsed, "$[1]", "string") == _END_MARK
         return F.when(is_whole, F.try_variant_get(parsed, f"$[0]{path}", shape))
 
-    # Passing the document through a function parses it once for both uses.
-    return rows.withColumn(name, F.transform(F.array(document), part)[0])
+    return rows.withColumn(name, let(document, part))
 
 
 def nan_as_null(text: Column) -> Column:

@@ -4,6 +4,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -11,11 +12,18 @@ from gablemark import plans, streaming
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function in `plans` and `streaming` whose positional parameters are (spark, data_dir)."""
+    """The jobs of all modules in `plans` and `streaming`."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
-                if not name.startswith("_") and inspect.getfullargspec(function).args == ["spark", "data_dir"]:
-                    jobs[name] = function
+            jobs |= jobs_in(import_module(found.name))
     return dict(sorted(jobs.items()))
+
+
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The module's public functions whose positional parameters are (spark, data_dir)."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and inspect.getfullargspec(function).args == ["spark", "data_dir"]
+    }

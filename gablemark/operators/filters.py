@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from gablemark.functions.dates import moment
 
+_MAX_LISTED_VALUES = 500
+
 
 def in_location(listings: DataFrame, city: str | None, postal_code: str | None = None) -> DataFrame:
     """The listings in a city, in any case, or else in a postal code, or else all."""
@@ -23,10 +25,16 @@ def as_of(listings: DataFrame, now: datetime | None) -> DataFrame:
     return known.withColumn("sold_date", F.when(F.col("sold_date") < moment(now), F.col("sold_date")))
 
 
-def within_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows whose `column` lies within the batch's range. Unlike a join, this lets the scan skip files."""
-    least, greatest = batch.agg(F.min(column), F.max(column)).first()
-    return stored.where(F.col(column).between(F.lit(least), F.lit(greatest)))
+def narrowed_to(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """Filter `stored` ahead of a join with `batch` on the non-null `column`, without losing a match.
+
+    The filter lists the batch's values if they are few, and gives their range if not. Unlike a join, it reaches the
+    scan, which then skips the row groups and pages of sorted files that cannot match.
+    """
+    listed = [value for (value,) in batch.select(column).take(_MAX_LISTED_VALUES + 1)]
+    if len(listed) <= _MAX_LISTED_VALUES:
+        return stored.where(F.col(column).isin(list(set(listed))))
+    return stored.where(F.col(column).between(*batch.agg(F.min(column), F.max(column)).first()))
 
 
 def where_parsed(rows: DataFrame, condition: Column) -> DataFrame:

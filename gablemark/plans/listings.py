@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gablemark.clock import LOAD_TIME, REPORT_TIME
 from gablemark.functions.dates import first_of_month, moment
 from gablemark.functions.validation import REQUIRED_COLUMNS, REQUIRED_TEXTS, unstorable_record
-from gablemark.operators.filters import within_range_of
+from gablemark.operators.filters import narrowed_to
 from gablemark.operators.upsert import INSERTED_COLUMNS, UPDATED_COLUMNS, load_counts, new_listings, record_load
 from gablemark.sources.schemas import ADVERT_KEY
 from gablemark.sources.tables import read_table
@@ -45,10 +45,10 @@ def load_records(listings: ListingTable, records: DataFrame, now: datetime) -> N
     applied, accepted = listings.load_log("state/applied_records"), accept_records(records, listings.warehouse)
     ids = accepted.select("record_id").distinct()
     if applied.last_run():
-        ids = materialize(ids.join(within_range_of(applied.read(), records, "record_id"), "record_id", "left_anti"))
+        ids = materialize(ids.join(narrowed_to(applied.read(), records, "record_id"), "record_id", "left_anti"))
         if ids.isEmpty():
             return
-        accepted = within_range_of(accepted, ids, "record_id").join(ids, "record_id", "left_semi")
+        accepted = narrowed_to(accepted, ids, "record_id").join(ids, "record_id", "left_semi")
     load = f"{record_load(now)}-{uuid4().hex}"
     applied.append(ids, load)
     listings.upsert(accepted, F.col("record_id"), now, load, all_new=True)

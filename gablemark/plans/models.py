@@ -16,6 +16,7 @@ from gablemark.ml.evaluation import error_measures, evaluate, train_test_split
 from gablemark.ml.home_traits import ALL_FEATURES, POSTAL_AREA, STORED_TERMS, TRAIT_TERMS
 from gablemark.ml.price_model import PriceModel, fit_price_model
 from gablemark.ml.registry import RULE_VERSION, ModelRegistry
+from gablemark.operators.joins import salted_join
 from gablemark.operators.least_squares import least_squares
 from gablemark.plans import features
 from gablemark.plans.valuation import REQUIRED_FIELDS
@@ -268,7 +269,7 @@ def version_scores(predictions: DataFrame, listings: DataFrame) -> DataFrame:
     price, lower, upper = F.col("price"), F.col("confidence_lower"), F.col("confidence_upper")
     is_covered = F.when(lower.isNotNull() & upper.isNotNull(), price.between(lower, upper))
     return (
-        predictions.join(prices, "property_id", "left")
+        salted_join(predictions, prices, ["property_id"], "id", "left")
         .groupBy("model_name", "model_version")
         .agg(
             F.min("prediction_date").alias("started_at"),

@@ -13,7 +13,7 @@ from gablemark.clock import REPORT_TIME, RUN_INTERVAL, run_id
 from gablemark.functions.dates import moment, run_of
 from gablemark.functions.listing import outlier_rules
 from gablemark.functions.validation import REQUIRED_COLUMNS, price_does_not_fit
-from gablemark.operators.joins import lookup
+from gablemark.operators.joins import lookup, salted_join
 from gablemark.sources.schemas import ADVERT_KEY
 from gablemark.sources.tables import read_table, small_table, table_path
 from gablemark.storage.listing_table import scraped_since
@@ -262,17 +262,14 @@ def late_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each stored prediction whether it points to an existing listing, and add that listing's facts.
 
-    If one property, or null, has a large share of the predictions, adaptive execution splits it in the join.
+    One property, or null, may have a large share of the predictions, so the join is salted.
     """
     facts = ["city", "postal_code", "price"]
-    listings = read_table(spark, data_dir, "listings").select(F.col("id").alias("listing_id"), *facts)
+    listings = read_table(spark, data_dir, "listings").selectExpr("id AS property_id", "id AS listing_id", *facts)
     link_state = (
         F.when(F.col("property_id").isNull(), "unlinked")
         .when(F.col("listing_id").isNull(), "orphan")
         .otherwise("linked")
     )
-    return (
-        read_table(spark, data_dir, "predictions")
-        .join(listings, F.col("property_id") == F.col("listing_id"), "left")
-        .select("id", "property_id", "model_name", "model_version", link_state.alias("link_state"), *facts)
-    )
+    linked = salted_join(read_table(spark, data_dir, "predictions"), listings, ["property_id"], "id", "left")
+    return linked.select("id", "property_id", "model_name", "model_version", link_state.alias("link_state"), *facts)

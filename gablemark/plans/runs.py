@@ -1,7 +1,6 @@
 """Whole runs, which chain the other jobs over one output folder."""
 
 import logging
-from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gablemark.clock import LOAD_TIME, run_id
 from gablemark.functions.dates import moment
 from gablemark.functions.validation import implausible_record
-from gablemark.operators.filters import where_parsed, within_range_of
+from gablemark.operators.filters import narrowed_to, where_parsed
 from gablemark.operators.joins import lookup
 from gablemark.operators.markup import MARKUP, Field
 from gablemark.operators.upsert import load_counts
@@ -146,7 +146,7 @@ class PageLoads:
         of_these_crawls = pages.join(news, "crawl_id", "left_semi").select("page_id")
         wanted = materialize(of_these_crawls.join(final, "page_id", "left_anti"))
         settled = earlier.drop("verdict").distinct().join(wanted, "page_id", "left_anti")
-        return within_range_of(pages, wanted, "page_id").join(wanted, "page_id", "left_semi"), settled
+        return narrowed_to(pages, wanted, "page_id").join(wanted, "page_id", "left_semi"), settled
 
 
 def search_pages_load(

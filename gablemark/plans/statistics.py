@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from gablemark.clock import LOAD_TIME, REPORT_TIME, RUN_INTERVAL
 from gablemark.functions.advert_text import non_empty
+from gablemark.functions.binding import let
 from gablemark.functions.dates import Period, moment, run_of
 from gablemark.functions.json_values import as_written, json_type, last_of_each_name
-from gablemark.operators.filters import within_range_of
+from gablemark.operators.filters import narrowed_to
 from gablemark.session import side_by_side
 from gablemark.sources import statistics
 from gablemark.sources.statistics import FALLBACK_PERIODS, FALLBACK_REGIONS, data_answers
@@ -100,7 +101,7 @@ def statistics_wide_union(spark: SparkSession, data_dir: str, *, output_dir: str
     """
 
     def cells(record: Column) -> Column:
-        members = F.transform(F.array(F.from_json(record, "map<string, string>")), last_of_each_name)[0]
+        members = let(F.from_json(record, "map<string, string>"), last_of_each_name)
         texts = F.transform_values(members, lambda _, value: F.when(~F.trim(value).isin("", "nan"), as_written(value)))
         return F.transform_keys(texts, lambda name, _: F.concat(F.lit(WIDE_PREFIX), name))
 
@@ -250,7 +251,7 @@ def _parse_once(responses: DataFrame, table: Table, parse: Callable[[DataFrame],
         unseen = materialize(answers.select("response_id").join(table.read(), "response_id", "left_anti"))
         if unseen.isEmpty():
             return table
-        answers = within_range_of(answers, unseen, "response_id").join(unseen, "response_id", "left_semi")
+        answers = narrowed_to(answers, unseen, "response_id").join(unseen, "response_id", "left_semi")
     bookkeeping = {"load_no": F.lit(table.version() + 1), "shelf": _shelf(F.col("dataset_key"))}
     return table.append(parse(answers).drop("payload").withColumns(bookkeeping))
 

@@ -12,6 +12,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A table with a folder per day is slow to write in one task however small it is, and slow to list in a task each.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Sketches and sets per city stay in a hash table; by default, Spark sorts past 128 groups per task.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # The JVM's own case mapping will do for place names, and ICU's takes seconds to load in every executor.

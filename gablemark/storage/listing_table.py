@@ -25,7 +25,7 @@ class ListingTable:
 
     def __init__(self, warehouse: Warehouse, data_dir: str):
         self.warehouse = warehouse
-        self.table = warehouse.table("listings", partition_by=WEEK)
+        self.table = warehouse.table("listings", partition_by=WEEK, sort_by="source_id")
         self._data_dir = data_dir
 
     def read(self) -> DataFrame:
@@ -58,7 +58,7 @@ class ListingTable:
         self.table.append(added if self.table.exists() else self.read().unionByName(added))
 
     def upsert(self, records: DataFrame, order: Column, now: datetime, load: str, all_new: bool = False) -> None:
-        """Apply acceptable records in rising `order`, once per `load`, with whose name the changed listings are marked."""
+        """Apply acceptable records in rising `order`, once per `load`. See `operators.upsert`."""
         changes = net_changes(records, order)
         self.update(changes.select(*ADVERT_KEY), lambda old: upsert(old, changes, now, load, all_new), load)
 

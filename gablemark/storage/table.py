@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gablemark.functions.json_values import EXACT_TIMES
-from gablemark.operators.filters import within_range_of
+from gablemark.operators.filters import narrowed_to
 from gablemark.storage.paths import SharedPath
 from gablemark.storage.scratch import materialize, new_shared_path
 
@@ -59,15 +59,17 @@ class Table:
 
     `partition_by` and `file_format` apply to a new table, and the former also to one that is replaced whole. The
     partition column must be non-null and have few values, like a day or a week, and partitions are named by its
-    value as text.
+    value as text. Each file is sorted by `sort_by`, so that a lookup of a few keys can skip most of it.
 
     A write that names a `run_id` happens once: repeating it changes nothing. Writes return the table, so that a
     job can end in ``table.replace(rows).read()``.
     """
 
-    def __init__(self, path: SharedPath, partition_by: str | None = None, file_format: str = "parquet"):
+    def __init__(
+        self, path: SharedPath, partition_by: str | None = None, file_format: str = "parquet", sort_by: str | None = None
+    ):
         self.path = path
-        self._partition_by = partition_by
+        self._partition_by, self._sort_by = partition_by, sort_by
         self._known = _Version(partition_by, file_format)
 
     def version(self) -> int:
@@ -119,7 +121,7 @@ class Table:
         """Append those of `rows`, which are unique by a non-null `key`, that the table lacks.
 
         In a partitioned table a key must always fall in the same partition, as no others are searched. Within those,
-        files and row groups outside the range of the key's last column are skipped: all history, if it is a serial.
+        the search is `narrowed_to` the key's last column, which skips all history if that is a serial number.
         """
         current = self._current()
         if run_id in current.writes_by_run:
@@ -128,7 +130,7 @@ class Table:
             self._compact(key)
             rows = materialize(rows)
             stored = self.read(self.partitions_of(rows) if current.partition_by else None)
-            stored = within_range_of(stored, rows, key[-1])
+            stored = narrowed_to(stored, rows, key[-1])
             # Narrowing the stored keys first lets a few rows be broadcast, where an anti join would shuffle all keys.
             seen = stored.join(rows, list(key), "left_semi")
             rows = rows.join(seen, list(key), "left_anti").select(*rows.columns)
@@ -159,7 +161,8 @@ class Table:
         """
         if self.has_run(run_id):
             return self
-        touched = self.partitions_of(self.read().join(keys, keys.columns, "left_semi"))
+        searched = narrowed_to(self.read(), keys, keys.columns[-1])
+        touched = self.partitions_of(searched.join(keys, keys.columns, "left_semi"))
         return self.replace_partitions(touched, change(self.read(touched)), run_id)
 
     def merge(self, rows: DataFrame, key: Sequence[str], run_id: str | None = None) -> "Table":
@@ -209,7 +212,8 @@ class Table:
         if merged:
             rows = self._read(current, sorted(merged))
             live = {folder.partition("/")[0] for folder in current.folders}
-            self._known = _without_runs(current, {run for run, write in current.writes_by_run.items() if write not in live})
+            absorbed = {run for run, write in current.writes_by_run.items() if write not in live}
+            self._known = _without_runs(current, absorbed)
             self._write(rows if current.partition_by else rows.orderBy(key[-1]), None, lambda f: f not in merged)
 
     def _read(self, version: _Version, folders: list[str]) -> DataFrame:
@@ -229,15 +233,17 @@ class Table:
         if run_id in current.writes_by_run:
             return self
         if run_id and REVISION in run_id:
-            name = run_id.partition(REVISION)[0]
-            current = _without_runs(current, {run for run in current.writes_by_run if run.partition(REVISION)[0] == name})
+            name = run_id.partition(REVISION)[0] + REVISION
+            current = _without_runs(current, {run for run in current.writes_by_run if run.startswith(name)})
         current = replace(current, partition_by=partition_by or current.partition_by)
         write = f"{WRITE_COLUMN}=w{uuid4().hex}"
-        if current.partition_by:
+        partition = [current.partition_by] if current.partition_by else []
+        if partition:
             # Rebalancing gathers a small partition in one task and spreads a large one over many.
-            writer = rows.hint("rebalance", current.partition_by).write.partitionBy(current.partition_by)
-        else:
-            writer = rows.write
+            rows = rows.hint("rebalance", *partition)
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*partition, self._sort_by)
+        writer = rows.write.partitionBy(*partition) if partition else rows.write
         writer.save((self.path / "data" / write).uri, current.file_format, **_FORMAT_OPTIONS[current.file_format])
         self._commit(
             current,
@@ -266,8 +272,10 @@ class Warehouse:
         self.spark = spark
         self.path = SharedPath(spark, str(folder)) if folder else new_shared_path(spark, "output")
 
-    def table(self, name: str, partition_by: str | None = None, file_format: str = "parquet") -> Table:
-        return Table(self.path / name, partition_by, file_format)
+    def table(
+        self, name: str, partition_by: str | None = None, file_format: str = "parquet", sort_by: str | None = None
+    ) -> Table:
+        return Table(self.path / name, partition_by, file_format, sort_by)
 
 
 def quoted(name: str) -> str:

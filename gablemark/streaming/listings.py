@@ -46,7 +46,7 @@ def stream_record_dedup(
 ) -> DataFrame:
     """Append the first sighting of each advert in the record stream to a table, which is also its memory."""
     warehouse = Warehouse(spark, output_dir)
-    sightings = warehouse.table("records/first_sightings")
+    sightings = warehouse.table("records/first_sightings", sort_by="source_id")
 
     def store(batch: DataFrame, batch_id: str) -> None:
         firsts = batch.groupBy(*ADVERT_KEY).agg(F.min_by(F.struct(*SIGHTING_COLUMNS), "record_id").alias("first"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gablemark.functions.dates import day_of, month_of
 from gablemark.functions.validation import invalid_price_message
+from gablemark.operators.filters import narrowed_to
 from gablemark.operators.joins import fragment_matches, lookup
 from gablemark.operators.ordered_groups import OrderedGroups, earlier_max
 from gablemark.plans.price_history import change_events, valid_messages
@@ -49,7 +50,8 @@ class LastPrices:
         messages = self._with_quote(batch)
         if self._table.exists():
             # Remembered rows have a null `event_id`, which sorts before the batch.
-            remembered = self._table.read().join(batch.select("property_id").distinct(), "property_id", "left_semi")
+            searched = narrowed_to(self._table.read(), batch, "property_id")
+            remembered = searched.join(batch.select("property_id").distinct(), "property_id", "left_semi")
             messages = messages.unionByName(remembered, allowMissingColumns=True)
         compared = in_order.scan(in_order.gather(messages).distinct(), last=earlier_max(F.col("quote")))
         accepted = compared.where(F.col("event_id").isNotNull() & (F.col("quote") > F.col("last")))
@@ -63,7 +65,7 @@ class LastPrices:
         if (self._table.version() + 1) % self.COMPACT_EVERY:
             self._table.append(latest(quotes), batch_id)
         else:
-            self._table.replace(latest(quotes.unionByName(self._table.read())), batch_id)
+            self._table.replace(latest(quotes.unionByName(self._table.read())).orderBy("property_id"), batch_id)
 
     @staticmethod
     def _with_quote(messages: DataFrame) -> DataFrame:
@@ -75,7 +77,7 @@ def follow_price_changes(
 ) -> Table:
     """Append what `derive` makes of the price changes in a stream of messages to the table `prices/<name>`."""
     output = warehouse.table(f"prices/{name}")
-    last_prices = LastPrices(warehouse.table(f"state/last_prices_for_{name}"))
+    last_prices = LastPrices(warehouse.table(f"state/last_prices_for_{name}", sort_by="property_id"))
 
     def store(batch: DataFrame, batch_id: str) -> None:
         # Output first: if the stream stops in between, the replay still finds the prices from before the batch.
