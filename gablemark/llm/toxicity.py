@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from gablemark.llm.batches import chunks, map_texts
 from gablemark.llm.counterfactuals import IDENTITY_TERMS, swapped_sentences
 from gablemark.llm.logistic import SparseRows, fit_paired_logistic, sigmoid
-from gablemark.llm.words import Words
+from gablemark.llm.words import SpanHasher, Words
 from gablemark.storage.scratch import materialize
 
 _STEM_BYTES = (5, 7)
+_SHINGLE_WORDS = 5
 
 # A term is this many bits of a hash, which leaves room in a long for the number of a text within its chunk.
 _TERM_BITS = 44
@@ -43,7 +44,7 @@ class Training:
     `vocabulary_size` terms and the identity terms. `pairing` weighs each squared change of a logit under a swap."""
 
     max_rows: int = 50_000
-    vocabulary_size: int = 500
+    vocabulary_size: int = 1000
     ridge: float = 1.0
     pairing: float = 1.0
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
@@ -73,8 +74,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 def train_toxicity_model(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from the `documents` (`doc_id`, `text`) that have a 0 or 1 in `labels` (`doc_id`, `toxic`).
 
-    Other labels and null ids are ignored. Beyond `training.max_rows` documents, a hash of the id picks that many. Equal
-    texts count once, and as toxic if any of their labels says so. Without toxic examples, every text scores near 0.
+    Other labels and null ids are ignored. Beyond `training.max_rows` documents, a hash of the id picks that many.
+    Copies, and most near copies, count once per label. Without toxic examples, every text scores near 0.
     """
     examples = materialize(_examples(documents, labels, training.max_rows))
     evidence = _telling_terms(examples, training.vocabulary_size)
@@ -88,7 +89,8 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, training: Trai
         rows = partial(_feature_lists, vocabulary=vocabulary)
         return map_texts(F.col(name), rows, "array<struct<column: int, value: float>>").alias(name)
 
-    fitted = examples.select("key", "toxic", features("text")).toArrow().sort_by("key")
+    fitted = examples.select("key", "toxic", features("text")).toArrow()
+    fitted = fitted.sort_by([("key", "ascending"), ("toxic", "ascending")])
     if not pc.sum(fitted["toxic"]).as_py():
         return ToxicityModel(vocabulary[:0], np.array([-20.0, 0.0]))
     swaps = swapped_sentences(examples, training.identity_terms)
@@ -109,8 +111,19 @@ def _examples(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFra
     labelled = labelled.join(documents.select("doc_id"), "doc_id", "left_semi")
     sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     texts = documents.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    distinct = texts.join(F.broadcast(sample), "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
-    return distinct.withColumn("key", F.xxhash64("text"))
+    keyed = texts.join(F.broadcast(sample), "doc_id").withColumn("key", map_texts(F.col("text"), _least_shingles, "long"))
+    return keyed.groupBy("key", "toxic").agg(F.min("text").alias("text"))
+
+
+def _least_shingles(texts: Sequence[bytes]) -> pa.Array:
+    """A key that most near copies of a text share. Thousands of them would make its every word look like evidence."""
+    words = Words(texts)
+    hasher, keys = SpanHasher(words.hashes()), []
+    for first, count in zip(words.first_of_text, words.count_of_text):
+        size = min(count, _SHINGLE_WORDS)
+        starts = first + np.arange(count - size + 1)
+        keys.append(hasher(starts, starts + size).view(np.int64).min())
+    return pa.array(keys, pa.int64())
 
 
 def _telling_terms(examples: DataFrame, size: int) -> dict[int, float]:
