@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gablemark.functions.binding import let
 from gablemark.llm.trigram_index import build_postings, candidates, trigram_query
 from gablemark.storage.scratch import materialize
 from gablemark.storage.table import quoted
@@ -41,7 +42,7 @@ BASE_RULES = (
 
 # Credentials that can be told by their published formats.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,16}PRIVATE KEY-----\s+([A-Za-z0-9+/=\s]*[A-Za-z0-9+/=])", 1, 32),
+    Rule("private_key", r"-----BEGIN [A-Z ]{0,16}PRIVATE KEY-----\s++([A-Za-z0-9+/=\s]*[A-Za-z0-9+/=])", 1, 32),
     Rule("github", r"\bgh[oprsu]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("google", r"\bAIza[A-Za-z0-9_-]{35}"),
@@ -76,7 +77,7 @@ def redact_secrets(
     rows, spans = _with_spans(documents, rules, postings)
     columns = {name: F.col(f"document.{quoted(name)}") for name in documents.columns}
     text = F.col("document.text")
-    columns["text"] = _let(spans, lambda found: F.when(F.size(found) > 0, _masked(text, found, mask)).otherwise(text))
+    columns["text"] = let(spans, lambda found: F.when(F.size(found) > 0, _masked(text, found, mask)).otherwise(text))
     return rows.select(*(column.alias(name) for name, column in columns.items()))
 
 
@@ -126,7 +127,7 @@ def _masked(text: Column, spans: Column, mask: str) -> Column:
 
     # Slices of an array cost their own length, whereas each substring would count from the start of the text.
     covered_so_far = _running(F.transform(spans, lambda span: span["end"]), F.greatest)
-    return _let(F.split(text, ""), lambda characters: _let(covered_so_far, lambda covered: stitch(characters, covered)))
+    return let(F.split(text, ""), lambda characters: let(covered_so_far, lambda covered: stitch(characters, covered)))
 
 
 def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
@@ -137,8 +138,3 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
         return F.when(reach < F.size(totals), widened).otherwise(totals)
 
     return F.aggregate(F.expr("transform(sequence(0, 30), power -> shiftleft(1, power))"), values, widen)
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute `value` once, however often `use` refers to it."""
-    return F.transform(F.array(value), use)[0]

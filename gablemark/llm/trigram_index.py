@@ -15,6 +15,8 @@ from re import _parser as syntax
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gablemark.functions.binding import let
+
 _BLOCK_BYTES = 256
 _MAX_CLASS_SIZE = 8
 _MAX_SPELLINGS = 32
@@ -56,13 +58,15 @@ def build_postings(documents: DataFrame) -> DataFrame:
     Null texts and those under three bytes have no rows, and rows that share an id share their postings. To search a
     corpus often, store the index sorted by trigram. If it is not stored, Spark keeps only the trigrams asked for.
     """
-    folded = F.col("folded")
-    # Overlapping blocks keep the rows small, however long a text is.
-    block_starts = F.sequence(F.lit(1), F.greatest(F.length(folded), F.lit(1)), F.lit(_BLOCK_BYTES))
-    blocks = F.transform(block_starts, lambda start: F.substring(folded, start, _BLOCK_BYTES + 2))
+
+    def overlapping_blocks(folded: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(folded), F.lit(1)), F.lit(_BLOCK_BYTES))
+        return F.transform(starts, lambda start: F.substring(folded, start, _BLOCK_BYTES + 2))
+
+    # Blocks keep the rows small, however long a text is.
+    blocks = let(F.lower("text").cast("binary"), overlapping_blocks)
     return (
-        documents.select("doc_id", F.lower("text").cast("binary").alias("folded"))
-        .select("doc_id", F.explode(blocks).alias("block"))
+        documents.select("doc_id", F.explode(blocks).alias("block"))
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(_BLOCK_BYTES))))
         .where(F.col("start") + 2 <= F.length("block"))
         .select(F.substring("block", F.col("start"), 3).cast("string").alias("trigram"), "doc_id")
