@@ -7,5 +7,5 @@ from pyspark.sql import functions as F
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with `value` computed once. Spark would compute or copy it at each mention in a branch or loop."""
+    """``use(value)``, with `value` computed once. Spark would redo it at each mention in a branch or loop."""
     return F.transform(F.array(value), use)[0]

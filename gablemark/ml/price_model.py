@@ -71,7 +71,7 @@ class PriceModel:
         )
 
     def widened_for(self, held_out: DataFrame) -> "PriceModel":
-        """The model with an interval that also covers these priced homes, which may lack traits that it learned from."""
+        """The model with an interval that also covers these priced homes, which may lack some of its traits."""
         errors = self.predict(held_out).select(F.log(F.col("price") / F.col("predicted_price")).alias("error"))
         lower, upper = _covering_factors(errors)
         return replace(self, interval=[min(lower, self.interval[0]), max(upper, self.interval[1])])

@@ -31,7 +31,8 @@ def balanced_rates(cells: DataFrame, major_trait: str, minor_traits: Sequence[st
     """
     cells = materialize(cells.withColumn("_name", F.to_json(F.struct(*minor_traits))))
     combinations = cells.groupBy("_name", *minor_traits).agg(F.sum("total").alias("total")).orderBy("_name").collect()
-    numbers = small_table(cells.sparkSession, enumerate(row["_name"] for row in combinations), "_combination int, _name string")
+    names = [row["_name"] for row in combinations]
+    numbers = small_table(cells.sparkSession, enumerate(names), "_combination int, _name string")
     numbered = materialize(cells.join(numbers, "_name").drop("_name"))
     return _fit_minor_factors(numbered, major_trait, minor_traits, combinations).drop("_combination")
 

@@ -22,7 +22,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
     """An inner or left join on `keys` that spreads the `rows` of one key over all tasks, by the column `spread_by`.
 
     A row of `table` is copied only to the tasks that hold its key, so a rare key costs one copy. Null keys match

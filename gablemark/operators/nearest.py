@@ -16,10 +16,10 @@ _WIDENING = 5
 def nearest_places(
     origins: DataFrame, places: DataFrame, same: Sequence[str], fits: Column, count: int, max_metres: int
 ) -> DataFrame:
-    """Add `nearest` to the distinct `origins` that have any: up to `count` pairs of `metres` and `place`, nearest first.
+    """Add `nearest` to the distinct `origins` that have any: up to `count` of (`metres`, `place`), nearest first.
 
     Both sides have `latitude` and `longitude`. A place must equal its origin in the columns `same`, and meet `fits`,
-    which sees its columns in the struct `place`. Distances are whole metres. Ties go by the columns of `places` in turn.
+    which sees its columns in the struct `place`. Distances are whole metres. Ties go by those columns in turn.
 
     The search starts within a few metres, and widens only for origins that have too few places yet. So a crowded city
     costs about as many comparisons per origin as the countryside. Thin out places that coincide beforehand.
@@ -30,9 +30,15 @@ def nearest_places(
     keys, places, found = origins.columns, materialize(places), []
     for radius in radii:
         origins = materialize(origins)
-        pairs = _within(origins, places, same, radius).where(fits).select(*keys, F.struct("metres", "place").alias("pair"))
-        ranked = pairs.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy("pair")))
-        nearest = ranked.where(F.col("rank") <= count).groupBy(*keys).agg(F.sort_array(F.collect_list("pair")).alias("nearest"))
+        nearest = (
+            _within(origins, places, same, radius)
+            .where(fits)
+            .select(*keys, F.struct("metres", "place").alias("pair"))
+            .withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy("pair")))
+            .where(F.col("rank") <= count)
+            .groupBy(*keys)
+            .agg(F.sort_array(F.collect_list("pair")).alias("nearest"))
+        )
         if radius < max_metres:
             nearest = materialize(nearest.where(F.size("nearest") == count))
             origins = origins.join(nearest, keys, "left_anti")
@@ -43,13 +49,14 @@ def nearest_places(
 def _within(origins: DataFrame, places: DataFrame, same: Sequence[str], radius: int) -> DataFrame:
     """Pairs at most `radius` metres apart. Cubes in space have no seams or poles, and an origin reaches into eight."""
     side, axes = 2 * (radius + 1), ["_x", "_y", "_z"]
-    filed = places.select(*same, *(F.floor(v / side).alias(a) for a, v in zip(axes, _in_space())), F.struct("*").alias("place"))
+    cube = (F.floor(value / side).alias(axis) for axis, value in zip(axes, _in_space()))
+    filed = places.select(*same, *cube, F.struct("*").alias("place"))
     for axis, value in zip(axes, _in_space()):
         first = F.floor(value / side - 0.5)
         origins = origins.withColumn(axis, F.explode(F.array(first, first + 1)))
     ends = (F.col(name) for name in ("latitude", "longitude", "place.latitude", "place.longitude"))
-    pairs = origins.join(filed, [*same, *axes]).withColumn("metres", F.floor(distance_km(*ends) * 1000 + 0.5).cast("int"))
-    return pairs.where(F.col("metres") <= radius)
+    metres = F.floor(distance_km(*ends) * 1000 + 0.5).cast("int")
+    return origins.join(filed, [*same, *axes]).withColumn("metres", metres).where(F.col("metres") <= radius)
 
 
 def _in_space() -> list[Column]:

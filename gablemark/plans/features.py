@@ -125,7 +125,8 @@ def store_features(
 
 def recent_features(warehouse: Warehouse, now: datetime, days: int = 30, store: str = FEATURE_STORE) -> DataFrame:
     """The rows that were added to a table of the feature store in the last `days`."""
-    return warehouse.table(store).read().where(F.col("created_at") >= moment(now - timedelta(days=days)))
+    is_recent = F.col("created_at").between(moment(now - timedelta(days=days)), moment(now))
+    return warehouse.table(store).read().where(is_recent)
 
 
 def feature_store_update(
@@ -177,7 +178,9 @@ def location_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_location(*tables).select("id", "neighborhood", *LOCATION_FEATURES)
 
 
-def labelled_features(listings: DataFrame, areas: DataFrame, responses: DataFrame, now: datetime, version: str) -> DataFrame:
+def labelled_features(
+    listings: DataFrame, areas: DataFrame, responses: DataFrame, now: datetime, version: str
+) -> DataFrame:
     """`property_features` with all else that a model learns from: place, local market, size, type and the price."""
     located = with_location(with_local_market(listings, now).withColumnRenamed("area_code", "market"), areas, responses)
     also = ["city", "postal_code", "neighborhood", *LOCATION_FEATURES, "area_code", *MARKET_FEATURES]

@@ -169,16 +169,19 @@ def demand_signs(listings: DataFrame, now: datetime) -> DataFrame:
     sums = {f"{name}_{total.__name__}": total(value) for name, value in samples.items() for total in (F.sum, F.count)}
     cities = materialize(listings.groupBy(report_city()).agg(*(total.alias(name) for name, total in sums.items())))
     cities = cities.withColumn("place", place_name())
-    places = with_overall(cities, "place", F.struct(*(F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in sums)).alias("own"))
+    own = F.struct(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in sums))
+    places = with_overall(cities, "place", own.alias("own"))
     places = places.withColumn("country", places.where(F.col("place").isNull()).select("own").scalar())
 
     def signs(totals: Column) -> dict[str, tuple[Column, Column]]:
-        days, new_rate, old_rate = (F.try_divide(totals[f"{n}_sum"], totals[f"{n}_count"]) for n in list(samples)[2:])
+        """Each sign, and the size of the sample behind it."""
+        means = {name: F.try_divide(totals[f"{name}_sum"], totals[f"{name}_count"]) for name in samples}
         stock, sales = totals["stock_count"], totals["sales_count"]
+        compared = F.least(totals["new_rate_count"], totals["old_rate_count"])
         return {
             "absorption_rate": (sales / DEMAND_MONTHS / F.greatest(stock, F.lit(1)), stock + sales),
-            "avg_days_on_market": (days, totals["days_count"]),
-            "price_growth": (percent_change(new_rate, old_rate), F.least(totals["new_rate_count"], totals["old_rate_count"])),
+            "avg_days_on_market": (means["days"], totals["days_count"]),
+            "price_growth": (percent_change(means["new_rate"], means["old_rate"]), compared),
         }
 
     national = {name: value for name, (value, _) in signs(F.col("country")).items()}

@@ -69,9 +69,10 @@ class ListingMarts:
             return
         fresh = materialize(weekly_prices(self._listings.read(weeks)))
         stored, is_replaced = self.weekly.read(), _is_among(F.col("week_start"), weeks)
-        codes = materialize(fresh.select("postal_code").union(stored.where(is_replaced).select("postal_code")).distinct())
+        codes = materialize(fresh.union(stored.where(is_replaced)[fresh.columns]).select("postal_code").distinct())
         others = stored.where(~is_replaced)
-        history = lookup(others, codes, ["postal_code"], "left_semi").withColumnRenamed("prev_week_price", "compared_with")
+        history = lookup(others, codes, ["postal_code"], "left_semi")
+        history = history.withColumnRenamed("prev_week_price", "compared_with")
         trends = materialize(with_weekly_change(fresh.unionByName(history, allowMissingColumns=True)))
         affected = weeks | self.weekly.partitions_of(trends.where("NOT prev_week_price <=> compared_with"))
         rows = trends.select(*stored.columns).union(lookup(others, codes, ["postal_code"], "left_anti"))
@@ -90,7 +91,8 @@ def listing_marts_refresh(
     listings.create()
     marts = ListingMarts(listings)
     marts.refresh()
-    records, in_backlog = read_table(spark, data_dir, "scraped_records"), F.col("landed_at") < moment(now - RUN_INTERVAL)
+    records = read_table(spark, data_dir, "scraped_records")
+    in_backlog = F.col("landed_at") < moment(now - RUN_INTERVAL)
     for delivery in (records.where(in_backlog), records.where(~in_backlog)):
         load_records(listings, delivery, now)
         marts.refresh()
@@ -107,10 +109,11 @@ def _checksums(listings: DataFrame) -> DataFrame:
 
     def entry(mart: str, period: Column, counts: Column, *columns: str) -> Column:
         # Spark's hash skips nulls, which would let a value move to the next column unnoticed.
-        values = (part for name in columns for part in (F.col(name).isNull(), F.col(name)))
-        return F.when(counts, F.struct(F.lit(mart).alias("mart"), period.alias("period"), F.xxhash64(*values).alias("hash")))
+        row_hash = F.xxhash64(*(part for name in columns for part in (F.col(name).isNull(), F.col(name))))
+        return F.when(counts, F.struct(F.lit(mart).alias("mart"), period.alias("period"), row_hash.alias("hash")))
 
-    daily = entry("daily", day_of("scraped_at"), has_price_and_size(), "postal_code", "city", "property_type", "price", "size_m2")
+    daily_inputs = ("postal_code", "city", "property_type", "price", "size_m2")
+    daily = entry("daily", day_of("scraped_at"), has_price_and_size(), *daily_inputs)
     weekly = entry("weekly", F.col(WEEK), has_price(), "postal_code", "price")
     hashes = listings.select(WEEK, F.inline(F.array_compact(F.array(daily, weekly))))
     return hashes.groupBy(WEEK, "mart", "period").agg(F.sum(F.col("hash").cast("decimal(20,0)")).alias("checksum"))

@@ -180,7 +180,9 @@ def market_metrics_publish(
     It adds to each row of `market_metrics` the rolling trends, how many months the stock would last at the sales of
     the last 30 days, and the median price over the neighborhood's income. A rerun replaces the table.
     """
-    listings, areas, responses = (read_table(spark, data_dir, n) for n in ("listings", "postal_areas", "stat_responses"))
+    listings, areas, responses = (
+        read_table(spark, data_dir, n) for n in ("listings", "postal_areas", "stat_responses")
+    )
     incomes = materialize(areas.join(neighborhood_incomes(responses), "neighborhood_code"))
     # The trends also count the listings that were sold before they were listed, whose days may have no row.
     days = _numbered(market_metrics(listings).unionByName(new_prices_by_day(listings), allowMissingColumns=True))

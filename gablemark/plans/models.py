@@ -189,7 +189,7 @@ def feature_store_training(
         tables = (read_table(spark, data_dir, name) for name in ("listings", "postal_areas", "stat_responses"))
         store.append(features.labelled_features(*tables, now, feature_version), run)
 
-    recent = features.recent_features(warehouse, now, days, features.LABELLED_STORE).where(F.col("created_at") <= moment(now))
+    recent = features.recent_features(warehouse, now, days, features.LABELLED_STORE)
     latest = F.max_by(F.struct("*"), F.struct("created_at", "feature_version")).alias("latest")
     homes = materialize(recent.groupBy(F.col("property_id").alias("id")).agg(latest).select("id", "latest.*"))
     training, held_out = train_test_split(homes)

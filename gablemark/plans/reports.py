@@ -52,7 +52,7 @@ def summarize_prices(
     averaged = {
         "stock": F.when(active, price),
         "rate": F.when(active & has_price_and_size(), per_m2("price")),
-        **{month: F.when(is_new, price) for month, is_new in zip(("last", "before", "year_ago"), listed_in, strict=True)},
+        **{month: F.when(is_new, price) for month, is_new in zip(("last", "before", "year_ago"), listed_in)},
     }
     sums = {name: F.count_if(condition) for name, condition in counted.items()}
     for name, value in averaged.items():
@@ -64,8 +64,9 @@ def summarize_prices(
     def average(name: str) -> Column:
         return F.try_divide(F.col(f"{name}_sum").cast("double"), f"{name}_count")
 
-    totals = by_price.unionByName(always, allowMissingColumns=True).groupBy(*keys).agg(*(F.sum(n).alias(n) for n in sums))
-    quartiles = quantiles_of_counts(by_price.dropna(subset="stock_price"), keys, "stock_price", "stock_count", QUARTILES)
+    groups = by_price.unionByName(always, allowMissingColumns=True).groupBy(*keys)
+    totals = groups.agg(*(F.sum(name).alias(name) for name in sums))
+    quartiles = quantiles_of_counts(by_price.where("stock_count > 0"), keys, "stock_price", "stock_count", QUARTILES)
     return lookup(totals.fillna(0, list(counted)), quartiles, keys).select(
         *keys,
         "total_active_listings",

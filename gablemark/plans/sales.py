@@ -46,7 +46,8 @@ def comparable_sales(
     """
     listings, deeds = (read_table(spark, data_dir, name) for name in ("listings", "sale_deeds"))
     deeds = market_deeds(deeds).where(last_months(now, months).holds("sale_date")).dropna(subset="property_id")
-    deeds = deeds.select((moment(now) - F.col("sale_date")).alias("age"), "deed_id", "property_id", "sale_price").distinct()
+    age = (moment(now) - F.col("sale_date")).alias("age")
+    deeds = deeds.select(age, "deed_id", "property_id", "sale_price").distinct()
     sold_homes = listings.where(_is_comparable()).select(F.col("id").alias("property_id"), *_KIND_OF_HOME)
     sales = _latest(deeds, ["property_id"], count).join(sold_homes, "property_id")
     # At most `count` of the sales found are a home's own, so twice as many always leave enough.
@@ -73,7 +74,8 @@ def comparable_sales(
 def resale_pairs(deeds: DataFrame) -> DataFrame:
     """Successive sales of a parcel in different quarters: `start`, `end`, `log_return` and the later `postal_code`."""
     deeds = deeds.dropna(subset="parcel_id").select("parcel_id", "sale_date", "deed_id", "sale_price", "postal_code")
-    parcels, quarter = OrderedGroups(deeds, ["parcel_id"], ["sale_date", "deed_id"]), F.trunc(day_of("sale_date"), "quarter")
+    parcels = OrderedGroups(deeds, ["parcel_id"], ["sale_date", "deed_id"])
+    quarter = F.trunc(day_of("sale_date"), "quarter")
     paired = parcels.scan(parcels.gather(deeds).distinct(), start=previous(quarter), paid=previous(F.col("sale_price")))
     log_return = F.log(F.col("sale_price").cast("double") / F.col("paid")).alias("log_return")
     return paired.select("start", quarter.alias("end"), log_return, "postal_code").where("start != end")

@@ -77,7 +77,9 @@ def page_verdicts(fetches: DataFrame, max_pages: int) -> DataFrame:
         .when(F.col("listing_count") == 0, "empty")
         .otherwise("used")
     )
-    judged = lookup(fetches, last_fetches, ["crawl_id", "page_no"]).select(*fetches.columns, own_verdict.alias("verdict"))
+    judged = lookup(
+        fetches, last_fetches, ["crawl_id", "page_no"]
+    ).withColumn("verdict", own_verdict).drop("last_fetch")
     verdict = F.col("verdict")
     stops = judged.where(verdict == "empty").groupBy("crawl_id").agg(F.min("page_no").alias("stop"))
     is_after_stop = verdict.isin("error", "empty", "used") & (F.col("page_no") > F.col("stop"))
@@ -117,7 +119,8 @@ class PageLoads:
         verdicts = self._verdicts.append(page_verdicts(fetches, max_pages).where("is_new").drop("is_new"), load)
         used = records.join(verdicts.read_run(load).where(F.col("verdict") == "used"), "page_id", "left_semi")
         accepted, order = used.where("is_valid"), F.struct("page_id", "item_no")
-        known = materialize(self._listings.read().select(*ADVERT_KEY).join(accepted, ADVERT_KEY, "left_semi").distinct())
+        stored_keys = self._listings.read().select(*ADVERT_KEY)
+        known = materialize(stored_keys.join(accepted, ADVERT_KEY, "left_semi").distinct())
         sightings = accepted.groupBy("page_id", *ADVERT_KEY).agg(F.count("*").alias("sightings"))
         self._sightings.append(lookup(sightings, known.withColumn("was_known", F.lit(True)), ADVERT_KEY), load)
         counts = load_counts(known, used, order, is_error=~F.col("is_valid"))
@@ -133,7 +136,7 @@ class PageLoads:
     def _unsettled(self, pages: DataFrame) -> tuple[DataFrame | None, DataFrame | None]:
         """The pages to parse, or None without news, and the facts of the earlier fetches of their crawls, if any.
 
-        A page that lay beyond the end of its crawl is judged again when the crawl has news, since that may move the end.
+        A page that lay beyond the end of its crawl is judged again when the crawl has news, which may move the end.
         """
         if not self._verdicts.last_run():
             return pages, None

@@ -111,11 +111,12 @@ def statistics_wide_union(spark: SparkSession, data_dir: str, *, output_dir: str
     warehouse = Warehouse(spark, output_dir)
     parsed = _parse_once(read_table(spark, data_dir, "stat_responses"), warehouse.table("statistics/cells"), parse)
     records = statistics.one_row_per_record(parsed.read())
-    members = records.select("response_id", "record_no", "dataset_key", F.explode("record").alias("column_name", "cell_value"))
+    members = records.select("*", F.explode("record").alias("column_name", "cell_value"))
     common = members.groupBy("column_name").count().orderBy(F.desc("count"), "column_name").take(MAX_COLUMNS + 1)
     columns = dict.fromkeys(sorted(name for name, _ in common[:MAX_COLUMNS]), "string")
     _catch_up(warehouse.table("statistics/wide"), records, columns, len(common), parsed.version())
-    return members.dropna(subset="cell_value").select("response_id", "record_no", "column_name", "dataset_key", "cell_value")
+    filled = members.dropna(subset="cell_value")
+    return filled.select("response_id", "record_no", "column_name", "dataset_key", "cell_value")
 
 
 def statistics_price_region_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,7 +285,7 @@ def _distinct_fields(records: Column) -> Column:
 
 
 def _dataset_columns(answers: DataFrame) -> DataFrame:
-    """Per dataset its `field_count`, and as `columns` its most common fields, each with the narrowest type that fits."""
+    """Per dataset its `field_count`, and as `columns` its most common fields, each with the narrowest type."""
 
     def only(*kinds: str) -> Column:
         return F.bool_and(F.col("kind").isin(*kinds))

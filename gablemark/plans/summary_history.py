@@ -18,7 +18,7 @@ MONTH_ENDS = tuple(str(first_of_month(REPORT_TIME, months).date() - timedelta(da
 
 
 def listings_by_date(listings: DataFrame, messages: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """Each listing once per `report_date` by which it had been listed, with the `price` in force at the end of that day.
+    """Each listing once per `report_date` by which it had been listed, with the `price` in force at that day's end.
 
     That is the last one reported by then, or else the stored one. `dates` must be ascending.
     """

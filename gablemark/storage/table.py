@@ -66,7 +66,11 @@ class Table:
     """
 
     def __init__(
-        self, path: SharedPath, partition_by: str | None = None, file_format: str = "parquet", sort_by: str | None = None
+        self,
+        path: SharedPath,
+        partition_by: str | None = None,
+        file_format: str = "parquet",
+        sort_by: str | None = None,
     ):
         self.path = path
         self._partition_by, self._sort_by = partition_by, sort_by

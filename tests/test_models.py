@@ -122,8 +122,11 @@ def test_requests_are_priced_by_the_rule_until_a_model_beats_it(spark, tables, o
 
 
 def test_the_interval_of_a_request_allows_for_the_traits_that_it_cannot_state(spark, tables):
-    homes = [{"id": f"{n % 16:x}-{n}", "has_elevator": n % 3 == 0, "price": 400_000 + 200_000 * (n % 3 == 0)} for n in range(96)]
-    (row,) = models.valuation_by_model(spark, tables.add("listings", *homes).add("valuation_requests", {}).dir).collect()
+    kinds = [{"has_elevator": True, "price": 600_000}, {"has_elevator": False}, {"has_elevator": False}]
+    homes = [{"id": f"{n % 16:x}-{n}", **kinds[n % 3]} for n in range(96)]
+    (row,) = models.valuation_by_model(
+        spark, tables.add("listings", *homes).add("valuation_requests", {}).dir
+    ).collect()
     assert row.confidence_lower <= 400_000 and 600_000 <= row.confidence_upper
 
 
@@ -132,7 +135,9 @@ def test_training_from_the_feature_store(spark, market, tables, output):
     estimates, (training, held_out) = by_key(predictions, "property_id"), split(usable_homes(market))
     assert estimates.keys() == {home["id"] for home in held_out}
     assert_beats_a_flat_rate(estimates, training, held_out)
-    location, local = ({row[0]: row for row in sql_result(f"{name}_features", market)[1]} for name in ("location", "local_market"))
+    location, local = (
+        {row[0]: row for row in sql_result(f"{name}_features", market)[1]} for name in ("location", "local_market")
+    )
     assert_same_rows([row[:4] for row in estimates.values()], [(i, *location[i][2:], local[i][-1]) for i in estimates])
     (logged,) = ModelRegistry(Warehouse(spark, output)).metrics.read().collect()
     inputs = set(json.loads(logged.parameters)["input_features"])
@@ -188,7 +193,9 @@ def test_the_forecast_continues_a_steady_trend_and_ignores_the_future(spark, tab
 
 
 def test_a_listing_with_an_absurd_date_counts_but_does_not_tilt_the_forecast(spark, tables):
-    months = [{"listed_date": f"{2021 + m // 12}-{m % 12 + 1:02}-15", "price": round(300_000 * 1.01**m)} for m in range(42)]
+    months = [
+        {"listed_date": f"{2021 + m // 12}-{m % 12 + 1:02}-15", "price": round(300_000 * 1.01**m)} for m in range(42)
+    ]
     ancient = {"listed_date": "1601-01-01"}
     tables.add("listings", *months * 10, ancient, ancient | {"city": "Oud"})
     july = by_key(forecasts.market_trend_forecast(spark, tables.dir, months=1), "city")

@@ -132,8 +132,12 @@ def test_balanced_rates_add_up_and_are_a_product(spark):
 
 
 def test_balancing_recovers_thousands_of_minor_factors(spark):
-    cells = [(city, kind, 2.0, 2.0 * city * (1 + kind % 7)) for city in (1, 2, 3) for kind in range(3000) if kind % 4 != city]
-    rated = balanced_rates(small_table(spark, cells, "city int, kind int, exposure double, total double"), "city", ["kind"])
+    cells = [
+        (city, kind, 2.0, 2.0 * city * (1 + kind % 7)) for city in (1, 2, 3) for kind in range(3000) if kind % 4 != city
+    ]
+    rated = balanced_rates(
+        small_table(spark, cells, "city int, kind int, exposure double, total double"), "city", ["kind"]
+    )
     assert [rate for *_, rate in values(rated)] == pytest.approx([total / 2 for *_, total in cells])
 
 

@@ -112,7 +112,9 @@ def test_a_load_that_stopped_before_the_listings_is_counted_once(spark, tables,
 
 
 def test_parameters_of_a_link_are_not_taken_for_entities(spark):
-    page = small_table(spark, [('<a href="?a=1&region=west&copy=2&amp;timestamp=5&lt;=&#38;&eacute x">',)], "html string")
+    page = small_table(
+        spark, [('<a href="?a=1&region=west&copy=2&amp;timestamp=5&lt;=&#38;&eacute x">',)], "html string"
+    )
     (link,) = select_fields(page, {"link": Field(Selector("a"), "href")}).first()
     assert link == "?a=1&region=west&copy=2&timestamp=5<=&é x"
 

@@ -105,7 +105,9 @@ def test_spellings_of_a_city_share_their_advice_and_rentals_do_not_count(spark,
     tables.add("listings", *[{"city": "Den Haag", "listing_type": "rent"}] * 50)
     advice = inventory.market_demand_advice(spark, tables.dir)
     assert values(advice, "city") == ["den haag", "den haag ", "den-haag"]
-    assert values(advice, "active_listings", "recent_sales", "absorption_rate", "avg_days_on_market") == [(2, 6, 1, 20)] * 3
+    assert values(
+        advice, "active_listings", "recent_sales", "absorption_rate", "avg_days_on_market"
+    ) == [(2, 6, 1, 20)] * 3
 
 
 def test_a_summary_of_one_city_on_a_past_date_has_the_stock_of_that_date(spark, tables, output):
@@ -120,9 +122,13 @@ def test_a_summary_of_one_city_on_a_past_date_has_the_stock_of_that_date(spark,
     then = datetime(2023, 1, 1)
     assert by_key(inventory.supply_demand_report(spark, tables.dir, now=then), "city")["delft"][1:4] == (2, 1, 2)
     reports.market_summary_document(spark, tables.dir, output_dir=output, now=then)
-    (document,) = reports.market_summary_document(spark, tables.dir, output_dir=output, now=then, city="DELFT").collect()
+    (document,) = reports.market_summary_document(
+        spark, tables.dir, output_dir=output, now=then, city="DELFT"
+    ).collect()
     assert document.executive_summary == (2, 150_000, pytest.approx(-20), "Balanced")
-    assert values(stored(spark, output, "exports/market_summaries/2023-01-01"), "location") == ["delft", "gouda", "netherlands"]
+    assert values(
+        stored(spark, output, "exports/market_summaries/2023-01-01"), "location"
+    ) == ["delft", "gouda", "netherlands"]
 
 
 def test_the_summary_document_holds_the_figures_of_the_separate_reports(spark, odd_data):

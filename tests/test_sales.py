@@ -43,7 +43,9 @@ def test_comparables_by_distance_then_date_then_deed(spark, tables):
 
 def test_comparables_across_the_date_line_and_the_pole(spark, tables):
     places = {"east": (10, 179.9999), "west": (10, -179.9999), "here": (89.9999, 0), "there": (89.9999, 180)}
-    tables.add("listings", *(house(n, 0, sold_date=None, latitude=lat, longitude=lng) for n, (lat, lng) in places.items()))
+    tables.add(
+        "listings", *(house(n, 0, sold_date=None, latitude=lat, longitude=lng) for n, (lat, lng) in places.items())
+    )
     tables.add("sale_deeds", *({"property_id": name} for name in places))
     assert values(comparable_sales(spark, tables.dir), "distances_m") == [[22]] * 4
 
@@ -57,7 +59,9 @@ def test_comparables_in_a_crowded_street_equal_a_comparison_of_all_pairs(spark,
 def test_a_worked_index(spark, tables):
     sales = [(1, "2020-01", 100), (1, "2020-04", 110), (2, "2020-05", 200), (2, "2020-06", 300), (2, "2020-07", 330)]
     sales += [(3, "2021-01", 100), (3, "2021-04", 100)]
-    deeds = ({"parcel_id": parcel, "sale_date": f"{month}-01", "sale_price": 1000 * price} for parcel, month, price in sales)
+    deeds = (
+        {"parcel_id": parcel, "sale_date": f"{month}-01", "sale_price": 1000 * price} for parcel, month, price in sales
+    )
     quarters = by_key(repeat_sales_index(spark, tables.add("sale_deeds", *deeds).dir), "quarter_start")
     assert [quarters[start][2:] for start in sorted(quarters)] == [
         (1, 100),

@@ -145,7 +145,9 @@ def test_an_answer_with_endless_field_names_stops_nothing_and_loses_nothing(spar
     junk = json.dumps({"value": [{f"f{number}": number for number in range(100_001)}]})
     tables.add("stat_responses", {"dataset_key": "junk", "payload": junk}, *[{"payload": '{"value": [{"ID": 1}]}'}] * 2)
     counts = statistics.statistics_collect(spark, tables.dir, output_dir=output)
-    assert values(counts, "dataset_key", "record_count", "field_count") == [("house_prices", 2, 1), ("junk", 1, 100_001)]
+    assert values(
+        counts, "dataset_key", "record_count", "field_count"
+    ) == [("house_prices", 2, 1), ("junk", 1, 100_001)]
     table = statistics.dataset_table(Warehouse(spark, output), "junk").read()
     assert len(table.first().other_fields) == 100_001 - statistics.MAX_COLUMNS
 

@@ -99,7 +99,9 @@ def test_freshness_does_not_depend_on_the_order_of_files(spark, odd_data, tables
 
 def test_a_few_alerts_do_not_shuffle_the_listings(spark, sample_data):
     homes = read_table(spark, str(sample_data / "sf0.1"), "listings")
-    changes = small_table(spark, [(homes.first().id, -7.0), ("unknown", 9.0)], "property_id string, change_percent double")
+    changes = small_table(
+        spark, [(homes.first().id, -7.0), ("unknown", 9.0)], "property_id string, change_percent double"
+    )
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "20k"):
         alerts = prices.market_alerts(changes, homes, 5)
         assert sorted(row.city is None for row in alerts.collect()) == [False, True]

@@ -15,7 +15,9 @@ def delivery(tables):
     tables.add("listings", {"source_id": "old", "address": "A"}, *[{"source_id": "twin", "address": "A"}] * 2)
     new = {"source_id": "new", "address": "A"}
     tables.add("scraped_records", new | {"price": nan}, new, new | {"price": None, "scraped_at": "2020-01-01"})
-    return tables.add("scraped_records", {"source_id": None}, *[{"record_id": 9, "source_id": "old", "address": "a"}] * 2)
+    return tables.add(
+        "scraped_records", {"source_id": None}, *[{"record_id": 9, "source_id": "old", "address": "a"}] * 2
+    )
 
 
 def test_keys_that_would_collide(spark, delivery):
@@ -24,7 +26,9 @@ def test_keys_that_would_collide(spark, delivery):
 
 
 def test_what_a_load_would_do(spark, delivery):
-    assert values(listings.listing_upsert_counts(spark, delivery.dir)) == [(False, "Delft", 1, 2, 2), (True, None, 1, 2, 2)]
+    assert values(
+        listings.listing_upsert_counts(spark, delivery.dir)
+    ) == [(False, "Delft", 1, 2, 2), (True, None, 1, 2, 2)]
 
 
 def test_the_last_record_to_arrive_wins(spark, delivery):
@@ -44,7 +48,9 @@ def test_schema_findings(spark, delivery):
 
 def test_a_record_on_the_high_water_mark_is_lost(spark, tables):
     hours = [(3, 5), (3, 6), (1, 6), (4, 11)]
-    times = ({"scraped_at": datetime(2024, 1, 1, seen), "landed_at": datetime(2024, 1, 1, came)} for seen, came in hours)
+    times = (
+        {"scraped_at": datetime(2024, 1, 1, seen), "landed_at": datetime(2024, 1, 1, came)} for seen, came in hours
+    )
     first, second = sorted(quality.late_record_audit(spark, tables.add("scraped_records", *times).dir).collect())
     assert first == (datetime(2024, 1, 1, 6), 1, None, 0, None)
     assert second == (datetime(2024, 1, 1, 12), 3, datetime(2024, 1, 1, 3), 2, datetime(2024, 1, 1, 1))
@@ -62,8 +68,12 @@ def test_the_bounds_are_no_outliers_and_start_the_next_category(spark, tables):
 
 def test_the_latest_model_version_need_not_be_the_best(spark, tables):
     tables.add("listings", {"price": 100_000}, {"price": 300_000})
-    logged = [("v1.9", "l1", 150_000), ("v1.9", "l2", 250_000), ("v1.10", "l1", 200_000), ("v1.10", "x", 1), ("v1.9", None, 1)]
-    rows = ({"model_version": version, "property_id": home, "predicted_price": price} for version, home, price in logged)
+    logged = [
+        ("v1.9", "l1", 150_000), ("v1.9", "l2", 250_000), ("v1.10", "l1", 200_000), ("v1.10", "x", 1), ("v1.9", None, 1)
+    ]
+    rows = (
+        {"model_version": version, "property_id": home, "predicted_price": price} for version, home, price in logged
+    )
     tables.add("predictions", *(row | {"prediction_date": datetime(2024, 1, day)} for day, row in enumerate(rows, 1)))
     assert models.model_registry(spark, tables.dir).first()[2:] == (2, "v1.10", datetime(2024, 1, 3), "v1.9", 0.75)
     links = values(quality.prediction_integrity(spark, tables.dir), "id", "link_state", "price")
@@ -72,17 +82,23 @@ def test_the_latest_model_version_need_not_be_the_best(spark, tables):
 
 def test_a_mean_on_half_a_euro_goes_to_the_even_one(spark, tables):
     tables.add("listings", {"price": 1_204_500, "source": "b"}, {"price": 1_204_501, "source": "B"})
-    assert by_key(overview.city_distribution(spark, tables.dir), "city")["Delft"][1:] == (2, ["B", "b"], 1_204_500.5, "€1,204,500")
+    assert by_key(
+        overview.city_distribution(spark, tables.dir), "city"
+    )["Delft"][1:] == (2, ["B", "b"], 1_204_500.5, "€1,204,500")
 
 
 def test_only_whole_numbers_are_views(spark, tables):
-    raw = ['{"stats": {"views": 10}, "agent": {"name": "A"}}', '{"stats": {"views": 0}}', '{"stats": {"views": "9"}}', None]
+    raw = [
+        '{"stats": {"views": 10}, "agent": {"name": "A"}}', '{"stats": {"views": 0}}', '{"stats": {"views": "9"}}', None
+    ]
     tables.add("listings", *({"raw_data": text} for text in raw))
     assert values(overview.views_per_listing(spark, tables.dir)) == [("1000AA", 4, 2, 5, 2)]
 
 
 def test_the_latest_listings_break_ties_by_id(spark, tables):
-    tables.add("listings", *({"id": name} for name in "kjihgfedcba"), {"id": "z", "scraped_at": "2024-10-01", "price": 0})
+    tables.add(
+        "listings", *({"id": name} for name in "kjihgfedcba"), {"id": "z", "scraped_at": "2024-10-01", "price": 0}
+    )
     latest = values(search.latest_listings(spark, tables.dir), "row_no", "id", "price")
     assert "".join(name for _, name, _ in latest) == "zabcdefghi" and latest[0] == (1, "z", None)
 
@@ -95,10 +111,16 @@ def test_a_success_rate_on_a_half_rounds_up(spark, tables):
 
 def test_the_edge_of_the_band_is_within_it(spark, tables):
     tables.add("listings", {"price": 385_000}, {"price": 700_000})
-    assert valuation.valuation_backtest(spark, tables.dir).first()[1:] == pytest.approx((2, 192_500, (100 / 11 + 50) / 2, 1))
+    assert valuation.valuation_backtest(spark, tables.dir).first()[1:] == pytest.approx(
+        (2, 192_500, (100 / 11 + 50) / 2, 1)
+    )
 
 
 def test_condition_and_light(spark, tables):
     states = [("EXCELLENT", 1), ("good ", nan)]
-    tables.add("valuation_requests", *({"room_condition": state, "natural_light_score": light} for state, light in states))
-    assert values(valuation.valuation_by_condition(spark, tables.dir), "predicted_price") == pytest.approx([350_000, 442_750])
+    tables.add(
+        "valuation_requests", *({"room_condition": state, "natural_light_score": light} for state, light in states)
+    )
+    assert values(
+        valuation.valuation_by_condition(spark, tables.dir), "predicted_price"
+    ) == pytest.approx([350_000, 442_750])

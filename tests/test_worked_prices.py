@@ -62,7 +62,9 @@ def test_a_past_summary_uses_the_prices_and_the_stock_of_its_day(spark, tables):
     tables.add("price_updates", {"event_time": "2024-07-01", "new_price": 320})
     dates = ["2024-07-01", "2024-06-30", "2024-01-01"]
     history = summary_history.market_summary_history(spark, tables.dir, report_dates=dates, city="Delft")
-    assert values(history, "report_date", "total_active_listings", "q1_price", "price_trend_30d", "sold_last_month") == [
+    assert values(
+        history, "report_date", "total_active_listings", "q1_price", "price_trend_30d", "sold_last_month"
+    ) == [
         (DAY, 2, 170, 25, 0),
         (date(2024, 7, 1), 1, 160, 100, 1),
     ]
@@ -100,7 +102,9 @@ def test_the_price_in_force_at_a_prediction(spark, price_messages):
 def test_a_trend_summary_compares_rounded_means(spark, tables):
     days = [("08-31", 1), ("09-01", 100), ("09-01", 100.01), ("09-30", 150), ("10-01", 1)]
     tables.add("listings", *({"listed_date": f"2024-{day}", "price": price} for day, price in days))
-    assert list(map(str, trends.price_trend_summary(spark, tables.dir).first()[3:])) == ["100.01", "150.00", "49.99", "49.99"]
+    assert list(
+        map(str, trends.price_trend_summary(spark, tables.dir).first()[3:])
+    ) == ["100.01", "150.00", "49.99", "49.99"]
 
 
 def test_volatility_skips_a_gap_between_months(spark, tables):
@@ -126,11 +130,15 @@ def test_neighborhoods_are_ranked_by_the_chosen_metric_and_then_by_name(spark, t
 def test_the_inventory_headline_counts_one_week(spark, tables):
     spans = [("09-23", "09-30"), ("09-24", None), ("10-01", "09-24"), ("09-28", "10-01")]
     tables.add("listings", *({"listed_date": f"2024-{a}", "sold_date": b and f"2024-{b}"} for a, b in spans))
-    assert by_key(inventory.inventory_headline(spark, tables.dir), "scope")["type"] == ("type", None, "unknown", 1, 2, 2, 5)
+    assert by_key(
+        inventory.inventory_headline(spark, tables.dir), "scope"
+    )["type"] == ("type", None, "unknown", 1, 2, 2, 5)
 
 
 def test_saved_searches_with_wildcards_and_a_deep_page(spark, tables):
-    tables.add("listings", *({"id": f"{n:04}", "city": "Amsterdam"} for n in range(1, 1201)), {"id": "x", "city": "Edam"})
+    tables.add(
+        "listings", *({"id": f"{n:04}", "city": "Amsterdam"} for n in range(1, 1201)), {"id": "x", "city": "Edam"}
+    )
     tables.add(
         "saved_searches",
         {"city": "A%DAM", "page_offset": 1100, "page_limit": 2},

@@ -15,13 +15,17 @@ def answer(*records: dict, **columns) -> dict:
 @pytest.fixture
 def figures(tables):
     """One region whose price for 2023 is revised and then withheld, a gap in 2021, and an income."""
-    prices = [("2020JJ00", 100_000), ("2022JJ00", 200_000), ("2023JJ00", 250_000), ("2023JJ00", 210_000), ("2023JJ00", " .")]
+    prices = [
+        ("2020JJ00", 100_000), ("2022JJ00", 200_000), ("2023JJ00", 250_000), ("2023JJ00", 210_000), ("2023JJ00", " .")
+    ]
     records = ({"RegioS": "GM01  ", "Perioden": period, "GemiddeldeVerkoopprijs_1": price} for period, price in prices)
     income = answer({"WijkenEnBuurten": "WK1", "GemiddeldInkomenPerInwoner_66": 42.0}, dataset_key="demographics")
     tables.add("stat_responses", answer(*records, {"RegioS": "NL", "GemiddeldeVerkoopprijs_1": 410_000}), income)
     tables.add("postal_areas", {"city": "Utrecht", "neighborhood_code": "WK1"})
     sold = {"price": 440_000, "sold_date": "2023-10-01", "city": "Breda", "scraped_at": "2024-01-01"}
-    return tables.add("listings", {"listed_date": "2023-12-31", "rooms": 4, "has_garden": True}, sold | {"listed_date": "2023-01-01"})
+    return tables.add(
+        "listings", {"listed_date": "2023-12-31", "rooms": 4, "has_garden": True}, sold | {"listed_date": "2023-01-01"}
+    )
 
 
 def test_a_year_is_compared_only_with_the_one_just_before(spark, figures):
@@ -54,7 +58,9 @@ def test_asking_prices_against_official_prices_and_incomes(spark, figures):
 def test_hybrid_features_and_their_order_in_the_matrix(spark, figures):
     derived = [4000, 34, 0.04, 300_000, 4 / 3, 1, 0, 1, None, 2024, 10]
     assert list(by_key(features.hybrid_feature_build(spark, figures.dir), "id")["l1"][3:]) == derived
-    assert by_key(features.feature_matrix(spark, figures.dir), "id")["l1"].features == [100, 4, None, None, None, *derived]
+    assert by_key(
+        features.feature_matrix(spark, figures.dir), "id"
+    )["l1"].features == [100, 4, None, None, None, *derived]
 
 
 def test_a_run_without_records_gets_the_fallback(spark, figures):
@@ -72,7 +78,9 @@ def test_working_endpoints_need_a_relevant_dataset_with_metadata(spark, tables):
         *({"endpoint": "Dimensions", "dataset_id": name} for name in ("D1", "D2", "D3")),
         {"endpoint": "TypedDataSet", "status": 404},
     )
-    assert values(catalog.catalog_working_endpoints(spark, tables.dir), "url", "dataset_title") == [("up/D1/Dimensions", "Woningen")]
+    assert values(
+        catalog.catalog_working_endpoints(spark, tables.dir), "url", "dataset_title"
+    ) == [("up/D1/Dimensions", "Woningen")]
 
 
 def test_only_the_latest_metadata_counts(spark, tables):
