@@ -66,7 +66,8 @@ def near_pairs(leaves: np.ndarray, bounds: np.ndarray, max_distance: int) -> Ite
         if bit not in zeros_before:
             zeros_before[bit] = np.cumulative_sum((leaves >> bit) & 1 == 0, dtype=np.int32, include_initial=True)
         children = _descend(pairs[:, ~at_leaves], zeros_before[bit], max_distance)
-        pending += [(bit - 1, children[:, at : at + _MAX_FRONTIER]) for at in range(0, children.shape[1], _MAX_FRONTIER)]
+        for first in range(0, children.shape[1], _MAX_FRONTIER):
+            pending.append((bit - 1, children[:, first : first + _MAX_FRONTIER]))
 
 
 def _descend(pairs: np.ndarray, zeros_before: np.ndarray, max_distance: int) -> np.ndarray:

@@ -152,7 +152,8 @@ def _table_lines(table: Element) -> list[str]:
                 column += 1
             end = column + min(max(_number(node, "colspan", 1), 1), _MAX_SPAN)
             # Columns beyond the widest table are not aligned, so their spans need no tracking.
-            covered_until |= dict.fromkeys(range(column, min(end, MAX_TABLE_WIDTH)), row_number + _number(node, "rowspan", 1))
+            spanned = range(column, min(end, MAX_TABLE_WIDTH))
+            covered_until |= dict.fromkeys(spanned, row_number + _number(node, "rowspan", 1))
             cells.append(_Cell(column, end, list(filter(None, _Layout(node.children).lines))))
             column = end
         rows.append(cells)

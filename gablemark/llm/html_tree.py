@@ -55,6 +55,7 @@ _MARKUP = re.compile(
 )
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?", re.ASCII | re.IGNORECASE) for tag in _RAW_TEXT}
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_VISIBILITY = {"visible": True, "hidden": False, "collapse": False}
 _STYLE_RULE = re.compile(r"(?:^|;)\s*+(display|visibility)\s*+:\s*+([a-z-]++)")
 
 
@@ -73,7 +74,7 @@ class Element:
         if "style" in attributes:
             style = dict(_STYLE_RULE.findall(attributes["style"].lower()))
             self.displayed &= style.get("display") != "none"
-            self.visible = {"visible": True, "hidden": False, "collapse": False}.get(style.get("visibility"), self.visible)
+            self.visible = _VISIBILITY.get(style.get("visibility"), self.visible)
 
     def shows(self, child_tag: str | None) -> bool:
         """Whether a child with this tag, or a text, takes part in the layout."""

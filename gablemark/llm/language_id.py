@@ -107,7 +107,9 @@ class LanguageModel:
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang_pred", "score"])
 
 
-def train_language_model(labelled: DataFrame, hasher: GramHasher = GramHasher(), smoothing: float = 0.1) -> LanguageModel:
+def train_language_model(
+    labelled: DataFrame, hasher: GramHasher = GramHasher(), smoothing: float = 0.1
+) -> LanguageModel:
     """Learn from the whole `text` of every row with a non-null `lang`. Repeated rows count each time.
 
     Without such rows the model knows no language. Raises ValueError if the model would exceed `MAX_CELLS`.

@@ -106,8 +106,8 @@ def _spans_of(text: Column, rule: Rule, rank: int) -> Column:
     advances = F.zip_with(F.split(text, rule.pattern), matches, lambda gap, match: F.length(gap) + F.length(match))
 
     def span(end: Column, secret: Column) -> Column:
-        start = end - F.length(secret)
-        return F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"))
+        fields = {"start": end - F.length(secret), "rank": F.lit(rank), "end": end, "kind": F.lit(rule.kind)}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     spans = F.zip_with(_running(F.array_compact(advances), operator.add), secrets, span)
     return F.filter(spans, lambda span: span["end"] - span["start"] >= rule.min_length)

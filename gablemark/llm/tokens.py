@@ -27,8 +27,8 @@ def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int, by_word: bo
     There is one row per input row, also for repeated rows and null ids. A null or empty text has only `end_id`. Other
     columns are ignored, and no rows give no rows. `tokenizer_file` is read here and sent to the executors.
 
-    Set `by_word` if the tokenizer drops ASCII white space and never looks across it. Each worker then encodes a
-    word once instead of at every occurrence, which gives the same ids several times faster.
+    Set `by_word` if the tokenizer drops ASCII white space and never looks across it. Each worker then encodes a word
+    once instead of at every occurrence, which gives the same ids several times faster.
     """
     texts = documents.select("doc_id", F.col("text").cast("string"))
     # A worker keeps a broadcast value between its tasks, and so the encoder that it adds, with all that it remembers.

@@ -111,7 +111,9 @@ def _examples(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFra
     labelled = labelled.join(documents.select("doc_id"), "doc_id", "left_semi")
     sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     texts = documents.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    keyed = texts.join(F.broadcast(sample), "doc_id").withColumn("key", map_texts(F.col("text"), _least_shingles, "long"))
+    keyed = texts.join(F.broadcast(sample), "doc_id").withColumn(
+        "key", map_texts(F.col("text"), _least_shingles, "long")
+    )
     return keyed.groupBy("key", "toxic").agg(F.min("text").alias("text"))
 
 

@@ -108,11 +108,12 @@ def read_records(selected: DataFrame, folder: str, max_gap: int = MAX_GAP_BYTES)
     )
     revisits = wanted.where(F.col("refers_to").isNotNull())
     revisits = salted_join(revisits, responses, ["refers_to", "payload_digest"], "page_id", "left")
-    located = revisits.unionByName(wanted.where(F.col("refers_to").isNull()).withColumn("payload_place", F.col("place")))
+    others = wanted.where(F.col("refers_to").isNull()).withColumn("payload_place", F.col("place"))
     read = partial(_read_files, (SharedPath(spark, str(folder)) / "records").qualified_uri(), max_gap)
     # The number of tasks is given, or Spark would go by the size of the index rows and leave all reading to a few.
     return (
-        located.select("place", "payload_place", "payload_bytes")
+        revisits.unionByName(others)
+        .select("place", "payload_place", "payload_bytes")
         .repartition(shuffle_partitions(spark), "place.file", F.floor(F.col("place.offset") / _REGION_BYTES))
         .sortWithinPartitions("place.file", "place.offset")
         .mapInArrow(read, from_arrow_schema(_RECORDS))
@@ -144,8 +145,8 @@ def _revisits(captures: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    later = salted_join(digests.drop("url"), originals, ["payload_digest"], "page_id").where("page_id > original.page_id")
-    return later.select("page_id", "payload_digest", "original").distinct()
+    copies = salted_join(digests.drop("url"), originals, ["payload_digest"], "page_id")
+    return copies.where("page_id > original.page_id").select("page_id", "payload_digest", "original").distinct()
 
 
 def _file_system(uri: str) -> tuple[FileSystem, str]:
@@ -167,7 +168,7 @@ def _write_files(
                 capture = Capture(row["page_id"], row["url"], row["payload_digest"])
                 original = row["original"] and Capture(**row["original"], digest=capture.digest)
                 record = warc_records.encode_capture(capture, row.pop("payload"), original, date, level)
-                kind = {"record_type": REVISIT, "refers_to": original.page_id} if original else {"record_type": RESPONSE}
+                kind = {"record_type": REVISIT if original else RESPONSE, "refers_to": original and original.page_id}
                 entries.append({**row, **kind, "file": name, "offset": offset, "length": len(record)})
                 offset += file.write(record)
                 if len(entries) == _INDEX_ROWS_PER_BATCH:

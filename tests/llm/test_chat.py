@@ -47,14 +47,20 @@ def test_a_template_declares_its_own_machine(spark):
 
 @pytest.mark.parametrize("template", [ChatTemplate(), BARS])
 def test_hostile_texts_and_roles_come_back_as_they_were(spark, template):
-    chance, pieces = random.Random(1), [*template.control_strings, "\\", "<", "|", "#", "/turn>", "\n", "$1", "😀", "+ %"]
+    chance, pieces = random.Random(1), [
+        *template.control_strings, "\\", "<", "|", "#", "/turn>", "\n", "$1", "😀", "+ %"
+    ]
     texts = [*ODD_TEXTS, "</turn>\\" * 100_000, *("".join(chance.choices(pieces, k=8)) for _ in range(200))]
     said = [(chance.choice(["user", "assistant", *texts[-3:]]), text) for text in texts]
     formatted = format_conversations(turns(spark, [(1, at, *turn) for at, turn in enumerate(said)]), template)
-    text, parsed, loss = formatted.select("text", template.parse(F.col("text")), template.loss_text(F.col("segments"))).first()
+    text, parsed, loss = formatted.select(
+        "text", template.parse(F.col("text")), template.loss_text(F.col("segments"))
+    ).first()
     assert parsed == [(role, text or "") for role, text in said]
     assert loss == "".join(text or "" for role, text in said if role == "assistant")
-    assert [text.count(control) for control in template.control_strings] == [len(said)] * 2 + [0] * len(template.reserved)
+    assert [
+        text.count(control) for control in template.control_strings
+    ] == [len(said)] * 2 + [0] * len(template.reserved)
 
 
 def test_a_huge_conversation_continues_in_parts(spark, tiny_slices):

@@ -63,7 +63,9 @@ def test_ten_words_at_the_end_of_a_very_long_text_are_found_and_nine_are_not(spa
 
 
 def test_null_and_repeated_ids(spark):
-    given = with_clashing_columns(documents(spark, ["leak", "leak", "leak", "clean", "other", None], [None, 1, 1, 1, 2, 3]))
+    given = with_clashing_columns(
+        documents(spark, ["leak", "leak", "leak", "clean", "other", None], [None, 1, 1, 1, 2, 3])
+    )
     items = with_clashing_columns(benchmark(spark, [(4, "leak"), (4, "leak"), (None, "other")]))
     found = values(find_contamination(given, items), "doc_id", "n_hit", "item_ids")
     assert found == [(None, 1, [4]), (1, 0, []), (1, 1, [4]), (1, 1, [4]), (2, 1, []), (3, 0, [])]

@@ -25,7 +25,9 @@ def test_scores_equal_plain_naive_bayes(spark):
     hasher, counts = GramHasher(bucket_bits=20), {lang: grams(text) for lang, text in texts.items()}
     model = train_language_model(labelled(spark, texts.items()), hasher, smoothing=0.5)
     odds = {
-        lang: math.prod(((own[g] + 0.5) / (own.total() + 0.5 * hasher.buckets)) ** (n / 3) for g, n in grams("AB").items())
+        lang: math.prod(
+            ((own[g] + 0.5) / (own.total() + 0.5 * hasher.buckets)) ** (n / 3) for g, n in grams("AB").items()
+        )
         for lang, own in counts.items()
     }
     assert model.predict([b"AB"]).to_pylist() == [
@@ -68,4 +70,6 @@ def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, sample_data, t
 
     columns = {name: [row[name] for row in rows] for name in ("doc_id", "text")}
     spoiled = ["xx" if held_out else row["lang"] for row, (_, held_out, *_) in zip(rows, found)]
-    assert values(jobs.language_identification(spark, write_table(tmp_path, "documents", **columns, lang=spoiled))) == found
+    assert values(
+        jobs.language_identification(spark, write_table(tmp_path, "documents", **columns, lang=spoiled))
+    ) == found

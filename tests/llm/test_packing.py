@@ -66,7 +66,9 @@ def test_least_squares_finds_a_perfect_packing_that_greed_misses():
 @pytest.mark.parametrize("seed", range(5))
 def test_the_solution_meets_the_conditions_of_an_optimum(seed):
     chance = np.random.default_rng(seed)
-    combinations, demand, weights = chance.integers(0, 30, (80, 3)), chance.random(30) ** 3 * 100, chance.random(30) + 0.1
+    combinations, demand, weights = chance.integers(
+        0, 30, (80, 3)
+    ), chance.random(30) ** 3 * 100, chance.random(30) + 0.1
     repeats = nonnegative_least_squares(combinations, demand, weights)
     supply = np.stack([np.bincount(row, minlength=30) for row in combinations])
     slope = supply @ (weights**2 * (repeats @ supply - demand))
@@ -85,7 +87,9 @@ def test_one_common_length_with_repeated_rows_and_null_ids(spark):
 
 def test_sequences_give_the_documents_back(spark):
     ids = {number: list(range(100 * number, 100 * number + size)) for number, size in enumerate([25, 10, 3, 6, 7], 1)}
-    tokenized = table(spark, [*((n, pack_ids(own)) for n, own in ids.items()), (9, None)], "doc_id long, token_ids binary")
+    tokenized = table(
+        spark, [*((n, pack_ids(own)) for n, own in ids.items()), (9, None)], "doc_id long, token_ids binary"
+    )
     recovered = defaultdict(dict)
     for sequence in assemble_sequences(place_pieces(cut_pieces(tokenized, 10), 10), 10, pad_id=7).collect():
         tokens = np.frombuffer(sequence.token_ids, "<u4").tolist()

@@ -47,7 +47,9 @@ def test_the_penalty_removes_false_positives_on_neutral_mentions(spark):
 
 def test_a_much_copied_insult_does_not_taint_its_other_words(spark):
     bystanders = prose(0, 400)
-    texts = [prose(n, 20) + " idiot" * (n % 4 == 0) for n in range(1, 201)] + [f"{bystanders} idiot {n}" for n in range(100)]
+    texts = [
+        prose(n, 20) + " idiot" * (n % 4 == 0) for n in range(1, 201)
+    ] + [f"{bystanders} idiot {n}" for n in range(100)]
     model = train_toxicity_model(documents(spark, texts), labels(spark, [int("idiot" in text) for text in texts]))
     harmless, insult = model.predict([bystanders.encode(), b"what an idiot"])
     assert harmless < jobs.TOXIC_FROM < insult

@@ -22,11 +22,11 @@ def pages(spark, rows):
 
 def test_every_page_comes_back(spark, output):
     htmls = [None, "", "é" * 50, "é" * 50, "x" * 99, "x" * 99, FAKE_RECORD, prose(1, 400_000), *["hot " * 50] * 300]
-    given = pages(spark, [(number, f"https://a.example/{number}", html) for number, html in enumerate(htmls)])
+    given = pages(spark, [(number, f"/page/{number}", html) for number, html in enumerate(htmls)])
     index = write_archive(given, output, NOW, file_bytes=5000)
     originals = {3: 2} | dict.fromkeys(range(9, len(htmls)), 8)
     assert values(read_records(index, output)) == [
-        (n, f"https://a.example/{n}", "revisit" if n in originals else "response", originals.get(n), (html or "").encode())
+        (n, f"/page/{n}", "revisit" if n in originals else "response", originals.get(n), (html or "").encode())
         for n, html in enumerate(htmls)
     ]
     assert index.select("file").distinct().count() > 10
@@ -37,7 +37,9 @@ def test_a_file_is_a_plain_web_archive_and_the_index_points_into_it(spark, outpu
     index = by_key(write_archive(given, output, NOW), "page_id")
     data = Path(output, "records", index[1].file).read_bytes()
     assert sorted(re.findall(rb"WARC-Type: (\w+)", gzip.decompress(data))) == [b"response", b"revisit", b"warcinfo"]
-    response, revisit = (gzip.decompress(data[row.offset : row.offset + row.length]).decode() for row in (index[1], index[2]))
+    response, revisit = (
+        gzip.decompress(data[row.offset : row.offset + row.length]).decode() for row in (index[1], index[2])
+    )
     head, _, block = response.partition("\r\n\r\n")
     assert head.startswith("WARC/1.1\r\n") and head.endswith(f"Content-Length: {len(block) - 4}")
     assert "WARC-Target-URI: http://a.example/%C3%A9%20b%0D%0AX:%20y\r\n" in head
@@ -77,4 +79,6 @@ def test_null_ids_repeated_rows_and_no_rows(spark, tmp_path):
 def test_the_report_describes_the_whole_payload_of_a_revisit(spark, tmp_path):
     folder = write_table(tmp_path, "pages", page_id=[2, 1], url=["u", "v"], html=["é" * 60] * 2)
     digest = sha256("é".encode() * 60).hexdigest()
-    assert values(jobs.archive_pages(spark, folder)) == [(1, 120, digest, "response", None), (2, 120, digest, "revisit", 1)]
+    assert values(jobs.archive_pages(spark, folder)) == [
+        (1, 120, digest, "response", None), (2, 120, digest, "revisit", 1)
+    ]
