@@ -21,6 +21,8 @@ from gablemark.storage.scratch import materialize
 
 WINDOW = 4096
 
+_SHARES_PER_TASK = 16
+
 
 def cut_pieces(tokenized: DataFrame, window: int = WINDOW) -> DataFrame:
     """Cut each document's `token_ids` into whole windows and a rest, so one that fits a window is never cut.
@@ -107,13 +109,13 @@ def _ranked_within_length(stored: DataFrame, histogram: Mapping[int, int]) -> Da
     """Add a `rank` from 0 among the pieces of equal length. A common length is numbered in many shares at once."""
     spark = stored.sparkSession
     tokens = sum(length * count for length, count in histogram.items())
-    tasks, total = shuffle_partitions(spark), sum(histogram.values())
-    shares = [(n, 1 + max(count * tasks // total, n * count * tasks // tokens)) for n, count in histogram.items()]
+    parts, total = _SHARES_PER_TASK * shuffle_partitions(spark), sum(histogram.values())
+    shares = [(n, 1 + max(count * parts // total, n * count * parts // tokens)) for n, count in histogram.items()]
     order = F.xxhash64("piece.doc_id", "piece.start")
     shared = stored.join(F.broadcast(small_table(spark, shares, "length long, shares long")), "length")
     shared = shared.withColumn("share", F.pmod(order, F.col("shares")))
 
-    # There are no more shares than lengths and twice the tasks.
+    # There are no more shares than lengths and twice `parts`, however many pieces there are.
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("share")) - F.col("count")
     starts = shared.groupBy("length", "share").count().select("length", "share", earlier.alias("earlier"))
     place = F.row_number().over(Window.partitionBy("length", "share").orderBy(order, "row"))
