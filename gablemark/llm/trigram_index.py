@@ -22,8 +22,8 @@ _MAX_CLASS_SIZE = 8
 _MAX_SPELLINGS = 32
 
 # What Java, which runs the patterns, reads differently from Python, which takes them apart: intersected and nested
-# classes, and the escapes for vertical space and octal codes.
-_DIALECT = re.compile(r"&&|(?<!\\)\[(?:\\.|[^\]\\])*\[|\\[v0]")
+# classes, the escapes for vertical space and of digits, and the flags for Unicode case and for comments.
+_DIALECT = re.compile(r"&&|(?<!\\)\[(?:\\.|[^\]\\])*\[|\\[v\d]|\(\?[a-z]*[ux]")
 
 
 @dataclass(frozen=True)
