@@ -146,7 +146,8 @@ def train_language_model(
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """`doc_id`, and the `lang_pred` and `score` that `LanguageModel.identify` gives the whole `text`.
 
-    There is one row per input row, also for repeated rows and null ids. Other columns are ignored.
+    There is one row per input row, also for repeated rows and null ids. Null and empty texts are 'und'. Other
+    columns are ignored, and no rows give no rows.
     """
     found = model.identify(documents.sparkSession, F.col("text"))
     return documents.select("doc_id", found.alias("found")).select("doc_id", "found.*")

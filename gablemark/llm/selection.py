@@ -1,4 +1,4 @@
-"""Keep or drop documents by their ids. A null id matches a null id, and no column is added or renamed."""
+"""Keep, drop or sample documents by their ids. A null id matches a null id, and no column is added or renamed."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,14 @@ def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     return _filter(documents, ids, "left_anti")
 
 
+def sample_by_id(rows: DataFrame, size: int) -> DataFrame:
+    """The `size` rows whose `doc_id` has the least hash, or all if there are fewer. `rows` is read twice."""
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 1)
+    # Without a generous first cut, every task would send `size` rows to the one that picks.
+    likely = rows.where(draw <= 2.0**63 * (2 * size + 100) / max(rows.count(), 1))
+    return likely.orderBy(draw, "doc_id").limit(size)
+
+
 def _filter(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     same_id = F.col("document.doc_id").eqNullSafe(F.col("listed.doc_id"))
     return documents.alias("document").join(ids.select("doc_id").alias("listed"), same_id, how)

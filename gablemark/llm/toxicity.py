@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from gablemark.llm.batches import chunks, map_texts
 from gablemark.llm.counterfactuals import IDENTITY_TERMS, swapped_sentences
 from gablemark.llm.logistic import SparseRows, fit_paired_logistic, sigmoid
+from gablemark.llm.selection import sample_by_id
 from gablemark.llm.words import SpanHasher, Words
 from gablemark.storage.scratch import materialize
 
@@ -66,7 +67,8 @@ class ToxicityModel:
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """`doc_id` and the `score` of the whole `text`, from 0 to 1. Null and empty texts have a score too.
 
-    There is one row per input row, also for repeated rows and null ids. Other columns are ignored.
+    There is one row per input row, also for repeated rows and null ids. Other columns are ignored, and no rows
+    give no rows.
     """
     return documents.select("doc_id", model.score(F.col("text")).alias("score"))
 
@@ -108,8 +110,7 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, training: Trai
 
 def _examples(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     labelled = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    labelled = labelled.join(documents.select("doc_id"), "doc_id", "left_semi")
-    sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    sample = sample_by_id(labelled.join(documents.select("doc_id"), "doc_id", "left_semi"), max_rows)
     texts = documents.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     keyed = texts.join(F.broadcast(sample), "doc_id").withColumn(
         "key", map_texts(F.col("text"), _least_shingles, "long")
