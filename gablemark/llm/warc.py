@@ -42,7 +42,8 @@ _INDEX_ROWS_PER_BATCH = 10_000
 
 _DESCRIPTION = {"page_id": pa.int64(), "url": pa.string(), "record_type": pa.string(), "refers_to": pa.int64()}
 _PLACE = {"file": pa.string(), "offset": pa.int64(), "length": pa.int64()}
-_INDEX = pa.schema({**_DESCRIPTION, "payload_digest": pa.string(), "payload_bytes": pa.int64(), **_PLACE})
+_ENTRY = pa.schema({**_DESCRIPTION, "payload_digest": pa.string(), "payload_bytes": pa.int64(), **_PLACE})
+_INDEX = _ENTRY.append(pa.field("payload_place", pa.struct(_PLACE)))
 _RECORDS = pa.schema({**_DESCRIPTION, "payload": pa.binary()})
 
 
@@ -81,13 +82,16 @@ def write_archive(
     records = captures.join(materialize(_revisits(captures)), ["page_id", "payload_digest"], "left")
     date = warc_records.format_date(captured_at)
     write = partial(_write_files, (root / "records").qualified_uri(), date, file_bytes, compression_level)
-    records.mapInArrow(write, from_arrow_schema(_INDEX)).write.parquet((root / "index").uri)
+    entries = materialize(records.mapInArrow(write, from_arrow_schema(_ENTRY)))
+    _with_payload_place(entries).write.parquet((root / "index").uri)
     return read_index(pages.sparkSession, folder)
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Per record: `page_id`, `url`, `record_type`, `refers_to`, `payload_digest`, `payload_bytes`, and its `file`,
-    `offset` and `length`."""
+    """One row per record: `page_id`, `url`, `record_type`, `refers_to`, `payload_digest` and `payload_bytes`.
+
+    `file`, `offset` and `length` say where it lies, and `payload_place` the same of the record that holds its payload.
+    """
     return spark.read.schema(from_arrow_schema(_INDEX)).parquet((SharedPath(spark, str(folder)) / "index").uri)
 
 
@@ -98,22 +102,11 @@ def read_records(selected: DataFrame, folder: str, max_gap: int = MAX_GAP_BYTES)
     row gives one row. Records that lie at most `max_gap` bytes apart are fetched in one read. A damaged record fails
     the job.
     """
-    spark, place = selected.sparkSession, F.struct(*_PLACE)
-    wanted = selected.select("page_id", "refers_to", "payload_digest", "payload_bytes", place.alias("place"))
-    responses = (
-        read_index(spark, folder)
-        .where(F.col("record_type") == RESPONSE)
-        .groupBy(F.col("page_id").alias("refers_to"), "payload_digest")
-        .agg(F.min(place).alias("payload_place"))
-    )
-    revisits = wanted.where(F.col("refers_to").isNotNull())
-    revisits = salted_join(revisits, responses, ["refers_to", "payload_digest"], "page_id", "left")
-    others = wanted.where(F.col("refers_to").isNull()).withColumn("payload_place", F.col("place"))
+    spark = selected.sparkSession
     read = partial(_read_files, (SharedPath(spark, str(folder)) / "records").qualified_uri(), max_gap)
     # The number of tasks is given, or Spark would go by the size of the index rows and leave all reading to a few.
     return (
-        revisits.unionByName(others)
-        .select("place", "payload_place", "payload_bytes")
+        selected.select(F.struct(*_PLACE).alias("place"), "payload_place", "payload_bytes")
         .repartition(shuffle_partitions(spark), "place.file", F.floor(F.col("place.offset") / _REGION_BYTES))
         .sortWithinPartitions("place.file", "place.offset")
         .mapInArrow(read, from_arrow_schema(_RECORDS))
@@ -149,6 +142,14 @@ def _revisits(captures: DataFrame) -> DataFrame:
     return copies.where("page_id > original.page_id").select("page_id", "payload_digest", "original").distinct()
 
 
+def _with_payload_place(entries: DataFrame) -> DataFrame:
+    is_revisit, original = F.col("record_type") == REVISIT, ["refers_to", "payload_digest"]
+    responses = entries.where(~is_revisit).withColumn("payload_place", F.struct(*_PLACE))
+    places = responses.withColumn("refers_to", F.col("page_id")).groupBy(*original)
+    places = places.agg(F.min("payload_place").alias("payload_place"))
+    return responses.unionByName(salted_join(entries.where(is_revisit), places, original, "page_id", "left"))
+
+
 def _file_system(uri: str) -> tuple[FileSystem, str]:
     """Hadoop and PyArrow name the same storage alike, except for S3."""
     return FileSystem.from_uri(uri.replace("s3a:", "s3:", 1) if uri.startswith("s3a:") else uri)
@@ -172,11 +173,11 @@ def _write_files(
                 entries.append({**row, **kind, "file": name, "offset": offset, "length": len(record)})
                 offset += file.write(record)
                 if len(entries) == _INDEX_ROWS_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(entries, _INDEX)
+                    yield pa.RecordBatch.from_pylist(entries, _ENTRY)
                     entries = []
                 if offset >= file_bytes:
                     break
-    yield pa.RecordBatch.from_pylist(entries, _INDEX)
+    yield pa.RecordBatch.from_pylist(entries, _ENTRY)
 
 
 def _read_files(uri: str, max_gap: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
