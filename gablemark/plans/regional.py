@@ -15,6 +15,7 @@ from gablemark.functions.dates import last_months
 from gablemark.functions.listing import area_code, has_plausible_price, has_price, is_active
 from gablemark.functions.numbers import mean, percent_change
 from gablemark.operators.aggregates import aggregate_with_quantiles
+from gablemark.operators.filters import as_of
 from gablemark.sources import statistics
 from gablemark.sources.statistics import house_price_records, neighborhood_incomes, official_prices
 from gablemark.sources.tables import read_table
@@ -166,18 +167,19 @@ def price_to_income(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.join(incomes, "neighborhood_code", "left").withColumn("price_to_income_ratio", ratio)
 
 
-def postal_demand_indicators(spark: SparkSession, data_dir: str, *, now: datetime = REPORT_TIME) -> DataFrame:
+def postal_demand_indicators(spark: SparkSession, data_dir: str, *, now: datetime | None = None) -> DataFrame:
     """How tight and how affordable each postal code is now: months of inventory, and price over income.
 
     A single postal code sells too few homes to go by one month, so the pace of sales is that of the last year.
+    With `now`, the stock is that of that moment.
     """
     figures = aggregate_with_quantiles(
-        read_table(spark, data_dir, "listings").where(F.col("postal_code") != ""),
+        as_of(read_table(spark, data_dir, "listings"), now).where(F.col("postal_code") != ""),
         ["postal_code"],
         F.when(is_active() & has_plausible_price(), F.col("price")),
         {"median_price": 0.5},
         F.count_if(is_active()).alias("total_inventory"),
-        (F.count_if(last_months(now, 12).holds("sold_date")) / 12).alias("sales_per_month"),
+        (F.count_if(last_months(now or REPORT_TIME, 12).holds("sold_date")) / 12).alias("sales_per_month"),
     )
     located = with_postal_area(figures, read_table(spark, data_dir, "postal_areas"), "neighborhood_code", how="left")
     incomes = neighborhood_incomes(read_table(spark, data_dir, "stat_responses"))

@@ -158,7 +158,11 @@ def publish_reports(listings: DataFrame, warehouse: Warehouse, now: datetime, ru
 
 
 def market_reports_publish(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, now: datetime = REPORT_TIME
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, now: datetime | None = None
 ) -> DataFrame:
-    """Publish the daily summary, price trend and inventory reports of every city. Returns what they hold."""
-    return publish_reports(read_table(spark, data_dir, "listings"), Warehouse(spark, output_dir), now).read()
+    """Publish the daily summary, price trend and inventory reports of every city. Returns what they hold.
+
+    With `now`, the inventory is that of that moment.
+    """
+    listings = as_of(read_table(spark, data_dir, "listings"), now)
+    return publish_reports(listings, Warehouse(spark, output_dir), now or REPORT_TIME).read()
