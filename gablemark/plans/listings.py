@@ -42,7 +42,8 @@ def accept_records(records: DataFrame, warehouse: Warehouse, required: Sequence[
 
 def load_records(listings: ListingTable, records: DataFrame, now: datetime) -> None:
     """Upsert the acceptable records that no load has applied yet, in order of arrival, and quarantine the others."""
-    applied, accepted = listings.load_log("state/applied_records"), accept_records(records, listings.warehouse)
+    applied = listings.load_log("state/applied_records", sort_by="record_id")
+    accepted = accept_records(records, listings.warehouse)
     ids = accepted.select("record_id").distinct()
     if applied.last_run():
         ids = materialize(ids.join(narrowed_to(applied.read(), records, "record_id"), "record_id", "left_anti"))

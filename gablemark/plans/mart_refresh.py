@@ -13,7 +13,7 @@ from gablemark.plans.listings import load_records
 from gablemark.plans.marts import daily_prices, weekly_prices, with_weekly_change
 from gablemark.session import side_by_side
 from gablemark.sources.tables import read_table
-from gablemark.storage.listing_table import WEEK, ListingTable
+from gablemark.storage.listing_table import WEEK, ListingTable, derived_from
 from gablemark.storage.scratch import materialize
 from gablemark.storage.table import Warehouse
 
@@ -28,21 +28,25 @@ class ListingMarts:
     """
 
     def __init__(self, listings: ListingTable):
-        self._listings, warehouse = listings.table, listings.warehouse
+        self._listings, self._new_id, warehouse = listings.table, listings.derivation_id, listings.warehouse
         self.daily = warehouse.table("marts/daily_price_stats", partition_by="stat_date")
         self.weekly = warehouse.table("marts/weekly_trends", partition_by="week_start")
         self._checksums = warehouse.table("state/mart_checksums")
 
     def refresh(self) -> None:
-        version, refreshed_to = str(self._listings.version()), self._checksums.last_run()
-        if refreshed_to != version:
-            self._checksums.replace(self._catch_up(int(refreshed_to)) if refreshed_to else self._build(), version)
+        version, since = self._listings.version(), derived_from(self._checksums)
+        # The checksums say nothing about a mart that another job wrote, or a stopped refresh of an earlier version.
+        states = [derived_from(mart) for mart in (self.daily, self.weekly)]
+        if not (since and all(state and (state <= since or state == version) for state in states)):
+            self._checksums.replace(self._build(), self._new_id())
+        elif since != version:
+            self._checksums.replace(self._catch_up(since), self._new_id())
 
     def _build(self) -> DataFrame:
         listings = self._listings.read()
         steps = [
-            lambda: self.daily.replace(daily_prices(listings)),
-            lambda: self.weekly.replace(with_weekly_change(weekly_prices(listings))),
+            lambda: self.daily.replace(daily_prices(listings), self._new_id()),
+            lambda: self.weekly.replace(with_weekly_change(weekly_prices(listings)), self._new_id()),
         ]
         side_by_side(listings.sparkSession, steps)
         return _checksums(listings)
@@ -58,7 +62,8 @@ class ListingMarts:
 
         def refresh_days() -> None:
             if days:
-                self.daily.replace_partitions(days, daily_prices(listings.where(_is_among(day_of("scraped_at"), days))))
+                rows = daily_prices(listings.where(_is_among(day_of("scraped_at"), days)))
+                self.daily.replace_partitions(days, rows, self._new_id())
 
         side_by_side(listings.sparkSession, [refresh_days, lambda: self._refresh_weeks(weeks)])
         return fresh.union(stored.where(~was_rewritten))
@@ -76,7 +81,7 @@ class ListingMarts:
         trends = materialize(with_weekly_change(fresh.unionByName(history, allowMissingColumns=True)))
         affected = weeks | self.weekly.partitions_of(trends.where("NOT prev_week_price <=> compared_with"))
         rows = trends.select(*stored.columns).union(lookup(others, codes, ["postal_code"], "left_anti"))
-        self.weekly.replace_partitions(affected, rows.where(_is_among(F.col("week_start"), affected)))
+        self.weekly.replace_partitions(affected, rows.where(_is_among(F.col("week_start"), affected)), self._new_id())
 
 
 def listing_marts_refresh(

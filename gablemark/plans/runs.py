@@ -15,12 +15,12 @@ from gablemark.plans import features, models, quality
 from gablemark.plans.mart_refresh import ListingMarts
 from gablemark.plans.reports import publish_reports
 from gablemark.plans.search_pages import PageLoads
-from gablemark.plans.staging import rebuild_staging, restage_changes, staging_table
+from gablemark.plans.staging import restage_changes, staging_table
 from gablemark.plans.statistics import store_datasets
 from gablemark.session import side_by_side
 from gablemark.sources.tables import read_table, small_table
 from gablemark.storage.listing_table import ListingTable, scraped_since
-from gablemark.storage.table import REVISION, Warehouse
+from gablemark.storage.table import REVISION, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -42,10 +42,23 @@ def scheduled_market_run(
 
     Only new pages and answers are parsed, and staging and the marts follow only what those changed. Starting the run
     again after a stop finishes it without doubling anything; if more has landed meanwhile, what the earlier try wrote
-    for this `now` is superseded. Returns the status and the row count of each stage, which are also kept in
-    `monitoring/runs`. With `raise_on_failure`, a failed gate is then raised as an error, so that a scheduler notices.
+    for this `now` is superseded, until a later run has been completed. Returns the status and the row count of each
+    stage, which are also kept in `monitoring/runs`. With `raise_on_failure`, a failed gate is then raised as an error,
+    so that a scheduler notices.
     """
     warehouse = Warehouse(spark, output_dir)
+    run_log = warehouse.table(RUN_LOG)
+    run = run_log.revision_of(run_id(now))
+    if not run or (_last_complete_run(run_log) or now) <= now:
+        run = _run(spark, data_dir, warehouse, now)
+    logged = run_log.read_run(run).drop("run_at")
+    if raise_on_failure and not logged.where(F.col("status") == "failed").isEmpty():
+        raise quality.QualityGateFailed(f"The run at {now} stopped at the quality gate")
+    return logged
+
+
+def _run(spark: SparkSession, data_dir: str, warehouse: Warehouse, now: datetime) -> str:
+    """Load what is new, run the stages unless that has been done for just this input, and return the run's id."""
     listings, run_log = ListingTable(warehouse, data_dir), warehouse.table(RUN_LOG)
 
     def load_pages() -> None:
@@ -61,10 +74,7 @@ def scheduled_market_run(
         stages = _run_stages(listings, record_count, now, run)
         rows = small_table(spark, stages, "stage string, status string, row_count bigint")
         run_log.append(rows.withColumn("run_at", moment(now)), run)
-    logged = run_log.read_run(run).drop("run_at")
-    if raise_on_failure and not logged.where(F.col("status") == "failed").isEmpty():
-        raise quality.QualityGateFailed(f"The run at {now} stopped at the quality gate")
-    return logged
+    return run
 
 
 def _run_stages(table: ListingTable, record_count: int, now: datetime, run: str) -> list[tuple]:
@@ -87,11 +97,7 @@ def _derive(stored: ListingTable, now: datetime, run: str) -> list[int]:
     listings, warehouse = stored.read(), stored.warehouse
 
     def stage() -> int:
-        table, since = staging_table(warehouse), _last_complete_run(warehouse)
-        # A new year changes the age of every home.
-        if since and since <= now and since.year == now.year:
-            return restage_changes(table, listings, since, now, run).read().count()
-        return rebuild_staging(table, listings, now, run).read().count()
+        return restage_changes(staging_table(warehouse), stored, now).read().count()
 
     def refresh_marts() -> list[int]:
         marts = ListingMarts(stored)
@@ -115,10 +121,7 @@ def _derive(stored: ListingTable, now: datetime, run: str) -> list[int]:
     return [staged, *mart_rows, *modelled, report_and_monitor()]
 
 
-def _last_complete_run(warehouse: Warehouse) -> datetime | None:
-    run_log = warehouse.table(RUN_LOG)
-    if not run_log.exists():
-        return None
+def _last_complete_run(run_log: Table) -> datetime | None:
     return run_log.read().where("stage = 'monitor' AND status = 'ok'").agg(F.max("run_at")).first()[0]
 
 

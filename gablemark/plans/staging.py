@@ -1,6 +1,6 @@
 """The staging table: usable listings with the derived columns that marts and reports share."""
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +11,7 @@ from gablemark.functions.listing import has_price_and_size, per_m2, price_catego
 from gablemark.plans.listings import load_records
 from gablemark.sources.schemas import ADVERT_KEY
 from gablemark.sources.tables import read_table
-from gablemark.storage.listing_table import ListingTable, scraped_since
-from gablemark.storage.scratch import materialize
+from gablemark.storage.listing_table import ListingTable, derived_from, scraped_since
 from gablemark.storage.table import Table, Warehouse
 
 COPIED_COLUMNS = (
@@ -77,14 +76,23 @@ def stage_increment(table: Table, listings: DataFrame, now: datetime) -> Table:
     return table if fresh.isEmpty() else table.merge(fresh, ["listing_id"])
 
 
-def restage_changes(table: Table, listings: DataFrame, since: datetime, now: datetime, run_id: str) -> Table:
-    """Follow what loads from `since` on did to a stored listings table, rewriting only the months that it touches.
+def restage_changes(table: Table, listings: ListingTable, now: datetime) -> Table:
+    """Bring the table in step with the stored listings, by staging again the months of the weeks that were rewritten.
 
-    Unlike `stage_increment`, this misses no late listing, and takes out one that has lost its price.
+    Unlike `stage_increment`, this misses no late listing, and takes out one that has lost its price. A new year changes
+    the age of every home, so then all is staged again.
     """
-    changed = materialize(listings.where(F.col("load_outcome").isNotNull() & (F.col("updated_at") >= moment(since))))
-    ids, fresh = changed.select(F.col("id").alias("listing_id")), _as_stored(table, changed, now)
-    return table.update(ids, lambda old: fresh.unionByName(old.join(ids, "listing_id", "left_anti")), run_id)
+    since, run_id = derived_from(table, str(now.year)), listings.derivation_id(str(now.year))
+    if not since:
+        return rebuild_staging(table, listings.read(), now, run_id)
+
+    def months_of(week: str) -> set[str]:
+        return {str((date.fromisoformat(week) + timedelta(days=days)).replace(day=1)) for days in (0, 6)}
+
+    months = set().union(*map(months_of, listings.table.partitions_changed_since(since)))
+    overlapping = listings.table.read({week for week in listings.table.partitions() if months_of(week) & months})
+    fresh = _as_stored(table, overlapping, now).where(F.col(MONTH).cast("string").isin(sorted(months)))
+    return table.replace_partitions(months, fresh, run_id) if months else table
 
 
 def _as_stored(table: Table, listings: DataFrame, now: datetime) -> DataFrame:

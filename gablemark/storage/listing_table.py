@@ -1,7 +1,9 @@
 """The stored listings table, which every load writes to."""
 
+import re
 from collections.abc import Callable
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,15 +64,25 @@ class ListingTable:
         changes = net_changes(records, order)
         self.update(changes.select(*ADVERT_KEY), lambda old: upsert(old, changes, now, load, all_new), load)
 
-    def load_log(self, name: str) -> Table:
+    def load_log(self, name: str, sort_by: str | None = None) -> Table:
         """A table that a load appends to before it commits the listings, both under the name of the load.
 
         If the last load stopped in between, its rows are taken out here, as if it had never begun.
         """
-        log = self.warehouse.table(name)
+        log = self.warehouse.table(name, sort_by=sort_by)
         if (load := log.last_run()) and not self.table.has_run(load):
             log.drop_run(load)
-        return log
+        return log.compact()
+
+    def derivation_id(self, settings: str = "") -> str:
+        """A new run id for a write that brings a derived table up to the present version of the listings."""
+        return f"{self.table.version()} {uuid4().hex} {settings}"
+
+
+def derived_from(table: Table, settings: str = "") -> int | None:
+    """The version of the listings that a table was last brought up to; None unless with these `settings`."""
+    found = re.fullmatch(rf"(\d+) \w+ {re.escape(settings)}", table.last_changed_by() or "")
+    return int(found[1]) if found else None
 
 
 def _chunked(listings: DataFrame) -> DataFrame:

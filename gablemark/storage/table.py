@@ -34,8 +34,10 @@ WRITE_COLUMN = "write_id"
 # A run id "<name>#<revision>" takes the place of the other revisions of that name.
 REVISION = "#"
 
-# From this many appends on, `append_unseen` rewrites a partition as one.
+# `compact` merges this many appends into one folder, as many of those into the next, and so on. The name of a write
+# has one mark for each time that its rows were merged.
 MAX_APPENDS = 32
+_MERGED = "m"
 
 _FORMAT_OPTIONS = {"parquet": {}, "json": EXACT_TIMES}
 
@@ -52,6 +54,7 @@ class _Version:
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     writes_by_run: dict[str, str] = field(default_factory=dict)
+    made_by: str | None = None
 
 
 class Table:
@@ -89,6 +92,14 @@ class Table:
     def last_run(self) -> str | None:
         return next(reversed(self._current().writes_by_run), None)
 
+    def last_changed_by(self) -> str | None:
+        """The run id of the latest change; None if it had none."""
+        return self._current().made_by
+
+    def revision_of(self, name: str) -> str | None:
+        """The whole run id of the stored revision of a run, if there is one."""
+        return next((run for run in self._current().writes_by_run if run.startswith(name + REVISION)), None)
+
     def partitions_changed_since(self, version: int) -> set[str]:
         """The partitions that have been written or dropped after an earlier version."""
         return set(map(_partition_of, set(self._load(version).folders) ^ set(self._current().folders)))
@@ -131,7 +142,7 @@ class Table:
         if run_id in current.writes_by_run:
             return self
         if current.folders:
-            self._compact(key)
+            self.compact()
             rows = materialize(rows)
             stored = self.read(self.partitions_of(rows) if current.partition_by else None)
             stored = narrowed_to(stored, rows, key[-1])
@@ -177,6 +188,28 @@ class Table:
         keys = rows.select(*key)
         return self.update(keys, lambda old: rows.unionByName(old.join(keys, list(key), "left_anti")), run_id)
 
+    def compact(self) -> "Table":
+        """Merge the folders of many appends. A row is rewritten a logarithmic number of times over the table's life.
+
+        A merged run can no longer be read on its own, and is forgotten at the next merge.
+        """
+        current = self._current()
+
+        def tier(folder: str) -> tuple[int, str]:
+            write, _, partition = folder.partition("/")
+            return write.count(_MERGED), partition
+
+        sizes = Counter(map(tier, current.folders))
+        merged = {folder for folder in current.folders if sizes[tier(folder)] >= MAX_APPENDS}
+        if not merged:
+            return self
+        live = {folder.partition("/")[0] for folder in current.folders}
+        self._known = _without_runs(current, {run for run, write in current.writes_by_run.items() if write not in live})
+        rows, marks = self._read(current, sorted(merged)), _MERGED * (max(map(tier, merged))[0] + 1)
+        if self._sort_by and not current.partition_by:
+            rows = rows.repartitionByRange(self._sort_by)
+        return self._write(rows, None, keep=lambda folder: folder not in merged, marks=marks)
+
     def check_schema(self, rows: DataFrame) -> None:
         """Raise `SchemaChanged` unless `rows` have the stored columns and types, in any order."""
         schema = self._current().schema
@@ -207,19 +240,6 @@ class Table:
     def _load(self, number: int) -> _Version:
         return _Version(**json.loads(self._version_file(number).read_text()))
 
-    def _compact(self, key: Sequence[str]) -> None:
-        """Merge the folders of each partition that has many, and forget the runs that an earlier merge absorbed."""
-        current = self._current()
-        partition_of = _partition_of if current.partition_by else lambda folder: ""
-        appends = Counter(map(partition_of, current.folders))
-        merged = {folder for folder in current.folders if appends[partition_of(folder)] >= MAX_APPENDS}
-        if merged:
-            rows = self._read(current, sorted(merged))
-            live = {folder.partition("/")[0] for folder in current.folders}
-            absorbed = {run for run, write in current.writes_by_run.items() if write not in live}
-            self._known = _without_runs(current, absorbed)
-            self._write(rows if current.partition_by else rows.orderBy(key[-1]), None, lambda f: f not in merged)
-
     def _read(self, version: _Version, folders: list[str]) -> DataFrame:
         if version.schema is None:
             raise FileNotFoundError(f"There is no table at {self.path.uri}")
@@ -231,16 +251,20 @@ class Table:
         return rows.selectExpr(*map(quoted, schema.names))
 
     def _write(
-        self, rows: DataFrame, run_id: str | None, keep: Callable[[str], bool], partition_by: str | None = None
+        self,
+        rows: DataFrame,
+        run_id: str | None,
+        keep: Callable[[str], bool],
+        partition_by: str | None = None,
+        marks: str = "",
     ) -> "Table":
         current = self._current()
         if run_id in current.writes_by_run:
             return self
-        if run_id and REVISION in run_id:
-            name = run_id.partition(REVISION)[0] + REVISION
-            current = _without_runs(current, {run for run in current.writes_by_run if run.startswith(name)})
+        if run_id and REVISION in run_id and (superseded := self.revision_of(run_id.partition(REVISION)[0])):
+            current = _without_runs(current, {superseded})
         current = replace(current, partition_by=partition_by or current.partition_by)
-        write = f"{WRITE_COLUMN}=w{uuid4().hex}"
+        write = f"{WRITE_COLUMN}=w{marks}{uuid4().hex}"
         partition = [current.partition_by] if current.partition_by else []
         if partition:
             # Rebalancing gathers a small partition in one task and spreads a large one over many.
@@ -254,6 +278,7 @@ class Table:
             schema=rows.schema.jsonValue(),
             folders=[*filter(keep, current.folders), *self._folders_of(current, write)],
             writes_by_run=current.writes_by_run | ({run_id: write} if run_id else {}),
+            made_by=run_id,
         )
         return self
 
@@ -262,8 +287,8 @@ class Table:
             return [write]
         return [f"{write}/{name}" for name in (self.path / "data" / write).children()]
 
-    def _commit(self, previous: _Version, **changes) -> None:
-        version = replace(previous, number=previous.number + 1, **changes)
+    def _commit(self, previous: _Version, made_by: str | None = None, **changes) -> None:
+        version = replace(previous, number=previous.number + 1, made_by=made_by, **changes)
         self._version_file(version.number).create_text(json.dumps(asdict(version)))
         self._known = version
         log.info("Wrote version %d of %s", version.number, self.path.uri)

@@ -13,7 +13,7 @@ from gablemark.operators import ordered_groups
 from gablemark.operators.aggregates import aggregate_with_quantiles, row_count, subtotals
 from gablemark.operators.balancing import balanced_rates
 from gablemark.operators.components import connected_components
-from gablemark.operators.joins import fragment_matches, lookup
+from gablemark.operators.joins import fragment_matches, lookup, salted_join
 from gablemark.operators.least_squares import least_squares
 from gablemark.operators.ordered_groups import OrderedGroups, earlier_max, following, previous, running_sum
 from gablemark.sources.tables import small_table
@@ -158,3 +158,15 @@ def test_least_squares_with_weights_and_redundant_terms(spark):
     slope = fitted["x"] + 2 * fitted["twice_x"]
     assert [slope, fitted["one"]] == pytest.approx(np.polyfit(x, y, 1, w=np.sqrt(weight)))
     assert least_squares(rows.limit(0), terms, F.col("y")) == ({}, 0)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, how):
+    rows = small_table(spark, [(n, (0, 0, n, None)[n % 4]) for n in range(400)], "id int, key int")
+    table = small_table(spark, [(0, "a"), (0, "b"), (2, "c"), (None, "d")], "key int, value string")
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+            joined = salted_join(rows.repartition(2), table, ["key"], "id", how)
+            found = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:-1] for row in found], rows.join(table, "key", how))
+    assert len({row.task for row in found if row.key == 0}) > 1

@@ -10,9 +10,11 @@ from gablemark import cli
 from gablemark.jobs import all_jobs
 from gablemark.ml.registry import RULE_VERSION, ModelRegistry
 from gablemark.plans import marts
-from gablemark.plans.mart_refresh import listing_marts_refresh
+from gablemark.plans.listings import listing_upsert
+from gablemark.plans.mart_refresh import ListingMarts, listing_marts_refresh
 from gablemark.plans.quality import QualityGateFailed
 from gablemark.plans.runs import hybrid_integration_run, scheduled_market_run
+from gablemark.storage.listing_table import ListingTable
 from gablemark.storage.table import Warehouse
 from tests.support import assert_matches_sql, assert_same_rows, stop_before_writing, stored, values
 
@@ -100,6 +102,36 @@ def test_a_refresh_replaces_the_periods_that_a_listing_left_entered_or_bears_on(
     assert set(listing_marts_refresh(spark, tables.dir, output_dir=output).inputFiles()) == set(refreshed.inputFiles())
 
 
+def test_marts_recover_from_a_load_that_undoes_a_half_refreshed_one_and_from_another_writer(spark, tables, output):
+    listings = ListingTable(Warehouse(spark, output), tables.add("listings", {"source_id": "x"}).dir)
+    listings.create()
+    kept = ListingMarts(listings)
+    kept.refresh()
+
+    def reprice(price: int) -> None:
+        tables.add("scraped_records", {"source_id": "x", "price": price, "scraped_at": "2024-09-30 12:00"})
+        listing_upsert(spark, tables.dir, output_dir=output)
+        kept.refresh()
+
+    with stop_before_writing("state/mart_checksums"):
+        reprice(1)
+    reprice(400_000)
+    assert values(kept.daily.read(), "avg_price") == [400_000]
+    marts.daily_price_stats(spark, tables.add("listings", {"price": 7}).dir, output_dir=output)
+    kept.refresh()
+    assert values(kept.daily.read(), "avg_price") == [400_000]
+
+
+def test_an_overtaken_run_stays_as_it_was_and_a_backdated_load_is_staged(spark, tables, output):
+    later = datetime(2024, 11, 12, 6)
+    first = scheduled_market_run(spark, tables.add("listings", {}).dir, output_dir=output).collect()
+    scheduled_market_run(spark, tables.dir, output_dir=output, now=later)
+    listing_upsert(spark, tables.add("scraped_records", {"source_id": "late"}).dir, output_dir=output)
+    assert scheduled_market_run(spark, tables.dir, output_dir=output).collect() == first
+    scheduled_market_run(spark, tables.dir, output_dir=output, now=later)
+    assert values(stored(spark, output, "staging/listings"), "source_id") == ["1", "late"]
+
+
 def test_a_failed_gate_stops_the_scheduled_run(spark, tables, output):
     tables.add("listings", *({"source": source, "source_id": str(n)} for source in "ab" for n in range(101)))
     stages = scheduled_market_run(spark, tables.dir, output_dir=output).collect()

@@ -9,6 +9,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from gablemark.operators.filters import narrowed_to
 from gablemark.sources.tables import small_table
 from gablemark.storage.scratch import materialize, new_shared_path
 from gablemark.storage.table import SchemaChanged, Warehouse
@@ -105,3 +106,27 @@ def test_a_local_session_without_a_shared_folder_gets_one(tmp_path, monkeypatch)
     context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=folders.append)
     path = new_shared_path(SimpleNamespace(conf={}, sparkContext=context), "scratch")
     assert [str(Path(path.uri).parent)] == folders
+
+
+def test_a_revision_supersedes_its_run_and_a_dropped_run_can_be_made_again(table, rows):
+    table.append(rows((1, "a", 1)), "monday#1").append(rows((1, "b", 2)), "monday night#1")
+    assert values(table.append(rows((2, "a", 3)), "monday#2").read(), "value") == [2, 3]
+    assert values(table.drop_run(table.revision_of("monday")).read(), "value") == [2]
+    assert values(table.append(rows((2, "a", 4)), "monday#2").read(), "value") == [2, 4]
+
+
+def test_merged_folders_are_left_alone_until_there_are_many_of_them(table, rows, monkeypatch):
+    monkeypatch.setattr("gablemark.storage.table.MAX_APPENDS", 3)
+    folders = [len(table.append(rows((1, "a", n))).compact().read().inputFiles()) for n in range(9)]
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 3]
+    assert len(table.compact().read().inputFiles()) == 1 and values(table.read(), "value") == list(range(9))
+
+
+def test_a_few_keys_read_a_few_pages_of_a_sorted_table(spark, output):
+    keys = spark.range(0, 400_000, numPartitions=1).select(F.md5(F.col("id").cast("string")).alias("key"))
+    stored = Warehouse(spark, output).table("keys", sort_by="key").append(keys).read()
+    found = narrowed_to(stored, keys.limit(2), "key")
+    assert len(found.collect()) == 2
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 40_000
+    assert keys.limit(1000).join(narrowed_to(stored, keys.limit(1000), "key"), "key").count() == 1000
