@@ -16,8 +16,8 @@ from gablemark.llm.batches import chunks
 # Token ids are stored as binary, in little-endian unsigned integers of this many bytes.
 ID_BYTES = 4
 
-_CHUNK_BYTES = 6 << 20
-_MAX_REMEMBERED_BYTES = 1 << 25
+_CHUNK_BYTES = 1 << 22
+_MAX_REMEMBERED_BYTES = 1 << 24
 _WORDS_PER_CALL = 250
 
 
@@ -45,6 +45,8 @@ def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int, by_word: bo
                 ids = pa.array([found + end for found in encoder.encode(chunk)], pa.binary())
                 yield pa.record_batch({"doc_id": batch["doc_id"].slice(done, len(chunk)), "token_ids": ids})
                 done += len(chunk)
+                # Arrow's allocator would keep the freed hash tables, which are larger than all that is remembered.
+                pa.default_memory_pool().release_unused()
 
     return texts.mapInArrow(encode, StructType([texts.schema[0], StructField("token_ids", BinaryType())]))
 
