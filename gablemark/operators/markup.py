@@ -43,7 +43,7 @@ _TAG = re.compile(
 )
 _NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
-_NAMED_REFERENCE = re.compile(r"&([a-zA-Z0-9]+;?)((?<!;)=)?")
+_NAMED_ENTITY = re.compile(r"&([a-zA-Z0-9]+;?)((?<!;)=)?")
 _VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _OPENS, _CLOSES, _STANDS_ALONE = range(3)
 
@@ -179,10 +179,10 @@ def decode_entities(text: str) -> str:
 def _decoded_attribute(value: str) -> str:
     """As in browsers, '&region=' and '&copy=' are parts of a link here, and not entities that lack their semicolon."""
 
-    def protect(reference: re.Match) -> str:
-        return reference[0] if reference[1] in html5 and not reference[2] else "&amp;" + reference[0][1:]
+    def protect(entity: re.Match) -> str:
+        return entity[0] if entity[1] in html5 and not entity[2] else "&amp;" + entity[0][1:]
 
-    return decode_entities(_NAMED_REFERENCE.sub(protect, value)) if "&" in value else value
+    return decode_entities(_NAMED_ENTITY.sub(protect, value)) if "&" in value else value
 
 
 def _describe(tag: str, wanted: set[Selector]) -> tuple[int, str, list[Selector], dict[str, str]]:

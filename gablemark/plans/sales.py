@@ -1,4 +1,4 @@
-"""What the land registry's deeds tell: values from comparable sales, and a price index from resales."""
+"""What the land registry's deeds tell: values from comparable sales, overbidding, and a price index from resales."""
 
 import sys
 from datetime import datetime
@@ -11,12 +11,22 @@ from pyspark.sql import functions as F
 
 from gablemark.clock import REPORT_TIME
 from gablemark.functions.dates import day_of, last_months, moment
-from gablemark.functions.listing import PLAUSIBLE_PRICE, is_for_sale, per_m2
+from gablemark.functions.listing import (
+    PLAUSIBLE_PRICE,
+    has_plausible_price,
+    is_active,
+    is_for_sale,
+    is_rental,
+    per_m2,
+    report_city,
+)
+from gablemark.operators.aggregates import aggregate_with_quantiles
 from gablemark.operators.joins import salted_join
 from gablemark.operators.nearest import nearest_places
 from gablemark.operators.ordered_groups import OrderedGroups, previous
 from gablemark.plans.regional import with_postal_area
 from gablemark.sources.tables import read_table
+from gablemark.storage.scratch import materialize
 
 # Send this module along with the tasks, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -71,6 +81,33 @@ def comparable_sales(
     )
 
 
+def sale_to_asking_ratio(spark: SparkSession, data_dir: str, *, max_days: int = 90) -> DataFrame:
+    """What buyers paid against the asking price, per city and quarter: the exact median, and how many paid more.
+
+    Later resales name the same advert, so its own deed is the first from its listing day on that lies within
+    `max_days` of the day when it was marked as sold.
+    """
+    listings, deeds = (read_table(spark, data_dir, name) for name in ("listings", "sale_deeds"))
+    sold = listings.where(~is_active() & ~is_rental() & has_plausible_price())
+    sold = sold.select(F.col("id").alias("property_id"), report_city(), "price", "listed_date", "sold_date")
+    day = day_of("sale_date")
+    sale = F.struct("city", F.trunc(day, "quarter").alias("quarter_start"), "sale_price", "price")
+    sales = (
+        salted_join(market_deeds(deeds), sold, ["property_id"], "deed_id")
+        .where((day >= day_of("listed_date")) & (F.abs(F.datediff(day, day_of("sold_date"))) <= max_days))
+        .groupBy("property_id")
+        .agg(F.min_by(sale, F.struct("sale_date", "deed_id")).alias("sale"))
+    )
+    return aggregate_with_quantiles(
+        materialize(sales.select("sale.*")),
+        ["city", "quarter_start"],
+        F.col("sale_price").cast("double") / F.col("price"),
+        {"median_ratio": 0.5},
+        F.count("*").alias("sale_count"),
+        (100 * F.count_if(F.col("sale_price") > F.col("price")) / F.count("*")).alias("above_asking_pct"),
+    )
+
+
 def resale_pairs(deeds: DataFrame) -> DataFrame:
     """Successive sales of a parcel in different quarters: `start`, `end`, `log_return` and the later `postal_code`."""
     deeds = deeds.dropna(subset="parcel_id").select("parcel_id", "sale_date", "deed_id", "sale_price", "postal_code")

@@ -23,7 +23,11 @@ def newest_first() -> list[Column]:
 
 
 def newest_page(listings: DataFrame, limit: int, offset: int = 0) -> DataFrame:
-    """One page of listings, with `row_no` as the place in the whole order. A top-k, not a full sort."""
+    """One page of listings, with `row_no` as the place in the whole order. A top-k, unless it lies deep."""
+    if offset + limit > SHALLOW_DEPTH:
+        numbered = _numbered_in_slices(listings.withColumn("search_id", F.lit(0))).drop("search_id")
+        page = numbered.where(F.col("row_no").between(offset + 1, offset + limit))
+        return page.withColumn("row_no", F.col("row_no").cast("int")).orderBy("row_no")
     page = listings.orderBy(*newest_first()).offset(offset).limit(limit)
     return page.withColumn("row_no", offset + F.row_number().over(Window.orderBy(*newest_first())))
 
@@ -131,13 +135,17 @@ def saved_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("search_id").orderBy(*newest_first()))
     ranked = matches.where(is_shallow).withColumn("row_no", place).where(F.col("row_no") <= min(deepest, SHALLOW_DEPTH))
     if deepest > SHALLOW_DEPTH:
-        deep = matches.where(~is_shallow).withColumn("age", -F.unix_micros(to_instant(F.col("scraped_at"))))
-        numbered = OrderedGroups(deep, ["search_id"], ["age", "id"]).scan(deep, row_no=row_number())
-        ranked = ranked.unionByName(numbered.drop("age"))
+        ranked = ranked.unionByName(_numbered_in_slices(matches.where(~is_shallow)))
     on_page = ranked.where(F.col("row_no").between(F.col("first"), F.col("last")))
     return on_page.select("search_id", "id", F.col("row_no").cast("bigint"), "price", "scraped_at")
 
 
+def _numbered_in_slices(matches: DataFrame) -> DataFrame:
+    """Add `row_no` per `search_id`, newest first, without gathering a search in one task."""
+    aged = matches.withColumn("age", -F.unix_micros(to_instant(F.col("scraped_at"))))
+    return OrderedGroups(aged, ["search_id"], ["age", "id"]).scan(aged, row_no=row_number()).drop("age")
+
+
 def _skipped_places() -> Column:
     return F.greatest("page_offset", F.lit(0)).cast("bigint")
 

@@ -8,7 +8,8 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from gablemark.plans.sales import comparable_sales, repeat_sales_index
+from gablemark.plans.forecasts import investment_return_forecast
+from gablemark.plans.sales import comparable_sales, repeat_sales_index, sale_to_asking_ratio
 from tests.support import assert_matches_sql, assert_same_rows, by_key, read_rows, values
 
 METRE = 180 / math.pi / 6_371_000
@@ -56,6 +57,23 @@ def test_comparables_in_a_crowded_street_equal_a_comparison_of_all_pairs(spark,
     assert_matches_sql(comparable_sales(spark, tables.dir), "comparable_sales", tables.dir)
 
 
+def test_an_advert_is_compared_with_its_own_deed_only(spark, tables):
+    sold = {"listed_date": "2024-05-01", "sold_date": "2024-06-01"}
+    tables.add("listings", sold, sold, sold, sold | {"sold_date": None})
+    deeds = [(1, "04-30", 100), (1, "06-01", 480), (1, "06-02", 900), (2, "05-01", 400), (3, "08-31", 500)]
+    for listing, day, thousands in [*deeds, (4, "06-01", 500)]:
+        deed = {"property_id": f"l{listing}", "sale_date": f"2024-{day}", "sale_price": 1000 * thousands}
+        tables.add("sale_deeds", deed)
+    assert_same_rows(sale_to_asking_ratio(spark, tables.dir), [("delft", date(2024, 4, 1), 2, 50, 1.1)])
+
+
+def test_the_growth_that_returns_assume_is_what_resales_realised(spark, sample_data):
+    market = str(sample_data / "sf0.1")
+    index = dict(values(repeat_sales_index(spark, market).where("region IS NULL"), "quarter_start", "price_index"))
+    realised = 100 * ((index[date(2024, 7, 1)] / index[date(2022, 7, 1)]) ** 0.5 - 1)
+    assert investment_return_forecast(spark, market).first().market_growth_pct == pytest.approx(realised, abs=1)
+
+
 def test_a_worked_index(spark, tables):
     sales = [(1, "2020-01", 100), (1, "2020-04", 110), (2, "2020-05", 200), (2, "2020-06", 300), (2, "2020-07", 330)]
     sales += [(3, "2021-01", 100), (3, "2021-04", 100)]

@@ -149,3 +149,5 @@ def test_saved_searches_with_wildcards_and_a_deep_page(spark, tables):
     )
     found = values(search.saved_search_results(spark, tables.dir), "search_id", "id", "row_no")
     assert found == [(1, "1101", 1101), (1, "1102", 1102), (2, "x", 1), (3, "x", 1201), (4, "0001", 1)]
+    deep_page = search.property_search(spark, tables.dir, offset=1199, limit=5)
+    assert values(deep_page, "id", "row_no") == [("1200", 1200), ("x", 1201)]
