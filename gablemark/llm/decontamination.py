@@ -9,7 +9,7 @@ leaves its task only if a bitmap of the benchmark's fingerprints, whose size is
 """
 
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -118,23 +118,25 @@ def _scan(documents: DataFrame, benchmark: DataFrame, window: int) -> tuple[Data
 
 def _item_prints(benchmark: DataFrame, window: int) -> DataFrame:
     """The items' fingerprints. A short item needs denser ones: the window is halved until it fits the item."""
-    prints, (before, after) = None, _sides(window)
-    for halvings in range(window.bit_length()):
-        guarantee = window >> halvings
+    guarantees = [window >> halvings for halvings in range(window.bit_length())]
+
+    def of_items_below(limit: float, guarantee: int) -> DataFrame:
         winnowed = map_texts(F.col("text"), partial(_winnowed, [guarantee], window, None), _WINNOWED)
-        too_short_for_sparser = F.col("winnowed.n_words") < window >> halvings - 1 if halvings else F.lit(True)
-        found = (
+        return (
             benchmark.select("item_id", winnowed.alias("winnowed"))
-            .where(too_short_for_sparser)
+            .where(F.col("winnowed.n_words") < limit)
             .select("item_id", "winnowed.n_words", F.lit(guarantee).alias("guarantee"), F.inline("winnowed.prints"))
         )
-        prints = found if prints is None else prints.unionByName(found)
+
+    prints = reduce(DataFrame.union, map(of_items_below, [np.inf, *guarantees], guarantees))
+    before, after = _sides(window)
     needed = F.least("n_words", F.lit(window)).alias("needed")
     sides = before.alias("item_before"), after.alias("item_after")
     return prints.select("hash", "guarantee", "item_id", needed, *sides).distinct().hint("rebalance")
 
 
 def _winnowed(guarantees: list[int], window: int, keep: Callable | None, texts: Sequence[bytes]) -> pa.StructArray:
+    """Per text, a `_WINNOWED` struct with the fingerprints of every guarantee, or those whose hashes `keep` accepts."""
     words = Words(texts)
     hasher, found = SpanHasher(words.hashes()), []
     for guarantee in guarantees:

@@ -103,14 +103,14 @@ def _deal_into_subtries(nodes: DataFrame, blocks: int, max_leaves: int) -> DataF
 
 def _finer_masks(mask: int, blocks: int) -> list[int]:
     """`mask` together with each of `blocks` equal parts of its other bits, as signed numbers."""
-    free = [-(1 << bit) if bit == _BITS - 1 else 1 << bit for bit in range(_BITS) if not mask >> bit & 1]
+    free = [-(1 << bit) if bit == _BITS - 1 else 1 << bit for bit in range(_BITS) if not (mask >> bit) & 1]
     return [mask + sum(free[block::blocks]) for block in range(blocks)]
 
 
 def _spanning_edges(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     for nodes, fingerprints, bounds in _whole_subtries(batches):
         # Flipping the sign bit turns the signed order into an unsigned one, and changes no distance.
-        leaves = fingerprints.view(np.uint64) ^ np.uint64(1 << _BITS - 1)
+        leaves = fingerprints.view(np.uint64) ^ np.uint64(2 ** (_BITS - 1))
         roots = np.arange(len(nodes))
         for one, other in near_pairs(leaves, bounds, max_distance):
             roots = _unite(roots, one, other)
