@@ -8,12 +8,16 @@ An archive is a folder on storage that all executors share::
 Only what the index lists belongs to the archive. Each attempt of a task writes files of its own, and Spark commits the
 index rows of one attempt, so a lost executor can leave an unlisted file but no missing or doubled record. Tasks reach
 the record files through PyArrow, which knows mounted file systems, HDFS, S3, GCS and Azure.
+
+The files of a crawler are scanned once by `index_files`, and can then be read in the same way.
 """
 
+import zlib
 from collections.abc import Iterable, Iterator
 from datetime import datetime
 from functools import partial
-from itertools import chain, groupby
+from hashlib import sha256
+from itertools import chain, groupby, islice
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -36,6 +40,9 @@ MIN_REVISIT_BYTES = 100
 FILE_BYTES = 1 << 30
 MAX_GAP_BYTES = 1 << 16
 
+# The type of an index row that stands for the unreadable rest of a file.
+DAMAGED = "damaged"
+
 _REGION_BYTES = 1 << 22
 _CHUNK_BYTES = 1 << 23
 _INDEX_ROWS_PER_BATCH = 10_000
@@ -44,6 +51,7 @@ _DESCRIPTION = {"page_id": pa.int64(), "url": pa.string(), "record_type": pa.str
 _PLACE = {"file": pa.string(), "offset": pa.int64(), "length": pa.int64()}
 _ENTRY = pa.schema({**_DESCRIPTION, "payload_digest": pa.string(), "payload_bytes": pa.int64(), **_PLACE})
 _INDEX = _ENTRY.append(pa.field("payload_place", pa.struct(_PLACE)))
+_SCANNED = _ENTRY.append(pa.field("stated_digest", pa.string()))
 _RECORDS = pa.schema({**_DESCRIPTION, "payload": pa.binary()})
 
 
@@ -95,21 +103,42 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(from_arrow_schema(_INDEX)).parquet((SharedPath(spark, str(folder)) / "index").uri)
 
 
-def read_records(selected: DataFrame, folder: str, max_gap: int = MAX_GAP_BYTES) -> DataFrame:
+def index_files(spark: SparkSession, files: str) -> DataFrame:
+    """An index like that of `read_index` for the `.warc.gz` files of any tool, in a folder or matching a pattern.
+
+    Every record has a row, whatever its type, and `file` is a whole URI. The digest is the SHA-256 of the payload. A
+    revisit takes its payload from the first response that states the same digest; without one, its digest, size and
+    `payload_place` are null. From its first damaged record on, a file is one row of the type `DAMAGED`, and the other
+    files go on. Empty files have no rows. Files are scanned side by side, a record at a time. Store the result to
+    keep it beyond the application.
+    """
+    listed = spark.read.format("binaryFile").options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True).load(files)
+    sizes = listed.select(F.col("_metadata.file_path").alias("file"), "length")
+    entries = materialize(sizes.mapInArrow(_scan_files, from_arrow_schema(_SCANNED)))
+
+    is_revisit, payload = F.col("record_type").eqNullSafe(REVISIT), ["payload_place", "payload_digest", "payload_bytes"]
+    whole = entries.where(~is_revisit).withColumn("payload_place", F.struct(*_PLACE))
+    responses = whole.where(F.col("record_type") == RESPONSE).groupBy("stated_digest")
+    originals = responses.agg(F.min(F.struct(*payload)).alias("first")).select("stated_digest", "first.*")
+    revisits = salted_join(entries.where(is_revisit).drop(*payload), originals, ["stated_digest"], "offset", "left")
+    return whole.unionByName(revisits).select(*_INDEX.names)
+
+
+def read_records(selected: DataFrame, folder: str | None = None, max_gap: int = MAX_GAP_BYTES) -> DataFrame:
     """Read the records of some rows of the index: `page_id`, `url`, `record_type`, `refers_to` and the `payload`.
 
-    All values come from the record files. A revisit gets the payload of its response, selected or not. Each selected
-    row gives one row. Records that lie at most `max_gap` bytes apart are fetched in one read. A damaged record fails
-    the job.
+    `folder` is that of `write_archive`, and None for rows of `index_files`. All values come from the record files. A
+    revisit gets the payload of its response, selected or not, and null if it has none. Each selected row gives one row.
+    Records that lie at most `max_gap` bytes apart are fetched in one read. A damaged record fails the job.
     """
     spark = selected.sparkSession
-    read = partial(_read_files, (SharedPath(spark, str(folder)) / "records").qualified_uri(), max_gap)
+    prefix = (SharedPath(spark, str(folder)) / "records").qualified_uri() + "/" if folder else ""
     # The number of tasks is given, or Spark would go by the size of the index rows and leave all reading to a few.
     return (
         selected.select(F.struct(*_PLACE).alias("place"), "payload_place", "payload_bytes")
         .repartition(shuffle_partitions(spark), "place.file", F.floor(F.col("place.offset") / _REGION_BYTES))
         .sortWithinPartitions("place.file", "place.offset")
-        .mapInArrow(read, from_arrow_schema(_RECORDS))
+        .mapInArrow(partial(_read_files, prefix, max_gap), from_arrow_schema(_RECORDS))
     )
 
 
@@ -180,33 +209,52 @@ def _write_files(
     yield pa.RecordBatch.from_pylist(entries, _ENTRY)
 
 
-def _read_files(uri: str, max_gap: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    storage, folder = _file_system(uri)
+def _scan_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files = (row for batch in batches for row in batch.to_pylist())
+    entries = chain.from_iterable(_scan_file(row["file"], row["length"]) for row in files)
+    while rows := list(islice(entries, _INDEX_ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(rows, _SCANNED)
+
+
+def _scan_file(uri: str, size: int) -> Iterator[dict]:
+    (storage, path), offset = _file_system(uri), 0
+    with storage.open_input_stream(path, compression=None, buffer_size=_CHUNK_BYTES) as file:
+        try:
+            for length, headers, payload in warc_records.scan(file):
+                yield {
+                    **warc_records.describe(headers),
+                    **ByteRange(uri, offset, length)._asdict(),
+                    "payload_digest": sha256(payload).hexdigest(),
+                    "payload_bytes": len(payload),
+                    "stated_digest": headers.get("warc-payload-digest"),
+                }
+                offset += length
+        except (zlib.error, ValueError):
+            yield {"record_type": DAMAGED, **ByteRange(uri, offset, size - offset)._asdict()}
+
+
+def _read_files(prefix: str, max_gap: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in _in_chunks(batches):
-        wanted = [(ByteRange(**row["place"]), ByteRange(**row["payload_place"])) for row in rows]
-        decoded = {}
-        for name, reads in groupby(coalesce_ranges(chain.from_iterable(wanted), max_gap), lambda read: read[0].file):
-            with storage.open_input_file(f"{folder}/{name}") as file:
-                for ranges in reads:
-                    start = ranges[0].offset
-                    data = memoryview(file.read_at(ranges[-1].end - start, start))
-                    decoded |= {at: warc_records.decode(data[at.offset - start : at.end - start]) for at in ranges}
-        found = [_describe(decoded[place][0], decoded[payload_place][1]) for place, payload_place in wanted]
+        wanted = [[row[name] and ByteRange(**row[name]) for name in ("place", "payload_place")] for row in rows]
+        decoded = dict(_read_ranges(prefix, filter(None, chain.from_iterable(wanted)), max_gap))
+        found = [
+            warc_records.describe(decoded[place][0]) | {"payload": payload_place and decoded[payload_place][1]}
+            for place, payload_place in wanted
+        ]
         yield pa.RecordBatch.from_pylist(found, _RECORDS)
 
 
+def _read_ranges(prefix: str, wanted: Iterable[ByteRange], max_gap: int) -> Iterator[tuple[ByteRange, tuple]]:
+    for name, reads in groupby(coalesce_ranges(wanted, max_gap), lambda read: read[0].file):
+        storage, path = _file_system(prefix + name)
+        with storage.open_input_file(path) as file:
+            for ranges in reads:
+                start = ranges[0].offset
+                data = memoryview(file.read_at(ranges[-1].end - start, start))
+                yield from ((at, warc_records.decode(data[at.offset - start : at.end - start])) for at in ranges)
+
+
 def _in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
     for batch in batches:
-        for run in runs_by_size(batch["payload_bytes"].to_numpy(), _CHUNK_BYTES):
+        for run in runs_by_size(batch["payload_bytes"].fill_null(0).to_numpy(), _CHUNK_BYTES):
             yield batch[run].to_pylist()
-
-
-def _describe(headers: dict[str, str], payload: bytes) -> dict:
-    page_id, refers_to = (int(headers[name]) if name in headers else None for name in ("Page-ID", "Refers-To-Page-ID"))
-    return {
-        "page_id": page_id,
-        "url": headers["WARC-Target-URI"],
-        "record_type": headers["WARC-Type"],
-        "refers_to": refers_to,
-        "payload": payload,
-    }

@@ -4,9 +4,12 @@ Every record is a gzip member of its own. So a file is an ordinary gzip stream,
 offset and length alone.
 """
 
+import re
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
+from typing import BinaryIO
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid5
 
@@ -17,6 +20,8 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP = 16 + zlib.MAX_WBITS
+_READ_BYTES = 1 << 16
+_MAX_HEAD_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -78,14 +83,55 @@ def format_date(moment: datetime) -> str:
 
 
 def decode(member: bytes) -> tuple[dict[str, str], bytes]:
-    """A record's headers and its HTTP payload. Raises zlib.error or ValueError if it is damaged."""
-    head, _, rest = zlib.decompress(member, _GZIP).partition(_BLANK_LINE)
-    version, *lines = head.decode().split("\r\n")
-    headers = dict(line.split(": ", 1) for line in lines)
-    size = int(headers.get("Content-Length", -1))
-    if not version.startswith("WARC/") or rest[size:] != _BLANK_LINE:
+    """A record's headers, by lower-cased name, and its payload. Raises zlib.error or ValueError if it is damaged.
+
+    The payload of an HTTP message is all that follows its headers, as it was stored. Any other block is its own.
+    """
+    return _parse(zlib.decompress(member, _GZIP))
+
+
+def scan(file: BinaryIO) -> Iterator[tuple[int, dict[str, str], bytes]]:
+    """The compressed length, headers and payload of each record of a file. It holds one at a time; see `decode`."""
+    unread = b""
+    while unread := unread or file.read(_READ_BYTES):
+        inflater, record, length = zlib.decompressobj(_GZIP), bytearray(), 0
+        while not inflater.eof:
+            if not (data := unread or file.read(_READ_BYTES)):
+                raise ValueError("The file ends within a record.")
+            record += inflater.decompress(data)
+            unread = inflater.unused_data
+            length += len(data) - len(unread)
+            if len(record) > _MAX_HEAD_BYTES and len(record) > _head(record)[1].stop + len(_BLANK_LINE):
+                raise ValueError("The records are not compressed one by one.")
+        yield length, *_parse(bytes(record))
+
+
+def describe(headers: dict[str, str]) -> dict:
+    """The `page_id`, `url`, `record_type` and `refers_to` that decoded headers state; None for those they lack."""
+    ids = (headers.get(name, "") for name in ("page-id", "refers-to-page-id"))
+    page_id, refers_to = (int(text) if re.fullmatch("-?[0-9]{1,19}", text) else None for text in ids)
+    # Version 1.0 of the format put the address in angle brackets.
+    url = headers.get("warc-target-uri", "").strip("<>") or None
+    return {"page_id": page_id, "url": url, "record_type": headers.get("warc-type"), "refers_to": refers_to}
+
+
+def _parse(record: bytes) -> tuple[dict[str, str], bytes]:
+    headers, block = _head(record)
+    if record[block.stop :] != _BLANK_LINE:
         raise ValueError("These bytes are not one whole WARC record.")
-    return headers, rest[:size].partition(_BLANK_LINE)[2]
+    is_http = headers.get("content-type", "").lower().startswith("application/http")
+    return headers, re.split(rb"\r?\n\r?\n|\Z", record[block], maxsplit=1)[1] if is_http else record[block]
+
+
+def _head(record: bytes) -> tuple[dict[str, str], slice]:
+    """A record's headers, and where they say that its block lies."""
+    end = record.index(_BLANK_LINE, 0, _MAX_HEAD_BYTES)
+    version, *lines = re.sub(r"\r\n[ \t]+", " ", record[:end].decode(errors="replace")).split("\r\n")
+    headers = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+    if not version.startswith("WARC/") or not headers.get("content-length", "").isdecimal():
+        raise ValueError("These bytes do not begin like a WARC record.")
+    start = end + len(_BLANK_LINE)
+    return headers, slice(start, start + int(headers["content-length"]))
 
 
 def _encode(headers: dict, block: bytes, level: int) -> bytes:

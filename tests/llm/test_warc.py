@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from gablemark.llm import jobs
-from gablemark.llm.warc import ByteRange, coalesce_ranges, read_records, write_archive
+from gablemark.llm.warc import DAMAGED, ByteRange, coalesce_ranges, index_files, read_records, write_archive
 from tests.llm.corpus import prose, table, with_clashing_columns, write_table
 from tests.support import by_key, values
 
@@ -63,6 +63,61 @@ def test_a_selection_reads_only_its_own_bytes(spark, output):
         write_archive(pages(spark, []), output, NOW)
 
 
+def crawled(kind: str, block: bytes, *headers: str) -> bytes:
+    """A record made up in the manner of other crawlers, before compression."""
+    head = "\r\n".join(["WARC/1.0", f"warc-type:{kind}", *headers, f"CONTENT-LENGTH: {len(block)}"])
+    return head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+
+def test_the_files_of_another_crawler_are_indexed_and_read(spark, tmp_path):
+    http, page = "Content-Type:\r\n application/http; msgtype=response", (prose(1, 300_000) + FAKE_RECORD).encode()
+    first = [
+        crawled("warcinfo", b"software: other"),
+        crawled("request", b"GET /a HTTP/1.1\r\n\r\n", http, "WARC-Target-URI: <a>"),
+        crawled("response", b"HTTP/1.1 200\n\n" + page, http, "WARC-Target-URI: <a>", "WARC-Payload-Digest: sha1:A"),
+        crawled("resource", b"x\r\n\r\ny", "WARC-Target-URI: b"),
+    ]
+    second = [
+        crawled("revisit", b"HTTP/1.1 200", http, f"WARC-Target-URI: {url}", f"WARC-Payload-Digest: sha1:{digest}")
+        for url, digest in ("cA", "dB")
+    ]
+    (folder := tmp_path / "crawl 100%" / "segment").mkdir(parents=True)
+    for name, records in (("first", first), ("second", second), ("empty", [])):
+        (folder / f"{name}.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+
+    index = index_files(spark, str(folder.parent))
+    assert values(read_records(index), "url", "record_type", "payload") == [
+        (None, "warcinfo", b"software: other"),
+        ("a", "request", b""),
+        ("a", "response", page),
+        ("b", "resource", b"x\r\n\r\ny"),
+        ("c", "revisit", page),
+        ("d", "revisit", None),
+    ]
+    revisits = values(index.where("record_type = 'revisit'"), "url", "payload_digest", "payload_bytes")
+    assert revisits == [("c", sha256(page).hexdigest(), len(page)), ("d", None, None)]
+
+
+def test_scanning_an_own_archive_gives_its_index_again(spark, output):
+    given = pages(spark, [(n, f"/{n}", prose(n % 7, 50)) for n in range(-3, 40)])
+    written, scanned = write_archive(given, output, NOW, file_bytes=2000), index_files(spark, output)
+    columns = [*(name for name in written.columns if name not in ("file", "payload_place")), "payload_place.offset"]
+    assert values(scanned.where("record_type != 'warcinfo'"), *columns) == values(written, *columns)
+
+
+def test_the_damaged_rest_of_a_file_is_listed_and_stops_nothing(spark, tmp_path):
+    # These files are cut off, corrupted, compressed as a whole and not compressed on purpose.
+    record = crawled("resource", b"text")
+    sound = gzip.compress(record)
+    rests = [sound[:-5], sound[:20] + b"damage" + sound[26:], gzip.compress(record * 50_000), record]
+    for number, rest in enumerate(rests):
+        (tmp_path / f"{number}.warc.gz").write_bytes(sound + rest)
+    expected = [(DAMAGED, len(sound), len(rest)) for rest in rests] + [("resource", 0, len(sound))] * len(rests)
+    assert values(index_files(spark, str(tmp_path)), "record_type", "offset", "length") == sorted(expected)
+    (empty := tmp_path / "empty").mkdir()
+    assert read_records(index_files(spark, str(empty))).collect() == []
+
+
 def test_near_ranges_share_a_read():
     first, near, far, elsewhere = (ByteRange(*at) for at in [("a", 0, 10), ("a", 15, 10), ("a", 31, 5), ("b", 36, 5)])
     assert list(coalesce_ranges([far, elsewhere, near, first, near], 5)) == [[first, near], [far], [elsewhere]]
