@@ -24,6 +24,9 @@ _MAX_SPAN = 1000
 _PREFORMATTED = frozenset("listing pre textarea xmp".split())
 _SET_OFF_BY_BLANK_LINES = HEADINGS | LISTS | _PREFORMATTED | {"blockquote", "dl", "figure", "hr", "p", "table"}
 _ON_OWN_LINES = BLOCKS | CELLS | _PREFORMATTED | {"caption", "option", "tr"}
+# The values of `display` that make a block of any element, and those of `white-space` that keep its line breaks.
+_BLOCK_DISPLAYS = frozenset("block flex flow-root grid list-item table table-cell table-row".split())
+_KEPT_SPACE = frozenset("break-spaces pre pre-line pre-wrap".split())
 _INDENTS = {"blockquote": "  ", "dd": "  "}
 _RENDERED = pa.struct({"title": pa.string(), "text": pa.string()})
 
@@ -69,7 +72,7 @@ class _Layout:
         for node in nodes:
             if isinstance(node, str):
                 self._inline.append(node)
-            elif node.tag in _ON_OWN_LINES:
+            elif node.tag in _ON_OWN_LINES or node.style.get("display") in _BLOCK_DISPLAYS:
                 is_sublist = node.tag in LISTS and self._next_numbers
                 margin = node.tag in _SET_OFF_BY_BLANK_LINES and not is_sublist
                 self._end_line(margin)
@@ -83,6 +86,8 @@ class _Layout:
                 self._wants_blank_line = True
 
     def _block(self, element: Element) -> None:
+        outside, space = self._preformatted, element.style.get("white-space")
+        self._preformatted = outside or element.tag in _PREFORMATTED or space in _KEPT_SPACE
         if element.tag == "table":
             self._emit(_table_lines(element))
         elif element.tag == "li":
@@ -93,13 +98,11 @@ class _Layout:
             self._next_numbers.append(_number(element, "start", 1) if element.tag == "ol" else None)
             self._flow(element.children)
             self._next_numbers.pop()
-        elif element.tag in _PREFORMATTED:
-            outside, self._preformatted = self._preformatted, True
-            self._flow(element.children)
-            self._end_line()
-            self._preformatted = outside
         else:
             self._flow(element.children)
+        if self._preformatted:
+            self._end_line()
+        self._preformatted = outside
 
     def _list_marker(self, item: Element) -> str:
         if not self._next_numbers or self._next_numbers[-1] is None:

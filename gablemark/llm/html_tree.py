@@ -1,12 +1,13 @@
 """Build the element tree of a page as far as its visible text depends on it.
 
 This follows the HTML standard in the tags that pages may leave out, in what ends an element and in what is never
-shown. It reads the `hidden` attribute and inline styles, but no style sheets. Time is linear in the page's size.
+shown. It reads the `hidden` attribute and the page's own styles. Time is linear in the page's size.
 """
 
 import re
 from collections import Counter
 
+from gablemark.llm.html_styles import Styles
 from gablemark.operators.markup import decode_entities
 
 # Deeper elements become siblings, as in browsers. No text is lost.
@@ -56,23 +57,21 @@ _MARKUP = re.compile(
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?", re.ASCII | re.IGNORECASE) for tag in _RAW_TEXT}
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _VISIBILITY = {"visible": True, "hidden": False, "collapse": False}
-_STYLE_RULE = re.compile(r"(?:^|;)\s*+(display|visibility)\s*+:\s*+([a-z-]++)")
 
 
 class Element:
     """`children` are elements and decoded texts. Nothing is shown of an element that is not `displayed`."""
 
-    __slots__ = ("tag", "attributes", "children", "displayed", "visible")
+    __slots__ = ("tag", "attributes", "style", "children", "displayed", "visible")
 
-    def __init__(self, tag: str, attributes: dict[str, str], parent: "Element | None"):
-        self.tag, self.attributes, self.children = tag, attributes, []
+    def __init__(self, tag: str, attributes: dict[str, str], style: dict[str, str], parent: "Element | None"):
+        self.tag, self.attributes, self.style, self.children = tag, attributes, style, []
         self.displayed = parent is None or parent.shows(tag) and tag not in _NEVER_SHOWN
         # Unlike a lack of display, invisibility can be undone further down.
         self.visible = parent is None or parent.visible
         if "hidden" in attributes or tag == "dialog" and "open" not in attributes:
             self.displayed = False
-        if "style" in attributes:
-            style = dict(_STYLE_RULE.findall(attributes["style"].lower()))
+        if style:
             self.displayed &= style.get("display") != "none"
             self.visible = _VISIBILITY.get(style.get("visibility"), self.visible)
 
@@ -85,7 +84,7 @@ class Page:
     """The `title` of a page, or None, and the `root` of its displayed elements and visible texts."""
 
     def __init__(self, html: str):
-        self.title, self.root = None, Element("", {}, None)
+        self.title, self.root, self._styles = None, Element("", {}, {}, None), Styles(html)
         self._open, self._open_counts = [self.root], Counter()
         html, position = html.replace("\r\n", "\n").replace("\0", "").removeprefix("\ufeff"), 0
         while found := _MARKUP.search(html, position):
@@ -108,7 +107,8 @@ class Page:
         if tag in _ENDS:
             self._close(*_ENDS[tag])
         pairs = reversed(_ATTRIBUTE.findall(attribute_text)) if attribute_text else ()
-        element = Element(tag, {name.lower(): "".join(value) for name, *value in pairs}, self._open[-1])
+        attributes = {name.lower(): "".join(value) for name, *value in pairs}
+        element = Element(tag, attributes, self._styles.of(tag, attributes), self._open[-1])
         if len(self._open) > MAX_DEPTH:
             self._close_from(MAX_DEPTH)
         if element.displayed:

@@ -37,9 +37,22 @@ VISIBILITY = {
     "<details><summary>a</summary>no<p>no</details><details open>b</details>": "a\nb",
     "<svg><title>no</title><style/><text>a</text></svg><script>no": "a",
 }
+STYLE_SHEETS = {
+    "<p class='x ad'>no<p class=Ad>a<p id=i>no</p><STYLE>/* p{display:none} */ .ad, P#i { display: none }</STYLE>": "a",
+    "<style>#i{display:block} .x{display:none} p{display:none}</style><p id=i class=x>a<p class=x>no<p>no": "a",
+    "<style>.x{display:none}.y{display:block}</style><p class='y x'>a<p class=x style='display:block'>b": "a\n\nb",
+    "<style>.x{display:none !important}</style><p class=x style='display:block'>no<p>a": "a",
+    "<style>@import 'a{'; .x{visibility:hidden} b{visibility:visible}</style><p class=x>no<b>a": "a",
+    "<style>@media print{p{display:none}} nav p, p:hover, p.x.y, :is(i,p,b){display:none}</style><p class=x>a": "a",
+    "<style media=print>p{display:none}</style><noscript><style>p{display:none}</style></noscript><p>a": "a",
+    "<!-- <style>p{display:none}</style> --><script>'<style>p{display:none}</style>'</script><p>a": "a",
+    "<style>.tabs > .tab.open{display:block} .tab{display:none}</style><div class=tabs><p class='tab open'>a": "a",
+    "<style>.row{display:block}</style><span class=row>a</span><span class=row>b</span><span>c</span>d": "a\nb\ncd",
+    "<div style='white-space: pre-wrap'>a  b\nc</div>d  e<li style=white-space:pre>f\ng": "a  b\nc\nd e\n- f\n  g",
+}
 
 
-@pytest.mark.parametrize(("html", "text"), (LAYOUTS | TABLES | VISIBILITY).items())
+@pytest.mark.parametrize(("html", "text"), (LAYOUTS | TABLES | VISIBILITY | STYLE_SHEETS).items())
 def test_rendering(html, text):
     assert render(html)[1] == text
 
@@ -61,6 +74,11 @@ def test_endless_nesting_is_rendered_whole(opening):
     assert len(text) < 5000 * 500
 
 
+@pytest.mark.parametrize("piece", ["{", "}", "/*", "a,", "(", " ", "<style ", "i{display:none}", ";display:none"])
+def test_an_endless_broken_style_sheet_loses_no_text(piece):
+    assert render(f"<p>a<style>{piece * 50_000}i{{{piece * 50_000};display:none}}</style>b")[1] == "ab"
+
+
 def test_an_endless_entity_stays_as_it_is():
     assert render("<p>&#" + "1" * 5000)[1] == "&#" + "1" * 5000
 
