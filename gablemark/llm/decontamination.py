@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gablemark.functions.binding import let
 from gablemark.llm.batches import map_texts
 from gablemark.llm.selection import without_ids
 from gablemark.llm.words import SpanHasher, Words
@@ -43,16 +44,15 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     hit, and without documents there are no rows.
     """
     scanned, hits = _scan(documents, benchmark, window)
-    by_row = hits.groupBy("row").agg(
-        F.collect_set(F.struct("start", "end")).alias("runs"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
-    )
-    words = F.flatten(F.transform("runs", lambda run: F.sequence(run["start"], run["end"] - 1)))
-    by_row = by_row.select("row", "item_ids", F.sort_array(F.array_distinct(words)).alias("words"))
+    runs, item_ids = F.collect_set(F.struct("start", "end")), F.sort_array(F.collect_set("item_id"))
+    by_row = hits.groupBy("row").agg(_merged(runs).alias("spans"), item_ids.alias("item_ids"))
+    no_words = F.lit(0).cast("long")
+    n_hit = F.aggregate("spans", no_words, lambda total, span: total + span["end"] - span["start"])
     return scanned.join(by_row, "row", "left").select(
         "doc_id",
         "n_words",
-        F.coalesce(F.array_size("words"), F.lit(0)).cast("long").alias("n_hit"),
-        F.coalesce(_spans(F.col("words")), F.array()).alias("spans"),
+        F.coalesce(n_hit, no_words).alias("n_hit"),
+        F.coalesce("spans", F.array()).alias("spans"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
     )
 
@@ -173,8 +173,13 @@ def _common_prefix(one: Column, other: Column) -> Column:
     return F.array_position(F.array_append(F.zip_with(one, other, lambda a, b: a.eqNullSafe(b)), False), False) - 1
 
 
-def _spans(words: Column) -> Column:
-    """The runs of consecutive numbers in an ascending array."""
-    firsts = F.array_except(words, F.transform(words, lambda word: word + 1))
-    ends = F.array_except(F.transform(words, lambda word: word + 1), words)
-    return F.zip_with(firsts, ends, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+def _merged(runs: Column) -> Column:
+    """Join the runs that overlap or touch. With starts and ends sorted apart, a gap is a start past the end before."""
+
+    def between_gaps(starts: Column, ends: Column) -> Column:
+        firsts = F.filter(starts, lambda start, at: F.coalesce(start > F.get(ends, at - 1), F.lit(True)))
+        lasts = F.filter(ends, lambda end, at: F.coalesce(F.get(starts, at + 1) > end, F.lit(True)))
+        return F.zip_with(firsts, lasts, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+
+    all_starts, all_ends = F.sort_array(runs["start"]), F.sort_array(runs["end"])
+    return let(all_starts, lambda starts: let(all_ends, lambda ends: between_gaps(starts, ends)))
