@@ -20,6 +20,9 @@ _CHUNK_BYTES = 1 << 22
 _MAX_REMEMBERED_BYTES = 1 << 24
 _WORDS_PER_CALL = 250
 
+# A rare word of one token, which stands between words that are encoded together.
+_MARK = b" ^ "
+
 
 def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int, by_word: bool = False) -> DataFrame:
     """`doc_id` and the `token_ids` of the whole `text`, followed by `end_id` and no other added token.
@@ -74,23 +77,37 @@ class WordEncoder(TextEncoder):
     def __init__(self, definition: str):
         super().__init__(definition)
         self._words = self._ids = pa.array([], pa.binary())
+        self._mark = self._ids_of(_MARK)
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         words_by_text = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
-        # Words are numbered by first appearance, so the remembered ones keep their numbers and the new ones follow.
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words_by_text.flatten().view(pa.binary())]).dictionary_encode()
-        words = numbered.dictionary
-        calls = (words[start : start + _WORDS_PER_CALL] for start in range(known, len(words), _WORDS_PER_CALL))
-        ids = pa.concat_arrays([self._ids, *map(self._encode_each, calls)])
-        if words.nbytes + ids.nbytes <= _MAX_REMEMBERED_BYTES:
-            self._words, self._ids = words, ids
-        ids_by_text = pa.ListArray.from_arrays(words_by_text.offsets, ids.take(numbered.indices[known:]))
-        return pc.binary_join(ids_by_text, b"").to_pylist()
+        numbered = words_by_text.flatten().view(pa.binary()).dictionary_encode()
+        ids = self._ids_of_distinct(numbered.dictionary).take(numbered.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words_by_text.offsets, ids), b"").to_pylist()
+
+    def _ids_of_distinct(self, words: pa.Array) -> pa.Array:
+        # The many remembered words are sought among the few given ones, which keeps the hash table small.
+        places = pc.index_in(self._words, words)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(words)), known)
+        new = words.take(unknown)
+        new_ids = [self._encode_each(new[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL)]
+        ids = pa.concat_arrays([self._ids.filter(places.is_valid()), *new_ids])
+        if self._words.nbytes + self._ids.nbytes + new.nbytes <= _MAX_REMEMBERED_BYTES:
+            self._words = pa.concat_arrays([self._words, new])
+            self._ids = pa.concat_arrays([self._ids, *new_ids])
+        return ids.take(np.concatenate([known, unknown]).argsort())
 
     def _encode_each(self, words: pa.Array) -> pa.Array:
-        decoded = b" ".join(words.to_numpy(zero_copy_only=False)).decode(errors="replace").split(" ")
-        found = self.tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(found.word_ids, np.arange(len(words) + 1)).astype(np.int32) * ID_BYTES
-        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(pack_ids(found.ids))]
+        """One text costs less than its words one by one. They are parted again at the marks, if none has its own."""
+        words = words.to_numpy(zero_copy_only=False)
+        ids = self._ids_of(_MARK.join(words) + _MARK)
+        marks = np.flatnonzero(ids == self._mark) if len(self._mark) == 1 else ()
+        if len(marks) != len(words):
+            return pa.array(super().encode(words), pa.binary())
+        bounds = np.append(0, marks - np.arange(len(words))).astype(np.int32) * ID_BYTES
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(np.delete(ids, marks))]
         return pa.Array.from_buffers(pa.binary(), len(words), buffers)
+
+    def _ids_of(self, text: bytes) -> np.ndarray:
+        return np.frombuffer(super().encode([text])[0], f"<u{ID_BYTES}")

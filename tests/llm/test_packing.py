@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from gablemark.llm import jobs
+from gablemark.llm import jobs, tokens
 from gablemark.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from gablemark.llm.packing_plan import Stock, greedy_patterns, nonnegative_least_squares, plan_patterns
 from gablemark.llm.tokens import pack_ids, tokenize
@@ -46,6 +46,16 @@ def test_ids_are_those_of_the_whole_text(spark, name, by_word):
     assert [ids for _, ids in values(found)] == list(map(pack_ids, plain_ids(texts, name)))
 
 
+@pytest.mark.parametrize("remembered_bytes", [0, 3000, 10**6])
+def test_words_get_the_same_ids_whatever_is_remembered(monkeypatch, remembered_bytes):
+    monkeypatch.setattr(tokens, "_MAX_REMEMBERED_BYTES", remembered_bytes)
+    encoder = tokens.WordEncoder(Path(vocabulary_file()).read_text("utf-8"))
+    with_marks = ["^", "a ^ b", "x^2 ^^ \u2003 ^\u0301"]
+    for texts in ([prose(1, 100)], [prose(1, 700), ""], with_marks, [""], [prose(2, 300), prose(1, 900), *with_marks]):
+        found = encoder.encode([text.encode() for text in texts])
+        assert found == [pack_ids(ids[:-1]) for ids in plain_ids(texts)]
+
+
 @settings(deadline=None, max_examples=60)
 @given(st.sampled_from([1, 7, 64, 1001]), st.data())
 def test_a_plan_holds_every_piece_once(window, data):
