@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from gablemark.functions.listing import numeric_area_code
 from gablemark.functions.numbers import clamp
 from gablemark.ml.home_traits import ALL_FEATURES, CITY, POSTAL_AREA, TRAIT_TERMS, place_name
+from gablemark.operators.joins import broadcast_or_salt
 from gablemark.storage.scratch import materialize
 
 PARAMETERS = {
@@ -53,18 +54,18 @@ class PriceModel:
     parameters: dict
     training_rows: int
 
-    def predict(self, homes: DataFrame) -> DataFrame:
-        """Add `predicted_price`, `confidence_lower` and `confidence_upper`."""
+    def predict(self, homes: DataFrame, id_column: str = "id") -> DataFrame:
+        """Add `predicted_price`, `confidence_lower` and `confidence_upper`. Ids spread a large city over tasks."""
         areas = self.locations.toDF("_place", "_area", "_area_effect")
         cities = self.locations.where(F.col("area") == _WHOLE_CITY).drop("area").toDF("_place", "_city_effect")
         location_effect = F.coalesce("_area_effect", "_city_effect", F.lit(0.0))
         price = F.exp(clamp(F.col("_log_price"), *map(math.log, PRICE_LIMITS)))
         lower, upper = self.interval
         amounts = {"predicted_price": price, "confidence_lower": price * lower, "confidence_upper": price * upper}
+        located = homes.withColumns({"_place": place_name(), "_area": numeric_area_code()})
+        located = broadcast_or_salt(located, areas, ["_place", "_area"], id_column, "left")
         return (
-            homes.withColumns({"_place": place_name(), "_area": numeric_area_code()})
-            .join(areas, ["_place", "_area"], "left")
-            .join(cities, "_place", "left")
+            broadcast_or_salt(located, cities, ["_place"], id_column, "left")
             .withColumn("_log_price", self.intercept + _weighted_sum(self.weights) + location_effect)
             .withColumns(amounts)
             .select(*homes.columns, *amounts)
@@ -84,13 +85,13 @@ class PriceModel:
 def fit_price_model(
     homes: DataFrame, features: Sequence[str] = ALL_FEATURES, terms_by_trait: Mapping[str, list[str]] = TRAIT_TERMS
 ) -> PriceModel | None:
-    """Train on homes with a positive price and size; None if there are none. The city is always a feature."""
+    """Train on homes with an `id` and a positive price and size; None without any. The city is always a feature."""
     traits = {trait: terms for trait, terms in terms_by_trait.items() if trait in features}
     columns = {term: f"{trait}_{index}" for trait, terms in traits.items() for index, term in enumerate(terms)}
     area = F.coalesce(numeric_area_code(), F.lit(_NO_AREA)) if POSTAL_AREA in features else F.lit(_NO_AREA)
     examples = (
-        homes.withColumns({"place": place_name(), "area": area})
-        .selectExpr("place", "area", "ln(price) AS label", *(f"{term} AS {name}" for term, name in columns.items()))
+        homes.withColumns({"home": F.hash("id"), "place": place_name(), "area": area, "label": F.ln("price")})
+        .selectExpr("home", "place", "area", "label", *(f"{term} AS {name}" for term, name in columns.items()))
         .persist()
     )
     try:
@@ -174,8 +175,8 @@ def _importance(locations: DataFrame, features: Sequence[str]) -> dict[str, floa
 def _interval(explained: DataFrame, locations: DataFrame) -> list[float]:
     """From the training errors, with each home left out of its own location, as a new home would be."""
     city, area = _shrunk_effects(without=F.col("unexplained"))
-    errors = explained.join(locations, ["place", "area"]).select((F.col("unexplained") - city - area).alias("error"))
-    return _covering_factors(errors)
+    located = broadcast_or_salt(explained, locations.drop("moments"), ["place", "area"], "home")
+    return _covering_factors(located.select((F.col("unexplained") - city - area).alias("error")))
 
 
 def _covering_factors(errors: DataFrame) -> list[float]:

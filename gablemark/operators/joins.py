@@ -35,6 +35,20 @@ def salted_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def broadcast_or_salt(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """The result of `salted_join`, for a `table` that is usually small but grows with the data, like one of cities.
+
+    It is broadcast while it is within ``spark.sql.autoBroadcastJoinThreshold``. Store it first, so that its size is
+    measured and not guessed. Either way no task gets a whole hot key, whatever the session's adaptive settings.
+    """
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, spread_by, how)
+
+
 def contains_fragment(text: Column, fragment: Column) -> Column:
     """Whether `fragment` occurs in `text`, where '%' stands for any run of characters and '_' for any one."""
     without_escapes = F.replace(fragment, F.lit("\\"), F.lit("\\\\"))

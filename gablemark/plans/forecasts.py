@@ -20,7 +20,7 @@ from gablemark.functions.numbers import clamp
 from gablemark.ml.home_traits import place_name
 from gablemark.ml.market_trend import fit_market_trend, month_number
 from gablemark.ml.price_model import fit_price_model
-from gablemark.operators.joins import lookup
+from gablemark.operators.joins import broadcast_or_salt, lookup
 from gablemark.plans.price_history import valid_messages
 from gablemark.sources.tables import read_table
 from gablemark.storage.scratch import materialize
@@ -82,7 +82,7 @@ def with_yearly_rent(homes: DataFrame, listings: DataFrame) -> DataFrame:
     rents = materialize(by_place.agg(F.count("*").alias("rentals"), F.sum(per_m2("price")).alias("rent_sum")))
     national = rents.agg(F.coalesce(F.sum("rent_sum") / F.sum("rentals"), F.lit(0.0))).scalar()
     rate = (F.col("rent_sum") + RENT_SHRINKAGE * national) / (F.col("rentals") + RENT_SHRINKAGE)
-    located = homes.withColumn("place", place_name()).join(rents, "place", "left")
+    located = broadcast_or_salt(homes.withColumn("place", place_name()), rents, ["place"], "id", "left")
     return located.fillna({"rentals": 0, "rent_sum": 0.0}).withColumn("yearly_rent", 12 * rate * F.col("size_m2"))
 
 

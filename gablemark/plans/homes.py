@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gablemark.operators.components import connected_components
-from gablemark.operators.joins import lookup
+from gablemark.operators.joins import broadcast_or_salt, lookup
 from gablemark.sources.tables import read_table
 from gablemark.storage.scratch import materialize
 
@@ -36,7 +36,7 @@ def same_home_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     adverts = materialize(by_address.select("id", "source", "spot", F.coalesce("least", "id").alias("node")))
 
     links = lookup(adverts, _least_sharer(adverts, "spot", "node"), ["spot"], "inner").select("node", "least")
-    rooted = adverts.join(connected_components(links), "node", "left")
+    rooted = broadcast_or_salt(adverts, connected_components(links), ["node"], "id", "left")
     housed = rooted.select("id", "source", F.coalesce("root", "node").alias("home_id"))
 
     counts = F.count("*").alias("advert_count"), F.count_distinct("source").alias("source_count")

@@ -231,7 +231,7 @@ def valuation_by_model(
         priced = homes.withColumns(dict(zip(AMOUNTS, (rule_price(), *price_band(rule_price())))))
     else:
         _, held_out = train_test_split(listings.withColumns(unstated))
-        priced = registry.load(version).widened_for(held_out).predict(homes)
+        priced = registry.load(version).widened_for(held_out).predict(homes, "request_id")
     amounts = (F.col(amount).cast(MONEY) for amount in AMOUNTS)
     return priced.select("request_id", *amounts, F.lit(version).alias("model_version"), "reason")
 

@@ -7,7 +7,7 @@ from gablemark.functions.advert_text import non_empty
 from gablemark.functions.dates import iso_text, to_instant
 from gablemark.functions.listing import has_price_and_size, report_city
 from gablemark.functions.numbers import non_zero
-from gablemark.operators.joins import contains_fragment, fragment_matches
+from gablemark.operators.joins import broadcast_or_salt, contains_fragment, fragment_matches
 from gablemark.operators.ordered_groups import OrderedGroups, row_number
 from gablemark.sources.tables import read_table
 from gablemark.storage.scratch import materialize
@@ -117,7 +117,7 @@ def search_matches(searches: DataFrame, listings: DataFrame) -> DataFrame:
         | (size > F.col("max_size"))
         | (F.coalesce("property_type", F.lit("")) != F.col("wanted_type"))
     )
-    passing = listings.join(searches_by_city, "city").where(~F.coalesce(fails, F.lit(False)))
+    passing = broadcast_or_salt(listings, searches_by_city, ["city"], "id").where(~F.coalesce(fails, F.lit(False)))
     return passing.select("search_id", "first", "last", "id", "price", "scraped_at")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gablemark.functions.dates import day_of, month_of
 from gablemark.functions.validation import invalid_price_message
 from gablemark.operators.filters import narrowed_to
-from gablemark.operators.joins import fragment_matches, lookup
+from gablemark.operators.joins import broadcast_or_salt, fragment_matches, lookup
 from gablemark.operators.ordered_groups import OrderedGroups, earlier_max
 from gablemark.plans.price_history import change_events, valid_messages
 from gablemark.sources.schemas import MONEY
@@ -110,7 +110,7 @@ def notifications(alerts: DataFrame, searches: DataFrame) -> DataFrame:
         .groupBy("city_text", "user_id")
         .agg(F.min("search_id").alias("search_id"))
     )
-    return located.join(subscribers, "city_text").drop("city_text")
+    return broadcast_or_salt(located, materialize(subscribers), ["city_text"], "event_id").drop("city_text")
 
 
 def ingest_messages(messages: DataFrame, warehouse: Warehouse) -> Table:

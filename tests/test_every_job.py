@@ -4,7 +4,7 @@ import pytest
 
 from gablemark.jobs import all_jobs
 from gablemark.plans import features, overview, price_history, search, statistics
-from tests.support import Tables, executed_plan, run_ahead
+from tests.support import Tables, assert_same_rows, executed_plan, run_ahead, setting
 
 # The jobs that have rows to return even without input: totals, fixed checks and calendars.
 ROWS_WITHOUT_INPUT = {
@@ -43,6 +43,14 @@ def test_on_empty_tables(rows_from_empty_tables, name):
     assert len(rows_from_empty_tables[name].result()) == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
+@pytest.mark.parametrize("name", ["same_home_clusters", "saved_search_results", "stream_user_notifications"])
+def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, odd_data, name):
+    expected = all_jobs()[name](spark, odd_data).collect()
+    assert expected
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert_same_rows(all_jobs()[name](spark, odd_data), expected)
+
+
 def test_filters_and_columns_reach_the_scan(spark, odd_data):
     plan = executed_plan(overview.market_overview(spark, odd_data))
     assert "GreaterThan(price,0.00)" in plan

@@ -13,7 +13,7 @@ from gablemark.ml.registry import RULE_VERSION, ModelRegistry
 from gablemark.plans import forecasts, models
 from gablemark.sources.tables import read_table
 from gablemark.storage.table import Warehouse
-from tests.support import assert_same_rows, by_key, read_rows, sql_result, stop_before_writing, stored, values
+from tests.support import assert_same_rows, by_key, read_rows, setting, sql_result, stop_before_writing, stored, values
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +63,17 @@ def test_held_out_prices_influence_nothing_and_odd_homes_get_an_estimate(spark,
     assert estimates == pytest.approx([300_000, 300_000], rel=0.01)
 
 
+@pytest.mark.parametrize("job", [models.valuation_by_model, forecasts.investment_return_forecast])
+def test_estimates_are_the_same_when_the_locations_do_not_fit_a_broadcast(spark, tables, job):
+    elsewhere = [home | {"city": "Ede", "postal_code": None} for home in homes_priced_at(4500, "b")]
+    tables.add("listings", *homes_priced_at(5000, "a"), *homes_priced_at(5000, "0", count=2), *elsewhere)
+    tables.add("listings", {"listing_type": "rent", "price": 2000})
+    tables.add("valuation_requests", {}, {"city": "Ede"}, {"city": "Unseen"}, {"city": None})
+    expected = job(spark, tables.dir).collect()
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert_same_rows(job(spark, tables.dir), expected)
+
+
 def test_scoring_has_honest_intervals_and_a_retry_adds_nothing(spark, market, output):
     models.price_model_batch_scoring(spark, market, output_dir=output)
     scores = by_key(models.price_model_batch_scoring(spark, market, output_dir=output), "property_id")

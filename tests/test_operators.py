@@ -13,10 +13,11 @@ from gablemark.operators import ordered_groups
 from gablemark.operators.aggregates import aggregate_with_quantiles, row_count, subtotals
 from gablemark.operators.balancing import balanced_rates
 from gablemark.operators.components import connected_components
-from gablemark.operators.joins import fragment_matches, lookup, salted_join
+from gablemark.operators.joins import broadcast_or_salt, fragment_matches, lookup, salted_join
 from gablemark.operators.least_squares import least_squares
 from gablemark.operators.ordered_groups import OrderedGroups, earlier_max, following, previous, running_sum
 from gablemark.sources.tables import small_table
+from gablemark.storage.scratch import materialize
 from tests.support import assert_same_rows, executed_plan, setting, values
 
 
@@ -160,13 +161,23 @@ def test_least_squares_with_weights_and_redundant_terms(spark):
     assert least_squares(rows.limit(0), terms, F.col("y")) == ({}, 0)
 
 
+@pytest.mark.parametrize("join", [salted_join, broadcast_or_salt])
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, how):
+def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, how, join):
     rows = small_table(spark, [(n, (0, 0, n, None)[n % 4]) for n in range(400)], "id int, key int")
     table = small_table(spark, [(0, "a"), (0, "b"), (2, "c"), (None, "d")], "key int, value string")
     with setting(spark, "spark.sql.adaptive.enabled", "false"):
         with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
-            joined = salted_join(rows.repartition(2), table, ["key"], "id", how)
+            joined = join(rows.repartition(2), table, ["key"], "id", how)
             found = joined.withColumn("task", F.spark_partition_id()).collect()
     assert_same_rows([row[:-1] for row in found], rows.join(table, "key", how))
     assert len({row.task for row in found if row.key == 0}) > 1
+
+
+@pytest.mark.parametrize(("limit", "is_broadcast"), [("1m", True), ("1k", False)])
+def test_a_table_is_broadcast_only_within_the_limit(spark, limit, is_broadcast):
+    table = materialize(spark.range(5000).selectExpr("id AS key", "-id AS value"))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", limit):
+        joined = broadcast_or_salt(spark.range(10**9).withColumn("key", F.col("id") % 3), table, ["key"], "id")
+        plan = executed_plan(joined)
+    assert ("BroadcastExchange" in plan, "Exchange hashpartitioning" in plan) == (is_broadcast, not is_broadcast)
