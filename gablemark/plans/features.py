@@ -89,24 +89,31 @@ def feature_matrix(spark: SparkSession, data_dir: str, *, now: datetime = REPORT
     return features.select("id", F.col("price").cast("double").alias("label"), vector.alias("features"))
 
 
-def property_features(listings: DataFrame, now: datetime, version: str, also: Sequence[str] = ()) -> DataFrame:
-    """The feature store's rows for the listings that have a price and a size. Unknown flags are false."""
+def own_features(now: datetime) -> dict[str, Column]:
+    """The features that follow from a home's own columns. Unknown flags are false."""
 
     def flag(condition: Column) -> Column:
         return F.coalesce(condition, F.lit(False))
 
+    return {
+        "price_per_m2": per_m2("price"),
+        "property_age": property_age(now.year),
+        "size_category": listing.size_category(),
+        "rooms_per_m2": per_m2("rooms"),
+        "is_luxury": listing.price_category() == "luxury",
+        "is_new_construction": flag(property_age(now.year) <= NEW_CONSTRUCTION_YEARS),
+        "has_premium_features": flag(F.col("has_garden") & F.col("has_parking")),
+    }
+
+
+def property_features(listings: DataFrame, now: datetime, version: str, also: Sequence[str] = ()) -> DataFrame:
+    """The feature store's rows for the listings that have a price and a size."""
     usable = listings.where(listing.has_price_and_size())
     return encode_by_first_appearance(usable, ["postal_code", "city"], APPEARANCE_ORDER, encode_null=False).select(
         F.col("id").alias("property_id"),
         "postal_code_encoded",
         "city_encoded",
-        per_m2("price").alias("price_per_m2"),
-        property_age(now.year).alias("property_age"),
-        listing.size_category().alias("size_category"),
-        per_m2("rooms").alias("rooms_per_m2"),
-        (listing.price_category() == "luxury").alias("is_luxury"),
-        flag(property_age(now.year) <= NEW_CONSTRUCTION_YEARS).alias("is_new_construction"),
-        flag(F.col("has_garden") & F.col("has_parking")).alias("has_premium_features"),
+        *(value.alias(name) for name, value in own_features(now).items()),
         *also,
         F.lit(version).alias("feature_version"),
         moment(now).alias("created_at"),
@@ -141,13 +148,14 @@ def feature_store_update(
     return store_features(read_table(spark, data_dir, "listings"), Warehouse(spark, output_dir), now, version)
 
 
-def with_local_market(listings: DataFrame, now: datetime) -> DataFrame:
-    """Add `area_code` and the `MARKET_FEATURES`, which are taken over all the given listings of that area."""
+def with_local_market(listings: DataFrame, now: datetime, market: DataFrame | None = None) -> DataFrame:
+    """Add `area_code` and the `MARKET_FEATURES`, which are taken over that area's `market`, by default `listings`."""
     listings = listings.withColumn("area_code", listing.numeric_area_code())
+    market = listings if market is None else market.withColumn("area_code", listing.numeric_area_code())
     last_month = last_months(now, 1)
     months_of_stock = F.try_divide(F.count_if(listing.is_active()), F.count_if(last_month.holds("sold_date")))
     areas = (
-        listings.where(F.col("area_code").isNotNull())
+        market.where(F.col("area_code").isNotNull())
         .groupBy("area_code")
         .agg(
             listing.asking_price_change(last_months(now, 1, skip=1), last_month).alias("local_price_trend_30d"),
@@ -178,6 +186,13 @@ def location_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_location(*tables).select("id", "neighborhood", *LOCATION_FEATURES)
 
 
+def with_stored_features(homes: DataFrame, data_dir: str, now: datetime) -> DataFrame:
+    """Add the features that the store would hold for these homes, which need be neither listed nor priced."""
+    names = ("listings", "postal_areas", "stat_responses")
+    listings, areas, responses = (read_table(homes.sparkSession, data_dir, name) for name in names)
+    return with_location(with_local_market(homes, now, listings), areas, responses).withColumns(own_features(now))
+
+
 def labelled_features(
     listings: DataFrame, areas: DataFrame, responses: DataFrame, now: datetime, version: str
 ) -> DataFrame:

@@ -20,7 +20,7 @@ from gablemark.operators.joins import salted_join
 from gablemark.operators.least_squares import least_squares
 from gablemark.plans import features
 from gablemark.plans.valuation import REQUIRED_FIELDS
-from gablemark.sources.schemas import MONEY, ddl
+from gablemark.sources.schemas import LISTINGS, MONEY, ddl
 from gablemark.sources.tables import read_table, small_table
 from gablemark.storage.listing_table import scraped_since
 from gablemark.storage.scratch import materialize
@@ -52,6 +52,12 @@ def saved_model(registry: ModelRegistry, training: DataFrame, version: str, *inp
     return registry.load(version)
 
 
+def with_inputs(model: PriceModel, homes: DataFrame, data_dir: str, now: datetime) -> DataFrame:
+    """The homes with all that a version goes by, which is more than their own columns if it learned from the store."""
+    is_from_store = set(model.importance) - set(ALL_FEATURES)
+    return features.with_stored_features(homes, data_dir, now) if is_from_store else homes
+
+
 def evaluate_model(model: PriceModel, held_out: DataFrame) -> dict:
     return evaluate(model.predict(held_out), F.col("predicted_price"))
 
@@ -146,7 +152,7 @@ def price_model_batch_scoring(
     warehouse = Warehouse(spark, output_dir)
     registry = ModelRegistry(warehouse)
     listings = read_table(spark, data_dir, "listings")
-    training, held_out = train_test_split(listings)
+    training, _ = train_test_split(listings)
     model = registry.load(version) if version else saved_model(registry, training, version_name(now))
     if model is None:
         return small_table(spark, [], ddl("predictions", SCORED_COLUMNS))
@@ -154,7 +160,8 @@ def price_model_batch_scoring(
     def as_map(values: dict) -> Column:
         return F.from_json(F.lit(json.dumps(values)), "map<string, double>")
 
-    version = version or version_name(now)
+    version, homes = version or version_name(now), with_inputs(model, listings, data_dir, now)
+    _, held_out = train_test_split(homes)
     columns = {
         "property_id": F.col("id"),
         "model_name": F.lit(registry.name),
@@ -165,7 +172,7 @@ def price_model_batch_scoring(
         "feature_importance": as_map(model.top_features()),
         "model_metrics": as_map(evaluate_model(model, held_out)),
     }
-    scored = model.predict(listings.where(listing.has_plausible_size())).withColumns(columns).select(*columns)
+    scored = model.predict(homes.where(listing.has_plausible_size())).withColumns(columns).select(*columns)
     run = f"{version}-at-{run_id(now)}"
     return warehouse.table("ml/predictions").append(scored, run).read_run(run).select(*SCORED_COLUMNS)
 
@@ -223,15 +230,17 @@ def valuation_by_model(
     version = version or registry.deployed_version()
 
     requests = read_table(spark, data_dir, "valuation_requests")
-    unstated = {name: F.lit(None) for name in TRAIT_TERMS if name not in requests.columns}
+    traits = [*TRAIT_TERMS, "latitude", "longitude"]
+    unstated = {name: F.lit(None).cast(LISTINGS[name]) for name in traits if name not in requests.columns}
     reason = F.coalesce(missing_column(REQUIRED_FIELDS), F.when(~listing.has_plausible_size(), "implausible_size"))
     homes = requests.withColumns({**unstated, "reason": reason, "size_m2": F.when(reason.isNull(), F.col("size_m2"))})
-    homes = homes.select("request_id", "city", "postal_code", *TRAIT_TERMS, "reason").distinct()
+    homes = homes.select("request_id", "city", "postal_code", *traits, "reason").distinct()
     if version == RULE_VERSION:
         priced = homes.withColumns(dict(zip(AMOUNTS, (rule_price(), *price_band(rule_price())))))
     else:
-        _, held_out = train_test_split(listings.withColumns(unstated))
-        priced = registry.load(version).widened_for(held_out).predict(homes, "request_id")
+        model, unpriced = registry.load(version), homes.withColumn("price", F.lit(None).cast(MONEY))
+        _, held_out = train_test_split(with_inputs(model, listings.withColumns(unstated), data_dir, now))
+        priced = model.widened_for(held_out).predict(with_inputs(model, unpriced, data_dir, now), "request_id")
     amounts = (F.col(amount).cast(MONEY) for amount in AMOUNTS)
     return priced.select("request_id", *amounts, F.lit(version).alias("model_version"), "reason")
 

@@ -162,6 +162,19 @@ def test_training_from_the_feature_store(spark, market, tables, output):
     assert from_the_store_alone(datetime(2024, 11, 1)).isEmpty()
 
 
+def test_a_version_from_the_feature_store_scores_listings_and_prices_requests(spark, market, output):
+    trained = by_key(models.feature_store_training(spark, market, output_dir=output), "property_id")
+    options = {"output_dir": output, "version": "20241001T000000-30d-features-1.0"}
+    scores = by_key(models.price_model_batch_scoring(spark, market, **options), "property_id")
+    assert len(scores) == sum(20 <= (home["size_m2"] or 0) <= 1000 for home in read_rows(market, "listings"))
+    for home, row in trained.items():
+        assert float(scores[home].predicted_price) == pytest.approx(row.predicted_price, abs=0.01)
+
+    priced = by_key(models.valuation_by_model(spark, market, **options), "request_id")
+    assert priced.keys() == {request["request_id"] for request in read_rows(market, "valuation_requests")}
+    assert all(r.reason or 0 < r.confidence_lower < r.predicted_price < r.confidence_upper for r in priced.values())
+
+
 def test_the_linear_fit_is_the_least_squares_solution(spark, market):
     homes = [home for home in usable_homes(market) if 1 <= (home["rooms"] or 0) <= 50]
     homes = [home for home in homes if home["build_year"] is None or 1500 <= home["build_year"] <= 2030]
