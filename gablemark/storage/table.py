@@ -34,6 +34,9 @@ WRITE_COLUMN = "write_id"
 # A run id "<name>#<revision>" takes the place of the other revisions of that name.
 REVISION = "#"
 
+# Of the run ids "<stream> batch <number>" only the latest is remembered, as a stream replays no other.
+BATCH = " batch "
+
 # `compact` merges this many appends into one folder, as many of those into the next, and so on. The name of a write
 # has one mark for each time that its rows were merged.
 MAX_APPENDS = 32
@@ -264,6 +267,9 @@ class Table:
         if run_id and REVISION in run_id and (superseded := self.revision_of(run_id.partition(REVISION)[0])):
             current = _without_runs(current, {superseded})
         current = replace(current, partition_by=partition_by or current.partition_by)
+        runs = current.writes_by_run
+        if run_id and BATCH in run_id:
+            runs = {run: write for run, write in runs.items() if run.split(BATCH)[0] != run_id.split(BATCH)[0]}
         write = f"{WRITE_COLUMN}=w{marks}{uuid4().hex}"
         partition = [current.partition_by] if current.partition_by else []
         if partition:
@@ -277,7 +283,7 @@ class Table:
             current,
             schema=rows.schema.jsonValue(),
             folders=[*filter(keep, current.folders), *self._folders_of(current, write)],
-            writes_by_run=current.writes_by_run | ({run_id: write} if run_id else {}),
+            writes_by_run=runs | ({run_id: write} if run_id else {}),
             made_by=run_id,
         )
         return self

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from gablemark.sources.tables import small_table
 from gablemark.storage.scratch import scratch_owned_by
-from gablemark.storage.table import Table, Warehouse
+from gablemark.storage.table import BATCH, Table, Warehouse
 
 
 def run_to_end(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:
@@ -36,7 +36,7 @@ def for_each_batch(stream: DataFrame, warehouse: Warehouse, name: str, store: Ca
         # Numbers start again with a new checkpoint. The query's id, kept in the checkpoint, tells them apart.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with ExitStack() as this_batch, scratch_owned_by(this_batch):
-            store(batch, f"{name}-{query_id}-{number}")
+            store(batch, f"{name}-{query_id}{BATCH}{number}")
 
     run_to_end(stream.writeStream.foreachBatch(store_batch), warehouse, name)
 

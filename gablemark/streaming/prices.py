@@ -81,7 +81,8 @@ def follow_price_changes(
 
     def store(batch: DataFrame, batch_id: str) -> None:
         # Output first: if the stream stops in between, the replay still finds the prices from before the batch.
-        output.append(derive(last_prices.changes_in(batch)), batch_id)
+        if not output.has_run(batch_id):
+            output.compact().append(derive(last_prices.changes_in(batch)), batch_id)
         last_prices.remember(batch, batch_id)
 
     for_each_batch(valid_messages(messages).drop("received_at"), warehouse, f"price_{name}", store)

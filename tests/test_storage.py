@@ -115,6 +115,14 @@ def test_a_revision_supersedes_its_run_and_a_dropped_run_can_be_made_again(table
     assert values(table.append(rows((2, "a", 4)), "monday#2").read(), "value") == [2, 4]
 
 
+def test_a_batch_takes_over_from_its_own_stream_only(table, rows):
+    runs = ["one batch 0", "load", "other batch 0", "one batch 1"]
+    for value, run in enumerate([*runs, runs[-1]]):
+        table.append(rows((1, "a", value)), run)
+    assert values(table.read(), "value") == [0, 1, 2, 3]
+    assert list(filter(table.has_run, runs)) == runs[1:]
+
+
 def test_merged_folders_are_left_alone_until_there_are_many_of_them(table, rows, monkeypatch):
     monkeypatch.setattr("gablemark.storage.table.MAX_APPENDS", 3)
     folders = [len(table.append(rows((1, "a", n))).compact().read().inputFiles()) for n in range(9)]

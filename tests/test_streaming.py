@@ -1,5 +1,6 @@
 """Streams give the same result however they are cut into batches, stopped and restarted."""
 
+import json
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -121,6 +122,22 @@ def test_batches_leave_no_scratch_files_and_few_folders(spark, tables, output, t
     assert not list((tmp_path / "scratch").iterdir())
 
 
+def test_the_folders_and_batch_ids_of_a_long_stream_stay_few(spark, tables, output, monkeypatch):
+    monkeypatch.setattr("gablemark.storage.table.MAX_APPENDS", 3)
+    for price in range(1, 8):
+        tables.add("price_updates", {"new_price": price})
+    # The stop comes when the third batch's changes are stored, and so just as a merge is due.
+    with stop_before_writing("state/last_prices_for_changes", after_writes=2):
+        prices.stream_price_changes(spark, tables.dir, output_dir=output, files_per_batch=1)
+    changes = prices.stream_price_changes(spark, tables.dir, output_dir=output, files_per_batch=1)
+
+    assert values(changes, "old_price", "new_price") == [(price, price + 1) for price in range(1, 7)]
+    assert len({Path(file).parent for file in changes.inputFiles()}) == 3
+    for table in ("prices/changes", "state/last_prices_for_changes"):
+        latest = json.loads(max(Path(output, table, "versions").glob("0*.json")).read_text())
+        assert len(latest["writes_by_run"]) == 1
+
+
 def test_staging_goes_on_where_it_stopped_and_keeps_late_rows(spark, tables, output):
     def run():
         return listings.stream_staging_load(spark, tables.dir, output_dir=output)
