@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gablemark.llm.decontamination import drop_contaminated
 from gablemark.llm.jobs import document_pieces, read_corpus_table
-from gablemark.llm.language_id import train_language_model
+from gablemark.llm.language_id import keep_languages, train_language_model
 from gablemark.llm.packing import place_pieces
 from gablemark.llm.secret_scan import redact_secrets
 from gablemark.llm.simhash import drop_near_duplicates
@@ -34,7 +34,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     model = train_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(model.identify(spark, F.col("text"))["score"] >= MIN_LANGUAGE_SCORE)
+    return keep_languages(docs, model, MIN_LANGUAGE_SCORE)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

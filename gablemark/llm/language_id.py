@@ -4,7 +4,7 @@ Training counts the n-grams of all labelled texts inside the tasks, and shuffles
 of log probabilities with a checked size. It is broadcast, and each chunk of texts is scored as a sparse product.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gablemark.functions.binding import let
 from gablemark.llm.batches import chunks, map_texts
 
 UNDETERMINED = "und"
@@ -151,3 +152,19 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """
     found = model.identify(documents.sparkSession, F.col("text"))
     return documents.select("doc_id", found.alias("found")).select("doc_id", "found.*")
+
+
+def keep_languages(
+    documents: DataFrame, model: LanguageModel, min_score: float, languages: Collection[str] | None = None
+) -> DataFrame:
+    """Keep, with all columns, the documents that `identify_languages` puts in one of `languages` with `min_score`.
+
+    By default any language of the model will do. Texts without a letter, null included, always go, and repeated rows
+    fare alike. Nothing is shuffled.
+    """
+    wanted = list(model.languages if languages is None else languages)
+
+    def is_wanted(found: Column) -> Column:
+        return found["lang_pred"].isin(wanted) & (found["score"] > 0) & (found["score"] >= min_score)
+
+    return documents.where(let(model.identify(documents.sparkSession, F.col("text")), is_wanted))

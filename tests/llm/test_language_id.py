@@ -5,9 +5,9 @@ from collections import Counter
 import pytest
 
 from gablemark.llm import jobs
-from gablemark.llm.language_id import GramHasher, identify_languages, train_language_model
+from gablemark.llm.language_id import GramHasher, identify_languages, keep_languages, train_language_model
 from tests.llm.corpus import documents, prose, table, with_clashing_columns, write_table
-from tests.support import read_rows, values
+from tests.support import executed_plan, read_rows, values
 
 
 def labelled(spark, rows):
@@ -50,6 +50,16 @@ def test_odd_texts(spark):
     assert identify_languages(documents(spark, []), model).collect() == []
 
 
+def test_only_the_wanted_languages_are_kept(spark):
+    model = train_language_model(labelled(spark, [("low", prose(1, 500, "abcdef")), ("high", prose(2, 500, "uvwxyz"))]))
+    given = with_clashing_columns(documents(spark, [None, "12", "日本語", "face", "face", "xyz"], [0, 1, 2, 3, 3, None]))
+    assert values(keep_languages(given, model, 0.5), "doc_id") == [None, 3, 3]
+    assert values(keep_languages(given, model, 0, ["high", "und"]), "doc_id") == [None]
+    assert keep_languages(given, model, 0.5, []).isEmpty()
+    kept = keep_languages(given, model, 0.5)
+    assert kept.columns == given.columns and executed_plan(kept).count("apply(") == 1
+
+
 def test_a_tie_goes_to_the_first_name_and_nothing_learned_is_undetermined(spark):
     tied = train_language_model(labelled(spark, [("zz", "same"), ("aa", "same")]))
     assert tied.predict([b"same"]).to_pylist() == [{"lang_pred": "aa", "score": 0.5}]
