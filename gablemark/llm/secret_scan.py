@@ -24,13 +24,15 @@ class Rule:
     """One kind of secret: `group` of each leftmost, non-overlapping match of a Java `pattern`.
 
     A match must not be empty, and must end with the group; put any later context in a lookahead. A secret of fewer
-    than `min_length` characters is dropped, and its match is not searched again.
+    than `min_length` characters is dropped, and its match is not searched again. With `whole_match`, the span also
+    covers what the match has before the group, such as the name that a secret is assigned to.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 # Assignments to names that announce a secret, cloud access key ids, and long hexadecimal keys.
@@ -105,12 +107,15 @@ def _spans_of(text: Column, rule: Rule, rank: int) -> Column:
     matches, secrets = (F.regexp_extract_all(text, F.lit(rule.pattern), group) for group in (0, rule.group))
     advances = F.zip_with(F.split(text, rule.pattern), matches, lambda gap, match: F.length(gap) + F.length(match))
 
-    def span(end: Column, secret: Column) -> Column:
-        fields = {"start": end - F.length(secret), "rank": F.lit(rank), "end": end, "kind": F.lit(rule.kind)}
+    def length_if_kept(match: Column, secret: Column) -> Column:
+        return F.when(F.length(secret) >= rule.min_length, F.length(match if rule.whole_match else secret))
+
+    def span(end: Column, length: Column) -> Column:
+        fields = {"start": end - length, "rank": F.lit(rank), "end": end, "kind": F.lit(rule.kind)}
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-    spans = F.zip_with(_running(F.array_compact(advances), operator.add), secrets, span)
-    return F.filter(spans, lambda span: span["end"] - span["start"] >= rule.min_length)
+    ends, lengths = _running(F.array_compact(advances), operator.add), F.zip_with(matches, secrets, length_if_kept)
+    return F.filter(F.zip_with(ends, lengths, span), lambda span: span["start"].isNotNull())
 
 
 def _masked(text: Column, spans: Column, mask: str) -> Column:
