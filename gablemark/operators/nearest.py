@@ -1,7 +1,9 @@
 """The nearest places on the globe, without comparing all that lie within reach of each other."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +13,13 @@ from gablemark.storage.scratch import materialize
 
 _FIRST_RADIUS_M = 5
 _WIDENING = 5
+_AXES = ("_x", "_y", "_z")
+
+# A task sorts the rows that it reads and the pairs that it finds, so it is dealt about this many of each.
+_ROWS_PER_TASK = 500_000
+_COMPARISONS_PER_TASK = 4_000_000
+# Slices are dealt out by their hash, which is even only if a task gets several.
+_SLICES_PER_TASK = 8
 
 
 def nearest_places(
@@ -23,6 +32,8 @@ def nearest_places(
 
     The search starts within a few metres, and widens only for origins that have too few places yet. So a crowded city
     costs about as many comparisons per origin as the countryside. Thin out places that coincide beforehand.
+
+    The comparisons are counted before they are made, and more of them take more tasks, not more memory per task.
     """
     radii = [max_metres]
     while radii[0] >= _FIRST_RADIUS_M * _WIDENING:
@@ -31,8 +42,7 @@ def nearest_places(
     for radius in radii:
         origins = materialize(origins)
         nearest = (
-            _within(origins, places, same, radius)
-            .where(fits)
+            _within(origins, places, same, fits, radius)
             .select(*keys, F.struct("metres", "place").alias("pair"))
             .withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy("pair")))
             .where(F.col("rank") <= count)
@@ -46,17 +56,57 @@ def nearest_places(
     return reduce(DataFrame.union, found)
 
 
-def _within(origins: DataFrame, places: DataFrame, same: Sequence[str], radius: int) -> DataFrame:
-    """Pairs at most `radius` metres apart. Cubes in space have no seams or poles, and an origin reaches into eight."""
-    side, axes = 2 * (radius + 1), ["_x", "_y", "_z"]
-    cube = (F.floor(value / side).alias(axis) for axis, value in zip(axes, _in_space()))
-    filed = places.select(*same, *cube, F.struct("*").alias("place"))
-    for axis, value in zip(axes, _in_space()):
-        first = F.floor(value / side - 0.5)
-        origins = origins.withColumn(axis, F.explode(F.array(first, first + 1)))
+def _within(origins: DataFrame, places: DataFrame, same: Sequence[str], fits: Column, radius: int) -> DataFrame:
+    """Fitting pairs within `radius` metres. Cubes in space have no seams or poles, and an origin reaches into eight."""
+    reach, point = radius + 1, dict(zip(_AXES, _in_space()))
+    in_cubes = [F.col(axis) / (2 * reach) for axis in _AXES]
+
+    def cube_at(corner: Iterable[Column]) -> Column:
+        """One number sorts fast. Cubes that happen to share it cost only needless comparisons."""
+        return F.xxhash64(*(F.col(name).try_cast(places.schema[name].dataType) for name in same), *corner)
+
+    filed = places.select(*same, F.struct("*").alias("place"), *(value.alias(axis) for axis, value in point.items()))
+    filed = filed.withColumn("_cube", cube_at(map(F.floor, in_cubes)))
+    filed = filed.withColumnsRenamed({axis: f"_place{axis}" for axis in _AXES})
+    corners = product(*((F.floor(value - 0.5), F.floor(value - 0.5) + 1) for value in in_cubes))
+    cubes = F.array_distinct(F.array(*map(cube_at, corners)))
+    reaching = origins.withColumns(point).withColumn("_cube", F.explode(cubes))
+
+    # The straight line rules out most places at a fraction of the cost of the arc.
+    may_be_near = sum((F.col(axis) - F.col(f"_place{axis}")) ** 2 for axis in _AXES) <= reach**2
     ends = (F.col(name) for name in ("latitude", "longitude", "place.latitude", "place.longitude"))
     metres = F.floor(distance_km(*ends) * 1000 + 0.5).cast("int")
-    return origins.join(filed, [*same, *axes]).withColumn("metres", metres).where(F.col("metres") <= radius)
+    pairs = _in_same_cube(reaching, filed, same).withColumn("metres", metres)
+    return pairs.where(F.when(may_be_near & fits, F.col("metres") <= radius))
+
+
+def _in_same_cube(origins: DataFrame, places: DataFrame, same: Sequence[str]) -> DataFrame:
+    """Join on `_cube` and `same` in tasks of bounded size.
+
+    Spark sizes a task by the bytes that it reads, which says little about the pairs that it makes. Here their number
+    decides. The origins of a crowded cube are cut into slices, each of which meets a copy of the cube's places.
+    """
+    sides = origins.select("_cube", F.lit(True).alias("is_origin")).union(places.select("_cube", F.lit(False)))
+    origin_count, place_count = F.count_if("is_origin"), F.count_if(~F.col("is_origin"))
+    comparisons = origin_count.cast("double") * place_count
+    needed = F.least(F.ceil(comparisons * _SLICES_PER_TASK / _COMPARISONS_PER_TASK), origin_count)
+    row_count = origin_count + place_count * F.greatest(needed, F.lit(1))
+    share = comparisons / _COMPARISONS_PER_TASK + row_count / _ROWS_PER_TASK
+    cubes = sides.groupBy("_cube").agg(needed.alias("_slices"), share.alias("tasks"))
+    # Only crowded cubes are listed. All others add up to one row, whose null key matches nothing.
+    listed = cubes.groupBy(F.when(F.col("_slices") > 1, F.col("_cube")).alias("_cube"))
+    crowded = materialize(listed.agg(F.max("_slices").alias("_slices"), F.sum("tasks").alias("tasks")))
+    tasks = math.ceil(crowded.agg(F.sum("tasks")).first()[0] or 0)
+    tasks = max(tasks, origins.sparkSession.sparkContext.defaultParallelism)
+
+    slices, keys = F.coalesce("_slices", F.lit(1)), ["_cube", "_slice", *same]
+
+    def dealt(rows: DataFrame, slice_number: Column) -> DataFrame:
+        sliced = rows.join(crowded.drop("tasks"), "_cube", "left").withColumn("_slice", slice_number)
+        return sliced.drop("_slices").repartition(tasks, *keys)
+
+    copies = dealt(places, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return dealt(origins, F.pmod(F.xxhash64(*origins.columns), slices)).join(copies.hint("merge"), keys)
 
 
 def _in_space() -> list[Column]:

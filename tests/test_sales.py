@@ -7,7 +7,9 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from gablemark.operators import nearest
 from gablemark.plans.forecasts import investment_return_forecast
 from gablemark.plans.sales import comparable_sales, repeat_sales_index, sale_to_asking_ratio
 from tests.support import assert_matches_sql, assert_same_rows, by_key, read_rows, values
@@ -57,6 +59,20 @@ def test_comparables_in_a_crowded_street_equal_a_comparison_of_all_pairs(spark,
     assert_matches_sql(comparable_sales(spark, tables.dir), "comparable_sales", tables.dir)
 
 
+def test_the_pairs_of_one_crowded_spot_are_spread_over_tasks_of_bounded_size(spark):
+    spot = spark.range(4000, numPartitions=1).selectExpr("52 + id * 1e-9 AS latitude", "5d AS longitude", "1 AS kind")
+    pairs = nearest._within(spot, spot, ["kind"], F.lit(True), 1000)
+    per_task = values(pairs.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 4000**2 and max(per_task) <= 4000**2 / 2
+
+
+def test_comparables_are_the_same_when_crowded_spots_are_sliced(spark, tables, monkeypatch):
+    monkeypatch.setattr(nearest, "_COMPARISONS_PER_TASK", 1000)
+    homes = [house(str(n), n**1.4, size_m2=60 + n * 7 % 90, sold_date=None) for n in range(200)]
+    tables.add("listings", *homes).add("sale_deeds", *({"property_id": str(n * 3 % 200)} for n in range(300)))
+    assert_matches_sql(comparable_sales(spark, tables.dir), "comparable_sales", tables.dir)
+
+
 def test_an_advert_is_compared_with_its_own_deed_only(spark, tables):
     sold = {"listed_date": "2024-05-01", "sold_date": "2024-06-01"}
     tables.add("listings", sold, sold, sold, sold | {"sold_date": None})
