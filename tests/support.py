@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 import gablemark
 from gablemark.sources.schemas import TABLES
@@ -121,6 +122,24 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
         spark.conf.unset(name) if before is None else spark.conf.set(name, before)
 
 
+@contextmanager
+def python_batches_within(max_bytes: int) -> Iterator[None]:
+    """Make the enclosed job fail if a Python worker gathers more than `max_bytes` before it hands its rows over."""
+    map_in_arrow = ClassicDataFrame.mapInArrow
+
+    def map_and_check(rows: DataFrame, function: Callable, schema) -> DataFrame:
+        def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in function(batches):
+                if batch.nbytes > max_bytes:
+                    raise MemoryError(f"A batch of {batch.nbytes} bytes")
+                yield batch
+
+        return map_in_arrow(rows, checked, schema)
+
+    with patch.object(ClassicDataFrame, "mapInArrow", map_and_check):
+        yield
+
+
 @contextmanager
 def stop_before_writing(table_name: str, after_writes: int = 0) -> Iterator[None]:
     """Expect the enclosed job to fail, by losing its Spark application just before it commits to a table."""

@@ -16,7 +16,16 @@ from gablemark.plans.listings import listing_upsert
 from gablemark.sources import search_results
 from gablemark.sources.tables import small_table
 from tests import plain_pages
-from tests.support import assert_matches_dicts, assert_same_rows, by_key, read_rows, stop_before_writing, stored, values
+from tests.support import (
+    assert_matches_dicts,
+    assert_same_rows,
+    by_key,
+    python_batches_within,
+    read_rows,
+    stop_before_writing,
+    stored,
+    values,
+)
 
 PLAIN_VERSIONS = [
     (search_pages.search_page_items, "search_pages", plain_pages.adverts),
@@ -205,3 +214,9 @@ def test_memory_does_not_grow_with_the_pages_of_a_batch():
     fields = search_results.IDENTITY_FIELDS | search_results.PRICE_FIELDS | search_results.TEXT_FIELDS
     adverts, megabytes = parse_one_batch(pages, fields)
     assert adverts == 3000 and megabytes < 10
+
+
+def test_a_load_takes_a_long_page_in_small_batches(spark, tables):
+    tables.add("search_pages", {"html": "".join(advert(str(n % 200), address="Kade " * 1000) for n in range(400))})
+    with python_batches_within(2_000_000):
+        assert values(search_pages.search_pages_load(spark, tables.dir), "sightings") == [2] * 200
