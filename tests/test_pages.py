@@ -220,3 +220,9 @@ def test_a_load_takes_a_long_page_in_small_batches(spark, tables):
     tables.add("search_pages", {"html": "".join(advert(str(n % 200), address="Kade " * 1000) for n in range(400))})
     with python_batches_within(2_000_000):
         assert values(search_pages.search_pages_load(spark, tables.dir), "sightings") == [2] * 200
+
+
+def test_tags_that_never_repeat_do_not_pile_up():
+    pages = [advert(str(number)) + f'<a href="/koop/{number}/{"x" * 5000}">' for number in range(3000)]
+    adverts, megabytes = parse_one_batch(pages, search_results.PRICE_FIELDS)
+    assert adverts == 3000 and megabytes < 10
