@@ -226,3 +226,9 @@ def test_tags_that_never_repeat_do_not_pile_up():
     pages = [advert(str(number)) + f'<a href="/koop/{number}/{"x" * 5000}">' for number in range(3000)]
     adverts, megabytes = parse_one_batch(pages, search_results.PRICE_FIELDS)
     assert adverts == 3000 and megabytes < 10
+
+
+def test_the_markup_of_unclosed_adverts_does_not_pile_up():
+    page = "".join(f'<div data-object-id="{number}">' for number in range(2000))
+    adverts, megabytes = parse_one_batch([page], {"markup": Field(None, MARKUP)})
+    assert adverts == 2000 and megabytes < 10
