@@ -232,3 +232,11 @@ def test_the_markup_of_unclosed_adverts_does_not_pile_up():
     page = "".join(f'<div data-object-id="{number}">' for number in range(2000))
     adverts, megabytes = parse_one_batch([page], {"markup": Field(None, MARKUP)})
     assert adverts == 2000 and megabytes < 10
+
+
+def test_long_advert_texts_keep_their_page_and_number_across_batches(spark, tables):
+    html = "".join(advert("a", address=f"{size} m² " + "ruim " * 2000) for size in range(1, 301))
+    tables.add("search_pages", *({"page_id": page_id, "html": html} for page_id in (1, 2)))
+    with python_batches_within(2_000_000):
+        found = values(search_pages.search_page_attributes(spark, tables.dir), "page_id", "item_no", "size_m2")
+    assert found == [(page_id, size, size) for page_id in (1, 2) for size in range(1, 301)]
