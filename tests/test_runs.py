@@ -16,7 +16,14 @@ from gablemark.plans.quality import QualityGateFailed
 from gablemark.plans.runs import hybrid_integration_run, scheduled_market_run
 from gablemark.storage.listing_table import ListingTable
 from gablemark.storage.table import Warehouse
-from tests.support import assert_matches_sql, assert_same_rows, stop_before_writing, stored, values
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    python_batches_within,
+    stop_before_writing,
+    stored,
+    values,
+)
 
 # A made-up search page with one complete advert and one without a price.
 PAGE = '<p data-object-id="x">80 m² <b class="object-price">€ 480.000</b></p><p data-object-id="y"></p>'
@@ -163,3 +170,11 @@ def test_the_command_line_explains_every_job(capsys):
         with pytest.raises(SystemExit, match="0"):
             parser.parse_args(arguments)
     assert "--output-dir" in capsys.readouterr().out
+
+
+def test_a_scheduled_run_takes_a_long_page_in_small_batches(spark, tables, output):
+    made_up_page = "".join(f'<p data-object-id="{number}">{"ruim " * 2000}</p>' for number in range(300))
+    tables.add("search_pages", {"html": made_up_page})
+    with python_batches_within(2_000_000), stop_before_writing("monitoring/data_quality"):
+        scheduled_market_run(spark, tables.dir, output_dir=output)
+    assert stored(spark, output, "listings").count() == 300
